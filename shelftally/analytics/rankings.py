@@ -114,6 +114,6 @@ def product_revenue_classes(star: Star, a_percent: int = 80, b_percent: int = 95
 def _named(star: Star, best: DataFrame, dimension: Dimension, name: str) -> DataFrame:
     """Name the rows of a top-k list. Only their members are worked out; ``k`` bounds both sides."""
     best = materialize(best)
-    wanted = F.broadcast(best.select(dimension.key))
-    members = star.members(dimension, name).join(wanted, dimension.key, "left_semi")
+    wanted = [row[0] for row in best.select(dimension.key).collect()]
+    members = star.members(dimension, name).where(F.col(dimension.key).isin(wanted))
     return best.join(F.broadcast(members), dimension.key, "left").orderBy("sales_rank")

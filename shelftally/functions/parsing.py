@@ -9,61 +9,69 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that count as white space, in code point order. No-break spaces don't.
+# White space as Java defines it, in code point order. No-break spaces are not among it.
 WHITESPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
     "\u2008\u2009\u200a\u2028\u2029\u205f\u3000"
 )
 
 # The accepted spellings of numbers, true flags and snapshot times.
-INTEGER = r"\A[+-]?[0-9]+\z"
-DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
-TRUE_FLAG = r"(?i)\A(?:true|1)\z"
-COMPACT_DATE = r"\A(?!0000)[0-9]{8}\z"
-ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z"
+INTEGER = r"[+-]?\d+"
+DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+TRUE_FLAG = r"(?i:true|1)"
+SNAPSHOT_TIME = r"(?!0000)(\d{4})(?:(\d\d)(\d\d)|-(\d\d)-(\d\d)( \d\d:\d\d:\d\d(?:\.\d{1,6})?)?)"
 
 _LONG_LIMIT = float(2**63)
 
 
-def strip(text: Column) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
+def _whole(spelling: str) -> str:
+    """A pattern for text that is ``spelling`` and nothing else but padding."""
+    return rf"\A\p{{javaWhitespace}}*{spelling}\p{{javaWhitespace}}*\z"
+
+
+def _trim(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITESPACE))
 
 
 def clean_text(text: Column) -> Column:
-    """The stripped text, or null if nothing is left."""
-    return F.nullif(strip(text), F.lit(""))
+    """The text without leading and trailing white space, or null if nothing is left."""
+    # Trimming a set of characters decodes the whole text. Most values can do without: they begin
+    # before the first Unicode space and end in a printable ASCII byte.
+    unpadded = text.between("!", "\u167f") & text.cast("binary").substr(-1, 1).between(b"!", b"~")
+    trimmed = F.when(unpadded, text).otherwise(_trim(text))
+    return F.when(trimmed.isNotNull() & (trimmed != ""), trimmed)
 
 
 def is_integer(text: Column) -> Column:
     """Whether the text spells an integer of any size."""
-    return strip(text).rlike(INTEGER)
+    return text.rlike(_whole(INTEGER))
 
 
 def parse_integer(text: Column, data_type: str) -> Column:
     """An optional sign and digits that fit ``data_type``; ``12.0`` and ``1,250`` are null."""
-    return F.when(is_integer(text), strip(text).try_cast(data_type))
+    return F.when(is_integer(text), _trim(text).try_cast(data_type))
 
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal with an optional exponent, as a double."""
-    text = strip(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL) & (F.abs(number) < float("inf")), number)
+    number = _trim(text).try_cast("double")
+    return F.when(text.rlike(_whole(DECIMAL)) & (F.abs(number) < float("inf")), number)
 
 
 def parse_flag(text: Column) -> Column:
-    """True for ``true`` in any case and for ``1``; false for all else, null included."""
-    return F.coalesce(strip(text).rlike(TRUE_FLAG), F.lit(False))
+    """True for ``true`` in any case and for ``1``, false for other text."""
+    return text.rlike(_whole(TRUE_FLAG))
 
 
 def parse_snapshot_time(text: Column) -> Column:
     """A real date as ``yyyyMMdd`` or ``yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]``, without a time zone."""
-    text = strip(text)
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    midnight = dashed.try_cast("date").cast("timestamp_ntz")
-    return F.when(text.rlike(COMPACT_DATE), midnight).when(
-        text.rlike(ISO_TIME), text.try_cast("timestamp_ntz")
+    # Nearly every stamp is eight bare digits, which arithmetic reads faster than a pattern does.
+    digits, zero = text.try_cast("int"), F.lit(0)
+    bare = (F.octet_length(text) == 8) & (digits >= 10_000_000)
+    year, month, day = (digits / 10_000).cast("int"), (digits / 100).cast("int") % 100, digits % 100
+    dashed = F.regexp_replace(text, _whole(SNAPSHOT_TIME), "$1-$2$4-$3$5$6")
+    return F.when(bare, F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)).when(
+        text.rlike(_whole(SNAPSHOT_TIME)), dashed.try_cast("timestamp_ntz")
     )
 
 

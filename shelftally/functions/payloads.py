@@ -20,22 +20,24 @@ def _key(name: str) -> str:
     return rf"""{name}(?:(?<='{name})'|(?<="{name})"):\s*"""
 
 
-def _first_capture(payload: Column, pattern: str) -> Column:
-    return F.get(F.regexp_extract_all(payload, F.lit(pattern), 1), 0)
+def _captures(payload: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(payload, F.lit(pattern), 1)
 
 
 def text_value(payload: Column, key: str) -> Column:
     """The first non-empty quoted value of ``key``, or null."""
-    return _first_capture(payload, _key(key) + _QUOTED_VALUE)
+    return F.get(_captures(payload, _key(key) + _QUOTED_VALUE), 0)
 
 
 def badge_text(badges: Column, code: str) -> Column:
     """The first non-empty ``text`` that follows a badge with the given ``code``, or null."""
     badge = rf"""{_key("code")}(?:'{code}'|"{code}")"""
-    return _first_capture(badges, badge + "(?s:.*?)" + _key("text") + _QUOTED_VALUE)
+    return F.get(_captures(badges, badge + "(?s:.*?)" + _key("text") + _QUOTED_VALUE), 0)
 
 
 def sold_counter(payload: Column) -> Column:
     """The digits after the ``value`` key, else the whole text as an integer, else null."""
-    nested = _first_capture(payload, _key("value") + "([0-9]+)")
-    return F.coalesce(nested.try_cast("int"), parse_integer(payload, "int"))
+    # The lambda also keeps the staging projection out of whole-stage code generation, where all
+    # its columns would share one method that is too long for the JVM to compile.
+    nested = F.transform(_captures(payload, _key("value") + r"(\d+)"), lambda n: n.try_cast("int"))
+    return F.coalesce(F.get(nested, 0), parse_integer(payload, "int"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftally.learning.demand import clean_facts, weekday_factor
@@ -21,6 +21,9 @@ _NOISE = 1e-9
 _HISTORY_DAYS = 28
 _MIN_HISTORY_DAYS = 7
 
+# A seller's own weekday pattern counts as much as the market's once this many sales back it.
+_PATTERN_SALES = 5
+
 # The median of a squared standard normal variable.
 _MEDIAN_SQUARED_SCORE = 0.455
 
@@ -64,12 +67,12 @@ def revenue_anomalies(star: Star, max_ratio: float = 0.5, max_score: float = -3.
     actual, expected = F.col("revenue"), F.col("expected_revenue")
     surprise = F.when(actual > 0, actual * F.ln(actual / expected)).otherwise(0)
     deviance = F.greatest(2 * (surprise - (actual - expected)), F.lit(0))
-    # A seller has at most one row per calendar day here, however many products it has.
+    # A seller has at most one row per calendar day by now, however many products it has.
     usual_deviance = F.median("deviance").over(Window.partitionBy("seller_id"))
     noise = F.greatest(usual_deviance / _MEDIAN_SQUARED_SCORE, F.lit(1))
     is_drop = (F.col("drop_score") <= max_score) & (F.col("revenue_ratio") <= max_ratio)
     return (
-        _expected_revenue(star)
+        _with_own_weekdays(_expected_revenue(star))
         .withColumn("deviance", deviance * expected / F.col("variance"))
         .withColumn("revenue_ratio", actual / expected)
         .withColumn("drop_score", F.signum(actual - expected) * F.sqrt(F.col("deviance") / noise))
@@ -97,3 +100,16 @@ def _expected_revenue(star: Star) -> DataFrame:
         )
         .where(F.col("expected_revenue") > 0)
     )
+
+
+def _with_own_weekdays(days: DataFrame) -> DataFrame:
+    """Scale each expectation by how the seller did on its other days of the same weekday."""
+    same_weekday = Window.partitionBy("seller_id", F.weekday("full_date"))
+    prior = _PATTERN_SALES * F.col("variance") / F.col("expected_revenue")
+
+    def on_other_days(name: str) -> Column:
+        return F.sum(name).over(same_weekday) - F.col(name) + prior
+
+    scaled = {name: F.col(name) * F.col("habit") for name in ("expected_revenue", "variance")}
+    habit = on_other_days("revenue") / on_other_days("expected_revenue")
+    return days.withColumn("habit", habit).withColumns(scaled).drop("habit")

@@ -10,7 +10,7 @@ from shelftally.sources.raw import day_in_path
 from shelftally.sources.schemas import RAW_FILE
 from shelftally.sources.warehouse import TABLES, Warehouse
 
-NAMESPACES = ("raw", "staging", "dimensions", "facts")
+NAMESPACES = ("raw", *dict.fromkeys(namespace for namespace, _ in TABLES.values()))
 RAW_TABLE = "raw.products"
 
 
@@ -33,11 +33,28 @@ def register_raw_table(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Give each stored table a session view of its own name, such as ``dim_product``."""
-    for name in TABLES:
-        if warehouse.table(name).exists():
-            warehouse.read(name).createOrReplaceTempView(name)
+def register_tables(warehouse: Warehouse) -> list[str]:
+    """Register every stored table as an external one, such as ``dimensions.dim_product``.
+
+    A rebuilt table has a new folder, so call this after a build. Returns the names.
+    """
+    spark, names = warehouse.spark, []
+    create_namespaces(spark)
+    if warehouse.raw.days():
+        register_raw_table(warehouse)
+        names.append(RAW_TABLE)
+    for table_name, (namespace, _) in TABLES.items():
+        table, name = warehouse.table(table_name), f"{namespace}.{table_name}"
+        _unregister(spark, name)
+        if location := table.location():
+            layout = f"({table.read().schema.toDDL()}) USING parquet"
+            if table.day:
+                layout += f" PARTITIONED BY ({table.day})"
+            spark.sql(f"CREATE TABLE {name} {layout} LOCATION :folder", {"folder": location})
+            if table.day:
+                spark.catalog.recoverPartitions(name)
+            names.append(name)
+    return names
 
 
 def raw_inventory(raw_table: DataFrame) -> DataFrame:

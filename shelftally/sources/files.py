@@ -9,10 +9,11 @@ class Folder:
     """A folder on the session's Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(given).toString()
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

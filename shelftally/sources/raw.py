@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.operators.days import distinct_days
-from shelftally.operators.merge import sync_columns, union_all
+from shelftally.operators.merge import schema_changes, sync_columns, union_all
 from shelftally.sources.files import Folder
 from shelftally.sources.inputs import read_input
 from shelftally.sources.schemas import RAW_FILE, RAW_ROWS, TEXT, extended, schema_of
@@ -119,13 +119,22 @@ def day_in_path() -> Column:
 
 
 def union_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
-    """Combine raw rows whose column types differ.
+    """Combine raw rows under the declared columns, although their types may differ.
 
-    Columns take their declared types, except that a column that is text in any feed becomes text
-    in all, so that staging decides what such values mean.
+    A column that strays from its declared type in any feed becomes text in all. That loses no
+    value, and leaves it to staging to decide what each one means.
     """
-    if len(feeds) == 1:
-        return feeds[0]
-    text = {field.name for feed in feeds for field in feed.schema if field.dataType == TEXT}
-    layout = schema_of(**{f.name: TEXT if f.name in text else f.dataType for f in RAW_ROWS})
-    return union_all(sync_columns(feed, layout) for feed in feeds)
+    strayed = {name for feed in feeds for name in schema_changes(feed.schema, RAW_ROWS).retyped}
+    layout = schema_of(**{f.name: TEXT if f.name in strayed else f.dataType for f in RAW_ROWS})
+
+    def conformed(feed: DataFrame) -> DataFrame:
+        floats = [name for name, kind in feed.dtypes if name in strayed and kind == "double"]
+        return sync_columns(feed.withColumns({name: _number_text(name) for name in floats}), layout)
+
+    return union_all(map(conformed, feeds)) if len(feeds) > 1 else feeds[0]
+
+
+def _number_text(name: str) -> Column:
+    """Whole numbers lose their ``.0``: tools make floats of integer columns that have nulls."""
+    number, whole = F.col(name), F.col(name).try_cast("long")
+    return F.when(number == whole, whole.cast("string")).otherwise(number.cast("string"))

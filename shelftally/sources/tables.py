@@ -39,6 +39,8 @@ class Table:
     deployment without copying or changing it.
     """
 
+    day: str | None = None
+
     def __init__(self, spark: SparkSession, path: str, inherited: DataFrame | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -50,6 +52,11 @@ class Table:
         version, schema = self._newest()
         return schema is not None if version else self._inherited is not None
 
+    def location(self) -> str | None:
+        """The folder with the table's files, if it has been written."""
+        version, schema = self._newest()
+        return None if schema is None else f"{self.path}/{version}"
+
     def read(self) -> DataFrame:
         """The table as last written."""
         version, schema = self._newest()
@@ -124,7 +131,7 @@ class DailyTable(Table):
             self.replace(sync_columns(stored, layout))
         else:
             self._publish(self._next_version(), layout)
-        return f"{self.path}/{self._newest()[0]}"
+        return self.location()
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Unlike the other writes, doing this twice doubles them."""

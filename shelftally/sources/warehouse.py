@@ -82,7 +82,7 @@ class Warehouse:
 
     def reset_marts(self) -> None:
         """Drop the marts, so that the next build is a first build. The raw files stay."""
-        self.ledger.record_reset()
+        self.ledger.record_rebuild([])
         for name in MARTS:
             self.table(name).drop()
 
