@@ -34,29 +34,30 @@ def coverage_revenue_alerts(
     star: Star, coverage_percent: int = 80, revenue_percent: int = 60
 ) -> DataFrame:
     """Flag days whose coverage or revenue is below a share of its median over the week before."""
-    daily = star.dated_facts().groupBy("full_date").agg(_observed(), total("revenue").alias("revenue"))
+    products = F.count_if(_first_of_its_day()).alias("observed_products")
+    daily = star.dated_facts().groupBy("full_date").agg(products, total("revenue").alias("revenue"))
     week_before = Window.orderBy("full_date").rowsBetween(-_BASELINE_DAYS, -1)
 
     def median(name: str) -> Column:
         week = F.sort_array(F.collect_list(name).over(week_before))
         return F.when(F.size(week) == _BASELINE_DAYS, F.get(week, _BASELINE_DAYS // 2))
 
-    def alert(name: str, percent: int, baseline: str) -> Column:
+    def low(name: str, percent: int, baseline: str) -> Column:
         return F.coalesce(below_percent(F.col(name), percent, F.col(baseline)), F.lit(False))
 
     return (
         fill_missing_days(daily, "full_date")
         .withColumn("baseline_products", median("observed_products"))
         .withColumn("baseline_revenue", median("revenue"))
-        .withColumn("low_coverage", alert("observed_products", coverage_percent, "baseline_products"))
-        .withColumn("revenue_drop", alert("revenue", revenue_percent, "baseline_revenue"))
+        .withColumn("low_coverage", low("observed_products", coverage_percent, "baseline_products"))
+        .withColumn("revenue_drop", low("revenue", revenue_percent, "baseline_revenue"))
     )
 
 
 def catalog_churn(star: Star) -> DataFrame:
-    """Split each date's products into new, continuing and returned, and count those gone missing."""
+    """Split each date's products into new, continuing and returned, and count the missing."""
     last_seen, products = F.col("previous_date"), F.col("count")
-    arrivals = star.dated_facts().where(~last_seen.eqNullSafe(F.col("full_date")))
+    arrivals = star.dated_facts().where(_first_of_its_day())
     # Only the group that was last seen most recently can come from the previous crawl.
     daily = (
         arrivals.groupBy("full_date", last_seen)
@@ -126,5 +127,10 @@ def gap_spread_sales(star: Star) -> DataFrame:
     )
 
 
+def _first_of_its_day() -> Column:
+    """True for one fact per product and date, which counts products without a second shuffle."""
+    return ~F.col("previous_date").eqNullSafe(F.col("full_date"))
+
+
 def _observed() -> Column:
     return F.count_distinct("product_id").alias("observed_products")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def product_rolling_sales(star: Star) -> DataFrame:
     return sums.withColumn("weighted_price_30d", F.try_divide("revenue_30d", "units_30d"))
 
 
-def attribute_history(raw: DataFrame, attributes: tuple[str, ...] = TRACKED_ATTRIBUTES) -> DataFrame:
+def attribute_history(raw: DataFrame, attributes: Sequence[str] = TRACKED_ATTRIBUTES) -> DataFrame:
     """Each product's periods of equal ``attributes``; ``valid_to`` is exclusive.
 
     It reads raw rows, because the dimensions overwrite this history.

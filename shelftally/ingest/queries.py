@@ -11,7 +11,7 @@ from shelftally.sources.warehouse import Warehouse
 
 
 def leaf_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories whose listings each crawl follows, with their depth and why they are leaves."""
+    """The categories whose listings each crawl follows, with their depth and the reason."""
     return tree.leaves(Crawl.read(spark, data_dir))
 
 
@@ -28,7 +28,8 @@ def category_tree_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the outcome of every listing page, and whether its records count."""
     audited = snapshot.audit_crawl(Warehouse.temporary(spark), Crawl.read(spark, data_dir))
-    return audited.select(*pages.PAGE, "attempts", "status", "outcome", "records", "is_leaf", "kept")
+    findings = ("attempts", "status", "outcome", "records", "is_leaf", "kept")
+    return audited.select(*pages.PAGE, *findings)
 
 
 def crawl_to_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

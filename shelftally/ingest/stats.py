@@ -40,12 +40,12 @@ def by_category(audited: DataFrame, leaves: DataFrame, max_pages: int = MAX_PAGE
 
 def by_day(audited: DataFrame, leaves: DataFrame) -> DataFrame:
     """Each crawl's leaves, and its records before and after deduplication."""
-    products = _listed_products(audited).groupBy("crawl_day", "id").agg(F.count("*").alias("places"))
+    products = _listed_products(audited).groupBy("crawl_day", "id")
     parts = union_all(
         [
             leaves.select("crawl_day", "reason"),
             audited.select("crawl_day", "page", "kept", "records"),
-            products,
+            products.agg(F.count("*").alias("places")),
         ]
     )
     yielding_leaves = F.count_if(F.col("kept") & (F.col("page") == 1))

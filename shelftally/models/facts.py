@@ -100,7 +100,8 @@ def incremental(
     batch = first_per_key(observations, SNAPSHOT_KEY, [*map(F.desc, observations.columns)])
     recent = history.where(F.col("snapshot_date") >= run_day - timedelta(lookback_days))
     tie_breaks = ("extracted_at", "loaded_at", "quantity_sold")
-    matched = asof_join(batch.withColumn("date_id", _date_id()), recent, "product_id", "date_id", tie_breaks)
+    dated = batch.withColumn("date_id", _date_id())
+    matched = asof_join(dated, recent, "product_id", "date_id", tie_breaks)
     rise = counter_increment(F.col("quantity_sold"), F.col("previous.quantity_sold"))
     return _finish(matched, rise)
 
@@ -117,7 +118,8 @@ def first_build(staged: DataFrame) -> DataFrame:
         _date_id().isNull(), "extracted_at", *CONFLICT_ORDER
     )
     rise = counter_increment(F.col("quantity_sold"), F.lag("quantity_sold").over(dated_first))
-    originals = counted.withColumn(INCREMENT, rise)
+    # Because both branches read the count, they share one scan and one shuffle.
+    originals = counted.where(F.col("copies") > 0).withColumn(INCREMENT, rise)
     repeats = repeat_rows(counted, F.col("copies") - 1).withColumn(INCREMENT, F.lit(0))
     return _finish(originals.unionByName(repeats), F.col(INCREMENT))
 

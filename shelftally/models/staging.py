@@ -127,7 +127,7 @@ class _RawRow:
                 # No feed has it, but it is part of the delivery key.
                 return F.lit(False)
             case _:
-                return self.value(name, _LAYOUT[name][0]) if name in _LAYOUT else F.col(name)
+                return self.value(name, _LAYOUT[name][0])
 
 
 def stage(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
@@ -137,16 +137,21 @@ def stage(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
     where the brand's name was found, and raw columns to pass through, such as ``file_day``.
     """
     row = _RawRow(raw)
+    keyed = raw.where(row.staged("product_id").isNotNull() & row.staged("seller_id").isNotNull())
+    # Spark copies a computed column into every later filter on it, but not a generated one. Going
+    # through a one-element array, the time is parsed once per row.
+    timed = keyed.withColumn("_time", F.explode(F.array(row.staged("extracted_at"))))
+    kept = timed.where(F.col("_time").isNotNull())
     if not {"brand_id", "brand_name"}.isdisjoint(columns):
-        raw = raw.withColumn("_brand_name", F.coalesce(*row.brand_names().values()))
+        kept = kept.withColumn("_brand_name", F.coalesce(*row.brand_names().values()))
 
     def filled(name: str) -> Column:
-        value = row.staged(name)
+        if name not in (*_LAYOUT, "brand_source"):
+            return F.col(name)
+        value = F.col("_time") if name == "extracted_at" else row.staged(name)
         return (F.coalesce(value, F.lit(DEFAULTS[name])) if name in DEFAULTS else value).alias(name)
 
-    staged = raw.select(*map(filled, dict.fromkeys([*columns, *_REQUIRED])))
-    unwanted = [name for name in _REQUIRED if name not in columns]
-    return staged.where(" AND ".join(f"{name} IS NOT NULL" for name in _REQUIRED)).drop(*unwanted)
+    return kept.select(*map(filled, dict.fromkeys(columns)))
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def with_previous(
     """
     values = [name for name in df.columns if name not in (key, time)]
     seen, series, position, row = (F.col(c) for c in ("_seen", "_series", "position", "_row"))
-    last_of_its_time = F.filter(seen, lambda item, i: ~item[time].eqNullSafe(F.get(seen, i + 1)[time]))
+    last_of_its_time = F.filter(seen, lambda x, i: ~x[time].eqNullSafe(F.get(seen, i + 1)[time]))
 
     previous = F.get(series, position - 1)
     if eligible is not None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelftally.functions.measures import total
-from shelftally.sources.raw import day_in_path
+from shelftally.sources.raw import day_in_path, parse_day
 from shelftally.sources.schemas import RAW_FILE
 from shelftally.sources.warehouse import TABLES, Warehouse
 
@@ -59,20 +59,25 @@ def register_tables(warehouse: Warehouse) -> list[str]:
 
 def raw_inventory(raw_table: DataFrame) -> DataFrame:
     """What the registered raw table holds for each day found in its file paths."""
-    days = raw_table.withColumn("file_day", day_in_path()).groupBy("file_day")
-    on_time = F.col("extracted_at").eqNullSafe(F.date_format("file_day", "yyyyMMdd"))
-    return days.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("id").alias("products"),
-        F.count_if(F.col("id").isNull()).alias("null_ids"),
-        F.count_if(~on_time).alias("other_day_rows"),
-        total("price").alias("price_sum"),
-    ).withColumn("is_run_day", F.lead("file_day").over(Window.orderBy("file_day")).isNull())
+    on_time = F.col("extracted_at").eqNullSafe(F.col("file_day"))
+    return (
+        raw_table.withColumn("file_day", day_in_path())
+        .groupBy("file_day")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("id").alias("products"),
+            F.count_if(F.col("id").isNull()).alias("null_ids"),
+            F.count_if(~on_time).alias("other_day_rows"),
+            total("price").alias("price_sum"),
+        )
+        .withColumn("file_day", parse_day("file_day"))
+        .withColumn("is_run_day", F.lead("file_day").over(Window.orderBy("file_day")).isNull())
+    )
 
 
 def _unregister(spark: SparkSession, name: str) -> None:
     if not spark.catalog.tableExists(name):
         return
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} exists and is not an external table; dropping it could lose data.")
+        raise ValueError(f"{name} is not an external table; dropping it could lose data.")
     spark.sql(f"DROP TABLE {name}")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from datetime import date
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,8 +43,12 @@ class Ledger:
 
         Nothing counts once another day has run in between, as that replaced the staging table.
         """
-        interrupted = takewhile(lambda e: e[0] == run_day and e[1] != FINISHED, self._latest_first())
-        return {step for _, step in interrupted}
+        done = set()
+        for day, step in self._latest_first():
+            if day != run_day or step == FINISHED:
+                break
+            done.add(step)
+        return done
 
     def read(self) -> DataFrame:
         """All entries, numbered by ``entry``."""

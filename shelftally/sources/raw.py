@@ -72,7 +72,7 @@ class RawFolder:
 
     def days(self) -> list[date]:
         """The days that have a snapshot, oldest first. No data is read."""
-        return sorted({day for kind in (_DAY_FOLDER, _DAY_FILE) for day in self._list(kind).values()})
+        return sorted({*self._list(_DAY_FOLDER).values(), *self._list(_DAY_FILE).values()})
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The given days' snapshots, or all. Other days' files are not opened."""
@@ -83,12 +83,14 @@ class RawFolder:
         return union_feeds([self._read_written(list(written)), *self._read_dropped_in(dropped_in)])
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the snapshot of every ``file_day`` in ``rows``, and no other."""
+        """Replace the snapshot of every ``file_day`` in ``rows``, and no other.
+
+        Raw rows are wide and come a day at a time, so they are written without a shuffle.
+        """
         (
             sync_columns(rows, RAW_ROWS)
             .withColumn("day", F.date_format("file_day", _DAY_FORMAT))
             .drop("file_day")
-            .hint("rebalance", "day")
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy="day")
         )
@@ -100,22 +102,28 @@ class RawFolder:
     def _read_written(self, paths: list[str]) -> DataFrame:
         reader = self._spark.read.schema(extended(RAW_FILE, day=TEXT))
         rows = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
-        return rows.withColumn("file_day", F.to_date("day", _DAY_FORMAT)).drop("day")
+        return rows.withColumn("file_day", parse_day("day")).drop("day")
 
     def _read_dropped_in(self, paths: list[str]) -> list[DataFrame]:
-        """One frame per schema: a tool that infers types writes different ones on different days."""
+        """One frame per schema: a tool that infers types may write another one each day."""
         by_schema = defaultdict(list)
         for path in paths:
             by_schema[self._spark.read.parquet(path).schema].append(path)
+        file_day = parse_day(day_in_path())
         return [
-            self._spark.read.schema(schema).parquet(*alike).withColumn("file_day", day_in_path())
+            self._spark.read.schema(schema).parquet(*alike).withColumn("file_day", file_day)
             for schema, alike in by_schema.items()
         ]
 
 
 def day_in_path() -> Column:
-    """The day in the path of the file that a scanned row comes from."""
-    return F.try_to_date(F.regexp_extract("_metadata.file_path", _DAY_IN_PATH, 1), _DAY_FORMAT)
+    """The day, as yyyyMMdd text, in the path of the file that a scanned row comes from."""
+    return F.regexp_extract(F.substring_index("_metadata.file_path", "/", -2), _DAY_IN_PATH, 1)
+
+
+def parse_day(text: Column | str) -> Column:
+    """The date that a path's yyyyMMdd stands for."""
+    return F.try_to_date(text, _DAY_FORMAT)
 
 
 def union_feeds(feeds: Sequence[DataFrame]) -> DataFrame:

@@ -26,9 +26,9 @@ class CrawlHealth(SummaryJob):
     event_day = "fetch_day"
     summary_key = ("window_start",)
 
-    def events(self, batch: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         day = F.col("fetched_at").cast("date").alias(self.event_day)
-        return batch.select("response_id", "status", "fetched_at", day)
+        return rows.select("response_id", "status", "fetched_at", day)
 
     def summarize(self, events: DataFrame) -> DataFrame:
         status = F.col("status")
@@ -62,9 +62,11 @@ class ListingIngest(StreamJob):
         self._leaf_days: set[date] = set()
         self._leaves: DataFrame | None = None
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return pages.parse_responses(rows, self._record)
+
     def process(self, batch: DataFrame) -> None:
-        parsed = pages.parse_responses(batch, self._record).dropDuplicates(["response_id"])
-        days = self._log.insert_new(parsed, ["response_id"])
+        days = self._log.insert_new(batch.dropDuplicates(["response_id"]), ["response_id"])
         responses = self._log.read_days(days)
         audited = pages.audit(responses.drop("items"), self._leaves_on(days))
         records = first_records(pages.only_kept(responses, audited))

@@ -24,9 +24,13 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @abstractmethod
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The row-by-row part of the job. Applied to the stream, it decides what is scanned."""
+
     @abstractmethod
     def process(self, batch: DataFrame) -> None:
-        """Bring the stored tables up to date with one batch of input rows."""
+        """Bring the stored tables up to date with one batch of prepared rows."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -43,7 +47,8 @@ class StreamJob(ABC):
         """Go on from the saved progress: every ``interval``, or else until nothing is waiting."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda batch, _: self.process(batch))
+            self.prepare(stream)
+            .writeStream.foreachBatch(lambda batch, _: self.process(batch))
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
             .start()
@@ -57,8 +62,8 @@ class StreamJob(ABC):
 class SummaryJob(StreamJob):
     """Keeps an exact summary of events that may arrive late or more than once.
 
-    Each distinct event is logged once. The summary is then recomputed from the log for the days
-    that the batch touched, so no summary row may span two days.
+    Each distinct prepared row is logged once. The summary is then recomputed from the log for the
+    days that the batch touched, so no summary row may span two days.
     """
 
     event_key: tuple[str, ...]
@@ -70,16 +75,12 @@ class SummaryJob(StreamJob):
         self._log = DailyTable(spark, f"{self.root}/events", self.event_day)
         self._summary = Table(spark, f"{self.root}/summary")
 
-    @abstractmethod
-    def events(self, batch: DataFrame) -> DataFrame:
-        """The few columns of the input that the summary needs."""
-
     @abstractmethod
     def summarize(self, events: DataFrame) -> DataFrame:
         """The summary of distinct events."""
 
     def process(self, batch: DataFrame) -> None:
-        days = self._log.insert_new(self.events(batch).distinct(), self.event_key)
+        days = self._log.insert_new(batch.distinct(), self.event_key)
         self._summary.upsert(self.summarize(self._log.read_days(days)), self.summary_key)
 
     def result(self) -> DataFrame:

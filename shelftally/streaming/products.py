@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.dates import audit_time
 from shelftally.models.dimensions import PRODUCT, RECENCY
+from shelftally.models.facts import CONFLICT_ORDER
 from shelftally.models.staging import SNAPSHOT_KEY, stage
 from shelftally.models.star import RawStar
 from shelftally.operators.dedup import first_per_key
@@ -15,6 +16,8 @@ from shelftally.sources.schemas import RAW_ROWS
 from shelftally.sources.tables import DailyTable, Table
 from shelftally.streaming.job import StreamJob, SummaryJob
 
+_STORED_RECENCY = {name: f"last_{name}" for name in RECENCY}
+
 
 class StagedHistory(StreamJob):
     """Appends each cleaned product snapshot to a history exactly once."""
@@ -25,10 +28,12 @@ class StagedHistory(StreamJob):
         super().__init__(spark, root)
         self._history = DailyTable(spark, f"{self.root}/staged", "snapshot_date")
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return stage(rows).withColumn("snapshot_date", F.col("extracted_at").cast("date"))
+
     def process(self, batch: DataFrame) -> None:
-        snapshots = first_per_key(stage(batch), SNAPSHOT_KEY, [F.desc("quantity_sold"), F.desc("price")])
-        dated = snapshots.withColumn("snapshot_date", F.col("extracted_at").cast("date"))
-        self._history.insert_new(dated, SNAPSHOT_KEY)
+        snapshots = first_per_key(batch, SNAPSHOT_KEY, [*map(F.desc, CONFLICT_ORDER)])
+        self._history.insert_new(snapshots, SNAPSHOT_KEY)
 
     def result(self) -> DataFrame:
         return self._history.read().drop("snapshot_date")
@@ -46,14 +51,15 @@ class ProductDimension(StreamJob):
         super().__init__(spark, root)
         self._dimension = Table(spark, f"{self.root}/{PRODUCT.table}", initial)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return stage(rows, PRODUCT.input_columns).withColumnsRenamed(_STORED_RECENCY)
+
     def process(self, batch: DataFrame) -> None:
-        recency = {name: f"last_{name}" for name in RECENCY}
-        arrived = stage(batch, PRODUCT.input_columns).withColumnsRenamed(recency)
-        candidates = [arrived.withColumn("updated_at", audit_time())]
+        candidates = [batch.withColumn("updated_at", audit_time())]
         if self._dimension.exists():
             candidates.append(self._dimension.read())
         # On a full tie the earlier stamp wins, so a replayed batch changes nothing.
-        order = [*map(F.desc, recency.values()), *PRODUCT.attributes, "updated_at"]
+        order = [*map(F.desc, _STORED_RECENCY.values()), *PRODUCT.attributes, "updated_at"]
         self._dimension.replace(first_per_key(union_all(candidates), PRODUCT.identity, order))
 
     def result(self) -> DataFrame:
@@ -68,8 +74,8 @@ class DailyCoverage(SummaryJob):
     event_day = "full_date"
     summary_key = ("full_date", "category_level_1")
 
-    def events(self, batch: DataFrame) -> DataFrame:
-        sightings = RawStar(batch).sightings("category_level_1", "file_day")
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        sightings = RawStar(rows).sightings("category_level_1", "file_day")
         any_date = F.col("extracted_at").cast("date")
         return sightings.withColumn("full_date", any_date).select(*self.event_key, "file_day")
 

@@ -30,6 +30,9 @@ class FactIncrements(StreamJob):
         super().__init__(spark, root)
         self._facts = DailyTable(spark, f"{self.root}/facts", "full_date")
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return RawStar(rows).dated_sightings(*_READING).select(*_KEY, *_READING)
+
     def process(self, batch: DataFrame) -> None:
         self._upsert_facts(batch)
 
@@ -38,17 +41,16 @@ class FactIncrements(StreamJob):
 
     def _upsert_facts(self, batch: DataFrame) -> list[date]:
         """Store the batch's snapshots and revise the one after each. Returns the days changed."""
-        sightings = RawStar(batch).dated_sightings(*_READING)
-        rows = materialize(sightings.select(*_KEY, F.lit(True).alias("arrived"), *_READING))
+        rows = _tagged(materialize(batch), arrived=True)
         days = distinct_days(rows, "full_date")
         if days and self._facts.exists():
             reach = timedelta(LOOKBACK_DAYS)
             neighbours = (
                 self._facts.read()
                 .where(F.col("full_date").between(days[0] - reach, days[-1] + reach))
-                .join(rows, "product_id", "left_semi")
+                .join(rows.select("product_id").distinct(), "product_id", "left_semi")
             )
-            rows = rows.unionByName(neighbours.select(*_KEY, F.lit(False).alias("arrived"), *_READING))
+            rows = rows.unionByName(_tagged(neighbours, arrived=False))
 
         recent = F.datediff("full_date", "previous.full_date") <= LOOKBACK_DAYS
         previous = F.when(recent, F.col("previous"))
@@ -83,3 +85,8 @@ class SellerSales(FactIncrements):
     def result(self) -> DataFrame:
         totals = self._totals.read()
         return totals.select("full_date", "seller_id", "products", "units_sold", "revenue")
+
+
+def _tagged(readings: DataFrame, arrived: bool) -> DataFrame:
+    """The tag leads the values, so a stored snapshot that arrives again counts as arrived."""
+    return readings.select(*_KEY, F.lit(arrived).alias("arrived"), *_READING)

@@ -4,7 +4,6 @@ All names, payloads and broken bodies are made up for the tests. Unlike the samp
 rows dated after their file, crawls that overlap the raw files, and a deep, tangled category tree.
 """
 
-import json
 import random
 from datetime import datetime, timedelta
 
@@ -23,7 +22,7 @@ VALUES = {
     "discount_rate": [0, 9, 10, 55, -1, None],
     "review_count": [3, 2**31, None],
     "availability": [1, 0, None],
-    "name": ["Lamp", "Lamp", " lamp\t", "　Đèn ", "\xa0Lamp", "😀", " ", None],
+    "name": ["Lamp", "Lamp", " lamp\t", "\u3000Đèn\u2003", "\xa0Lamp", "😀", " ", None],
     "seller_name": ["Shop", "shop", "ｚ", "😀", "unknown", "", None],
     "brand_id": [None, None, None, None, 7.0, 8.0, 2.5, -2.5, -1.0, 1e30, float("nan")],
     "brand_name": [None, None, None, "", "Acme", "ACME ", "Ôra", "Unknown"],
@@ -51,7 +50,7 @@ VALUES = {
 }
 TEXT_VALUES = {
     "id": ["1", "2", " +3\t", "4", "5", "x", "1.0", "9" * 20, " ", None],
-    "seller_id": ["1", "2", "　3", "-4", "3000000000", "shop", None],
+    "seller_id": ["1", "2", "\u30003", "-4", "3000000000", "shop", None],
     "price": ["100", "+7", "12.0", "1e3", "1,250", "-5", "٣", "9" * 20, None],
     "rating_average": ["4.5", ".5", "4.", "1e2", "1e999", "nan", "4,5", "1d", None],
     "brand_id": ["7", "7.5", "1e3", "nan", "", None],

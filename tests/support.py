@@ -37,7 +37,7 @@ def frame(spark, rows, schema):
 
 
 def sighting(product, on, counter=0, filed=None, **fields):
-    """A raw row of ``product`` on day ``on``, in that day's file unless ``filed`` says otherwise."""
+    """A raw row of ``product`` on day ``on``, in that day's file unless ``filed`` is given."""
     return {
         "id": product,
         "seller_id": 1,
@@ -104,7 +104,8 @@ def assert_same_table(actual, expected):
     """Two Arrow tables have the same typed columns and the same bag of rows."""
     assert {f.name: f.type for f in actual.schema} == {f.name: f.type for f in expected.schema}
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected.select(actual.column_names))):
+    expected = expected.select(actual.column_names)
+    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_close, got, wanted)), f"{actual.column_names}: {got} != {wanted}"
 
 
@@ -128,8 +129,10 @@ def configured(spark, settings):
 
 
 def _sorted_rows(table):
+    inexact = [pa.types.is_floating(field.type) for field in table.schema]
+    exact_first = sorted(range(len(inexact)), key=lambda i: inexact[i])
+
     def order(row):
-        exact_first = sorted(range(len(row)), key=lambda i: pa.types.is_floating(table.schema[i].type))
         return [(row[i] is not None, row[i]) for i in exact_first]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)

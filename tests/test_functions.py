@@ -17,18 +17,18 @@ def check(spark, function, cases, data_type="string"):
 
 
 def test_clean_text_strips_unicode_spaces_but_not_no_break_spaces(spark):
-    cases = {"  a b ": "a b", "\ta\r\n": "a", "　é ": "é", "\xa0a ": "\xa0a "}
+    cases = {"  a b ": "a b", "\ta\r\n": "a", "\u3000é\u2003": "é", "\xa0a\u202f": "\xa0a\u202f"}
     check(spark, parsing.clean_text, cases | {" \t ": None, "": None, None: None, "\x00": "\x00"})
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(parsing.WHITESPACE + "a~!é\xa0\x85 😀", max_size=5), min_size=40))
+@given(st.lists(st.text(parsing.WHITESPACE + "a~!é\xa0\x85\u2007😀", max_size=5), min_size=40))
 def test_clean_text_equals_a_plain_strip(spark, texts):
     check(spark, parsing.clean_text, {t: t.strip(parsing.WHITESPACE) or None for t in texts})
 
 
 def test_integers_are_a_sign_and_ascii_digits_that_fit(spark):
-    readable = {"1200": 1200, "+7": 7, "　-5\n": -5, "007": 7, "2147483647": 2**31 - 1}
+    readable = {"1200": 1200, "+7": 7, "\u3000-5\n": -5, "007": 7, "2147483647": 2**31 - 1}
     unreadable = ["12.0", "1e3", "1,250", "abc", "٣", "2147483648", "+", "1\x85", "", None]
     check(spark, lambda c: parsing.parse_integer(c, "int"), readable | dict.fromkeys(unreadable))
 
@@ -52,7 +52,8 @@ def test_snapshot_times_need_a_whole_real_date(spark):
         "2026-06-05": datetime(2026, 6, 5),
         "2026-03-08 00:03:04.25": datetime(2026, 3, 8, 0, 3, 4, 250_000),
     }
-    unreadable = ["20261345", "20260229", "00000101", "+2026065", "2026", "202606", "2026-6-5", None]
+    impossible = ["20261345", "20260229", "00000101"]
+    unreadable = [*impossible, "+2026065", "2026", "202606", "2026-6-5", None]
     check(spark, parsing.parse_snapshot_time, readable | dict.fromkeys(unreadable))
 
 
@@ -122,9 +123,10 @@ def test_counter_increment_is_never_negative_or_null(spark):
 
 
 def test_wide_characters_are_unescaped_only_in_nested_text(spark):
+    pair, other_escapes = "\\uD83D\\uDE00", r"\"q\" \n \\uD83D"
     cases = {
-        r'{"a":"😀 \"q\" \n \\uD83D"}': r'{"a":"😀 \"q\" \n \\uD83D"}',
-        r"plain 😀": r"plain 😀",
+        f'["{pair} {other_escapes}"]': f'["😀 {other_escapes}"]',
+        f"plain {pair}": f"plain {pair}",
         None: None,
     }
     check(spark, json_text.unescape_wide_characters, cases)

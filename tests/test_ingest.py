@@ -10,7 +10,8 @@ def audit(crawl):
 
 
 def test_leaves_are_childless_or_failed(spark):
-    edges = [(1, 2), (1, 3), (2, 4), (2, 5), (3, 5), (3, 1), (1, 6), (6, 7), (1, 8), (8, None), (8, 0)]
+    edges = [(1, 2), (1, 3), (2, 4), (2, 5), (3, 5), (3, 1), (1, 6), (6, 7)]
+    edges += [(1, 8), (8, None), (8, 0)]
     crawl = crawl_of(spark, [response(1, 1, 1, [])], roots=[1, 50], edges=edges, failed=[6, 99])
     assert rows_of(tree.leaves(crawl), "category_id", "depth", "reason") == [
         (4, 2, "childless"),

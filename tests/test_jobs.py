@@ -38,7 +38,7 @@ def stop_at(stop_day, stop_step):
 
 
 def record(product, counter, **fields):
-    return {"id": product, "seller_id": 1, "price": 10, "quantity_sold": {"value": counter}, **fields}
+    return dict(id=product, seller_id=1, price=10, quantity_sold={"value": counter}, **fields)
 
 
 def test_merging_stamps_only_the_members_it_touches(spark, warehouse):
@@ -61,7 +61,8 @@ def test_rebuilding_a_day_changes_nothing_and_a_corrected_file_replaces_its_load
     warehouse.raw.write(raw_frame(spark, [sighting(2, 3, 8)]))
     build.build_day(warehouse, day(3))
     fact = warehouse.read(FACT)
-    assert rows_of(fact.where(F.col("file_day") == day(3)), "product_id", facts.INCREMENT) == [(2, 2)]
+    load = fact.where(F.col("file_day") == day(3))
+    assert rows_of(load, "product_id", facts.INCREMENT) == [(2, 2)]
     assert fact.count() == 6
 
 
@@ -109,7 +110,7 @@ def test_the_daily_job_resumes_reports_failed_tests_and_can_run_again(spark, war
     assert (status, steps) == (RunStatus.FAILED_TESTS, ["load", "finished"])
     assert rows_of(warehouse.read(FACT), "product_id", facts.INCREMENT) == [(1, 0), (1, 3), (2, 0)]
     failed = warehouse.read("test_results").where("NOT passed")
-    assert rows_of(failed, "run_day", "table_name", "test_name") == [(day(1), "dim_delivery", "unique")]
+    assert rows_of(failed) == [("dim_delivery", "delivery_id", "unique", 1, False, day(1))]
     outcomes = rows_of(warehouse.ledger.read().dropna(subset="status"), "run_day", "status")
     assert outcomes == [(day(0), "passed"), (day(1), "failed_tests")]
 

@@ -1,6 +1,7 @@
 """The models: held-out accuracy on the sample data, and behaviour on hand-made rows."""
 
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -24,14 +25,19 @@ def test_the_forecast_beats_the_last_known_value(spark, large_sample):
 
 def test_the_forecast_never_sees_counters_after_the_cutoff(spark):
     def forecast(later_rate):
-        rows = [sighting(1, on, 1 + 4 * min(on, 9) + later_rate * max(on - 9, 0)) for on in range(12)]
+        counters = accumulate([1, *[4] * 9, later_rate, later_rate])
+        rows = [sighting(1, on, counter) for on, counter in enumerate(counters)]
         newcomer = [sighting(2, 10, 1), sighting(2, 11, 1 + later_rate)]
         unclean = [sighting(3, 9, None), sighting(3, 10, 50), sighting(3, 11, 2)]
-        return rows_of(demand.forecast_units(RawStar(raw_frame(spark, rows + newcomer + unclean)), day(9)))
+        star = RawStar(raw_frame(spark, rows + newcomer + unclean))
+        return rows_of(demand.forecast_units(star, day(9)))
 
     for rate in (0, 90):
-        expected = [(1, day(10), rate, 4, 4.0), (1, day(11), rate, 4, 4.0), (2, day(11), rate, 0, 4.0)]
-        assert forecast(rate) == expected
+        assert forecast(rate) == [
+            (1, day(10), rate, 4, 4.0),
+            (1, day(11), rate, 4, 4.0),
+            (2, day(11), rate, 0, 4.0),
+        ]
 
 
 def test_the_forecast_without_any_past_is_zero(spark):
@@ -56,7 +62,7 @@ def test_categories_depend_on_the_name_alone_in_any_case(spark):
         6: ("never seen", None),
         7: ("!!!", None),
     }
-    rows = [sighting(k, 0, name=name, primary_category_path=path) for k, (name, path) in products.items()]
+    rows = [sighting(k, 0, name=n, primary_category_path=p) for k, (n, p) in products.items()]
 
     def predictions(rows):
         labelled = categories.labelled_products(raw_frame(spark, rows))
@@ -77,9 +83,11 @@ def test_return_odds_ignore_what_happens_after_the_cutoff(spark):
     seen = {1: [30, 33, 36, 39], 2: [10], 3: [9], 4: [40], 5: [38]}
     past = [sighting(product, on) for product, days in seen.items() for on in days]
     future = [sighting(1, 54), sighting(2, 55), sighting(5, 41, price=0)]
-    blind, informed = (absences.return_odds(raw_frame(spark, r), day(40)) for r in (past, past + future))
+    blind = absences.return_odds(raw_frame(spark, past), day(40))
+    informed = absences.return_odds(raw_frame(spark, past + future), day(40))
     assert rows_of(blind.drop("returned")) == rows_of(informed.drop("returned"))
-    assert rows_of(informed.drop("return_probability")) == [(1, 1, True), (2, 30, False), (5, 2, False)]
+    outcomes = rows_of(informed.drop("return_probability"))
+    assert outcomes == [(1, 1, True), (2, 30, False), (5, 2, False)]
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
@@ -94,7 +102,8 @@ def test_segments_explain_much_of_the_variance(spark, samples, size):
 
 def test_equal_sellers_share_a_segment(spark):
     alike = [sighting(seller, 0, seller_id=seller) for seller in range(3)]
-    for rows, sizes in (([], []), (alike, [3]), ([*alike, sighting(9, 0, seller_id=9, price=5)], [1, 3])):
+    cheap = sighting(9, 0, seller_id=9, price=5)
+    for rows, sizes in (([], []), (alike, [3]), ([*alike, cheap], [1, 3])):
         result = rows_of(sellers.segments(RawStar(raw_frame(spark, rows))), "segment")
         assert sorted(Counter(result).values()) == sizes
 

@@ -96,7 +96,8 @@ def test_tied_seller_attributes_come_from_one_row(spark):
 
 def test_default_category_and_delivery_keys(spark):
     staged = staged_frame(spark, [sighting(1, 0)])
-    assert rows_of(CATEGORY.build(staged)) == [(-7775506722156024039, *["unknown"] * 3, *[None] * 3)]
+    names = ("unknown", "unknown", "unknown", None, None, None)
+    assert rows_of(CATEGORY.build(staged)) == [(-7775506722156024039, *names)]
     assert rows_of(DELIVERY.build(staged), "delivery_id") == [(-493528179062816096,)]
 
 
@@ -140,7 +141,8 @@ def test_facts_outside_the_calendar_stay_but_take_no_part(spark):
 
 
 def test_first_build_keeps_copies_and_has_no_age_limit(spark):
-    rows = [sighting(1, 0, 1), *[sighting(1, 90, 9)] * 3, sighting(1, 0, 12, extracted_at="19700101")]
+    undated = sighting(1, 0, 12, extracted_at="19700101")
+    rows = [sighting(1, 0, 1), *[sighting(1, 90, 9)] * 3, undated]
     assert increments(facts.first_build(staged_frame(spark, rows))) == {1: [3, 0, 0, 0, 8]}
 
 

@@ -10,7 +10,13 @@ from pyspark.sql.types import StructType
 from shelftally.operators.days import fill_missing_days
 from shelftally.operators.dedup import first_per_key, repeat_rows
 from shelftally.operators.graph import connected_components, shortest_paths
-from shelftally.operators.merge import SchemaChanges, schema_changes, sync_columns, union_all, upsert
+from shelftally.operators.merge import (
+    SchemaChanges,
+    schema_changes,
+    sync_columns,
+    union_all,
+    upsert,
+)
 from shelftally.operators.ranking import running_totals, top_k, top_k_per_group
 from shelftally.operators.series import asof_join, sum_over_days, with_previous
 from tests.support import configured, day, frame, rows_of
@@ -37,8 +43,8 @@ def test_repeat_rows_spreads_a_large_count_over_tasks(spark):
 
 
 def test_with_previous_collapses_copies_and_conflicts(spark):
-    rows = frame(spark, [(1, 2, 5), (1, 1, 3), (1, 1, 3), (1, 1, 4), (2, 9, 0)], "k int, t int, v int")
-    series = with_previous(rows, "k", "t")
+    rows = [(1, 2, 5), (1, 1, 3), (1, 1, 3), (1, 1, 4), (2, 9, 0)]
+    series = with_previous(frame(spark, rows, "k int, t int, v int"), "k", "t")
     assert rows_of(series, "k", "t", "v", F.col("previous.v").alias("before")) == [
         (1, 1, 4, None),
         (1, 2, 5, 4),
@@ -64,7 +70,8 @@ def test_sum_over_days_counts_calendar_days_not_rows(spark):
 def test_upsert_overwrites_inserts_keeps_and_follows_the_batch_layout(spark):
     target = frame(spark, [(2**40, "A", 1), (2, "B", 1)], "k long, a string, b int")
     batch = frame(spark, [(2, "C", True), (3, "D", False)], "k int, a string, c boolean")
-    assert rows_of(upsert(target, batch, ["k"])) == [(2, "C", True), (3, "D", False), (2**40, "A", None)]
+    merged = upsert(target, batch, ["k"])
+    assert rows_of(merged) == [(2, "C", True), (3, "D", False), (2**40, "A", None)]
 
 
 def test_sync_columns_nulls_what_does_not_fit(spark):
@@ -84,7 +91,8 @@ def test_top_k(spark):
     rows = frame(spark, [("a", 1), ("a", 3), ("a", 2), ("b", 3)], "g string, v int")
     order = [F.desc("v"), "g"]
     assert rows_of(top_k(rows, order, 2, "n")) == [(1, "a", 3), (2, "b", 3)]
-    assert rows_of(top_k_per_group(rows, "g", order, 2, "n")) == [("a", 1, 3), ("a", 2, 2), ("b", 1, 3)]
+    per_group = top_k_per_group(rows, "g", order, 2, "n")
+    assert rows_of(per_group) == [("a", 1, 3), ("a", 2, 2), ("b", 1, 3)]
 
 
 def test_running_totals_across_ranges_with_a_hot_value(spark):
@@ -115,4 +123,5 @@ def test_connected_components_of_a_long_chain_a_hub_and_a_loner(spark):
     chain = random.Random(3).sample(range(-100, 100), 200)
     links = [*pairwise(chain), *((999, spoke) for spoke in range(200, 300)), (500, 500)]
     expected = dict.fromkeys(chain, -100) | dict.fromkeys([*range(200, 300), 999], 200) | {500: 500}
-    assert rows_of(connected_components(frame(spark, links, "a int, b int"))) == sorted(expected.items())
+    labelled = connected_components(frame(spark, links, "a int, b int"))
+    assert rows_of(labelled) == sorted(expected.items())

@@ -46,6 +46,11 @@ def test_a_backfill_shuffles_once_and_collapses_copies_before(raw):
     assert plan.index("Exchange") < plan.index("partial_collect_set")
 
 
+def test_a_first_build_stages_its_input_once(raw):
+    plan = executed_plan(facts.first_build(stage(raw.read(), facts.INPUT_COLUMNS)))
+    assert "ReusedExchange" in plan
+
+
 def test_a_report_reads_only_the_raw_columns_it_needs(raw):
     plan = executed_plan(sales.daily_sales(RawStar(raw.read())))
     columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])

@@ -22,7 +22,8 @@ def test_single_checks_list_what_offends(spark):
     child = frame(spark, [(1,), (1,), (2,), (None,), (None,)], "k int")
     assert checks.null_rows(child, "k").count() == 2
     assert rows_of(checks.duplicate_keys(child, ["k"])) == [(1, 2)]
-    assert rows_of(checks.orphan_keys(child, frame(spark, [(2,), (None,)], "k long"), "k")) == [(1, 2)]
+    parent = frame(spark, [(2,), (None,)], "k long")
+    assert rows_of(checks.orphan_keys(child, parent, "k")) == [(1, 2)]
 
 
 def test_clean_marts_pass_all_26_tests(marts):

@@ -28,7 +28,8 @@ def table(spark, tmp_path):
 
 
 def failing(df):
-    return df.withColumn("v", F.when(F.col("k") > 0, F.raise_error("disk on fire")).otherwise(F.col("v")))
+    failure = F.when(F.col("k") > 0, F.raise_error("disk on fire"))
+    return df.withColumn("v", failure.otherwise(F.col("v")))
 
 
 @pytest.mark.parametrize("write", [DailyTable.replace, DailyTable.replace_days, DailyTable.append])
@@ -41,7 +42,7 @@ def test_a_failed_write_leaves_the_table_readable(table, dated, write):
     assert rows_of(table.read()) == [(2, 2, day(0))]
 
 
-def test_an_inherited_table_is_read_until_the_first_write_and_gone_after_a_drop(spark, tmp_path, dated):
+def test_an_inherited_table_is_merged_into_and_gone_after_a_drop(spark, tmp_path, dated):
     table = Table(spark, str(tmp_path), inherited=dated((1, 1, 0)))
     table.upsert(dated((2, 2, 0)), ["k"])
     assert rows_of(table.read(), "k") == [(1,), (2,)]
@@ -144,7 +145,7 @@ def test_ledger_resumes_only_the_latest_interrupted_day(warehouse):
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = Path(shared_folder(spark).removeprefix("file:"))
     files = materialize(spark.range(5)).inputFiles()
-    assert files and all(Path(file.removeprefix("file://")).is_relative_to(shared) for file in files)
+    assert files and all(shared in Path(file.removeprefix("file://")).parents for file in files)
 
 
 def test_a_cluster_must_name_its_shared_folder():

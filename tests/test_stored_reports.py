@@ -23,13 +23,15 @@ def answers(request, spark, samples):
     build.backfill(warehouse)
 
     def both_ways(name):
-        direct = OF_THE_STAR[name](RawStar(raw)) if name in OF_THE_STAR else OF_THE_RAW_FILES[name](raw)
+        source = RawStar(raw) if name in OF_THE_STAR else raw
+        direct = (OF_THE_STAR | OF_THE_RAW_FILES)[name](source)
         # Segment numbers are arbitrary labels.
         return [each.drop("segment").toArrow() for each in (report(warehouse, name), direct)]
 
     selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {n: pool.submit(both_ways, n) for n in (item.callspec.params["name"] for item in selected)}
+    yield {name: pool.submit(both_ways, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

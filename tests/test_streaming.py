@@ -102,7 +102,7 @@ def test_coverage_counts_late_products_apart(spark, root, deliver):
 
 def test_crawl_health_counts_each_response_once_however_late(spark, root, deliver):
     statuses = {0: 200, 3: None, 5: 429, 9: 500, 10: 200}
-    first, *others = (response(m, 1, 1, None, status, on=6, minute=m) for m, status in statuses.items())
+    first, *others = (response(m, 1, 1, None, s, on=6, minute=m) for m, s in statuses.items())
     assert rows_of(deliver(CrawlHealth(spark, root), others, [first, first, others[0]])) == [
         (midnight(6), 4, 1, 1, 1, 0.75),
         (midnight(6).replace(minute=10), 1, 0, 0, 0, 0.0),
@@ -124,5 +124,5 @@ def test_a_retry_admits_and_withdraws_later_pages(spark, root):
         ([response(4, 1, 1, [])], []),
     ]
     for responses, expected in batches:
-        job.process(frame(spark, responses, job.schema))
+        job.process(job.prepare(frame(spark, responses, job.schema)))
         assert rows_of(job.result(), "id") == expected
