@@ -30,6 +30,34 @@ def counter_anomalies(star: Star) -> DataFrame:
     A missing counter is staged as 0, so its return looks like a lifetime of sales in one day.
     Only the rise over the last positive reading is plausible.
     """
+    odd = _judged(star).where(F.col("anomaly").isNotNull())
+    return odd.select(
+        "product_id",
+        "full_date",
+        "anomaly",
+        "previous_counter",
+        "quantity_sold",
+        F.col("units").cast("long").alias("booked_units"),
+        "overstated_units",
+        (F.col("overstated_units") * F.col("price")).alias("overstated_revenue"),
+    )
+
+
+def corrected_daily_sales(star: Star) -> DataFrame:
+    """Each date's sales as booked, and net of the false sales of counters that came back."""
+    corrected = F.col("units") - F.col("overstated_units")
+    days = _judged(star).groupBy("full_date")
+    return days.agg(
+        total("units").alias("booked_units"),
+        total("revenue").alias("booked_revenue"),
+        F.count_if(F.col("overstated_units") > 0).alias("corrected_facts"),
+        total(corrected).alias("corrected_units"),
+        total(corrected * F.col("price")).alias("corrected_revenue"),
+    )
+
+
+def _judged(star: Star) -> DataFrame:
+    """The dated facts, each with its ``anomaly``, if any, and its ``overstated_units``."""
     counter, previous, known = F.col("quantity_sold"), F.col("previous_counter"), F.col("known")
     earlier = (
         Window.partitionBy("product_id")
@@ -45,18 +73,5 @@ def counter_anomalies(star: Star) -> DataFrame:
     )
     booked, nothing = F.col("units").cast("long"), F.lit(0)
     overstated = F.greatest(F.when(rebound, booked - F.greatest(counter - known, nothing)), nothing)
-    return (
-        star.dated_facts()
-        .withColumn("known", last_positive)
-        .where(anomaly.isNotNull())
-        .select(
-            "product_id",
-            "full_date",
-            anomaly.alias("anomaly"),
-            previous,
-            counter,
-            booked.alias("booked_units"),
-            overstated.alias("overstated_units"),
-            (overstated * F.col("price")).alias("overstated_revenue"),
-        )
-    )
+    facts = star.dated_facts().withColumn("known", last_positive)
+    return facts.withColumns({"anomaly": anomaly, "overstated_units": overstated})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,3 +64,35 @@ def discount_band_sales(star: Star, width: int = 10) -> DataFrame:
         *totals(),
         total("given").alias("discount_given"),
     )
+
+
+def revenue_bridge(star: Star, days: int = 7) -> DataFrame:
+    """Why each top-level category's revenue differs between the last two periods of ``days``.
+
+    For a product that sold in both, the volume effect values its change in units at its earlier
+    weighted price, in whole money, and the price effect is the rest. Products that sold in only
+    one period started or stopped. The four effects add up to the change exactly.
+    """
+    now = F.col("full_date") > star.run_day - timedelta(days)
+    products = (
+        star.dated_facts("category_level_1", since=star.run_day - timedelta(2 * days - 1))
+        .where(F.col("full_date") <= star.run_day)
+        .groupBy("category_level_1", "product_id")
+        .agg(
+            total("units", where=~now).alias("units_before"),
+            total("units", where=now).alias("units_now"),
+            total("revenue", where=~now).alias("before"),
+            total("revenue", where=now).alias("now"),
+        )
+    )
+    sold_before, sold_now = F.col("units_before") > 0, F.col("units_now") > 0
+    volume = F.expr("(CAST(before AS DECIMAL(19)) * (units_now - units_before)) DIV units_before")
+    change = F.col("now") - F.col("before")
+    return products.groupBy("category_level_1").agg(
+        total("before").alias("revenue_before"),
+        total(volume, where=sold_before & sold_now).alias("volume_effect"),
+        total(change - volume, where=sold_before & sold_now).alias("price_effect"),
+        total(change, where=~sold_before).alias("started_effect"),
+        total(change, where=~sold_now).alias("stopped_effect"),
+        total("now").alias("revenue_now"),
+    )

@@ -209,3 +209,13 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brands that dominate a category's listings: all from 2% up, and none below 1%."""
     return sketches.heavy_brands(read_input(spark, data_dir, "raw_products"))
+
+
+def corrected_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily trend with and without the spikes that missing counters cause."""
+    return counters.corrected_daily_sales(RawStar.read(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in weekly revenue, split into volume, price and assortment."""
+    return pricing.revenue_bridge(RawStar.read(spark, data_dir))

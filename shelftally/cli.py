@@ -25,6 +25,13 @@ from shelftally.streaming.sales import FactIncrements, SellerSales
 
 TESTS_FAILED = 1
 
+_ADOPTED = {
+    FACT: "stored_snapshots",
+    "dim_product": "stored_products",
+    "dim_seller": "stored_sellers",
+    "dim_brand": "stored_brands",
+}
+
 _STREAMS = {
     "staged_history": StagedHistory,
     "product_dimension": ProductDimension,
@@ -46,7 +53,7 @@ _OPTIONS = {
     "--inbox": {"required": True, "help": "the folder in which Parquet files arrive"},
     "--interval": {"help": "keep running at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch"},
-    "--categories": {"help": "for listing_ingest: the data folder with the crawl tables"},
+    "--crawl": {"help": "the data folder with the crawl tables, for what reads them"},
     "report": {"choices": REPORT_NAMES, "metavar": "REPORT", "help": "one of: %(choices)s"},
     "job": {"choices": list(_STREAMS), "metavar": "JOB", "help": "one of: %(choices)s"},
     "statement": {"help": "a Spark SQL statement"},
@@ -58,6 +65,12 @@ def _import_raw(warehouse: Warehouse, args: argparse.Namespace) -> None:
     warehouse.raw.write(read_input(warehouse.spark, args.input, "raw_products"))
 
 
+def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Start an empty warehouse from the stored_* marts of an earlier deployment."""
+    stored = {name: read_input(warehouse.spark, args.input, old) for name, old in _ADOPTED.items()}
+    build.adopt(warehouse, stored)
+
+
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Turn the day's crawl into a raw snapshot."""
     landed = land_crawl(warehouse, Crawl.read(warehouse.spark, args.input).on(args.day))
@@ -118,7 +131,8 @@ def _register(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a report."""
-    _emit(report(warehouse, args.report), args)
+    crawl = Crawl.read(warehouse.spark, args.crawl) if args.crawl else None
+    _emit(report(warehouse, args.report, crawl), args)
 
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -133,15 +147,16 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that have arrived, or keep it running."""
     spark, needs = warehouse.spark, []
     if args.job == "listing_ingest":
-        if not args.categories:
-            raise SystemExit("listing_ingest needs --categories")
-        needs.append(Crawl.read(spark, args.categories))
+        if not args.crawl:
+            raise SystemExit("listing_ingest needs --crawl")
+        needs.append(Crawl.read(spark, args.crawl))
     job = _STREAMS[args.job](spark, f"{warehouse.root}/streams/{args.job}", *needs)
     job.start(job.arrivals(args.inbox, args.files_per_batch), args.interval).awaitTermination()
 
 
 _COMMANDS = {
     "import-raw": (_import_raw, "--input"),
+    "adopt": (_adopt, "--input"),
     "ingest": (_ingest, "--input", "--day"),
     "build": (_build, "--day"),
     "test": (_test, "--day", "--strict", "--output", "--rows"),
@@ -152,9 +167,9 @@ _COMMANDS = {
     "reset": (_reset, "--yes"),
     "superseded": (_superseded,),
     "register": (_register,),
-    "report": (_report, "report", "--output", "--rows"),
+    "report": (_report, "report", "--crawl", "--output", "--rows"),
     "sql": (_sql, "statement", "--output", "--rows"),
-    "stream": (_stream, "job", "--inbox", "--interval", "--files-per-batch", "--categories"),
+    "stream": (_stream, "job", "--inbox", "--interval", "--files-per-batch", "--crawl"),
 }
 
 

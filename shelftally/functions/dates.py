@@ -28,6 +28,12 @@ def is_weekend(day: Column) -> Column:
     return F.weekday(day) >= 5
 
 
+def next_among(day: Column, days: list[date]) -> Column:
+    """The date that follows ``day`` in the sorted list ``days``; null after the last."""
+    earlier, later = (F.lit(part).cast("array<date>") for part in (days[:-1], days[1:]))
+    return F.map_from_arrays(earlier, later)[day]
+
+
 def audit_time(run_at: datetime | None = None) -> Column:
     """The stamp for audit columns: ``run_at``, or the present in the session's time zone."""
     if run_at is None:

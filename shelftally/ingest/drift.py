@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelftally.functions.json_text import blank_strings, blanked_type
 from shelftally.ingest import pages
 from shelftally.operators.days import distinct_days
+from shelftally.session import materialize
+from shelftally.sources.inputs import Crawl
 from shelftally.sources.schemas import RAW_FILE, TEXT
 
 
@@ -27,12 +29,13 @@ def count_fields(responses: DataFrame) -> DataFrame:
     )
 
 
-def field_drift(responses: DataFrame, audited: DataFrame) -> DataFrame:
+def field_drift(crawl: Crawl) -> DataFrame:
     """Every field and type of the kept pages on every day, marked where it is new or gone."""
+    audited = materialize(pages.audit_crawl(crawl))
     days = F.lit(distinct_days(audited.where("kept"), "crawl_day")).cast("array<date>")
     per_day = F.map_from_entries(F.collect_list(F.struct("crawl_day", "records")))
     timeline = (
-        count_fields(pages.only_kept(responses, audited))
+        count_fields(pages.only_kept(crawl.responses, audited))
         .groupBy("field_name", "json_type")
         .agg(per_day.alias("per_day"))
         .select("*", F.posexplode(days).alias("position", "crawl_day"))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shelftally.functions.json_text import parse_whole
+from shelftally.ingest import tree
 from shelftally.operators.joins import lookup
+from shelftally.sources.inputs import Crawl
 from shelftally.sources.schemas import LONG, TEXT, schema_of
 
 # The marketplace serves no more pages than this for one category.
@@ -80,6 +82,11 @@ def audit(parsed: DataFrame, leaves: DataFrame, max_pages: int = MAX_PAGES) -> D
     )
 
 
+def audit_crawl(crawl: Crawl) -> DataFrame:
+    """The audit of a whole crawl, without the records themselves."""
+    return audit(parse_responses(crawl.responses).drop("items"), tree.leaves(crawl))
+
+
 def only_kept(responses: DataFrame, audited: DataFrame) -> DataFrame:
     """The responses, parsed or not, that are the last attempt at a kept page."""
     kept = audited.where("kept").select("response_id")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.ingest import drift, pages, snapshot, stats, tree
-from shelftally.session import materialize
 from shelftally.sources.inputs import Crawl, read_input
 from shelftally.sources.warehouse import Warehouse
 
@@ -27,7 +26,7 @@ def category_tree_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the outcome of every listing page, and whether its records count."""
-    audited = snapshot.audit_crawl(Warehouse.temporary(spark), Crawl.read(spark, data_dir))
+    audited = snapshot.store_audit(Warehouse.temporary(spark), Crawl.read(spark, data_dir))
     findings = ("attempts", "status", "outcome", "records", "is_leaf", "kept")
     return audited.select(*pages.PAGE, *findings)
 
@@ -41,22 +40,19 @@ def crawl_to_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types in each day's records, against the day before and the raw schema."""
-    crawl = Crawl.read(spark, data_dir)
-    outcomes = pages.parse_responses(crawl.responses).drop("items")
-    audited = materialize(pages.audit(outcomes, tree.leaves(crawl)))
-    return drift.field_drift(crawl.responses, audited)
+    return drift.field_drift(Crawl.read(spark, data_dir))
 
 
 def ingest_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each leaf category yielded and why its paging stopped, empty leaves included."""
-    return stats.by_category(*_audit_and_leaves(Crawl.read(spark, data_dir)))
+    return stats.by_category(Crawl.read(spark, data_dir))
 
 
 def ingest_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl's leaves, records before and after deduplication, and cross-listed products."""
-    return stats.by_day(*_audit_and_leaves(Crawl.read(spark, data_dir)))
+    return stats.by_day(Crawl.read(spark, data_dir))
 
 
-def _audit_and_leaves(crawl: Crawl) -> tuple[DataFrame, DataFrame]:
-    leaves = tree.leaves(crawl)
-    return materialize(pages.audit(pages.parse_responses(crawl.responses), leaves)), leaves
+def missed_product_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each product of one crawl is absent from the next: a crawl fault, or delisting."""
+    return stats.missed_products(Crawl.read(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.json_text import unescape_wide_characters
-from shelftally.ingest import pages, tree
+from shelftally.ingest import pages
 from shelftally.operators.days import distinct_days
 from shelftally.operators.dedup import first_per_key
 from shelftally.sources.inputs import Crawl
@@ -40,17 +40,16 @@ def as_raw_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def audit_crawl(warehouse: Warehouse, crawl: Crawl) -> DataFrame:
+def store_audit(warehouse: Warehouse, crawl: Crawl) -> DataFrame:
     """Store the page audit of the crawl's days, replacing theirs alone, and return it."""
     table = warehouse.table("listing_pages")
-    outcomes = pages.parse_responses(crawl.responses).drop("items")
-    table.replace_days(pages.audit(outcomes, tree.leaves(crawl)))
+    table.replace_days(pages.audit_crawl(crawl))
     return table.read_days(crawl.days)
 
 
 def land_crawl(warehouse: Warehouse, crawl: Crawl) -> list[date]:
     """Audit the crawl and write a raw snapshot for each day with records. Returns those days."""
-    audited = audit_crawl(warehouse, crawl)
+    audited = store_audit(warehouse, crawl)
     days = distinct_days(audited.where("kept"), "crawl_day")
     if days:
         kept = pages.parse_responses(pages.only_kept(crawl.responses, audited), LISTING_RECORD)

@@ -1,23 +1,23 @@
-"""What a crawl yielded, by category and by day. Both reports take an audit that has ``items``."""
+"""What a crawl yielded by category and by day, and why it missed products."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftally.functions.dates import next_among
 from shelftally.functions.measures import total
+from shelftally.ingest import pages, tree
 from shelftally.ingest.pages import LISTING, MAX_PAGES
+from shelftally.operators.joins import lookup
 from shelftally.operators.merge import union_all
+from shelftally.session import materialize
+from shelftally.sources.inputs import Crawl
 
 
-def by_category(audited: DataFrame, leaves: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+def by_category(crawl: Crawl) -> DataFrame:
     """Each leaf's pages, records and products, and why its paging stopped."""
-    stopper = F.when(F.col("reached") & ~F.col("kept"), F.col("outcome"))
-    paging = audited.groupBy(*LISTING).agg(
-        F.count_if("kept").alias("pages"),
-        total("records", where=F.col("kept")).alias("records"),
-        F.max(stopper).alias("stopper"),
-    )
+    audited, leaves = _audit_and_leaves(crawl)
     listed = _listed_products(audited)
     products = listed.groupBy(*LISTING).agg(F.count("id").alias("products"))
     survivors = (
@@ -26,20 +26,18 @@ def by_category(audited: DataFrame, leaves: DataFrame, max_pages: int = MAX_PAGE
         .groupBy(*LISTING)
         .agg(F.count("*").alias("surviving_records"))
     )
-    counts = ["pages", "records", "products", "surviving_records"]
-    at_limit = F.when(F.col("pages") == max_pages, "page_limit")
-    stop_reason = F.coalesce(at_limit, "stopper", F.lit("missing")).alias("stop_reason")
     return (
-        leaves.join(paging, LISTING, "left")
+        _paging(audited, leaves)
         .join(products, LISTING, "left")
         .join(survivors, LISTING, "left")
-        .select(*LISTING, *counts, stop_reason)
-        .fillna(0, counts)
+        .select(*LISTING, "pages", "records", "products", "surviving_records", "stop_reason")
+        .fillna(0)
     )
 
 
-def by_day(audited: DataFrame, leaves: DataFrame) -> DataFrame:
+def by_day(crawl: Crawl) -> DataFrame:
     """Each crawl's leaves, and its records before and after deduplication."""
+    audited, leaves = _audit_and_leaves(crawl)
     products = _listed_products(audited).groupBy("crawl_day", "id")
     parts = union_all(
         [
@@ -53,11 +51,63 @@ def by_day(audited: DataFrame, leaves: DataFrame) -> DataFrame:
         F.count("reason").alias("leaves"),
         F.count_if(F.col("reason") == "failed").alias("failed_lookups"),
         (F.count("reason") - yielding_leaves).alias("empty_leaves"),
-        total("records", where=F.col("kept")).alias("records_before"),
+        _kept_records().alias("records_before"),
         F.count("places").alias("records_after"),
         F.count_if(F.col("id").isNotNull() & (F.col("places") > 1)).alias("cross_listed"),
     )
 
 
+def missed_products(crawl: Crawl) -> DataFrame:
+    """The products of one crawl's snapshot that the next crawl's lacks, with the likely ``cause``.
+
+    ``discarded`` means that a good page did list the product but wasn't kept. Otherwise the cause
+    is sought in the category that supplied the product before: it is ``not_a_leaf`` any more, its
+    paging broke off (``timeout``, ``http_error``, ``malformed``, ``missing``, ``page_limit``), or
+    it was read to its end, so that the product is ``delisted``.
+    """
+    audited, leaves = _audit_and_leaves(crawl)
+    supplier = F.min(F.when(F.col("kept"), F.col("category_id")))
+    fetched = (
+        audited.select(*LISTING, "kept", F.explode("items.id").alias("product_id"))
+        .where(F.col("product_id").isNotNull())
+        .groupBy("crawl_day", "product_id")
+        .agg(supplier.alias("category_id"))
+    )
+    expected = fetched.withColumn("crawl_day", next_among(F.col("crawl_day"), crawl.days)).dropna()
+    found = fetched.select("crawl_day", "product_id", F.isnull("category_id").alias("discarded"))
+    missed = expected.join(found, ["crawl_day", "product_id"], "left")
+    stop_reason = F.col("stop_reason")
+    cause = (
+        F.when(F.col("discarded"), "discarded")
+        .when(stop_reason.isNull(), "not_a_leaf")
+        .when(stop_reason == "empty", "delisted")
+        .otherwise(stop_reason)
+    )
+    explained = lookup(missed.where("discarded IS NOT FALSE"), _paging(audited, leaves), LISTING)
+    return explained.select("crawl_day", "product_id", "category_id", cause.alias("cause"))
+
+
+def _audit_and_leaves(crawl: Crawl) -> tuple[DataFrame, DataFrame]:
+    """The page audit with each page's product ids, so that bodies are parsed once."""
+    leaves = tree.leaves(crawl)
+    return materialize(pages.audit(pages.parse_responses(crawl.responses), leaves)), leaves
+
+
+def _paging(audited: DataFrame, leaves: DataFrame) -> DataFrame:
+    stopper = F.when(F.col("reached") & ~F.col("kept"), F.col("outcome"))
+    listings = audited.groupBy(*LISTING).agg(
+        F.count_if("kept").alias("pages"),
+        _kept_records().alias("records"),
+        F.max(stopper).alias("stopper"),
+    )
+    at_limit = F.when(F.col("pages") == MAX_PAGES, "page_limit")
+    stop_reason = F.coalesce(at_limit, "stopper", F.lit("missing")).alias("stop_reason")
+    return leaves.join(listings, LISTING, "left").select(*LISTING, "pages", "records", stop_reason)
+
+
+def _kept_records() -> Column:
+    return total("records", where=F.col("kept"))
+
+
 def _listed_products(audited: DataFrame) -> DataFrame:
     return audited.where("kept").select(*LISTING, F.explode("items.id").alias("id")).distinct()

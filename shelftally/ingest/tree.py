@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftally.functions.dates import next_among
 from shelftally.operators.days import distinct_days
 from shelftally.operators.graph import shortest_paths
+from shelftally.operators.joins import lookup
 from shelftally.sources.inputs import Crawl
 
 _DAY_NODE = ["crawl_day", "node"]
@@ -31,7 +32,9 @@ def leaves(crawl: Crawl, days: list[date] | None = None) -> DataFrame:
     days = crawl.days if days is None else days
     crawl = crawl.on(*days)
     each_day = F.explode(F.lit(days).cast("array<date>")).alias("crawl_day")
-    seeds = crawl.roots.select(each_day, F.col("root_id").alias("node"))
+    # With one search per root, a frontier isn't already partitioned by node. Spark can then split
+    # the children of a huge category over several tasks.
+    seeds = crawl.roots.select(each_day, "root_id", F.col("root_id").alias("node"))
     failed = crawl.failed.select("crawl_day", F.col("id").alias("node"))
     parents = crawl.edges.select("crawl_day", F.col("parent_id").alias("node"))
     followed = usable_edges(crawl.edges).join(failed, _DAY_NODE, "left_anti")
@@ -57,27 +60,31 @@ def closure(edges: DataFrame) -> DataFrame:
 
 def changes(edges: DataFrame) -> DataFrame:
     """The categories whose parents differ from those of the crawl before."""
-    successive = list(pairwise(distinct_days(edges, "crawl_day")))
-    earlier, later = (F.lit([pair[i] for pair in successive]).cast("array<date>") for i in (0, 1))
-    day = F.col("crawl_day")
-    # An edge is new on its own day, unless that is the first, and old on the next.
-    compared_on = F.array(
-        F.map_from_arrays(earlier, later)[day], F.when(F.array_contains(later, day), day)
-    )
-    sides = usable_edges(edges).select(
-        "node", "next_node", F.posexplode(compared_on).alias("is_new", "crawl_day")
+    day, days = F.col("crawl_day"), distinct_days(edges, "crawl_day")
+    # An edge is old on the next crawl's day, and new on its own unless that is the first.
+    compared_on = F.array(next_among(day, days), F.when(day.isin(*days[1:]), day))
+    category = ["crawl_day", "category_id"]
+    links = (
+        usable_edges(edges)
+        .select("node", "next_node", F.posexplode(compared_on).alias("side", "crawl_day"))
+        .where(day.isNotNull())
+        .groupBy("crawl_day", F.col("next_node").alias("category_id"), "node")
+        .agg((F.min("side") == 0).alias("old"), (F.max("side") == 1).alias("new"))
     )
+    changed = links.where(F.col("old") != F.col("new")).select(*category).distinct()
 
-    def parents(is_new: int) -> Column:
-        ids = F.sort_array(F.collect_set(F.when(F.col("is_new") == is_new, F.col("node"))))
-        return F.when(F.size(ids) > 0, F.array_join(ids.cast("array<string>"), ","))
+    def parents(side: str) -> Column:
+        ids = F.sort_array(F.collect_list(F.when(F.col(side), F.col("node"))))
+        return F.when(F.bool_or(side), F.array_join(ids.cast("array<string>"), ","))
 
-    old, new = F.col("old_parents"), F.col("new_parents")
-    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved")
+    kind = F.when(~F.bool_or("old"), "added").when(~F.bool_or("new"), "removed").otherwise("moved")
+    # Parents are gathered only for the categories whose result row has to list them.
     return (
-        sides.where(day.isNotNull())
-        .groupBy("crawl_day", F.col("next_node").alias("category_id"))
-        .agg(parents(0).alias("old_parents"), parents(1).alias("new_parents"))
-        .where(~old.eqNullSafe(new))
-        .select("crawl_day", "category_id", kind.alias("change_kind"), old, new)
+        lookup(links, changed, category, "left_semi")
+        .groupBy(*category)
+        .agg(
+            kind.alias("change_kind"),
+            parents("old").alias("old_parents"),
+            parents("new").alias("new_parents"),
+        )
     )

@@ -16,6 +16,7 @@ from shelftally.operators.dedup import first_per_key
 
 # Of two staged rows, the one that is greater in these columns is the newer.
 RECENCY = ("file_day", "extracted_at")
+LAST_FILE_DAY = "last_file_day"
 
 
 @dataclass(frozen=True)
@@ -38,11 +39,14 @@ class Dimension:
         return (*self.identity, *self.attributes, *RECENCY)
 
     def latest(self, staged: DataFrame, attributes: Sequence[str]) -> DataFrame:
-        """Each member with ``attributes`` from its newest row; ties go to the smallest values."""
+        """Each member with the ``attributes`` and ``last_file_day`` of its newest row.
+
+        Ties go to the smallest values.
+        """
         if not attributes:
-            return staged.select(*self.identity).distinct()
+            return staged.groupBy(*self.identity).agg(F.max("file_day").alias(LAST_FILE_DAY))
         newest = first_per_key(staged, self.identity, [*map(F.desc, RECENCY), *attributes])
-        return newest.select(*self.identity, *attributes)
+        return newest.select(*self.identity, *attributes, F.col("file_day").alias(LAST_FILE_DAY))
 
     def build(self, staged: DataFrame) -> DataFrame:
         """The dimension's rows for staged rows of one or more files."""
@@ -56,6 +60,7 @@ def _with_key_and_levels(paths: DataFrame) -> DataFrame:
         "primary_category_name",
         "primary_category_path",
         *(F.get(levels, i).alias(f"category_level_{i + 1}") for i in range(LEVELS)),
+        LAST_FILE_DAY,
     )
 
 

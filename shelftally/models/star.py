@@ -98,7 +98,7 @@ class RawStar(Star):
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         staged = stage(self._raw, [*dimension.identity, *attributes, *RECENCY])
-        return dimension.latest(staged, attributes)
+        return dimension.latest(staged, attributes).select(*dimension.identity, *attributes)
 
     def _priced(self, columns: tuple[str, ...]) -> DataFrame:
         wanted = list(dict.fromkeys([*SNAPSHOT_KEY, *columns, "price"]))

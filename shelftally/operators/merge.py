@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelftally.operators.dedup import first_per_key
+
 
 @dataclass(frozen=True)
 class SchemaChanges:
@@ -48,10 +50,23 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     The result has the batch's layout, except that a key is never narrowed: that could lose it.
     """
     kept = target.join(batch.select(*keys), list(keys), "left_anti")
-    layout = StructType([target.schema[f.name] if f.name in keys else f for f in batch.schema])
-    return sync_columns(kept, layout).unionByName(batch)
+    return _laid_out_like(kept, batch, keys).unionByName(batch)
+
+
+def upsert_newer(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], version: str
+) -> DataFrame:
+    """As ``upsert``, but a stored row with a greater ``version`` than the batch's stays."""
+    stored = _laid_out_like(target, batch, keys).withColumn("_stored", F.lit(True))
+    both = stored.unionByName(batch.withColumn("_stored", F.lit(False)))
+    return first_per_key(both, keys, [F.desc(version), "_stored"]).drop("_stored")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Bag union by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _laid_out_like(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    layout = [target.schema[field.name] if field.name in keys else field for field in batch.schema]
+    return sync_columns(target, StructType(layout))

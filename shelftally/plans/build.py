@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.dates import audit_time
 from shelftally.models import facts
-from shelftally.models.dimensions import DIMENSIONS, Dimension, calendar
+from shelftally.models.dimensions import DIMENSIONS, LAST_FILE_DAY, Dimension, calendar
 from shelftally.models.staging import STAGED_COLUMNS, stage
+from shelftally.operators.merge import upsert_newer
 from shelftally.session import run_together
 from shelftally.sources.ledger import FINISHED
 from shelftally.sources.raw import RawSource
@@ -32,9 +33,15 @@ def staged_batch(warehouse: Warehouse, run_day: date) -> DataFrame:
 def merge_dimension(
     warehouse: Warehouse, dimension: Dimension, staged: DataFrame, run_at: datetime | None = None
 ) -> None:
-    """Upsert a dimension. Merged members get a new ``updated_at``; the others keep theirs."""
+    """Upsert a dimension. Merged members get a new ``updated_at``; the others keep theirs.
+
+    An old file that is loaded late, or again, doesn't overwrite what a newer one said.
+    """
+    table = warehouse.table(dimension.table)
     members = dimension.build(staged).withColumn("updated_at", audit_time(run_at))
-    warehouse.table(dimension.table).upsert(members, dimension.identity)
+    if table.exists():
+        members = upsert_newer(table.read(), members, dimension.identity, LAST_FILE_DAY)
+    table.replace(members)
 
 
 def ensure_calendar(warehouse: Warehouse, run_at: datetime | None = None) -> None:
@@ -107,8 +114,14 @@ def build_day(
 ) -> None:
     """Build all eight marts from the run day's file, creating those that don't exist."""
     stage_day(warehouse, run_day, raw)
+    finish_day(warehouse, run_day, run_at)
+
+
+def finish_day(warehouse: Warehouse, run_day: date, run_at: datetime | None = None) -> None:
+    """Load the staged day and record it. A day without rows stays pending: its file may be late."""
     load_staged(warehouse, run_day, run_at)
-    warehouse.ledger.record(run_day, FINISHED)
+    if not warehouse.read(STAGING).isEmpty():
+        warehouse.ledger.record(run_day, FINISHED)
 
 
 def backfill(
@@ -128,3 +141,12 @@ def backfill(
         *(partial(merge_dimension, warehouse, each, staged, run_at) for each in DIMENSIONS),
     )
     warehouse.ledger.record_rebuild(days)
+
+
+def adopt(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
+    """Copy an earlier deployment's marts in as they are. The next build updates their layout."""
+    if present := [name for name in tables if warehouse.table(name).exists()]:
+        raise ValueError(f"The warehouse already has {', '.join(present)}.")
+    source = Warehouse.temporary(warehouse.spark, tables)
+    for name in tables:
+        warehouse.table(name).replace(source.read(name))

@@ -22,6 +22,8 @@ from shelftally.sources.inputs import Crawl, read_input
 from shelftally.sources.raw import RawTable
 from shelftally.sources.warehouse import CALENDAR, FACT, STAGING, Warehouse
 
+_AUDIT_COLUMNS = ("last_file_day", "updated_at")
+
 
 def register_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the raw rows out by day, register the folder and list what each day's files hold."""
@@ -235,7 +237,8 @@ def _merge_into_stored(
     warehouse = Warehouse.temporary(spark, {dimension.table: stored})
     staged = stage(read_input(spark, data_dir, "raw_products"), dimension.input_columns)
     build.merge_dimension(warehouse, dimension, staged)
-    return summaries.merge_actions(stored, warehouse.read(dimension.table), dimension.key)
+    merged = summaries.merge_actions(stored, warehouse.read(dimension.table), dimension.key)
+    return merged.drop(*_AUDIT_COLUMNS)
 
 
 def _merge_run_day(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
@@ -243,4 +246,4 @@ def _merge_run_day(spark: SparkSession, data_dir: str, dimension: Dimension) ->
     run_day, staged = raw.newest_day(), stage(raw.read(), dimension.input_columns)
     build.merge_dimension(warehouse, dimension, staged.where(F.col("file_day") < run_day))
     build.merge_dimension(warehouse, dimension, staged.where(F.col("file_day") == run_day))
-    return warehouse.read(dimension.table).drop("updated_at")
+    return warehouse.read(dimension.table).drop(*_AUDIT_COLUMNS)

@@ -14,7 +14,6 @@ from shelftally.operators.dedup import first_per_key
 from shelftally.operators.merge import union_all
 from shelftally.plans import build
 from shelftally.session import materialize
-from shelftally.sources.ledger import FINISHED
 from shelftally.sources.raw import RawSource
 from shelftally.sources.warehouse import CALENDAR, FACT, STAGING, Warehouse
 
@@ -57,8 +56,7 @@ def build_day_with_changes(
             F.count_if(batch & stored).alias("keys_matched"),
         )
     )
-    build.load_staged(warehouse, run_day)
-    warehouse.ledger.record(run_day, FINISHED)
+    build.finish_day(warehouse, run_day)
     after = _stored_keys(warehouse, _MERGED_KEYS).groupBy("table_name")
     return planned.join(after.agg(F.count_distinct("key").alias("keys_after")), "table_name")
 
@@ -73,7 +71,7 @@ def merge_actions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     )
     stamps = before.select(key, F.col("updated_at").alias("earlier_stamp"))
     marked = after.join(stamps, key, "left").withColumn("merge_action", action)
-    return marked.drop("updated_at", "earlier_stamp")
+    return marked.drop("earlier_stamp")
 
 
 def daily_loads(warehouse: Warehouse) -> DataFrame:

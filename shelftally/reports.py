@@ -18,10 +18,12 @@ from shelftally.analytics import (
     sales,
     sketches,
 )
+from shelftally.ingest import drift, pages, stats, tree
 from shelftally.learning import absences, categories, demand, sellers
 from shelftally.models.staging import rejected_rows
 from shelftally.models.star import Star, StoredStar
 from shelftally.quality import profiles
+from shelftally.sources.inputs import Crawl
 from shelftally.sources.raw import RawTable
 from shelftally.sources.warehouse import Warehouse
 
@@ -44,6 +46,7 @@ OF_THE_STAR: dict[str, Callable[[Star], DataFrame]] = {
     "weighted_price_trend": pricing.weighted_price_trend,
     "price_changes": pricing.price_changes,
     "discount_band_sales": pricing.discount_band_sales,
+    "revenue_bridge": pricing.revenue_bridge,
     "observed_products": coverage.observed_products,
     "coverage_rate": coverage.coverage_rate,
     "coverage_revenue_alerts": coverage.coverage_revenue_alerts,
@@ -53,6 +56,7 @@ OF_THE_STAR: dict[str, Callable[[Star], DataFrame]] = {
     "gap_spread_sales": coverage.gap_spread_sales,
     "counter_reconciliation": counters.counter_reconciliation,
     "counter_anomalies": counters.counter_anomalies,
+    "corrected_daily_sales": counters.corrected_daily_sales,
     "fact_product_daily": products.fact_product_daily,
     "product_rolling_sales": products.product_rolling_sales,
     "daily_sales_dataset": datasets.daily_sales_dataset,
@@ -77,11 +81,27 @@ OF_THE_RAW_FILES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "missing_product_return_odds": lambda r: absences.return_odds(r, RawTable(r).newest_day()),
 }
 
-REPORT_NAMES = sorted([*OF_THE_STAR, *OF_THE_RAW_FILES])
+OF_THE_CRAWL: dict[str, Callable[[Star, Crawl], DataFrame]] = {
+    "leaf_categories": lambda _, crawl: tree.leaves(crawl),
+    "category_closure": lambda _, crawl: tree.closure(crawl.edges),
+    "category_tree_changes": lambda _, crawl: tree.changes(crawl.edges),
+    "category_subtree_sales": lambda star, crawl: hierarchies.subtree_sales(star, crawl.edges),
+    "listing_page_audit": lambda _, crawl: pages.audit_crawl(crawl),
+    "listing_field_drift": lambda _, crawl: drift.field_drift(crawl),
+    "ingest_category_stats": lambda _, crawl: stats.by_category(crawl),
+    "ingest_day_stats": lambda _, crawl: stats.by_day(crawl),
+    "missed_product_causes": lambda _, crawl: stats.missed_products(crawl),
+}
+
+REPORT_NAMES = sorted([*OF_THE_STAR, *OF_THE_RAW_FILES, *OF_THE_CRAWL])
 
 
-def report(warehouse: Warehouse, name: str) -> DataFrame:
-    """The named report over a warehouse's marts or raw files."""
+def report(warehouse: Warehouse, name: str, crawl: Crawl | None = None) -> DataFrame:
+    """The named report over a warehouse's marts or raw files, or over ``crawl``."""
     if name in OF_THE_STAR:
         return OF_THE_STAR[name](StoredStar(warehouse))
-    return OF_THE_RAW_FILES[name](warehouse.raw.read())
+    if name in OF_THE_RAW_FILES:
+        return OF_THE_RAW_FILES[name](warehouse.raw.read())
+    if crawl is None and name in OF_THE_CRAWL:
+        raise ValueError(f"{name} reads the crawl tables, so it needs an input folder.")
+    return OF_THE_CRAWL[name](StoredStar(warehouse), crawl)

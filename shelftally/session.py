@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftally.sources.files import Folder
+from shelftally.sources.files import OwnFolder
 
 T = TypeVar("T")
 
@@ -30,6 +32,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -57,7 +61,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared space. It is removed when the application exits."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"shelftally-{uuid.uuid4().hex}").path
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/shelftally-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    _scoped_folders.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block when the block ends."""
+    made: list[OwnFolder] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:

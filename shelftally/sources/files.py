@@ -13,16 +13,17 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = self._fs.makeQualified(given).toString()
+        self._location = self._fs.makeQualified(given)
+        self.path = self._location.toString()
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
     def names(self) -> list[str]:
         """The sorted names of the entries, without the hidden ones that Spark also skips."""
-        if not self.has("."):
+        if not self._fs.exists(self._location):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._entry(".")))
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def has(self, name: str) -> bool:
@@ -49,10 +50,25 @@ class Folder:
         if not self._fs.rename(draft, target):
             raise OSError(f"Could not create {self.path}/{name}.")
 
-    def make_temporary(self, name: str) -> Folder:
-        """Create a new subfolder that is removed when the application exits."""
-        if self.has(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._fs.mkdirs(self._entry(name))
-        self._fs.deleteOnExit(self._entry(name))
-        return Folder(self._spark, f"{self.path}/{name}")
+    def make(self, name: str) -> OwnFolder:
+        """Create a subfolder that must not exist yet."""
+        return OwnFolder(self._spark, f"{self.path}/{name}")
+
+
+class OwnFolder(Folder):
+    """A folder that this object created. No other kind can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self._fs.exists(self._location):
+            raise FileExistsError(self.path)
+        self._fs.mkdirs(self._location)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written to it."""
+        self._fs.cancelDeleteOnExit(self._location)
+        self._fs.delete(self._location, True)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from shelftally.operators.days import distinct_days
 from shelftally.operators.merge import schema_changes, sync_columns, upsert
 from shelftally.session import materialize
-from shelftally.sources.files import Folder
+from shelftally.sources.files import Folder, OwnFolder
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +45,7 @@ class Table:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._inherited = inherited
+        self._written: list[OwnFolder] = []
         self.path = self._folder.path
 
     def exists(self) -> bool:
@@ -69,8 +70,15 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table. They may derive from it, and a failure leaves it as it was."""
         version = self._next_version()
-        self._writer(rows).parquet(f"{self.path}/{version}")
+        folder = self._folder.make(version)
+        self._writer(rows).parquet(folder.path, mode="append")
         self._publish(version, rows.schema)
+        self._written.append(folder)
+
+    def discard_own_history(self, keep: int = 3) -> None:
+        """Remove the subfolders that this very object wrote, but for the last ``keep``."""
+        while len(self._written) > max(keep, 1):
+            self._written.pop(0).remove()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Overwrite matched keys and insert new ones. The table takes the layout of ``rows``."""

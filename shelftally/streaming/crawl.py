@@ -59,8 +59,8 @@ class ListingIngest(StreamJob):
         self._crawl, self._record = crawl, record
         self._log = DailyTable(spark, f"{self.root}/responses", "crawl_day")
         self._snapshot = DailyTable(spark, f"{self.root}/snapshot", "crawl_day")
-        self._leaf_days: set[date] = set()
-        self._leaves: DataFrame | None = None
+        self._leaves = DailyTable(spark, f"{self.root}/leaves", "crawl_day")
+        self._walked: set[date] = set()
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return pages.parse_responses(rows, self._record)
@@ -77,7 +77,9 @@ class ListingIngest(StreamJob):
         return self._snapshot.read().select(*dict.fromkeys([*place, *self._record.names]))
 
     def _leaves_on(self, days: list[date]) -> DataFrame:
-        """The tree is walked again only when a batch brings a new day."""
-        if self._leaves is None or not self._leaf_days.issuperset(days):
-            self._leaf_days, self._leaves = set(days), tree.leaves(self._crawl, days)
-        return self._leaves
+        """The category tables are static, so each day's tree is walked once per start."""
+        new_days = sorted(set(days) - self._walked)
+        if new_days or not self._leaves.exists():
+            self._leaves.replace_days(tree.leaves(self._crawl, new_days))
+            self._walked.update(new_days)
+        return self._leaves.read_days(days)

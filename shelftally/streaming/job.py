@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelftally.session import scratch_scope
 from shelftally.sources.tables import DailyTable, Table
 
 
@@ -48,7 +49,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(lambda batch, _: self.process(batch))
+            .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
             .start()
@@ -58,6 +59,10 @@ class StreamJob(ABC):
         """Process all that has arrived, then stop."""
         self.start(stream).awaitTermination()
 
+    def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            self.process(batch)
+
 
 class SummaryJob(StreamJob):
     """Keeps an exact summary of events that may arrive late or more than once.
@@ -82,6 +87,7 @@ class SummaryJob(StreamJob):
     def process(self, batch: DataFrame) -> None:
         days = self._log.insert_new(batch.distinct(), self.event_key)
         self._summary.upsert(self.summarize(self._log.read_days(days)), self.summary_key)
+        self._summary.discard_own_history()
 
     def result(self) -> DataFrame:
         return self._summary.read()

@@ -61,6 +61,7 @@ class ProductDimension(StreamJob):
         # On a full tie the earlier stamp wins, so a replayed batch changes nothing.
         order = [*map(F.desc, _STORED_RECENCY.values()), *PRODUCT.attributes, "updated_at"]
         self._dimension.replace(first_per_key(union_all(candidates), PRODUCT.identity, order))
+        self._dimension.discard_own_history()
 
     def result(self) -> DataFrame:
         return self._dimension.read().select(PRODUCT.key, *PRODUCT.attributes, "last_file_day")

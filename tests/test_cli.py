@@ -16,11 +16,29 @@ DAILY_SALES = """
 """
 
 
-def test_from_import_to_sql(spark, samples, warehouse, tmp_path, capsys):
-    def run(*words):
-        return main([*map(str, words), "--root", warehouse.root], spark)
+@pytest.fixture
+def run(spark, warehouse):
+    return lambda *words: main([*map(str, words), "--root", warehouse.root], spark)
 
-    data_dir = samples / "sf0.001"
+
+@pytest.fixture
+def data_dir(samples):
+    return samples / "sf0.001"
+
+
+def test_carrying_on_from_an_earlier_deployment(spark, run, data_dir, warehouse):
+    run("adopt", "--input", data_dir)
+    adopted = warehouse.read(FACT).count()
+    with pytest.raises(ValueError, match="already has"):
+        run("adopt", "--input", data_dir)
+    run("import-raw", "--input", data_dir)
+    run("build", "--day", warehouse.raw.days()[0])
+    fact = warehouse.read(FACT)
+    assert fact.where("file_day IS NULL").count() == adopted
+    assert not fact.where("estimated_sold_increment > 0").isEmpty()
+
+
+def test_from_import_to_sql(spark, run, data_dir, warehouse, tmp_path, capsys):
     crawl_day = Crawl.read(spark, str(data_dir)).days[0]
     assert run("import-raw", "--input", data_dir) == 0
     assert run("backfill") == 0

@@ -5,10 +5,6 @@ from shelftally.ingest.snapshot import land_crawl
 from tests.support import crawl_of, day, response, rows_of
 
 
-def audit(crawl):
-    return pages.audit(pages.parse_responses(crawl.responses), tree.leaves(crawl))
-
-
 def test_leaves_are_childless_or_failed(spark):
     edges = [(1, 2), (1, 3), (2, 4), (2, 5), (3, 5), (3, 1), (1, 6), (6, 7)]
     edges += [(1, 8), (8, None), (8, 0)]
@@ -53,7 +49,7 @@ def test_paging_stops_at_the_first_bad_or_missing_page_and_at_the_limit(spark):
     }
     requests = [(category, *each) for category, listing in listings.items() for each in listing]
     crawl = crawl_of(spark, [response(n, *r) for n, r in enumerate(requests)] * 2, roots=listings)
-    yields = stats.by_category(audit(crawl), tree.leaves(crawl))
+    yields = stats.by_category(crawl)
     assert rows_of(yields, "category_id", "pages", "surviving_records", "stop_reason") == [
         (1, 2, 1, "empty"),
         (2, 1, 0, "http_error"),
@@ -64,6 +60,25 @@ def test_paging_stops_at_the_first_bad_or_missing_page_and_at_the_limit(spark):
     ]
 
 
+def test_missed_products_are_traced_to_their_cause(spark):
+    before = [response(n, n, 1, [{"id": n}, {"id": 99}]) for n in (1, 2, 3, 4, 6)]
+    after = [
+        response(11, 1, 1, [{"id": 99}], on=2),
+        response(12, 1, 2, [], on=2),
+        response(13, 2, 1, None, status=None, on=2),
+        response(14, 3, 1, None, status=429, on=2),
+        response(15, 3, 2, [{"id": 3}], on=2),
+    ]
+    crawl = crawl_of(spark, before + after, roots=range(1, 6), edges=[(5, 6)])
+    assert rows_of(stats.missed_products(crawl), "product_id", "cause") == [
+        (1, "delisted"),
+        (2, "timeout"),
+        (3, "discarded"),
+        (4, "missing"),
+        (6, "not_a_leaf"),
+    ]
+
+
 def test_landing_keeps_the_first_whole_record_with_nested_values_as_json(spark, warehouse):
     first = {"id": 7, "price": "12", "name": " a ", "badges_new": [{"z": "ô😀", "a": {}}]}
     responses = [

@@ -49,6 +49,19 @@ def test_merging_stamps_only_the_members_it_touches(spark, warehouse):
     assert stamps == [(1, second), (2, first), (3, second)]
 
 
+def test_a_corrected_file_overwrites_a_dimension_but_an_older_one_does_not(spark, warehouse):
+    for on, name in ((5, "first"), (5, "second"), (4, "older")):
+        build.merge_dimension(warehouse, PRODUCT, staged_frame(spark, [sighting(1, on, name=name)]))
+    assert rows_of(warehouse.read(PRODUCT.table), "name") == [("second",)]
+
+
+def test_a_day_built_without_its_file_is_loaded_when_the_file_comes(spark, warehouse):
+    build.build_day(warehouse, day(0))
+    warehouse.raw.write(raw_frame(spark, FILES[:2]))
+    assert daily.load_pending(warehouse) == [day(0)]
+    assert warehouse.read(FACT).count() == 2
+
+
 def test_rebuilding_a_day_changes_nothing_and_a_corrected_file_replaces_its_load(spark, warehouse):
     warehouse.raw.write(raw_frame(spark, FILES))
     build.backfill(warehouse, days=[day(0), day(1), day(2)])

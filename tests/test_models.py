@@ -91,13 +91,13 @@ def test_tied_seller_attributes_come_from_one_row(spark):
         sighting(1, 0, seller_name="A", is_from_official_store=True),
         sighting(2, 0, seller_name="B", is_from_official_store=False),
     ]
-    assert rows_of(SELLER.build(staged_frame(spark, rows))) == [(1, "A", True)]
+    assert rows_of(SELLER.build(staged_frame(spark, rows))) == [(1, "A", True, day(0))]
 
 
 def test_default_category_and_delivery_keys(spark):
     staged = staged_frame(spark, [sighting(1, 0)])
     names = ("unknown", "unknown", "unknown", None, None, None)
-    assert rows_of(CATEGORY.build(staged)) == [(-7775506722156024039, *names)]
+    assert rows_of(CATEGORY.build(staged)) == [(-7775506722156024039, *names, day(0))]
     assert rows_of(DELIVERY.build(staged), "delivery_id") == [(-493528179062816096,)]
 
 

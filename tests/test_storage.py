@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftally.models.staging import stage
-from shelftally.session import CHECKPOINT_SETTING, materialize, shared_folder
+from shelftally.session import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from shelftally.sources import catalog
+from shelftally.sources.files import OwnFolder
 from shelftally.sources.ledger import FINISHED
 from shelftally.sources.raw import RawFolder
 from shelftally.sources.tables import DailyTable, MissingTable, Table
@@ -148,6 +149,32 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(shared in Path(file.removeprefix("file://")).parents for file in files)
 
 
+def test_a_scratch_scope_removes_only_what_was_made_within(spark):
+    def is_stored(df):
+        return Path(df.inputFiles()[0].removeprefix("file://")).exists()
+
+    before = materialize(spark.range(1))
+    with scratch_scope():
+        within = materialize(spark.range(1))
+        assert is_stored(within)
+    assert is_stored(before) and not is_stored(within)
+
+
+def test_an_existing_folder_can_never_be_owned(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        OwnFolder(spark, str(tmp_path))
+
+
+def test_a_table_discards_only_the_history_that_it_wrote(spark, tmp_path, dated):
+    Table(spark, str(tmp_path)).replace(dated((0, 0, 0)))
+    table = Table(spark, str(tmp_path))
+    for key in (1, 2):
+        table.upsert(dated((key, 0, 0)), ["k"])
+    table.discard_own_history(keep=1)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["v00000001", "v00000003"]
+    assert table.read().count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(conf={CHECKPOINT_SETTING: "hdfs:///shared"}, sparkContext=context)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from shelftally.models.star import RawStar
 from shelftally.plans import build
-from shelftally.reports import OF_THE_RAW_FILES, OF_THE_STAR, REPORT_NAMES, report
-from shelftally.sources.inputs import read_input
+from shelftally.reports import OF_THE_CRAWL, OF_THE_RAW_FILES, OF_THE_STAR, REPORT_NAMES, report
+from shelftally.sources.inputs import Crawl, read_input
 from shelftally.sources.warehouse import Warehouse
 from tests.support import assert_same_table
 
 
 @pytest.fixture(scope="module")
 def answers(request, spark, samples):
+    crawl = Crawl.read(spark, str(samples / "sf0.001"))
     raw = read_input(spark, str(samples / "sf0.001"), "raw_products")
     # The stored fact can't tell apart delivery terms that share a key, so none may here.
     raw = raw.withColumn("order_route", F.concat("order_route", F.lit(".")))
@@ -23,10 +24,15 @@ def answers(request, spark, samples):
     build.backfill(warehouse)
 
     def both_ways(name):
-        source = RawStar(raw) if name in OF_THE_STAR else raw
-        direct = (OF_THE_STAR | OF_THE_RAW_FILES)[name](source)
+        if name in OF_THE_CRAWL:
+            direct = OF_THE_CRAWL[name](RawStar(raw), crawl)
+        elif name in OF_THE_STAR:
+            direct = OF_THE_STAR[name](RawStar(raw))
+        else:
+            direct = OF_THE_RAW_FILES[name](raw)
+        stored = report(warehouse, name, crawl)
         # Segment numbers are arbitrary labels.
-        return [each.drop("segment").toArrow() for each in (report(warehouse, name), direct)]
+        return [each.drop("segment").toArrow() for each in (stored, direct)]
 
     selected = [item for item in request.session.items if item.module is request.module]
     names = [item.callspec.params["name"] for item in selected]
