@@ -23,7 +23,8 @@ from shelftally.streaming.crawl import CrawlHealth, ListingIngest
 from shelftally.streaming.products import DailyCoverage, ProductDimension, StagedHistory
 from shelftally.streaming.sales import FactIncrements, SellerSales
 
-TESTS_FAILED = 1
+# Distinct from the status of a crash (1), after which running again may help.
+TESTS_FAILED = 3
 
 _ADOPTED = {
     FACT: "stored_snapshots",
@@ -83,14 +84,14 @@ def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _test(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    """Run the data tests on the marts; exit with 1 if any fails."""
+    """Run the data tests on the marts; exit with 3 if any fails."""
     result = check_marts(warehouse, args.day, STRICT_MART_TESTS if args.strict else MART_TESTS)
     _emit(result.report.orderBy("passed", "table_name", "column_name", "test_name"), args)
     return 0 if result.passed else TESTS_FAILED
 
 
 def _run_day(warehouse: Warehouse, args: argparse.Namespace) -> int:
-    """Ingest, build and test one day, resuming a stopped run; exit with 1 if a test fails."""
+    """Ingest, build and test one day, resuming a stopped run; exit with 3 if a test fails."""
     status = daily.run_day(warehouse, args.day, Crawl.read(warehouse.spark, args.input))
     print(f"{args.day}: {status}")
     return TESTS_FAILED if status is daily.RunStatus.FAILED_TESTS else 0

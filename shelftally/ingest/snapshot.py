@@ -28,7 +28,9 @@ def first_records(kept: DataFrame) -> DataFrame:
     )
     first = first_per_key(records, ["crawl_day", "id"], ["category_id", "page", "page_position"])
     texts = [field.name for field in fields if field.dataType == TEXT]
-    return first.withColumns({name: unescape_wide_characters(F.col(name)) for name in texts})
+    restored = F.transform(F.array(*texts).cast("array<string>"), unescape_wide_characters)
+    by_name = {name: F.get("_texts", position) for position, name in enumerate(texts)}
+    return first.withColumn("_texts", restored).withColumns(by_name).drop("_texts")
 
 
 def as_raw_rows(records: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ they are, and only text is parsed.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 
 from shelftally.functions import parsing, payloads
 from shelftally.functions.keys import NO_BRAND, brand_key
@@ -69,17 +70,20 @@ SNAPSHOT_KEY = ("product_id", "extracted_at")
 
 
 class _RawRow:
-    """Reads the columns of one raw frame, choosing the conversion by the type each arrived in."""
+    """Reads raw columns, choosing each conversion by the type that the column arrived in."""
 
-    def __init__(self, raw: DataFrame):
-        self._types = {field.name: field.dataType for field in raw.schema}
+    def __init__(self, schema: StructType):
+        self._types = {field.name: field.dataType for field in schema}
+        self._staged: dict[str, Column] = {}
 
     def text(self, name: str) -> Column:
+        """A raw column as text; null if the feed lacks it."""
         if self._types.get(name) == TEXT:
             return F.col(name)
         return (F.col(name) if name in self._types else F.lit(None)).cast("string")
 
     def value(self, name: str, wanted: DataType) -> Column:
+        """A raw column as the ``wanted`` type; null if missing or unreadable."""
         arrived = self._types.get(name)
         if wanted == TEXT:
             return parsing.clean_text(self.text(name))
@@ -96,6 +100,7 @@ class _RawRow:
             return parsing.parse_decimal(self.text(name))
         return parsing.parse_integer(self.text(name), wanted.simpleString())
 
+    @cached_property
     def brand_names(self) -> dict[str, Column]:
         """The places that may name the brand, best first."""
         return {
@@ -105,7 +110,14 @@ class _RawRow:
         }
 
     def staged(self, name: str) -> Column:
-        """A staged column before its default is filled in."""
+        """A staged column, with its default if it has one."""
+        if name not in self._staged:
+            found = self._find(name)
+            filled = F.coalesce(found, F.lit(DEFAULTS[name])) if name in DEFAULTS else found
+            self._staged[name] = filled
+        return self._staged[name]
+
+    def _find(self, name: str) -> Column:
         match name:
             case "product_id":
                 return self.value("id", LONG)
@@ -115,7 +127,7 @@ class _RawRow:
             case "brand_name":
                 return F.col("_brand_name")
             case "brand_source":
-                places = self.brand_names().items()
+                places = self.brand_names.items()
                 found = (F.when(value.isNotNull(), place) for place, value in places)
                 return F.coalesce(*found, F.lit("none"))
             case "origin":
@@ -130,33 +142,34 @@ class _RawRow:
                 return self.value(name, _LAYOUT[name][0])
 
 
+@lru_cache(maxsize=8)
+def _raw_row(_session: SparkSession, schema: StructType) -> _RawRow:
+    """Jobs stage the same layout many times, and each expression costs calls into the JVM."""
+    return _RawRow(schema)
+
+
 def stage(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
     """Clean, back-fill and type raw rows, dropping those without product, seller or time.
 
     Repeated rows stay. Besides staged columns, ``columns`` may name ``brand_source``, which says
     where the brand's name was found, and raw columns to pass through, such as ``file_day``.
     """
-    row = _RawRow(raw)
+    row = _raw_row(raw.sparkSession, raw.schema)
     keyed = raw.where(row.staged("product_id").isNotNull() & row.staged("seller_id").isNotNull())
     # Spark copies a computed column into every later filter on it, but not a generated one. Going
     # through a one-element array, the time is parsed once per row.
-    timed = keyed.withColumn("_time", F.explode(F.array(row.staged("extracted_at"))))
-    kept = timed.where(F.col("_time").isNotNull())
-    if not {"brand_id", "brand_name"}.isdisjoint(columns):
-        kept = kept.withColumn("_brand_name", F.coalesce(*row.brand_names().values()))
-
-    def filled(name: str) -> Column:
-        if name not in (*_LAYOUT, "brand_source"):
-            return F.col(name)
-        value = F.col("_time") if name == "extracted_at" else row.staged(name)
-        return (F.coalesce(value, F.lit(DEFAULTS[name])) if name in DEFAULTS else value).alias(name)
-
-    return kept.select(*map(filled, dict.fromkeys(columns)))
+    timed = keyed.withColumn("extracted_at", F.explode(F.array(row.staged("extracted_at"))))
+    kept = timed.where(F.col("extracted_at").isNotNull())
+    if "brand_id" in columns or "brand_name" in columns:
+        kept = kept.withColumn("_brand_name", F.coalesce(*row.brand_names.values()))
+    computed = {*_LAYOUT, "brand_source"} - {"extracted_at"}
+    wanted = dict.fromkeys(columns)
+    return kept.select(*(row.staged(c).alias(c) if c in computed else c for c in wanted))
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that staging drops, whole, with the first ``failed_column`` and a ``reason``."""
-    row = _RawRow(raw)
+    row = _raw_row(raw.sparkSession, raw.schema)
     faults = []
     for staged_name, name in _REQUIRED.items():
         reason = F.when(parsing.clean_text(row.text(name)).isNull(), "missing")

@@ -35,7 +35,7 @@ class RunStatus(StrEnum):
 
 def log_step(run_day: date, step: str) -> None:
     """The default step listener."""
-    log.info("%s: %s done", run_day, step)
+    log.info("%s: passed step '%s'", run_day, step)
 
 
 class _Progress:

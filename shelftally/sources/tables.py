@@ -125,8 +125,14 @@ class DailyTable(Table):
         self.day = day
 
     def read_days(self, days: Sequence[date]) -> DataFrame:
-        """The given days; other partitions are pruned."""
-        return self.read().where(F.col(self.day).isin(*days))
+        """The given days. The files of other days aren't even listed."""
+        version, schema = self._newest()
+        if schema is None:
+            return self.read().where(F.col(self.day).isin(*days))
+        partitions = (f"{version}/{self.day}={day}" for day in days)
+        paths = [f"{self.path}/{name}" for name in partitions if self._folder.has(name)]
+        reader = self._spark.read.schema(schema).option("basePath", f"{self.path}/{version}")
+        return reader.parquet(*paths)
 
     def follow(self, layout: StructType) -> str:
         """Create the table, or rewrite it if its columns differ. Returns the folder in use."""
