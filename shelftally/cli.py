@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shelftally.analytics.datasets import publish_datasets
 from shelftally.ingest.snapshot import land_crawl
 from shelftally.models.star import StoredStar
-from shelftally.plans import build, daily, repairs
+from shelftally.plans import build, daily, derived, repairs
 from shelftally.quality.suite import MART_TESTS, STRICT_MART_TESTS, check_marts
 from shelftally.reports import REPORT_NAMES, report
 from shelftally.session import build_session
 from shelftally.sources.catalog import register_tables
 from shelftally.sources.inputs import Crawl, read_input
+from shelftally.sources.tables import MissingTable
 from shelftally.sources.warehouse import FACT, Warehouse
 from shelftally.streaming.crawl import CrawlHealth, ListingIngest
 from shelftally.streaming.products import DailyCoverage, ProductDimension, StagedHistory
@@ -113,6 +114,11 @@ def _restate(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _emit(repairs.restate_increments(warehouse), args)
 
 
+def _refresh(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Rebuild the dense daily fact, the sales cube, the coverage sketches and the quarantine."""
+    derived.refresh_derived(warehouse)
+
+
 def _reset(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Drop the marts and keep the raw files."""
     warehouse.reset_marts()
@@ -153,24 +159,28 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
         needs.append(Crawl.read(spark, args.crawl))
     job = _STREAMS[args.job](spark, f"{warehouse.root}/streams/{args.job}", *needs)
     job.start(job.arrivals(args.inbox, args.files_per_batch), args.interval).awaitTermination()
+    _emit(job.result(), args)
+
 
+_SHOWN = ("--output", "--rows")
 
 _COMMANDS = {
     "import-raw": (_import_raw, "--input"),
     "adopt": (_adopt, "--input"),
     "ingest": (_ingest, "--input", "--day"),
     "build": (_build, "--day"),
-    "test": (_test, "--day", "--strict", "--output", "--rows"),
+    "test": (_test, "--day", "--strict", *_SHOWN),
     "run-day": (_run_day, "--input", "--day"),
     "load-pending": (_load_pending,),
     "backfill": (_backfill,),
-    "restate": (_restate, "--output", "--rows"),
+    "restate": (_restate, *_SHOWN),
+    "refresh": (_refresh,),
     "reset": (_reset, "--yes"),
     "superseded": (_superseded,),
     "register": (_register,),
-    "report": (_report, "report", "--crawl", "--output", "--rows"),
-    "sql": (_sql, "statement", "--output", "--rows"),
-    "stream": (_stream, "job", "--inbox", "--interval", "--files-per-batch", "--crawl"),
+    "report": (_report, "report", "--crawl", *_SHOWN),
+    "sql": (_sql, "statement", *_SHOWN),
+    "stream": (_stream, "job", "--inbox", "--interval", "--files-per-batch", "--crawl", *_SHOWN),
 }
 
 
@@ -194,7 +204,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     if "day" in args and args.day is None:
         args.day = spark.sql("SELECT current_date()").first()[0]
-    return args.action(Warehouse(spark, args.root), args) or 0
+    try:
+        return args.action(Warehouse(spark, args.root), args) or 0
+    except MissingTable as missing:
+        raise SystemExit(f"{missing} Nothing has been loaded into it yet.") from missing
 
 
 def _emit(result: DataFrame, args: argparse.Namespace) -> None:

@@ -72,8 +72,8 @@ def with_predecessor(snapshots: DataFrame) -> DataFrame:
 
 
 def with_stored_predecessor(facts: DataFrame) -> DataFrame:
-    """As ``with_predecessor``, for stored facts, which need no deduplication."""
-    by_time = Window.partitionBy("product_id").orderBy("extracted_at")
+    """As ``with_predecessor``, for stored facts. Of repeats, the one with the sales comes first."""
+    by_time = Window.partitionBy("product_id").orderBy("extracted_at", F.desc(INCREMENT))
     previous = F.lag(F.struct("extracted_at", "quantity_sold")).over(by_time)
     return _flatten_previous(facts.withColumn("previous", previous), facts.columns)
 

@@ -7,7 +7,8 @@ they are, and only text is parsed.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -179,8 +180,9 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
             F.lit(name).alias("failed_column"), reason.otherwise("malformed").alias("reason")
         )
         faults.append(F.when(row.staged(staged_name).isNull(), fault))
-    judged = raw.withColumn("_fault", F.coalesce(*faults))
-    return judged.where(F.col("_fault").isNotNull()).select("*", "_fault.*").drop("_fault")
+    dropped = raw.where(reduce(or_, (row.staged(name).isNull() for name in _REQUIRED)))
+    first_fault = F.get(F.array_compact(F.array(*faults)), 0)
+    return dropped.withColumn("_fault", first_fault).select("*", "_fault.*").drop("_fault")
 
 
 def combine_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 from shelftally.functions.categories import top_level
 from shelftally.functions.dates import calendar_date
 from shelftally.functions.measures import LOOKBACK_DAYS
-from shelftally.models import facts
 from shelftally.models.dimensions import CATEGORY, DELIVERY, RECENCY, Dimension
+from shelftally.models.facts import (
+    CONFLICT_ORDER,
+    INCREMENT,
+    increment_within,
+    is_priced,
+    with_predecessor,
+    with_stored_predecessor,
+)
 from shelftally.models.staging import SNAPSHOT_KEY, stage
 from shelftally.operators.dedup import first_per_key
 from shelftally.operators.joins import lookup
@@ -87,14 +94,14 @@ class RawStar(Star):
         return self._priced(columns).withColumn("full_date", calendar_date(F.col("extracted_at")))
 
     def facts(self, *columns: str, since: date | None = None) -> DataFrame:
-        rows = self._priced((*facts.CONFLICT_ORDER, *columns))
+        rows = self._priced((*CONFLICT_ORDER, *columns))
         if since is None:
-            rows = facts.with_predecessor(rows)
+            rows = with_predecessor(rows)
         else:
             day = F.col("extracted_at").cast("date")
             needed = rows.where(day >= since - timedelta(LOOKBACK_DAYS))
-            rows = facts.with_predecessor(needed).where(day >= since)
-        return _with_sales(rows, facts.increment_within())
+            rows = with_predecessor(needed).where(day >= since)
+        return _with_sales(rows, increment_within())
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         staged = stage(self._raw, [*dimension.identity, *attributes, *RECENCY])
@@ -103,7 +110,7 @@ class RawStar(Star):
     def _priced(self, columns: tuple[str, ...]) -> DataFrame:
         wanted = list(dict.fromkeys([*SNAPSHOT_KEY, *columns, "price"]))
         needed = ["primary_category_path" if c == "category_level_1" else c for c in wanted]
-        rows = stage(self._raw, needed).where(facts.is_priced())
+        rows = stage(self._raw, needed).where(is_priced())
         if "category_level_1" in wanted:
             rows = rows.withColumn("category_level_1", top_level("primary_category_path"))
         return rows.select(*wanted)
@@ -128,8 +135,8 @@ class StoredStar(Star):
         if since is not None:
             rows = rows.where(F.col("snapshot_date") >= since)
         # Spark drops the window, and its shuffle, for reports that don't read the predecessor.
-        rows = self._with_attributes(facts.with_stored_predecessor(rows), columns)
-        return _with_sales(rows, F.coalesce(facts.INCREMENT, F.lit(0)))
+        rows = self._with_attributes(with_stored_predecessor(rows), columns)
+        return _with_sales(rows, F.coalesce(INCREMENT, F.lit(0)))
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         return self._warehouse.read(dimension.table).select(*dimension.identity, *attributes)

@@ -26,13 +26,17 @@ def restate_increments(warehouse: Warehouse) -> DataFrame:
     with a correction are rewritten, and only the increment changes.
     """
     table = warehouse.table(FACT)
+    table.follow(facts.STORED_FACT)
     loaded, restated = F.col(facts.INCREMENT), F.col("restated_increment")
+    # A first build keeps repeated snapshots. Their places in the files tell them apart.
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    row_key = [*SNAPSHOT_KEY, "place"]
     corrections = materialize(
-        facts.with_stored_predecessor(table.read())
+        facts.with_stored_predecessor(table.read().withColumn("place", place))
         .withColumn("restated_increment", facts.increment_within())
         .where(F.col("full_date").isNotNull() & ~loaded.eqNullSafe(restated))
         .select(
-            *SNAPSHOT_KEY,
+            *row_key,
             "full_date",
             "file_day",
             loaded.alias("loaded_increment"),
@@ -42,11 +46,12 @@ def restate_increments(warehouse: Warehouse) -> DataFrame:
     )
     affected = table.read_days(distinct_days(corrections, "full_date"))
     table.replace_days(
-        affected.join(corrections.select(*SNAPSHOT_KEY, restated), list(SNAPSHOT_KEY), "left")
+        affected.withColumn("place", place)
+        .join(corrections.select(*row_key, restated), row_key, "left")
         .withColumn(facts.INCREMENT, F.coalesce(restated, loaded))
         .select(*affected.columns)
     )
-    return corrections.drop("extracted_at")
+    return corrections.drop("extracted_at", "place")
 
 
 def merge_loads(warehouse: Warehouse, loads: DataFrame) -> None:
@@ -58,6 +63,6 @@ def merge_loads(warehouse: Warehouse, loads: DataFrame) -> None:
     latest = first_per_key(loads, SNAPSHOT_KEY, [F.desc("loaded_at")]).withColumns(
         {"snapshot_id": snapshot_key(), "snapshot_date": F.col("extracted_at").cast("date")}
     )
-    days = table.upsert(latest, SNAPSHOT_KEY)
+    days = table.upsert_days(latest, SNAPSHOT_KEY)
     if not duplicate_keys(table.read_days(days), ["snapshot_id"]).isEmpty():
         raise DuplicateSnapshots(f"snapshot_id is not unique in {table.path}.")

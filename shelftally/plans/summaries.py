@@ -69,7 +69,7 @@ def merge_actions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
         .when(earlier == F.col("updated_at"), "kept")
         .otherwise("updated")
     )
-    stamps = before.select(key, F.col("updated_at").alias("earlier_stamp"))
+    stamps = before.groupBy(key).agg(F.max("updated_at").alias("earlier_stamp"))
     marked = after.join(stamps, key, "left").withColumn("merge_action", action)
     return marked.drop("earlier_stamp")
 

@@ -22,16 +22,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The marketplace's local zone. It decides what "today" is and what audit columns show.
 MARKET_TIME_ZONE = "Asia/Bangkok"
 
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": MARKET_TIME_ZONE,
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply only where neither the caller nor the cluster has chosen a value.
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": MARKET_TIME_ZONE,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 _scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
 
 
@@ -39,10 +41,14 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("shelftally")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**_STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("shelftally").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    cluster = spark.sparkContext.getConf()
+    for key, value in _DEFAULT_SETTINGS.items():
+        if key not in chosen and not cluster.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

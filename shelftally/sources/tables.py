@@ -177,7 +177,7 @@ class DailyTable(Table):
             nothing = rows.drop(self.day).limit(0)
             nothing.write.parquet(f"{folder}/{self.day}={emptied}", mode="overwrite")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[date]:
+    def upsert_days(self, rows: DataFrame, keys: Sequence[str]) -> list[date]:
         """Overwrite matched keys and insert new ones. A key never changes its day.
 
         Returns the days of ``rows``, which are the only ones rewritten.

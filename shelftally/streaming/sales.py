@@ -44,12 +44,10 @@ class FactIncrements(StreamJob):
         rows = _tagged(materialize(batch), arrived=True)
         days = distinct_days(rows, "full_date")
         if days and self._facts.exists():
-            reach = timedelta(LOOKBACK_DAYS)
-            neighbours = (
-                self._facts.read()
-                .where(F.col("full_date").between(days[0] - reach, days[-1] + reach))
-                .join(rows.select("product_id").distinct(), "product_id", "left_semi")
-            )
+            reach = range(-LOOKBACK_DAYS, LOOKBACK_DAYS + 1)
+            nearby = sorted({day + timedelta(offset) for day in days for offset in reach})
+            products = rows.select("product_id").distinct()
+            neighbours = self._facts.read_days(nearby).join(products, "product_id", "left_semi")
             rows = rows.unionByName(_tagged(neighbours, arrived=False))
 
         recent = F.datediff("full_date", "previous.full_date") <= LOOKBACK_DAYS
@@ -61,7 +59,7 @@ class FactIncrements(StreamJob):
             previous["full_date"].alias("previous_date"),
             counter_increment(F.col("quantity_sold"), previous["quantity_sold"]).alias(INCREMENT),
         )
-        return self._facts.upsert(facts, _KEY)
+        return self._facts.upsert_days(facts, _KEY)
 
 
 class SellerSales(FactIncrements):

@@ -38,6 +38,20 @@ def test_carrying_on_from_an_earlier_deployment(spark, run, data_dir, warehouse)
     assert not fact.where("estimated_sold_increment > 0").isEmpty()
 
 
+def test_a_report_before_any_build_says_what_is_missing(run):
+    with pytest.raises(SystemExit, match="no table at"):
+        run("report", "daily_sales")
+
+
+def test_a_stream_started_twice_counts_its_files_once(spark, run, data_dir, tmp_path):
+    responses = Crawl.read(spark, str(data_dir)).responses
+    responses.write.parquet(str(tmp_path / "inbox"))
+    for output in (tmp_path / "first", tmp_path / "second"):
+        run("stream", "crawl_health", "--inbox", tmp_path / "inbox", "--output", output)
+        counted = sum(count for (count,) in rows_of(spark.read.parquet(str(output)), "responses"))
+        assert counted == responses.select("response_id").distinct().count()
+
+
 def test_from_import_to_sql(spark, run, data_dir, warehouse, tmp_path, capsys):
     crawl_day = Crawl.read(spark, str(data_dir)).days[0]
     assert run("import-raw", "--input", data_dir) == 0
@@ -51,6 +65,11 @@ def test_from_import_to_sql(spark, run, data_dir, warehouse, tmp_path, capsys):
     by_report, by_sql = (rows_of(spark.read.parquet(str(tmp_path / n))) for n in ("report", "sql"))
     assert by_report == by_sql and by_report[-1][0] == crawl_day
 
+    run("refresh")
+    filters = ["month_start", "category_level_1", "seller_id", "is_verified"]
+    overall = rows_of(warehouse.read("sales_cube"), *filters, "revenue")[0]
+    assert overall == (None, None, None, None, sum(revenue for *_, revenue in by_report))
+
     with pytest.raises(SystemExit):
         run("reset")
     folder = warehouse.table(FACT).location()

@@ -149,6 +149,15 @@ def test_restating_daily_loads_gives_the_backfill(spark, warehouse):
     assert repairs.restate_increments(warehouse).isEmpty()
 
 
+def test_restating_repeated_facts_corrects_one_copy_and_adds_no_row(spark, warehouse):
+    rows = [sighting(1, 0, 1), *[sighting(1, 1, 5)] * 3, *[sighting(1, 40, 9)] * 2]
+    fact = facts.first_build(staged_frame(spark, rows))
+    build.replace_facts(warehouse, fact.withColumn(facts.INCREMENT, F.lit(None).cast("int")))
+    repairs.restate_increments(warehouse)
+    assert rows_of(warehouse.read(FACT), facts.INCREMENT) == [(0,)] * 5 + [(4,)]
+    assert repairs.restate_increments(warehouse).isEmpty()
+
+
 def test_merging_a_load_twice_doubles_nothing(spark, warehouse):
     fact = facts.backfill(staged_frame(spark, FILES[:2]))
     repairs.merge_loads(warehouse, fact.withColumn("loaded_at", F.lit(1)))

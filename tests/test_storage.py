@@ -59,7 +59,7 @@ def test_an_inherited_table_is_merged_into_and_gone_after_a_drop(spark, tmp_path
 def test_upsert_and_insert_leave_other_days_files_alone(table, dated):
     table.replace(dated((1, 1, 0), (2, 2, 1), (3, 3, 1)))
     untouched = table.read_days([day(0)]).select("_metadata.file_path").collect()
-    assert table.upsert(dated((2, 20, 1)), ["k"]) == [day(1)]
+    assert table.upsert_days(dated((2, 20, 1)), ["k"]) == [day(1)]
     assert table.insert_new(dated((3, 30, 1), (4, 4, 2)), ["k"]) == [day(1), day(2)]
     assert rows_of(table.read(), "k", "v") == [(1, 1), (2, 20), (3, 3), (4, 4)]
     assert table.read_days([day(0)]).select("_metadata.file_path").collect() == untouched
@@ -149,6 +149,11 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(shared in Path(file.removeprefix("file://")).parents for file in files)
 
 
+def test_a_materialized_frame_is_never_computed_again(spark):
+    stamped = materialize(spark.range(3).select(F.unix_micros(F.current_timestamp()).alias("at")))
+    assert rows_of(stamped) == rows_of(stamped.repartition(2))
+
+
 def test_a_scratch_scope_removes_only_what_was_made_within(spark):
     def is_stored(df):
         return Path(df.inputFiles()[0].removeprefix("file://")).exists()
