@@ -15,12 +15,10 @@ from shelftally.sources.schemas import RAW_FILE, TEXT
 
 def count_fields(responses: DataFrame) -> DataFrame:
     """How many records of each day have each top-level field with each JSON type."""
-    # Without their string values, bodies shrink to little more than their repetitive keys.
-    outline = blank_strings(F.col("body")).alias("body")
-    items = F.from_json("body", pages.page_of(TEXT))["data"]
+    items = F.from_json(blank_strings(F.col("body")), pages.page_of(TEXT))["data"]
     fields = F.from_json("item", "map<string,string>")
     return (
-        responses.select("response_id", "crawl_day", outline)
+        responses.select("response_id", "crawl_day", "body")
         .distinct()
         .select("crawl_day", F.explode(items).alias("item"))
         .select("crawl_day", F.explode(fields).alias("field_name", "value"))

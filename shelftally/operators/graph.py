@@ -23,6 +23,8 @@ def shortest_paths(seeds: DataFrame, edges: DataFrame, scope: Sequence[str] = ()
     """
     labels = [name for name in seeds.columns if name != "node"]
     edges = materialize(edges.select(*scope, "node", "next_node").distinct())
+    # Spark would infer this filter only for hops that continue, and then compute each hop twice.
+    edges = edges.where(F.col("next_node").isNotNull())
     depth = 0
     reached = frontier = seeds.withColumn("distance", F.lit(depth))
     while True:

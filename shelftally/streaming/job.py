@@ -67,7 +67,7 @@ class StreamJob(ABC):
 class SummaryJob(StreamJob):
     """Keeps an exact summary of events that may arrive late or more than once.
 
-    Each distinct prepared row is logged once. The summary is then recomputed from the log for the
+    One prepared row per event key is logged. The summary is then recomputed from the log for the
     days that the batch touched, so no summary row may span two days.
     """
 
@@ -85,7 +85,7 @@ class SummaryJob(StreamJob):
         """The summary of distinct events."""
 
     def process(self, batch: DataFrame) -> None:
-        days = self._log.insert_new(batch.distinct(), self.event_key)
+        days = self._log.insert_new(batch.dropDuplicates(list(self.event_key)), self.event_key)
         self._summary.upsert(self.summarize(self._log.read_days(days)), self.summary_key)
         self._summary.discard_own_history()
 
