@@ -1,13 +1,17 @@
-"""The estimates stay within their bounds on inputs too large for the sketches to be exact."""
+"""The estimates keep their bounds, on the sample data and where sketches can't be exact."""
 
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import timedelta
 
-from shelftally.analytics import sketches
+import pytest
+
+from shelftally.analytics import queries, sketches
 from shelftally.models.star import RawStar
 from shelftally.session import materialize
-from tests.support import day, frame, rows_of, sighting
+from shelftally.sql_definitions import definition
+from tests.support import day, frame, rows_of, run_sql, sighting
 
 LAYOUT = (
     "id long, seller_id long, price long, brand_id double, primary_category_path string, "
@@ -15,6 +19,21 @@ LAYOUT = (
 )
 
 
+@pytest.fixture
+def sample(samples):
+    return str(samples / "sf0.01")
+
+
+def check_quantiles(summary, prices):
+    count, lowest, *quantiles, highest = summary
+    assert (count, lowest, highest) == (len(prices), prices[0], prices[-1])
+    slack = 0.01 * count + 1
+    for share, price in zip((0.25, 0.5, 0.75, 0.95), quantiles, strict=True):
+        assert price in prices
+        assert bisect_left(prices, price) + 1 - slack <= share * count
+        assert share * count <= bisect_right(prices, price) + slack
+
+
 def test_rolling_coverage_is_within_five_percent_whatever_the_repeats(spark):
     seen = {0: range(30_000), 1: range(20_000, 60_000), 30: range(3), 31: range(2, 5)}
     rows = [sighting(product, on) for on, products in seen.items() for product in products]
@@ -39,14 +58,8 @@ def test_price_quantiles_are_within_one_percent_of_their_rank(spark):
     star = RawStar(frame(spark, rows + rows[:1] * 9000 + [sighting(-1, 0, price=None)], LAYOUT))
     result = rows_of(sketches.price_quantiles(star))
     assert [row[1] for row in result] == list(groups)
-    for _, category, count, lowest, *quantiles, highest in result:
-        prices = sorted(groups[category])
-        assert (count, lowest, highest) == (len(prices), prices[0], prices[-1])
-        for share, price in zip((0.25, 0.5, 0.75, 0.95), quantiles, strict=True):
-            slack = 0.01 * count + 1
-            assert price in prices
-            assert bisect_left(prices, price) + 1 - slack <= share * count
-            assert share * count <= bisect_right(prices, price) + slack
+    for _, category, *summary in result:
+        check_quantiles(summary, sorted(groups[category]))
 
 
 def test_heavy_brands_stand_out_of_a_long_tail(spark):
@@ -59,3 +72,28 @@ def test_heavy_brands_stand_out_of_a_long_tail(spark):
     for _, brand, estimate, category_rows in result:
         assert category_rows == brands.total()
         assert abs(estimate - brands[brand]) <= 0.005 * category_rows
+
+
+def test_daily_estimates_on_the_sample(spark, sample):
+    facts = run_sql(definition("dated_facts"), sample).to_pandas()
+    groups = dict(list(facts.groupby(["full_date", "category_level_1"])))
+    quantiles = rows_of(queries.approx_price_quantiles(spark, sample))
+    coverage = rows_of(queries.approx_rolling_coverage(spark, sample))
+    assert [row[:2] for row in quantiles] == [row[:2] for row in coverage] == sorted(groups)
+    for (on, category, *summary), (*_, daily, monthly) in zip(quantiles, coverage):
+        check_quantiles(summary, sorted(groups[on, category].price))
+        recent = facts[facts.full_date.between(on - timedelta(29), on)]
+        seen = recent.product_id[recent.category_level_1 == category].nunique()
+        for estimate, exact in ((daily, len(groups[on, category])), (monthly, seen)):
+            assert abs(estimate - exact) <= max(0.05 * exact, 2)
+
+
+def test_heavy_brands_on_the_sample(spark, sample):
+    staged = run_sql(definition("staged_rows"), sample).to_pandas().query("brand_id != -1")
+    categories = staged.primary_category_path.str.split("/").str[0]
+    exact, sizes = Counter(zip(categories, staged.brand_id)), Counter(categories)
+    reported = {row[:2]: row[2:] for row in rows_of(queries.approx_heavy_brands(spark, sample))}
+    assert {key for key, rows in exact.items() if rows >= 0.02 * sizes[key[0]]} <= reported.keys()
+    for key, (estimate, size) in reported.items():
+        assert size == sizes[key[0]] and exact[key] >= 0.01 * size
+        assert abs(estimate - exact[key]) <= 0.005 * size
