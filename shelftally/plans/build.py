@@ -22,6 +22,8 @@ from shelftally.sources.warehouse import CALENDAR, FACT, STAGING, Warehouse
 
 def stage_day(warehouse: Warehouse, run_day: date, raw: RawSource | None = None) -> None:
     """Replace the staging table with the run day's file, by default from the raw folder."""
+    # From this entry on, a stopped run of another day knows that its staged rows are gone.
+    warehouse.ledger.record(run_day, "claim_staging")
     warehouse.table(STAGING).replace(stage((raw or warehouse.raw).read([run_day])))
 
 

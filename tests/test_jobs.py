@@ -107,6 +107,15 @@ def test_pending_files_load_alike_with_and_without_stops(spark, warehouse, tmp_p
     ]
 
 
+def test_a_stopped_day_is_staged_again_if_another_job_replaced_staging(spark, warehouse):
+    raw = RawTable(raw_frame(spark, FILES[:2]))
+    with pytest.raises(InterruptedError):
+        daily.load_pending(warehouse, raw, stop_at(day(0), "load"))
+    build.stage_day(warehouse, day(9), raw)
+    daily.load_pending(warehouse, raw)
+    assert warehouse.read(FACT).count() == 2
+
+
 def test_the_daily_job_resumes_reports_failed_tests_and_can_run_again(spark, warehouse):
     colliding = [
         record(1, 8, order_route="ab", freeship_campaign="c"),
