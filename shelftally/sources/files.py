@@ -39,12 +39,16 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a small text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file. It appears under its name only once it is complete."""
         target = self._entry(name)
         draft = self._hadoop_path(target.getParent(), f"_{target.getName()}.draft")
         stream = self._fs.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, target):
