@@ -207,7 +207,7 @@ def _character_endings() -> tuple[np.ndarray, np.ndarray]:
         encoded = character.encode()
         ending = (slice(None), *encoded)[-2:]
         may_end_space[ending] |= character.isspace()
-        ends_letter[ending] |= character.isalpha() and len(encoded) <= 2
+        ends_letter[ending] |= len(encoded) <= 2 and (character + character.lower()).isalpha()
     return may_end_space.ravel(), ends_letter.ravel()
 
 
