@@ -35,6 +35,7 @@ def main_text(page: Page, wrapper: Node) -> str:
         article = inner
     if any(_titles(article)) or tag_of(article.label) == "article":
         titles = []
+    _mark_threads(article, weights)
     slots = [slot for node in [*titles, article] for slot in _content_slots(node, is_plain=True)]
     return "\n".join([page.blocks[i] for i in sorted(i for slot in slots for i in slot.blocks)])
 
@@ -66,21 +67,42 @@ def _titles(node: Node) -> Iterator[Node]:
 
 
 def _data_chars(node: Node) -> float:
-    slots = [n.slot for n in node.walk() if n.slot]
-    return sum(
-        (slot.chars - slot.link_chars) / slot.occurrences * (_TEMPLATE_WEIGHT**slot.is_template)
-        for slot in slots
-    )
+    """The usual length of the node's text, without links, template and furniture within it."""
+    if slot := node.slot:
+        chars = (slot.chars - slot.link_chars) / slot.occurrences
+        return _TEMPLATE_WEIGHT * chars if slot.is_template else chars
+    return sum(_data_chars(part) for part in _parts(node) if not _is_furniture(part))
 
 
 def _release_enclosures(root: Node) -> None:
-    """Unmark a form or a box named like "with-sidebar" that holds the title and most of the page."""
+    """Unmark a form or a box named like "with-sidebar" that holds the title and most of the data."""
     for node in reversed(list(root.walk())):
         may_enclose = _is_furniture(node) and tag_of(node.label) in ("form", "div", "section")
-        if may_enclose and _holds(node, "h1", "main") and 2 * _data_chars(node) > _data_chars(root):
+        if may_enclose and _holds(node, "h1", "main") and _data_chars(node) > _data_chars(root):
             node.label = node.label.removesuffix(FURNITURE)
 
 
+def _is_record(node: Node) -> bool:
+    """Whether the node is one of a list of boxes with several fields, like comments or teasers."""
+    if not node.repeats or tag_of(node.label) not in ("div", "li", "article"):
+        return False
+    labels = [part.label for part in _parts(node)]
+    return len(labels) > 1 and not PROSE_TAGS.union([TEXT]).issuperset(labels)
+
+
+def _mark_threads(article: Node, weights: dict[Node, float]) -> None:
+    """Mark as furniture the boxes of records that follow the body of the article."""
+
+    def blocks(node: Node) -> list[int]:
+        return [block for inner in node.walk() for block in inner.blocks or ()]
+
+    parts = _parts(article)
+    for part in parts:
+        if not _is_furniture(part) and any(map(_is_record, part.walk())):
+            body = max(parts, key=weights.get)
+            part.label += FURNITURE * (min(blocks(part)) > max(blocks(body)))
+
+
 def _weigh(node: Node, weights: dict[Node, float]) -> float:
     tag, parts = tag_of(node.label), _parts(node)
     if _is_furniture(node):
@@ -91,8 +113,7 @@ def _weigh(node: Node, weights: dict[Node, float]) -> float:
         weight = sum([_weigh(part, weights) for part in parts])
         if tag in _LANDMARKS and not node.repeats:
             weight *= _LANDMARK_WEIGHT
-        elif node.repeats and len(parts) > 1 and tag in ("div", "li", "article"):
-            # Repeated records of several fields are comments or teasers more often than prose.
+        elif _is_record(node):
             weight *= _RECORD_WEIGHT
         if any(tag_of(part.label) == "h1" for part in parts):
             weight *= _TITLED_WEIGHT
@@ -126,8 +147,8 @@ def _content_slots(node: Node, is_plain: bool) -> Iterator[Node]:
             if not is_menu and (is_plain or not part.slot.is_template):
                 yield part
         elif not _is_furniture(part):
-            is_prose = part.label in PROSE_TAGS or not _has_data(node)
-            yield from _content_slots(part, is_plain and is_prose)
+            # If all of the article looks like template, the host has merely served it often.
+            yield from _content_slots(part, is_plain and (part.label in PROSE_TAGS or not _has_data(node)))
         elif tag in _LANDMARKS and "header" in part.label.lower():
             for title in (n for n in part.walk() if tag_of(n.label) == "h1"):
                 yield from _content_slots(title, is_plain)
