@@ -23,8 +23,8 @@ AWKWARD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "  Two\twords\n",
-    "a b c　 d\x85 e\x1c f\x00g",
-    "Straße İstanbul ΟΔΥΣΣΕΥΣ é, ́x. ǅ",
+    "a\u00a0b\u2003c\u3000 d\x85 e\x1c f\x00g",
+    "Straße İstanbul ΟΔΥΣΣΕΥΣ e\u0301, \u0301x. ǅ",
     "😀 𩸽𩸽 日本語のテキスト。 한국어",
     "it's <|endoftext|> they're  <|endoftext|>\n\n<|startoftext|>x 12345 , .",
     "#*$%&|<> 123 ... !!!",

@@ -24,7 +24,7 @@ from tests.support import configured, rows_of
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
-FRAGMENTS = [*" \n\t\r,.'s1Éİß字😀́  　\x85\x1c᠎", " the", "re", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r,.'s1Éİß字😀\u0301\u00a0\u2003\u3000\x85\x1c\u180e", " the", "re", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 
