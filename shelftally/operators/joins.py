@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelftally.session import split_hot_keys
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -12,4 +15,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     If it is not, both sides reach the join straight from a shuffle, which is the shape in which
     Spark splits a hot key over several tasks. Joined directly to an aggregate, it would not.
     """
+    split_hot_keys(rows.sparkSession)
     return rows.join(table.hint("rebalance"), on, how)
+
+
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which nulls are equal."""
+    key = F.struct(*keys.columns).alias("_key")
+    return rows.select("*", key).join(keys.select(key), "_key", how).drop("_key")

@@ -28,11 +28,8 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# These apply only where neither the caller nor the cluster has chosen a value.
-_DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": MARKET_TIME_ZONE,
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+_TIME_ZONE_SETTING = "spark.sql.session.timeZone"
+_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 _scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
 
@@ -44,13 +41,19 @@ def build_session(
     chosen = {**_STARTUP_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("shelftally").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    cluster = spark.sparkContext.getConf()
-    for key, value in _DEFAULT_SETTINGS.items():
-        if key not in chosen and not cluster.contains(key):
-            spark.conf.set(key, value)
+    on_cluster = spark.sparkContext.getConf().contains(_TIME_ZONE_SETTING)
+    if _TIME_ZONE_SETTING not in chosen and not on_cluster:
+        spark.conf.set(_TIME_ZONE_SETTING, MARKET_TIME_ZONE)
+    split_hot_keys(spark)
     return spark
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have Spark split a join's hot keys even at the price of a shuffle, unless told otherwise."""
+    if spark.conf.get(_SKEW_SETTING, None) is None:
+        spark.conf.set(_SKEW_SETTING, "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -60,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return f"file:{tempfile.gettempdir()}"
 

@@ -13,6 +13,9 @@ from shelftally.sources.warehouse import TABLES, Warehouse
 NAMESPACES = ("raw", *dict.fromkeys(namespace for namespace, _ in TABLES.values()))
 RAW_TABLE = "raw.products"
 
+_WRITTEN_RAW_TABLE = "raw.written_products"
+_NOTED_NAMESPACE = "facts"
+
 
 def create_namespaces(spark: SparkSession) -> None:
     """Create the namespaces that are absent."""
@@ -21,42 +24,60 @@ def create_namespaces(spark: SparkSession) -> None:
 
 
 def register_raw_table(warehouse: Warehouse) -> DataFrame:
-    """Register the raw folder anew as ``raw.products`` under the declared schema.
+    """Register the raw folder anew as ``raw.products``, with the rows that the folder reads as.
 
-    The table is external, so no file is touched.
+    That is an external table of the written snapshots, so no file is touched. If dropped-in files
+    count too, it is a view that conforms them and adds them to that table.
     """
     spark = warehouse.spark
     create_namespaces(spark)
-    _unregister(spark, RAW_TABLE)
-    return spark.catalog.createTable(
-        RAW_TABLE, warehouse.raw.path, "parquet", RAW_FILE, recursiveFileLookup="true"
-    )
+    unregister(spark, RAW_TABLE)
+    unregister(spark, _WRITTEN_RAW_TABLE)
+    union = warehouse.raw.union_sql(_WRITTEN_RAW_TABLE)
+    files = {"recursiveFileLookup": "true", "pathGlobFilter": "part-*"}
+    name = _WRITTEN_RAW_TABLE if union else RAW_TABLE
+    spark.catalog.createTable(name, warehouse.raw.path, "parquet", RAW_FILE, **files)
+    if union:
+        spark.sql(f"CREATE VIEW {RAW_TABLE} AS {union}")
+    return spark.table(RAW_TABLE)
 
 
 def register_tables(warehouse: Warehouse) -> list[str]:
     """Register every stored table as an external one, such as ``dimensions.dim_product``.
 
-    A rebuilt table has a new folder, so call this after a build. Returns the names.
+    Returns the names. The catalog also notes the warehouse, for ``is_registered``.
     """
     spark, names = warehouse.spark, []
     create_namespaces(spark)
+    spark.sql(f"COMMENT ON NAMESPACE {_NOTED_NAMESPACE} IS :root", {"root": warehouse.raw.path})
     if warehouse.raw.days():
         register_raw_table(warehouse)
         names.append(RAW_TABLE)
     for table_name, (namespace, _) in TABLES.items():
         table, name = warehouse.table(table_name), f"{namespace}.{table_name}"
-        _unregister(spark, name)
+        unregister(spark, name)
         if location := table.location():
-            layout = f"({table.read().schema.toDDL()}) USING parquet"
+            rows = table.read_days([]) if table.day else table.read()
+            layout = f"({rows.schema.toDDL()}) USING parquet"
             if table.day:
                 layout += f" PARTITIONED BY ({table.day})"
             spark.sql(f"CREATE TABLE {name} {layout} LOCATION :folder", {"folder": location})
-            if table.day:
-                spark.catalog.recoverPartitions(name)
+            if table.day and (days := table.days()):
+                partitions = " ".join(f"PARTITION ({table.day} = '{day}')" for day in days)
+                spark.sql(f"ALTER TABLE {name} ADD {partitions}")
             names.append(name)
     return names
 
 
+def is_registered(warehouse: Warehouse) -> bool:
+    """Whether the catalog's names stand for this warehouse's tables."""
+    catalog = warehouse.spark.catalog
+    return (
+        catalog.databaseExists(_NOTED_NAMESPACE)
+        and catalog.getDatabase(_NOTED_NAMESPACE).description == warehouse.raw.path
+    )
+
+
 def raw_inventory(raw_table: DataFrame) -> DataFrame:
     """What the registered raw table holds for each day found in its file paths."""
     on_time = F.col("extracted_at").eqNullSafe(F.col("file_day"))
@@ -75,9 +96,11 @@ def raw_inventory(raw_table: DataFrame) -> DataFrame:
     )
 
 
-def _unregister(spark: SparkSession, name: str) -> None:
+def unregister(spark: SparkSession, name: str) -> None:
+    """Take a view or an external table out of the catalog, if it is there."""
     if not spark.catalog.tableExists(name):
         return
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    kind = spark.catalog.getTable(name).tableType
+    if kind not in ("EXTERNAL", "VIEW"):
         raise ValueError(f"{name} is not an external table; dropping it could lose data.")
-    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shelftally.operators.days import distinct_days
-from shelftally.operators.merge import schema_changes, sync_columns, union_all
+from shelftally.operators.merge import sync_columns, union_all
 from shelftally.sources.files import Folder
 from shelftally.sources.inputs import read_input
-from shelftally.sources.schemas import RAW_FILE, RAW_ROWS, TEXT, extended, schema_of
+from shelftally.sources.schemas import DOUBLE, RAW_FILE, RAW_ROWS, TEXT, extended, schema_of
 
 # The two layouts of a raw folder: ``day=20260605/<parts>`` and ``<any name>_20260605.parquet``.
 _DAY_FOLDER = re.compile(r"day=(\d{8})")
@@ -62,11 +63,13 @@ class RawFolder:
     """A folder with one snapshot per day and the day in its path.
 
     Snapshots written here get a subfolder per day. Single files that another tool dropped in are
-    read too, unless their day has been written since.
+    read too, unless their day has been written since. ``names`` maps what such files call a column
+    to its declared name.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, names: Mapping[str, str] | None = None):
         self._spark = spark
+        self._names = dict(names or {})
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -78,9 +81,21 @@ class RawFolder:
         """The given days' snapshots, or all. Other days' files are not opened."""
         wanted = set(self.days() if days is None else days)
         written = {path: day for path, day in self._list(_DAY_FOLDER).items() if day in wanted}
-        wanted -= set(written.values())
-        dropped_in = [path for path, day in self._list(_DAY_FILE).items() if day in wanted]
-        return union_feeds([self._read_written(list(written)), *self._read_dropped_in(dropped_in)])
+        file_day = parse_day(day_in_path())
+        dropped_in = [
+            self._spark.read.schema(schema).parquet(*alike).withColumn("file_day", file_day)
+            for schema, alike in self._dropped_in(wanted).items()
+        ]
+        return union_feeds([self._read_written(list(written)), *dropped_in], self._names)
+
+    def union_sql(self, written_table: str) -> str | None:
+        """SQL for the rows of ``read``, given a table of the written days; None if that is all."""
+        files = self._dropped_in(set(self.days()))
+        sources = {written_table: RAW_FILE}
+        sources |= {f"parquet.`{path}`": schema for schema in files for path in files[schema]}
+        selections = _conforming(list(sources.values()), RAW_FILE, self._names)
+        queries = [f"SELECT {', '.join(s)} FROM {name}" for name, s in zip(sources, selections)]
+        return " UNION ALL ".join(queries) if files else None
 
     def write(self, rows: DataFrame) -> None:
         """Replace the snapshot of every ``file_day`` in ``rows``, and no other.
@@ -88,7 +103,7 @@ class RawFolder:
         Raw rows are wide and come a day at a time, so they are written without a shuffle.
         """
         (
-            sync_columns(rows, RAW_ROWS)
+            sync_columns(rows.withColumnsRenamed(self._names), RAW_ROWS)
             .withColumn("day", F.date_format("file_day", _DAY_FORMAT))
             .drop("file_day")
             .write.option("partitionOverwriteMode", "dynamic")
@@ -104,16 +119,14 @@ class RawFolder:
         rows = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
         return rows.withColumn("file_day", parse_day("day")).drop("day")
 
-    def _read_dropped_in(self, paths: list[str]) -> list[DataFrame]:
-        """One frame per schema: a tool that infers types may write another one each day."""
+    def _dropped_in(self, days: set[date]) -> dict[StructType, list[str]]:
+        """The days' single files that count, by schema: a tool may infer another one each day."""
+        days = days.difference(self._list(_DAY_FOLDER).values())
         by_schema = defaultdict(list)
-        for path in paths:
-            by_schema[self._spark.read.parquet(path).schema].append(path)
-        file_day = parse_day(day_in_path())
-        return [
-            self._spark.read.schema(schema).parquet(*alike).withColumn("file_day", file_day)
-            for schema, alike in by_schema.items()
-        ]
+        for path, day in self._list(_DAY_FILE).items():
+            if day in days:
+                by_schema[self._spark.read.parquet(path).schema].append(path)
+        return by_schema
 
 
 def day_in_path() -> Column:
@@ -126,23 +139,33 @@ def parse_day(text: Column | str) -> Column:
     return F.try_to_date(text, _DAY_FORMAT)
 
 
-def union_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
-    """Combine raw rows under the declared columns, although their types may differ.
+def union_feeds(feeds: Sequence[DataFrame], names: Mapping[str, str] | None = None) -> DataFrame:
+    """Combine raw rows under the declared columns, although their types and ``names`` may differ.
 
     A column that strays from its declared type in any feed becomes text in all. That loses no
     value, and leaves it to staging to decide what each one means.
     """
-    strayed = {name for feed in feeds for name in schema_changes(feed.schema, RAW_ROWS).retyped}
-    layout = schema_of(**{f.name: TEXT if f.name in strayed else f.dataType for f in RAW_ROWS})
-
-    def conformed(feed: DataFrame) -> DataFrame:
-        floats = [name for name, kind in feed.dtypes if name in strayed and kind == "double"]
-        return sync_columns(feed.withColumns({name: _number_text(name) for name in floats}), layout)
-
-    return union_all(map(conformed, feeds)) if len(feeds) > 1 else feeds[0]
-
-
-def _number_text(name: str) -> Column:
-    """Whole numbers lose their ``.0``: tools make floats of integer columns that have nulls."""
-    number, whole = F.col(name), F.col(name).try_cast("long")
-    return F.when(number == whole, whole.cast("string")).otherwise(number.cast("string"))
+    if len(feeds) == 1 and not names:
+        return feeds[0]
+    selections = _conforming([feed.schema for feed in feeds], RAW_ROWS, names or {})
+    return union_all(feed.selectExpr(*selection) for feed, selection in zip(feeds, selections))
+
+
+def _conforming(
+    schemas: Sequence[StructType], declared: StructType, names: Mapping[str, str]
+) -> list[list[str]]:
+    """For each schema, the SQL expressions that bring it to a layout that all can share."""
+    feeds = [{names.get(field.name, field.name): field for field in schema} for schema in schemas]
+
+    def expression(feed: dict[str, StructField], wanted: StructField) -> str:
+        strays = any(each.get(wanted.name, wanted).dataType != wanted.dataType for each in feeds)
+        field = feed.get(wanted.name)
+        value = "NULL" if field is None else f"`{field.name}`"
+        if strays and field is not None and field.dataType == DOUBLE:
+            # Whole numbers lose their ".0": tools make floats of integer columns that have nulls.
+            whole = f"try_cast({value} AS BIGINT)"
+            value = f"if({value} = {whole}, string({whole}), string({value}))"
+        data_type = TEXT if strays else wanted.dataType
+        return f"CAST({value} AS {data_type.simpleString()}) AS {wanted.name}"
+
+    return [[expression(feed, wanted) for wanted in declared] for feed in feeds]

@@ -10,14 +10,15 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelftally.operators.days import distinct_days
+from shelftally.operators.joins import matching
 from shelftally.operators.merge import schema_changes, sync_columns, upsert
 from shelftally.session import materialize
 from shelftally.sources.files import Folder, OwnFolder
@@ -26,6 +27,10 @@ log = logging.getLogger(__name__)
 
 _VERSION = re.compile(r"v\d{8}")
 _SCHEMA_FILE = "_schema.json"
+_JOURNAL = "_journal"
+
+# A partition, as its values of the partition columns.
+Part = tuple
 
 
 class MissingTable(LookupError):
@@ -69,11 +74,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table. They may derive from it, and a failure leaves it as it was."""
-        version = self._next_version()
-        folder = self._folder.make(version)
-        self._writer(rows).parquet(folder.path, mode="append")
-        self._publish(version, rows.schema)
-        self._written.append(folder)
+        self._write_version(self._writer(rows), rows.schema)
 
     def discard_own_history(self, keep: int = 3) -> None:
         """Remove the subfolders that this very object wrote, but for the last ``keep``."""
@@ -96,6 +97,13 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
+    def _write_version(self, writer: DataFrameWriter, schema: StructType) -> None:
+        version = self._next_version()
+        folder = self._folder.make(version)
+        writer.parquet(folder.path, mode="append")
+        self._publish(version, schema)
+        self._written.append(folder)
+
     def _versions(self) -> list[str]:
         return [name for name in self._folder.names() if _VERSION.fullmatch(name)]
 
@@ -115,25 +123,34 @@ class Table:
         return None, None
 
 
-class DailyTable(Table):
-    """A table partitioned by a date that is never null. Writes touch only the days they change."""
+class PartitionedTable(Table):
+    """A table partitioned by columns that are never null. Writes touch only the parts they change."""
 
     def __init__(
-        self, spark: SparkSession, path: str, day: str, inherited: DataFrame | None = None
+        self, spark: SparkSession, path: str, by: Sequence[str], inherited: DataFrame | None = None
     ):
         super().__init__(spark, path, inherited)
-        self.day = day
+        self._by = list(by)
 
-    def read_days(self, days: Sequence[date]) -> DataFrame:
-        """The given days. The files of other days aren't even listed."""
+    def has_part(self, part: Part) -> bool:
+        """Whether the part has been written."""
+        version, _ = self._newest()
+        return self._folder.has(f"{version}/{self._name(part)}")
+
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        """The given parts. The files of other parts aren't even listed."""
         version, schema = self._newest()
         if schema is None:
-            return self.read().where(F.col(self.day).isin(*days))
-        partitions = (f"{version}/{self.day}={day}" for day in days)
-        paths = [f"{self.path}/{name}" for name in partitions if self._folder.has(name)]
+            return self.read().where(self._is_in(parts))
+        names = (f"{version}/{self._name(part)}" for part in parts)
+        paths = [f"{self.path}/{name}" for name in names if self._folder.has(name)]
         reader = self._spark.read.schema(schema).option("basePath", f"{self.path}/{version}")
         return reader.parquet(*paths)
 
+    def parts_of(self, rows: DataFrame) -> list[Part]:
+        """The parts that ``rows`` belong to, in order."""
+        return sorted(map(tuple, rows.select(self._by).distinct().collect()))
+
     def follow(self, layout: StructType) -> str:
         """Create the table, or rewrite it if its columns differ. Returns the folder in use."""
         version, schema = self._newest()
@@ -147,59 +164,203 @@ class DailyTable(Table):
             self._publish(self._next_version(), layout)
         return self.location()
 
+    def replace_as_arranged(self, rows: DataFrame) -> None:
+        """As ``replace``, for rows that are already dealt out to tasks as they should be written."""
+        self._write_version(rows.write.partitionBy(self._by), rows.schema)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Unlike the other writes, doing this twice doubles them."""
-        self._writer(rows).parquet(self.follow(rows.schema), mode="append")
+        self._write_in_place(rows, "append")
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``. Old files go only once the new are written."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.follow(rows.schema), mode="overwrite")
+    def replace_parts(self, rows: DataFrame) -> None:
+        """Replace the parts that occur in ``rows``. Old files go only once the new are written."""
+        self._write_in_place(rows, "overwrite")
 
-    def replace_where(self, rows: DataFrame, outdated: Column) -> None:
-        """Put ``rows`` in place of the stored rows that meet ``outdated``.
+    def replace_matching(self, rows: DataFrame, outdated: DataFrame) -> None:
+        """Put ``rows`` in place of the stored rows that equal a row of ``outdated`` in its columns.
 
-        Only days with outdated rows are rewritten, so a first load is a plain append.
+        These include the partition columns. Other parts are only appended to.
         """
-        folder = self.follow(rows.schema)
-        stored = self.read()
-        stale_days = distinct_days(stored.where(outdated), self.day)
-        if not stale_days:
+        self.follow(rows.schema)
+        stale = self.parts_of(outdated)
+        self._rewrite(stale, matching(self.read_parts(stale), outdated, "left_anti"), rows)
+
+    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> list[Part]:
+        """Append the rows whose keys their part lacks. Returns the parts of all ``rows``."""
+        rows, parts = self._settle(rows)
+        if parts:
+            self.append(rows.join(self.read_parts(parts), list(keys), "left_anti"))
+        return parts
+
+    def _settle(self, rows: DataFrame) -> tuple[DataFrame, list[Part]]:
+        """Compute ``rows`` once, before the files that they may derive from change."""
+        rows = materialize(rows)
+        self.follow(rows.schema)
+        return rows, self.parts_of(rows)
+
+    def _rewrite(self, stale: Sequence[Part], kept: DataFrame, rows: DataFrame) -> None:
+        """Reduce the ``stale`` parts to ``kept``, and add ``rows`` to whichever parts they are of."""
+        if not stale:
             self.append(rows)
             return
-        stale = F.col(self.day).isin(*stale_days)
-        rows = materialize(rows.unionByName(stored.where(stale & ~outdated.eqNullSafe(True))))
-        days = set(distinct_days(rows, self.day))
-        self.replace_days(rows.where(stale))
-        if days.difference(stale_days):
-            self.append(rows.where(~stale))
-        for emptied in set(stale_days) - days:
-            nothing = rows.drop(self.day).limit(0)
-            nothing.write.parquet(f"{folder}/{self.day}={emptied}", mode="overwrite")
+        rows, parts = self._settle(rows.unionByName(kept))
+        self.replace_parts(rows.where(self._is_in(stale)))
+        if set(parts).difference(stale):
+            self.append(rows.where(~self._is_in(stale)))
+        for emptied in set(stale).difference(parts):
+            self._empty(emptied, rows.drop(*self._by).limit(0))
+
+    def _empty(self, part: Part, nothing: DataFrame) -> None:
+        nothing.write.parquet(f"{self.location()}/{self._name(part)}", mode="overwrite")
+
+    def _write_in_place(self, rows: DataFrame, mode: str) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.follow(rows.schema), mode=mode)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Rebalancing gives a small part one file and splits a large part over many tasks.
+        return rows.hint("rebalance", *self._by).write.partitionBy(self._by)
+
+    def _name(self, part: Part) -> str:
+        return "/".join(f"{column}={value}" for column, value in zip(self._by, part, strict=True))
+
+    def _is_in(self, parts: Sequence[Part]) -> Column:
+        return F.concat_ws("/", *self._by).isin(["/".join(map(str, part)) for part in parts])
+
+
+class DailyTable(PartitionedTable):
+    """A table partitioned by one date."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, day: str, inherited: DataFrame | None = None
+    ):
+        super().__init__(spark, path, [day], inherited)
+        self.day = day
+
+    def days(self) -> list[date]:
+        """The days that have been written, oldest first, from one listing of the table's folder."""
+        location = self.location()
+        names = Folder(self._spark, location).names() if location else []
+        return [date.fromisoformat(name.removeprefix(f"{self.day}=")) for name in names]
+
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        """The given days. The files of other days aren't even listed."""
+        return self.read_parts([(day,) for day in days])
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace the days that occur in ``rows``."""
+        self.replace_parts(rows)
+
+    def replace_where(
+        self, rows: DataFrame, outdated: Column, within: Sequence[date] | None = None
+    ) -> None:
+        """Put ``rows`` in place of the stored rows, of all days or ``within``, that meet ``outdated``.
+
+        Only days with outdated rows are rewritten, so a first load is a plain append.
+        """
+        self.follow(rows.schema)
+        within = self.days() if within is None else within
+        stale = self.parts_of(self.read_days(within).where(outdated)) if within else []
+        self._rewrite(stale, self.read_parts(stale).where(~outdated.eqNullSafe(True)), rows)
 
     def upsert_days(self, rows: DataFrame, keys: Sequence[str]) -> list[date]:
         """Overwrite matched keys and insert new ones. A key never changes its day.
 
         Returns the days of ``rows``, which are the only ones rewritten.
         """
-        rows, days = self._settle(rows)
-        if days:
-            self.replace_days(upsert(self.read_days(days), rows, keys))
-        return days
-
-    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> list[date]:
-        """Append the rows whose keys aren't stored yet. Returns the days of all ``rows``."""
-        rows, days = self._settle(rows)
-        if days:
-            self.append(rows.join(self.read_days(days), list(keys), "left_anti"))
-        return days
-
-    def _settle(self, rows: DataFrame) -> tuple[DataFrame, list[date]]:
-        """Compute ``rows`` once, before the files that they may derive from change."""
-        rows = materialize(rows)
-        self.follow(rows.schema)
-        return rows, distinct_days(rows, self.day)
+        rows, parts = self._settle(rows)
+        if parts:
+            self.replace_parts(upsert(self.read_parts(parts), rows, keys))
+        return [day for (day,) in parts]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        return rows.hint("rebalance", self.day).write.partitionBy(self.day)
+
+class LoadedTable(DailyTable):
+    """A daily table whose rows come in loads, named by the date in column ``load``.
+
+    Before any write, a journal entry lists the days that each load's rows go to. So an earlier load
+    and the days changed since some point are found without opening the table's other days.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, day: str, load: str, inherited: DataFrame | None = None
+    ):
+        super().__init__(spark, path, day, inherited)
+        self._load = load
+
+    def loads(self) -> set[date | None]:
+        """The loads that may have rows in the table. None stands for rows of no load."""
+        if not self._entries():
+            stored = sync_columns(self.read(), StructType().add(self._load, "date"))
+            return {load for (load,) in stored.distinct().collect()}
+        names = set(chain.from_iterable(map(self._read_entry, self._entries())))
+        return {date.fromisoformat(name) if name else None for name in names}
+
+    def days_of_load(self, load: date) -> list[date]:
+        """The days in which the load may have rows."""
+        spans = {name: name.removesuffix(".json").split("_")[1:] for name in self._entries()}
+        entries = [name for name, (first, last) in spans.items() if first <= str(load) <= last]
+        return _dates(self._read_entry(name).get(str(load), []) for name in entries)
+
+    def was_built_from(self, load: date) -> bool:
+        """Whether the table was last rebuilt from this load alone, and not changed since."""
+        return self._entries() == [_entry_name(0, [str(load)])]
+
+    def position(self) -> tuple[str | None, int]:
+        """The present point in the table's history, for ``days_changed_since``."""
+        return self.location(), len(self._entries())
+
+    def days_changed_since(self, location: str | None, n_entries: int) -> list[date] | None:
+        """The days written since that ``position``, or None if the table was rebuilt."""
+        if location is None or location != self.location():
+            return None
+        entries = map(self._read_entry, self._entries()[n_entries:])
+        return _dates(days for entry in entries for days in entry.values())
+
+    def _publish(self, version: str, schema: StructType | None) -> None:
+        if schema is not None:
+            self._start_journal(f"{self.path}/{version}", schema)
+        super()._publish(version, schema)
+
+    def _write_in_place(self, rows: DataFrame, mode: str) -> None:
+        location = self.follow(rows.schema)
+        self._note(location, len(self._entries()), self._days_by_load(rows))
+        super()._write_in_place(rows, mode)
+
+    def _empty(self, part: Part, nothing: DataFrame) -> None:
+        self._note(self.location(), len(self._entries()), {"": [str(day) for day in part]})
+        super()._empty(part, nothing)
+
+    def _start_journal(self, location: str, schema: StructType) -> None:
+        paths = [location] if Folder(self._spark, location).names() else []
+        self._note(location, 0, self._days_by_load(self._spark.read.schema(schema).parquet(*paths)))
+
+    def _days_by_load(self, rows: DataFrame) -> dict[str, list[str]]:
+        as_text = StructType().add(self._load, "string").add(self.day, "string")
+        loads = sync_columns(rows, as_text).groupBy(self._load).agg(F.collect_set(self.day))
+        return {load or "": sorted(days) for load, days in loads.collect()}
+
+    def _note(self, location: str, number: int, days_by_load: dict[str, list[str]]) -> None:
+        journal = Folder(self._spark, f"{location}/{_JOURNAL}")
+        journal.write_text(_entry_name(number, list(days_by_load)), json.dumps(days_by_load))
+
+    def _entries(self) -> list[str]:
+        """The journal's entries. A table from before there were journals is scanned once for one."""
+        version, schema = self._newest()
+        if schema is None:
+            return []
+        journal = Folder(self._spark, f"{self.path}/{version}/{_JOURNAL}")
+        if not journal.names():
+            self._start_journal(f"{self.path}/{version}", schema)
+        return journal.names()
+
+    def _read_entry(self, name: str) -> dict[str, list[str]]:
+        return json.loads(Folder(self._spark, self.location()).read_text(f"{_JOURNAL}/{name}"))
+
+
+def _entry_name(number: int, loads: list[str]) -> str:
+    """The first and last load are in the name, so that most entries need not be opened."""
+    return f"{number:08d}_{min(loads, default='')}_{max(loads, default='')}.json"
+
+
+def _dates(lists: Iterable[list[str]]) -> list[date]:
+    return sorted(set(map(date.fromisoformat, chain.from_iterable(lists))))

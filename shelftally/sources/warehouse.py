@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelftally.session import scratch_folder
 from shelftally.sources.ledger import Ledger
 from shelftally.sources.raw import RawFolder
-from shelftally.sources.tables import DailyTable, Table
+from shelftally.sources.tables import DailyTable, LoadedTable, Table
 
 STAGING = "stg_products"
 CALENDAR = "dim_date"
@@ -35,21 +35,27 @@ TABLES = MARTS | {
     "coverage_sketches": ("summaries", None),
     "listing_pages": ("audit", "crawl_day"),
     "test_results": ("audit", "run_day"),
+    "test_findings": ("audit", None),
 }
 
 
 class Warehouse:
     """A storage root: the raw folder, the marts, derived tables and the record of runs.
 
-    ``inherited`` maps table names to tables of an earlier deployment to start from.
+    ``inherited`` maps table names to tables of an earlier deployment to start from, and
+    ``raw_names`` the column names of dropped-in raw files to the declared ones.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, inherited: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        inherited: Mapping[str, DataFrame] | None = None,
+        raw_names: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.raw = RawFolder(spark, f"{self.root}/raw/products")
+        self.raw = RawFolder(spark, f"{self.root}/raw/products", raw_names)
         self.ledger = Ledger(spark, f"{self.root}/audit/runs")
         self._inherited = dict(inherited or {})
         if FACT in self._inherited:
@@ -69,6 +75,8 @@ class Warehouse:
         path, inherited = f"{self.root}/{namespace}/{name}", self._inherited.get(name)
         if day is None:
             return Table(self.spark, path, inherited)
+        if name == FACT:
+            return LoadedTable(self.spark, path, day, "file_day", inherited)
         return DailyTable(self.spark, path, day, inherited)
 
     def read(self, name: str) -> DataFrame:

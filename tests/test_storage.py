@@ -15,6 +15,7 @@ from shelftally.sources.files import OwnFolder
 from shelftally.sources.ledger import FINISHED
 from shelftally.sources.raw import RawFolder
 from shelftally.sources.tables import DailyTable, MissingTable, Table
+from shelftally.sources.warehouse import Warehouse
 from tests.support import day, frame, raw_frame, rows_of, sighting
 
 
@@ -60,7 +61,7 @@ def test_upsert_and_insert_leave_other_days_files_alone(table, dated):
     table.replace(dated((1, 1, 0), (2, 2, 1), (3, 3, 1)))
     untouched = table.read_days([day(0)]).select("_metadata.file_path").collect()
     assert table.upsert_days(dated((2, 20, 1)), ["k"]) == [day(1)]
-    assert table.insert_new(dated((3, 30, 1), (4, 4, 2)), ["k"]) == [day(1), day(2)]
+    assert table.insert_new(dated((3, 30, 1), (4, 4, 2)), ["k"]) == [(day(1),), (day(2),)]
     assert rows_of(table.read(), "k", "v") == [(1, 1), (2, 20), (3, 3), (4, 4)]
     assert table.read_days([day(0)]).select("_metadata.file_path").collect() == untouched
 
@@ -120,6 +121,19 @@ def test_registering_the_raw_table_again_loses_no_file(spark, warehouse):
     ]
 
 
+def test_the_raw_table_has_the_rows_of_the_folder_with_dropped_in_files(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), raw_names={"trusted": "is_verified"})
+    warehouse.raw.write(raw_frame(spark, [sighting(1, 0, brand_id=4.0)]))
+    files = {"20260302": {"id": 9}, "20260303": {"id": 2, "brand_id": 5, "trusted": 1}}
+    for stamp, row in files.items():
+        path = tmp_path / f"raw/products/products_{stamp}.parquet"
+        pq.write_table(pa.Table.from_pylist([row]), path)
+    for _ in range(2):
+        table = catalog.register_raw_table(warehouse)
+        assert rows_of(table) == rows_of(warehouse.raw.read().drop("file_day"))
+    assert rows_of(table, "id", "brand_id", "is_verified") == [(1, "4", None), (2, "5", 1)]
+
+
 def test_registering_refuses_to_drop_a_managed_table(spark, warehouse):
     catalog.register_tables(warehouse)
     spark.range(3).write.saveAsTable("staging.stg_products")
