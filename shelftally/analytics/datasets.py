@@ -16,10 +16,10 @@ PRODUCT_DETAIL_VIEW = "ds_product_detail"
 def daily_sales_dataset(star: Star) -> DataFrame:
     """The fact with its date, top-level category, current brand and seller, and delivery terms."""
     terms = ("order_route", "freeship_campaign", "is_express_delivery")
-    facts = star.facts("category_level_1", "brand_id", "seller_id", *terms, "is_verified")
-    named = star.describe(star.describe(facts, BRAND, "brand_name"), SELLER, "seller_name")
+    names = {BRAND: ["brand_name"], SELLER: ["seller_name"]}
+    named = star.described_facts(["category_level_1", *terms, "is_verified"], names)
     # The calendar has a fixed 4,018 rows.
-    return named.join(F.broadcast(calendar(facts.sparkSession)), "full_date", "left").select(
+    return named.join(F.broadcast(calendar(named.sparkSession)), "full_date", "left").select(
         "product_id",
         "extracted_at",
         "full_date",
@@ -38,10 +38,8 @@ def daily_sales_dataset(star: Star) -> DataFrame:
 def product_detail_dataset(star: Star) -> DataFrame:
     """The fact with the current attributes of its product, brand, seller and category."""
     measures = ("discount_rate", "rating_average", "review_count")
-    rows = star.facts("brand_id", "seller_id", "primary_category_path", *measures)
-    rows = star.describe(rows, PRODUCT, "name", "sku", "origin")
-    for dimension in (BRAND, SELLER, CATEGORY):
-        rows = star.describe(rows, dimension, *dimension.attributes)
+    attributes = {dimension: dimension.attributes for dimension in (BRAND, SELLER, CATEGORY)}
+    rows = star.described_facts(measures, {PRODUCT: ["name", "sku", "origin"], **attributes})
     return rows.select(
         "product_id",
         "extracted_at",

@@ -52,6 +52,7 @@ def top_sellers(star: Star, k: int = TOP) -> DataFrame:
 
 def top_brands(star: Star, k: int = TOP) -> DataFrame:
     """The ``k`` brand names with the greatest revenue. Ids that share a name count together."""
+    star = star.prepared([], {BRAND: ["brand_name"]})
     ids = star.facts("brand_id").groupBy("brand_id").agg(*totals("units"))
     names = star.describe(ids, BRAND, "brand_name").groupBy("brand_name")
     brands = names.agg(*totals(revenue="estimated_revenue"))

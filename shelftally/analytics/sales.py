@@ -65,8 +65,8 @@ def active_products(star: Star) -> DataFrame:
 
 def sales_breakdown(star: Star) -> DataFrame:
     """Units and revenue by date, top-level category and the current brand and seller names."""
-    facts = star.facts("category_level_1", "brand_id", "seller_id")
-    named = star.describe(star.describe(facts, BRAND, "brand_name"), SELLER, "seller_name")
+    names = {BRAND: ["brand_name"], SELLER: ["seller_name"]}
+    named = star.described_facts(["category_level_1"], names)
     groups = named.groupBy("full_date", "category_level_1", "brand_name", "seller_name")
     return groups.agg(*totals("daily_units_sold", "estimated_daily_revenue"))
 

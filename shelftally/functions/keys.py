@@ -46,6 +46,11 @@ def delivery_key() -> Column:
     return text_hash(F.concat(*(F.col(term).cast("string") for term in DELIVERY_TERMS)))
 
 
+def delivery_terms_key() -> Column:
+    """A hash of the delivery terms one by one, which tells apart those that share a delivery key."""
+    return F.xxhash64(*DELIVERY_TERMS)
+
+
 def snapshot_key() -> Column:
     """The hash of ``product_id`` followed by ``extracted_at`` with six fraction digits."""
     # Padding the cast avoids date_format, which shifts times that the session's zone skips.

@@ -14,7 +14,8 @@ from shelftally.functions import keys
 from shelftally.functions.dates import calendar_date, date_key
 from shelftally.functions.measures import LOOKBACK_DAYS, counter_increment
 from shelftally.models.staging import SNAPSHOT_KEY, STAGED_COLUMNS
-from shelftally.operators.dedup import first_per_key, repeat_rows
+from shelftally.operators.dedup import COPIES_PER_BLOCK, first_per_key, repeat_rows
+from shelftally.operators.merge import sync_columns, union_all
 from shelftally.operators.series import asof_join, with_previous
 from shelftally.sources.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TIME, extended, schema_of
 
@@ -45,8 +46,12 @@ _MODEL = schema_of(
 )
 FACT_COLUMNS = tuple(_MODEL.names)
 
-# A stored fact also names the file that brought it, so that a rerun can replace just that load.
-STORED_FACT = extended(_MODEL, file_day=DATE, snapshot_date=DATE, loaded_at=TIME)
+# A stored fact also has a key for its exact delivery terms, a number that is above 0 for the copies
+# that a first build keeps, and the file that brought it, so that a rerun can replace just that load.
+_BUILT = extended(
+    _MODEL, delivery_terms_id=LONG, copy_number=LONG, file_day=DATE, snapshot_date=DATE
+)
+STORED_FACT = extended(_BUILT, loaded_at=TIME)
 
 _AS_STAGED = tuple(name for name in FACT_COLUMNS if name in STAGED_COLUMNS)
 
@@ -72,9 +77,14 @@ def with_predecessor(snapshots: DataFrame) -> DataFrame:
 
 
 def with_stored_predecessor(facts: DataFrame) -> DataFrame:
-    """As ``with_predecessor``, for stored facts. Of repeats, the one with the sales comes first."""
-    by_time = Window.partitionBy("product_id").orderBy("extracted_at", F.desc(INCREMENT))
-    previous = F.lag(F.struct("extracted_at", "quantity_sold")).over(by_time)
+    """As ``with_predecessor``, for stored facts. Of repeats, the one with the sales comes first.
+
+    A copy follows its equal, so copies stay out of their product's window however many there are.
+    """
+    copy_number = F.coalesce("copy_number", F.lit(0))
+    by_time = Window.partitionBy("product_id", copy_number).orderBy("extracted_at", F.desc(INCREMENT))
+    reading = F.struct("extracted_at", "quantity_sold")
+    previous = F.when(copy_number > 0, reading).otherwise(F.lag(reading).over(by_time))
     return _flatten_previous(facts.withColumn("previous", previous), facts.columns)
 
 
@@ -89,6 +99,18 @@ def backfill(staged: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame
     return _finish(with_predecessor(_observations(staged)), increment_within(lookback_days))
 
 
+def backfill_onto(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """As ``backfill``, together with ``stored`` facts of any layout whose files no longer exist.
+
+    Of a stored snapshot's loads the latest counts. It keeps its ``loaded_at``, which is null for
+    the staged rows, and gets its snapshot key and increment like them.
+    """
+    latest = first_per_key(sync_columns(stored, STORED_FACT), SNAPSHOT_KEY, [F.desc("loaded_at")])
+    new = _observations(staged)
+    both = union_all([new, latest.select(*new.columns, "loaded_at")])
+    return _finish(with_predecessor(both), increment_within(), "loaded_at")
+
+
 def incremental(
     staged: DataFrame, history: DataFrame, run_day: date, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
@@ -109,8 +131,9 @@ def incremental(
 def first_build(staged: DataFrame) -> DataFrame:
     """The facts of a first build: each row against the row before it, however old.
 
-    Repeated rows stay, and all copies but one carry 0. They are counted away before the window
-    and restored after it, so a heavily repeated row doesn't gather in one task.
+    Repeated rows stay, and all copies but one carry 0. They are counted away first and restored
+    after the last shuffle, which arranges the rows by date for writing. So a heavily repeated row
+    neither gathers in one task nor is written by one.
     """
     observations = _observations(staged)
     counted = observations.groupBy(*observations.columns).agg(F.count("*").alias("copies"))
@@ -119,9 +142,17 @@ def first_build(staged: DataFrame) -> DataFrame:
     )
     rise = counter_increment(F.col("quantity_sold"), F.lag("quantity_sold").over(dated_first))
     # Because both branches read the count, they share one scan and one shuffle.
-    originals = counted.where(F.col("copies") > 0).withColumn(INCREMENT, rise)
-    repeats = repeat_rows(counted, F.col("copies") - 1).withColumn(INCREMENT, F.lit(0))
-    return _finish(originals.unionByName(repeats), F.col(INCREMENT))
+    copies, day = F.col("copies"), F.col("extracted_at").cast("date")
+    dated = counted.where(copies > 0).withColumns({"rise": rise, "day": day}).hint("rebalance", "day")
+    first_block = F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(COPIES_PER_BLOCK)) - 1))
+    further = repeat_rows(counted, copies - COPIES_PER_BLOCK)
+    rows = union_all(
+        [
+            dated.withColumn("copy_number", first_block),
+            further.withColumn("copy_number", F.col("copy_number") + COPIES_PER_BLOCK),
+        ]
+    )
+    return _finish(rows, F.when(F.col("copy_number") == 0, F.col("rise")).otherwise(0))
 
 
 def as_loaded_daily(staged: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -131,8 +162,11 @@ def as_loaded_daily(staged: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Da
         age = F.datediff(row["file_day"], calendar_date(earlier["extracted_at"]))
         return (earlier["file_day"] < row["file_day"]) & (age <= lookback_days)
 
+    def lookback_start(row: Column) -> Column:
+        return F.date_sub(row["file_day"], lookback_days).cast(TIME)
+
     observations = _observations(staged)
-    series = with_previous(observations, *SNAPSHOT_KEY, eligible=was_in_history)
+    series = with_previous(observations, *SNAPSHOT_KEY, was_in_history, lookback_start)
     rise = counter_increment(F.col("quantity_sold"), F.col("previous_counter"))
     return _finish(_flatten_previous(series, observations.columns), rise)
 
@@ -144,6 +178,7 @@ def _observations(staged: DataFrame) -> DataFrame:
         *(name for name in _AS_STAGED if name not in CONFLICT_ORDER),
         keys.category_key().alias("category_id"),
         keys.delivery_key().alias("delivery_id"),
+        keys.delivery_terms_key().alias("delivery_terms_id"),
         "file_day",
     )
 
@@ -161,11 +196,13 @@ def _date_id() -> Column:
     return date_key(calendar_date(F.col("extracted_at")))
 
 
-def _finish(rows: DataFrame, increment: Column) -> DataFrame:
+def _finish(rows: DataFrame, increment: Column, *carried: str) -> DataFrame:
     computed = {
         "snapshot_id": keys.snapshot_key(),
         "date_id": _date_id(),
         INCREMENT: increment,
         "snapshot_date": F.col("extracted_at").cast("date"),
     }
-    return rows.withColumns(computed).select(*FACT_COLUMNS, "file_day", "snapshot_date")
+    if "copy_number" not in rows.columns:
+        computed["copy_number"] = F.lit(0).cast(LONG)
+    return rows.withColumns(computed).select(*_BUILT.names, *carried)

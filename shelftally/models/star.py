@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import cached_property
 
@@ -11,19 +12,23 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.categories import top_level
 from shelftally.functions.dates import calendar_date
+from shelftally.functions.keys import delivery_terms_key
 from shelftally.functions.measures import LOOKBACK_DAYS
 from shelftally.models.dimensions import CATEGORY, DELIVERY, RECENCY, Dimension
 from shelftally.models.facts import (
     CONFLICT_ORDER,
     INCREMENT,
+    STORED_FACT,
     increment_within,
     is_priced,
     with_predecessor,
     with_stored_predecessor,
 )
-from shelftally.models.staging import SNAPSHOT_KEY, stage
+from shelftally.models.staging import DEFAULTS, SNAPSHOT_KEY, UNKNOWN, stage
 from shelftally.operators.dedup import first_per_key
 from shelftally.operators.joins import lookup
+from shelftally.operators.merge import sync_columns
+from shelftally.session import materialize
 from shelftally.sources.inputs import read_input
 from shelftally.sources.raw import RawTable
 from shelftally.sources.warehouse import FACT, Warehouse
@@ -74,6 +79,20 @@ class Star(ABC):
         """Add a dimension's current ``attributes`` to ``rows``, neither adding nor dropping any."""
         return lookup(rows, self.members(dimension, *attributes), list(dimension.identity))
 
+    def prepared(self, columns: Sequence[str], attributes: Mapping[Dimension, Sequence[str]]) -> Star:
+        """This star, ready to give both facts with ``columns`` and members with ``attributes``."""
+        return self
+
+    def described_facts(
+        self, columns: Sequence[str], attributes: Mapping[Dimension, Sequence[str]]
+    ) -> DataFrame:
+        """The facts with ``columns``, and with the current ``attributes`` of each dimension."""
+        star = self.prepared(columns, attributes)
+        rows = star.facts(*columns, *(name for each in attributes for name in each.identity))
+        for dimension, names in attributes.items():
+            rows = star.describe(rows, dimension, *names)
+        return rows
+
 
 class RawStar(Star):
     """The star that a backfill of the given raw rows would store, computed on demand."""
@@ -104,16 +123,30 @@ class RawStar(Star):
         return _with_sales(rows, increment_within())
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
-        staged = stage(self._raw, [*dimension.identity, *attributes, *RECENCY])
+        staged = self._staged([*dimension.identity, *attributes, *RECENCY])
         return dimension.latest(staged, attributes).select(*dimension.identity, *attributes)
 
+    def prepared(self, columns: Sequence[str], attributes: Mapping[Dimension, Sequence[str]]) -> Star:
+        described = [name for each, names in attributes.items() for name in (*each.identity, *names)]
+        wanted = [*SNAPSHOT_KEY, *RECENCY, *CONFLICT_ORDER, *columns, *described]
+        return _StagedStar(materialize(self._staged(wanted)))
+
     def _priced(self, columns: tuple[str, ...]) -> DataFrame:
-        wanted = list(dict.fromkeys([*SNAPSHOT_KEY, *columns, "price"]))
-        needed = ["primary_category_path" if c == "category_level_1" else c for c in wanted]
-        rows = stage(self._raw, needed).where(is_priced())
-        if "category_level_1" in wanted:
+        return self._staged([*SNAPSHOT_KEY, *columns, "price"]).where(is_priced())
+
+    def _staged(self, columns: Sequence[str]) -> DataFrame:
+        needed = ["primary_category_path" if c == "category_level_1" else c for c in columns]
+        rows = stage(self._raw, needed)
+        if "category_level_1" in columns:
             rows = rows.withColumn("category_level_1", top_level("primary_category_path"))
-        return rows.select(*wanted)
+        return rows.select(*dict.fromkeys(columns))
+
+
+class _StagedStar(RawStar):
+    """A raw star whose rows were staged and stored once, so that no payload is parsed again."""
+
+    def _staged(self, columns: Sequence[str]) -> DataFrame:
+        return self._raw.select(*dict.fromkeys(columns))
 
 
 class StoredStar(Star):
@@ -124,14 +157,15 @@ class StoredStar(Star):
 
     @cached_property
     def run_day(self) -> date:
-        return max(self._warehouse.ledger.finished_days(), default=date.today())
+        days = self._warehouse.ledger.finished_days() or self._warehouse.table(FACT).days()
+        return max(days, default=date.today())
 
     def sightings(self, *columns: str) -> DataFrame:
-        rows = self._with_attributes(self._warehouse.read(FACT), columns)
+        rows = self._with_attributes(self._stored_facts(), columns)
         return rows.withColumn("full_date", calendar_date(F.col("snapshot_date")))
 
     def facts(self, *columns: str, since: date | None = None) -> DataFrame:
-        rows = self._warehouse.read(FACT)
+        rows = self._stored_facts()
         if since is not None:
             rows = rows.where(F.col("snapshot_date") >= since)
         # Spark drops the window, and its shuffle, for reports that don't read the predecessor.
@@ -141,18 +175,28 @@ class StoredStar(Star):
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         return self._warehouse.read(dimension.table).select(*dimension.identity, *attributes)
 
+    def _stored_facts(self) -> DataFrame:
+        return sync_columns(self._warehouse.read(FACT), STORED_FACT)
+
     def _with_attributes(self, rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-        """Fetch the wanted columns that the fact holds only as a hashed key."""
-        for dimension in (CATEGORY, DELIVERY):
-            missing = [name for name in columns if name not in rows.columns]
-            if not missing:
-                break
-            table = self._warehouse.read(dimension.table)
-            if offered := [name for name in missing if name in table.columns]:
-                # Where two members share a hashed key, one stands for both, or facts would double.
-                members = first_per_key(table, [dimension.key], dimension.identity)
-                rows = lookup(rows, members.select(dimension.key, *offered), dimension.key)
-        return rows
+        """Fetch the wanted columns that the fact holds only as a hashed key.
+
+        Adopted facts have no such keys, and take the values that staging gives to missing ones.
+        """
+        missing = [name for name in dict.fromkeys(columns) if name not in rows.columns]
+        terms = [name for name in missing if name in DELIVERY.identity]
+        if levels := [name for name in missing if name not in terms]:
+            categories = self._warehouse.read(CATEGORY.table).select(CATEGORY.key, *levels)
+            rows = lookup(rows, categories, CATEGORY.key)
+        if terms:
+            # Facts of an older layout have only the key that several members may share.
+            members = self._warehouse.read(DELIVERY.table)
+            exact = members.select(delivery_terms_key().alias("terms_key"), *terms)
+            shared = first_per_key(members, [DELIVERY.key], DELIVERY.identity)
+            keyed = rows.withColumn("terms_key", F.coalesce("delivery_terms_id", DELIVERY.key))
+            rows = lookup(keyed, exact.union(shared.select(DELIVERY.key, *terms)), "terms_key")
+        filled = {name: F.coalesce(name, F.lit(DEFAULTS.get(name, UNKNOWN))) for name in missing}
+        return rows.withColumns(filled).drop("terms_key")
 
 
 def _with_sales(rows: DataFrame, units: Column) -> DataFrame:

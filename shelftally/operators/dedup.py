@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_COPIES_PER_BLOCK = 100_000
+COPIES_PER_BLOCK = 100_000
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -20,8 +20,11 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def repeat_rows(df: DataFrame, times: Column, block: int = _COPIES_PER_BLOCK) -> DataFrame:
-    """Each row ``times`` times. Large counts are cut into blocks that different tasks expand."""
+def repeat_rows(df: DataFrame, times: Column, block: int = COPIES_PER_BLOCK) -> DataFrame:
+    """Each row ``times`` times, with a ``copy_number`` from 0.
+
+    Large counts are cut into blocks that different tasks expand.
+    """
     count = F.col("_times")
     blocks = (
         df.withColumn("_times", times)
@@ -33,6 +36,6 @@ def repeat_rows(df: DataFrame, times: Column, block: int = _COPIES_PER_BLOCK) ->
     size = F.least(count - F.col("_done"), F.lit(block))
     return (
         blocks.repartition(tasks, "_done", *df.columns)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
-        .select(*df.columns)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), size - 1)))
+        .select(*df.columns, (F.col("_done") + F.col("_copy")).alias("copy_number"))
     )

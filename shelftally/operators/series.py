@@ -19,38 +19,54 @@ def with_previous(
     key: str,
     time: str,
     eligible: Callable[[Column, Column], Column] | None = None,
+    earliest: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """One row per ``key`` and ``time``, with the row before it as the struct ``previous``.
 
     Also adds the row's ``position`` from 0 and its ``series_length``. Of differing rows at one
     time the greatest stays, comparing columns from left to right. With ``eligible(row, earlier)``,
-    ``previous`` is the latest earlier row that passes.
+    ``previous`` is the latest earlier row that passes. ``earliest(row)`` is a time before which
+    none does, and keeps that search short however long the series is.
     """
     values = [name for name in df.columns if name not in (key, time)]
-    seen, series, position, row = (F.col(c) for c in ("_seen", "_series", "position", "_row"))
+    seen, series = F.col("_seen"), F.col("_series")
     last_of_its_time = F.filter(seen, lambda x, i: ~x[time].eqNullSafe(F.get(seen, i + 1)[time]))
 
-    previous = F.get(series, position - 1)
-    if eligible is not None:
-        candidates = F.filter(F.slice(series, 1, position), lambda item: eligible(row, item))
-        searched = F.try_element_at(candidates, F.lit(-1))
-        previous = F.when(eligible(row, previous), previous).otherwise(searched)
-
+    def latest_eligible(row: Column, position: Column) -> Column:
+        skipped = F.lit(0)
+        if earliest is not None:
+            skipped = _count_leading(series, position, lambda item: item[time] < earliest(row))
+        recent = F.slice(series, skipped + 1, position - skipped)
+        searched = F.try_element_at(F.filter(recent, lambda item: eligible(row, item)), F.lit(-1))
+        adjacent = F.get(series, position - 1)
+        return F.when(eligible(row, adjacent), adjacent).otherwise(searched)
+
+    if eligible is None:
+        previous = F.slice(F.array_prepend(series, F.get(series, -1)), 1, F.size(series))
+    else:
+        previous = F.transform(series, latest_eligible)
+    # Rows are paired within the array, so that no exploded row carries its whole series.
+    pairs = F.arrays_zip(series, previous.alias("previous")).alias("_pairs")
     return (
         df.groupBy(key)
         .agg(F.sort_array(F.collect_set(F.struct(time, *values))).alias("_seen"))
         .select(key, last_of_its_time.alias("_series"))
-        .select(key, series, F.posexplode_outer(series).alias("position", "_row"))
-        .select(
-            key,
-            "_row.*",
-            previous.alias("previous"),
-            position,
-            F.size(series).alias("series_length"),
-        )
+        .select(key, F.size(series).alias("series_length"), pairs)
+        .select(key, "series_length", F.posexplode_outer("_pairs").alias("position", "_pair"))
+        .select(key, "_pair._series.*", "_pair.previous", "position", "series_length")
     )
 
 
+def _count_leading(items: Column, limit: Column, holds: Callable[[Column], Column]) -> Column:
+    """By binary search, for how many of the first ``limit`` items ``holds``; those come first."""
+
+    def step(count: Column, power: Column) -> Column:
+        more = count + F.pow(2, power).cast("int")
+        return F.when((more <= limit) & holds(F.get(items, more - 1)), more).otherwise(count)
+
+    return F.aggregate(F.sequence(F.log2(limit + 1).cast("int"), F.lit(0)), F.lit(0), step)
+
+
 def asof_join(
     rows: DataFrame, history: DataFrame, key: str, time: str, values: Sequence[str]
 ) -> DataFrame:
