@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -13,14 +15,27 @@ _STRICT = {
 }
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
+# A word that no input can contain, because it is drawn anew in every run.
+_MARK = f"m{uuid.uuid4().hex}"
+
+
+def parse_whole(text: Column, fields: StructType) -> Column:
+    """The text as ``fields``; null unless it is one complete JSON object that fits entirely."""
+    # The parser stops after the first value. In an array that must end with the mark, it has to
+    # read past the text's end, and the text can neither close that array nor add to it unnoticed.
+    item = StructType([*fields.fields, StructField(_MARK, BooleanType())])
+    envelope = StructType().add(_MARK, ArrayType(item)).add("error", "string")
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+
+    def is_whole(parsed: Column) -> Column:
+        items = parsed[_MARK]
+        return parsed["error"].isNull() & (F.array_size(items) == 2) & F.get(items, 1)[_MARK]
+
+    def content(parsed: Column) -> Column:
+        return parsed[_MARK][0].dropFields(_MARK)
 
-def parse_whole(text: Column, data_type: DataType) -> Column:
-    """The text as ``data_type``; null unless it is one complete JSON value that fits entirely."""
-    # The parser stops after the first value. An envelope makes it read past the text's end.
-    envelope = StructType().add("value", data_type).add("end", "boolean").add("error", "string")
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":true}'))
-    parsed = F.array(F.from_json(wrapped, envelope, _STRICT))
-    return F.get(F.filter(parsed, lambda p: p["end"] & p["error"].isNull()), 0)["value"]
+    whole = F.filter(F.array(F.from_json(wrapped, envelope, _STRICT)), is_whole)
+    return F.get(F.transform(whole, content), 0)
 
 
 def blank_strings(text: Column) -> Column:
@@ -43,6 +58,16 @@ def blanked_type(value: Column) -> Column:
     )
 
 
+def mark_backslashes(text: Column) -> Column:
+    """JSON text with a mark after each backslash that its strings hold.
+
+    Once parsed, a string that merely spells out an escape then differs from nested text that has
+    one. ``unescape_wide_characters`` takes the marks out again.
+    """
+    marked = F.regexp_replace(text, r"\\(?:\\|u005[cC])", f"$0{_MARK}")
+    return F.when(text.contains("\\\\") | text.contains("\\u005"), marked).otherwise(text)
+
+
 def unescape_wide_characters(text: Column) -> Column:
     """In nested JSON text, restore the emoji and the like that Spark writes as escaped pairs.
 
@@ -51,4 +76,4 @@ def unescape_wide_characters(text: Column) -> Column:
     affected = text.contains("\\uD") & text.rlike(r"\A[\[{]")
     protected = F.regexp_replace(text, r'(\\)\\|(\\(?!uD[89A-F])|")', r"\\$2$1$1$1")
     restored = F.from_json(F.format_string('["%s"]', protected), "array<string>")[0]
-    return F.when(affected, F.coalesce(restored, text)).otherwise(text)
+    return F.replace(F.when(affected, F.coalesce(restored, text)).otherwise(text), F.lit(_MARK))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from shelftally.functions.json_text import parse_whole
+from shelftally.functions.json_text import mark_backslashes, parse_whole
 from shelftally.ingest import tree
 from shelftally.operators.joins import lookup
 from shelftally.sources.inputs import Crawl
@@ -18,6 +18,7 @@ HTTP_OK = 200
 
 LISTING = ["crawl_day", "category_id"]
 PAGE = [*LISTING, "page"]
+FINDINGS = [*PAGE, "attempts", "status", "outcome", "records", "is_leaf", "kept"]
 
 ID_ONLY = schema_of(id=LONG)
 
@@ -30,7 +31,8 @@ def page_of(item: DataType) -> StructType:
 def parse_responses(responses: DataFrame, record: StructType = ID_ONLY) -> DataFrame:
     """Replace each response's body by its ``outcome``, its ``items`` and their number.
 
-    Only the fields in ``record`` are kept, and this happens before any shuffle.
+    Only the fields in ``record`` are kept, and this happens before any shuffle. Their texts are
+    final only after ``unescape_wide_characters``.
     """
     status, content, items = F.col("status"), F.col("content"), F.col("content.data")
     outcome = (
@@ -41,7 +43,8 @@ def parse_responses(responses: DataFrame, record: StructType = ID_ONLY) -> DataF
         .otherwise("empty")
     )
     parsed = F.when(status == HTTP_OK, _parse_body(F.col("body"), record))
-    return responses.withColumn("content", parsed).select(
+    marked = responses.withColumn("body", mark_backslashes(F.col("body")))
+    return marked.withColumn("content", parsed).select(
         *PAGE,
         "response_id",
         status,

@@ -27,8 +27,7 @@ def category_tree_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the outcome of every listing page, and whether its records count."""
     audited = snapshot.store_audit(Warehouse.temporary(spark), Crawl.read(spark, data_dir))
-    findings = ("attempts", "status", "outcome", "records", "is_leaf", "kept")
-    return audited.select(*pages.PAGE, *findings)
+    return audited.select(pages.FINDINGS)
 
 
 def crawl_to_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,5 +53,5 @@ def ingest_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_product_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each product of one crawl is absent from the next: a crawl fault, or delisting."""
+    """Why each product of one crawl is absent from the next, and whether it came back."""
     return stats.missed_products(Crawl.read(spark, data_dir))

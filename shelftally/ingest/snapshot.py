@@ -8,26 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.json_text import unescape_wide_characters
-from shelftally.ingest import pages
+from shelftally.ingest import pages, tree
 from shelftally.operators.days import distinct_days
 from shelftally.operators.dedup import first_per_key
+from shelftally.session import materialize, run_together
 from shelftally.sources.inputs import Crawl
 from shelftally.sources.schemas import LISTING_RECORD, TEXT
 from shelftally.sources.warehouse import Warehouse
 
 
-def first_records(kept: DataFrame) -> DataFrame:
+def listed_records(parsed: DataFrame) -> DataFrame:
+    """The records of parsed responses, each with its page, ``response_id`` and ``page_position``."""
+    place = (*pages.PAGE, "response_id")
+    items = parsed.select(*place, F.posexplode("items").alias("offset", "item"))
+    return items.select(*place, (F.col("offset") + 1).alias("page_position"), "item.*")
+
+
+def first_records(records: DataFrame) -> DataFrame:
     """Each product's first record of the day, by category, page and position, and where it was.
 
-    ``kept`` holds parsed responses of kept pages. Records without an id count as one product.
+    ``records`` are the ``listed_records`` of kept pages. Those without an id count as one product.
     """
-    fields = kept.schema["items"].dataType.elementType
-    # Kept pages are never empty. The outer form spares Spark parsing each body again to check.
-    records = kept.select(*pages.PAGE, F.posexplode_outer("items").alias("offset", "item")).select(
-        *pages.PAGE, (F.col("offset") + 1).alias("page_position"), "item.*"
-    )
     first = first_per_key(records, ["crawl_day", "id"], ["category_id", "page", "page_position"])
-    texts = [field.name for field in fields if field.dataType == TEXT]
+    texts = [field.name for field in records.schema if field.dataType == TEXT]
     restored = F.transform(F.array(*texts).cast("array<string>"), unescape_wide_characters)
     by_name = {name: F.get("_texts", position) for position, name in enumerate(texts)}
     return first.withColumn("_texts", restored).withColumns(by_name).drop("_texts")
@@ -44,16 +47,28 @@ def as_raw_rows(records: DataFrame) -> DataFrame:
 
 def store_audit(warehouse: Warehouse, crawl: Crawl) -> DataFrame:
     """Store the page audit of the crawl's days, replacing theirs alone, and return it."""
-    table = warehouse.table("listing_pages")
-    table.replace_days(pages.audit_crawl(crawl))
-    return table.read_days(crawl.days)
+    return _store(warehouse, pages.audit_crawl(crawl), crawl.days)
 
 
 def land_crawl(warehouse: Warehouse, crawl: Crawl) -> list[date]:
-    """Audit the crawl and write a raw snapshot for each day with records. Returns those days."""
-    audited = store_audit(warehouse, crawl)
+    """Audit the crawl and write a raw snapshot for each day with records. Returns those days.
+
+    Each body is parsed once, while the category tree is walked. The audit reads only the outcomes.
+    """
+    parsed, leaves = run_together(
+        warehouse.spark,
+        lambda: materialize(pages.parse_responses(crawl.responses, LISTING_RECORD)),
+        lambda: tree.leaves(crawl),
+    )
+    audited = _store(warehouse, pages.audit(parsed.drop("items"), leaves), crawl.days)
     days = distinct_days(audited.where("kept"), "crawl_day")
     if days:
-        kept = pages.parse_responses(pages.only_kept(crawl.responses, audited), LISTING_RECORD)
-        warehouse.raw.write(as_raw_rows(first_records(kept)))
+        records = listed_records(pages.only_kept(parsed, audited))
+        warehouse.raw.write(as_raw_rows(first_records(records)))
     return days
+
+
+def _store(warehouse: Warehouse, audited: DataFrame, days: list[date]) -> DataFrame:
+    table = warehouse.table("listing_pages")
+    table.replace_days(audited)
+    return table.read_days(days)

@@ -15,8 +15,14 @@ SELECT
     CASE
         WHEN EXISTS (FROM fetched WHERE fetched_on = crawl_day AND id = product_id::VARCHAR)
             THEN 'discarded'
-        ELSE coalesce(replace(stop_reason, 'empty', 'delisted'), 'not_a_leaf')
-    END AS cause
+        ELSE coalesce(replace(stop_reason, 'empty', 'not_in_listing'), 'not_a_leaf')
+    END AS cause,
+    CASE
+        WHEN EXISTS (FROM fetched WHERE fetched_on > crawl_day AND id = product_id::VARCHAR)
+            THEN 'returned'
+        WHEN crawl_day = (SELECT max(crawl_day) FROM page_responses) THEN 'unknown'
+        ELSE 'still_absent'
+    END AS afterwards
 FROM expected
 ANTI JOIN snapshots USING (crawl_day, product_id)
 LEFT JOIN ${ingest_category_stats} USING (crawl_day, category_id)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftally.functions.dates import next_among
@@ -63,7 +63,9 @@ def missed_products(crawl: Crawl) -> DataFrame:
     ``discarded`` means that a good page did list the product but wasn't kept. Otherwise the cause
     is sought in the category that supplied the product before: it is ``not_a_leaf`` any more, its
     paging broke off (``timeout``, ``http_error``, ``malformed``, ``missing``, ``page_limit``), or
-    it was read to its end, so that the product is ``delisted``.
+    it was read to its end and the product was ``not_in_listing``. That happens when pages shift
+    during a crawl as well as when a product is withdrawn, so ``afterwards`` tells whether a later
+    crawl listed it (``returned``), none did (``still_absent``) or there is none yet (``unknown``).
     """
     audited, leaves = _audit_and_leaves(crawl)
     supplier = F.min(F.when(F.col("kept"), F.col("category_id")))
@@ -72,6 +74,7 @@ def missed_products(crawl: Crawl) -> DataFrame:
         .where(F.col("product_id").isNotNull())
         .groupBy("crawl_day", "product_id")
         .agg(supplier.alias("category_id"))
+        .withColumn("last_listed", F.max("crawl_day").over(Window.partitionBy("product_id")))
     )
     expected = fetched.withColumn("crawl_day", next_among(F.col("crawl_day"), crawl.days)).dropna()
     found = fetched.select("crawl_day", "product_id", F.isnull("category_id").alias("discarded"))
@@ -80,11 +83,17 @@ def missed_products(crawl: Crawl) -> DataFrame:
     cause = (
         F.when(F.col("discarded"), "discarded")
         .when(stop_reason.isNull(), "not_a_leaf")
-        .when(stop_reason == "empty", "delisted")
+        .when(stop_reason == "empty", "not_in_listing")
         .otherwise(stop_reason)
     )
     explained = lookup(missed.where("discarded IS NOT FALSE"), _paging(audited, leaves), LISTING)
-    return explained.select("crawl_day", "product_id", "category_id", cause.alias("cause"))
+    afterwards = (
+        F.when(F.col("last_listed") > F.col("crawl_day"), "returned")
+        .when(F.col("crawl_day").isin(crawl.days[-1:]), "unknown")
+        .otherwise("still_absent")
+    )
+    findings = cause.alias("cause"), afterwards.alias("afterwards")
+    return explained.select("crawl_day", "product_id", "category_id", *findings)
 
 
 def _audit_and_leaves(crawl: Crawl) -> tuple[DataFrame, DataFrame]:

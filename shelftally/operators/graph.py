@@ -19,26 +19,27 @@ def shortest_paths(seeds: DataFrame, edges: DataFrame, scope: Sequence[str] = ()
 
     ``edges`` lead from ``node`` to ``next_node``, and the ``scope`` columns of both inputs keep
     separate graphs apart. Any further column of ``seeds`` labels a search of its own. Several
-    hops are taken before the state is stored, as storing costs more than a hop.
+    hops are taken in a pass, as storing costs more than a hop, and a pass stores only the nodes
+    that no earlier one reached.
     """
-    labels = [name for name in seeds.columns if name != "node"]
+    place = [*(name for name in seeds.columns if name != "node"), "node"]
     edges = materialize(edges.select(*scope, "node", "next_node").distinct())
     # Spark would infer this filter only for hops that continue, and then compute each hop twice.
     edges = edges.where(F.col("next_node").isNotNull())
-    depth = 0
-    reached = frontier = seeds.withColumn("distance", F.lit(depth))
+    frontier, depth = seeds, 0
+    passes, found = [], [seeds.withColumn("distance", F.lit(depth))]
     while True:
-        found = [reached]
         for _ in range(_HOPS_PER_PASS):
             depth += 1
-            hop = frontier.join(edges, [*scope, "node"])
-            frontier = hop.select(*labels, F.col("next_node").alias("node")).distinct()
+            hop = frontier.join(edges, [*scope, "node"]).withColumn("node", F.col("next_node"))
+            frontier = hop.select(place).distinct()
             found.append(frontier.withColumn("distance", F.lit(depth)))
-        nearest = F.min("distance").alias("distance")
-        reached = materialize(union_all(found).groupBy(*labels, "node").agg(nearest))
-        frontier = reached.where(F.col("distance") == depth)
+        nearest = union_all(found).groupBy(place).agg(F.min("distance").alias("distance"))
+        new = nearest.join(union_all(passes), place, "left_anti") if passes else nearest
+        passes.append(materialize(new))
+        frontier, found = passes[-1].where(F.col("distance") == depth), []
         if frontier.isEmpty():
-            return reached
+            return union_all(passes)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

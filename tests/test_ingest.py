@@ -27,6 +27,11 @@ def test_page_outcomes(spark):
         (200, '{"data": [{"id": 1, "x": [tru]}]}', "malformed", 0),
         (200, '{"data": 5}', "malformed", 0),
         (200, '[{"data": [{"id": 1}]}]', "malformed", 0),
+        (200, '{"data":[{"id":1}]},"x":1', "malformed", 0),
+        (200, '{"data":[{"id":1}]},{}', "malformed", 0),
+        (200, '{"data":[{"id":1}]}],"x":[1', "malformed", 0),
+        (200, '{"data":[{"id":1}]},{}]}', "malformed", 0),
+        (200, "null", "malformed", 0),
         (200, "{}", "empty", 0),
         (200, '{"data": null, "error": "x"}', "empty", 0),
         (200, [{"id": "x"}, 3, None], "ok", 3),
@@ -71,7 +76,7 @@ def test_missed_products_are_traced_to_their_cause(spark):
     ]
     crawl = crawl_of(spark, before + after, roots=range(1, 6), edges=[(5, 6)])
     assert rows_of(stats.missed_products(crawl), "product_id", "cause") == [
-        (1, "delisted"),
+        (1, "not_in_listing"),
         (2, "timeout"),
         (3, "discarded"),
         (4, "missing"),
@@ -99,3 +104,22 @@ def test_a_day_without_records_is_audited_but_not_landed(spark, warehouse):
     assert land_crawl(warehouse, crawl.on(day(1))) == []
     assert warehouse.raw.days() == [day(0)]
     assert rows_of(warehouse.read("listing_pages"), "outcome") == [("empty",), ("ok",)]
+
+
+def test_later_crawls_tell_a_shifted_product_from_a_withdrawn_one(spark):
+    listed = [[1, 2, 3, 9], [3, 9], [1, 9]]
+    first_pages = [response(n, 1, 1, [{"id": i} for i in ids], on=n) for n, ids in enumerate(listed)]
+    ends = [response(10 + n, 1, 2, [], on=n) for n in range(3)]
+    assert rows_of(stats.missed_products(crawl_of(spark, first_pages + ends))) == [
+        (day(1), 1, 1, "not_in_listing", "returned"),
+        (day(1), 2, 1, "not_in_listing", "still_absent"),
+        (day(2), 3, 1, "not_in_listing", "unknown"),
+    ]
+
+
+def test_a_string_that_spells_out_an_escape_lands_as_it_is(spark, warehouse):
+    spelled = r"\uD83D\uDE00"
+    record = {"name": f"[a] {spelled}", "sku": f'["{spelled}"]', "badges_new": [spelled, "\\😀"]}
+    land_crawl(warehouse, crawl_of(spark, [response(1, 1, 1, [record])]))
+    nested = r'["\\uD83D\\uDE00","\\😀"]'
+    assert rows_of(warehouse.raw.read(), *record) == [(record["name"], record["sku"], nested)]
