@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
 No row may be dropped for being late, so no watermark could ever expire state. The jobs therefore
-keep their state in day-partitioned tables instead of the state store, and a batch reads and
-rewrites only the days that it touches.
+keep their state in tables, partitioned by day and key bucket, instead of the state store. A batch
+appends what is new and rewrites only the partitions in which it revises something.
 """

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelftally.ingest import pages, tree
-from shelftally.ingest.snapshot import first_records
+from shelftally.ingest.snapshot import first_records, listed_records
+from shelftally.operators.joins import matching
+from shelftally.session import materialize
 from shelftally.sources.inputs import Crawl
 from shelftally.sources.schemas import LISTING_RECORD, PAGE_RESPONSES
 from shelftally.sources.tables import DailyTable
-from shelftally.streaming.job import StreamJob, SummaryJob
+from shelftally.streaming.job import DEFAULT_BUCKETS, StreamJob, SummaryJob
 
 _HTTP_TOO_MANY_REQUESTS = 429
 
@@ -24,13 +26,12 @@ class CrawlHealth(SummaryJob):
     schema = PAGE_RESPONSES
     event_key = ("response_id",)
     event_day = "fetch_day"
-    summary_key = ("window_start",)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         day = F.col("fetched_at").cast("date").alias(self.event_day)
         return rows.select("response_id", "status", "fetched_at", day)
 
-    def summarize(self, events: DataFrame) -> DataFrame:
+    def count(self, events: DataFrame) -> DataFrame:
         status = F.col("status")
         counts = events.groupBy(F.window("fetched_at", "10 minutes")["start"].alias("window_start"))
         return counts.agg(
@@ -38,44 +39,76 @@ class CrawlHealth(SummaryJob):
             F.count_if(status.isNull()).alias("timeouts"),
             F.count_if(status == _HTTP_TOO_MANY_REQUESTS).alias("rate_limited"),
             F.count_if(~status.isin(pages.HTTP_OK, _HTTP_TOO_MANY_REQUESTS)).alias("other_errors"),
-            (F.count_if(~status.eqNullSafe(pages.HTTP_OK)) / F.count("*")).alias("failure_rate"),
         )
 
+    def summarize(self, counts: DataFrame) -> DataFrame:
+        failures = ("timeouts", "rate_limited", "other_errors")
+        sums = (F.sum(name).alias(name) for name in ("responses", *failures))
+        windows = counts.groupBy("window_start").agg(*sums)
+        return windows.withColumn("failure_rate", sum(map(F.col, failures)) / F.col("responses"))
+
 
 class ListingIngest(StreamJob):
     """Keeps each day's deduplicated records current as responses and their retries arrive.
 
-    A retry can admit or withdraw the records of later pages too, so responses are logged, parsed
-    once, and the touched days are chosen afresh from the log. ``crawl`` supplies the category
-    tables, and ``record`` the fields to keep, which must include ``id``.
+    Each body is parsed once, and its outcome and records are logged. A retry can admit or withdraw
+    the records of later pages too, so the listings of a batch are audited afresh, and the snapshot
+    chooses again for the ids on their pages. ``crawl`` supplies the category tables, and ``record``
+    the fields to keep, which must include ``id``.
     """
 
     schema = PAGE_RESPONSES
 
     def __init__(
-        self, spark: SparkSession, root: str, crawl: Crawl, record: StructType = LISTING_RECORD
+        self,
+        spark: SparkSession,
+        root: str,
+        crawl: Crawl,
+        record: StructType = LISTING_RECORD,
+        buckets: int = DEFAULT_BUCKETS,
     ):
-        super().__init__(spark, root)
+        super().__init__(spark, root, buckets)
         self._crawl, self._record = crawl, record
-        self._log = DailyTable(spark, f"{self.root}/responses", "crawl_day")
-        self._snapshot = DailyTable(spark, f"{self.root}/snapshot", "crawl_day")
+        # These two are bucketed by category, and the next two by product.
+        self._responses = self._table("responses", "crawl_day", "bucket")
+        self._kept_pages = self._table("kept_pages", "crawl_day", "bucket")
+        self._records = self._table("records", "crawl_day", "bucket")
+        self._snapshot = self._table("snapshot", "crawl_day", "bucket")
         self._leaves = DailyTable(spark, f"{self.root}/leaves", "crawl_day")
         self._walked: set[date] = set()
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return pages.parse_responses(rows, self._record)
 
-    def process(self, batch: DataFrame) -> None:
-        days = self._log.insert_new(batch.dropDuplicates(["response_id"]), ["response_id"])
-        responses = self._log.read_days(days)
-        audited = pages.audit(responses.drop("items"), self._leaves_on(days))
-        records = first_records(pages.only_kept(responses, audited))
-        self._snapshot.replace_where(records, F.col("crawl_day").isin(*days))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch.dropDuplicates(["response_id"]))
+        records = listed_records(batch).select("*", self._bucket_of("id"))
+        self._records.insert_new(records, ["response_id", "page_position"])
+        responses, days = self._audit_listings(batch)
+
+        on_pages = responses.select("crawl_day", F.explode("ids").alias("id")).distinct()
+        ids = materialize(on_pages.select("*", self._bucket_of("id")))
+        candidates = matching(self._records.read_parts(self._records.parts_of(ids)), ids)
+        all_buckets = [(day, bucket) for day in days for bucket in range(self._buckets)]
+        kept = candidates.join(self._kept_pages.read_parts(all_buckets), "response_id", "left_semi")
+        self._snapshot.replace_matching(first_records(kept), ids)
 
     def result(self) -> DataFrame:
         place = ("crawl_day", "id", "category_id", "page", "page_position")
         return self._snapshot.read().select(*dict.fromkeys([*place, *self._record.names]))
 
+    def _audit_listings(self, batch: DataFrame) -> tuple[DataFrame, list[date]]:
+        """Log the batch and store which pages of its listings count. Returns their responses."""
+        outcomes = batch.withColumn("ids", F.col("items.id")).drop("items")
+        outcomes = outcomes.select("*", self._bucket_of("category_id"))
+        parts = self._responses.insert_new(outcomes, ["response_id"])
+        listings = outcomes.select(*pages.LISTING, "bucket")
+        responses = materialize(matching(self._responses.read_parts(parts), listings))
+        days = sorted({day for day, _ in parts})
+        kept = pages.audit(responses.drop("ids"), self._leaves_on(days)).where("kept")
+        self._kept_pages.replace_matching(kept.select(*listings.columns, "response_id"), listings)
+        return responses, days
+
     def _leaves_on(self, days: list[date]) -> DataFrame:
         """The category tables are static, so each day's tree is walked once per start."""
         new_days = sorted(set(days) - self._walked)

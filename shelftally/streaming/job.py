@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shelftally.session import scratch_scope
-from shelftally.sources.tables import DailyTable, Table
+from shelftally.session import materialize, scratch_scope
+from shelftally.sources.files import Folder
+from shelftally.sources.tables import PartitionedTable
+
+DEFAULT_BUCKETS = 8
+
+_BUCKETS_FILE = "_buckets"
 
 
 class StreamJob(ABC):
@@ -17,20 +23,28 @@ class StreamJob(ABC):
 
     After a stop, Spark hands the unfinished batch to ``process`` again. Processing is idempotent
     by key, even after a partial write, so every row takes effect exactly once.
+
+    Tables are partitioned into ``buckets`` by a hash of their key, and a batch opens only the
+    buckets of its own keys. Give a large catalogue enough of them that one is a few files. The
+    number is fixed at the first start.
     """
 
     schema: StructType
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        folder = Folder(spark, self.root)
+        if not folder.has(_BUCKETS_FILE):
+            folder.write_text(_BUCKETS_FILE, str(buckets))
+        self._buckets = int(folder.read_text(_BUCKETS_FILE))
 
     @abstractmethod
     def prepare(self, rows: DataFrame) -> DataFrame:
         """The row-by-row part of the job. Applied to the stream, it decides what is scanned."""
 
     @abstractmethod
-    def process(self, batch: DataFrame) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch of prepared rows."""
 
     @abstractmethod
@@ -59,35 +73,68 @@ class StreamJob(ABC):
         """Process all that has arrived, then stop."""
         self.start(stream).awaitTermination()
 
-    def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            self.process(batch)
+            self.process(batch, batch_id)
+
+    def _bucket_of(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self._buckets)).cast("int").alias("bucket")
+
+    def _table(self, name: str, *by: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.root}/{name}", by)
+
+
+class BatchTotals:
+    """What each batch added to some totals. Their sum is the totals, and no batch rewrites another.
+
+    A batch's share is worked out against the job's tables, so it is recorded before they change. A
+    replay, which would find less to add, leaves it as it is.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._shares = PartitionedTable(spark, path, ["batch_id"])
+
+    def record(self, share: DataFrame, batch_id: int) -> None:
+        """Store the batch's share, unless an earlier attempt did."""
+        if not self._shares.has_part((batch_id,)):
+            self._shares.replace_parts(share.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+    def read(self) -> DataFrame:
+        """The shares of all batches."""
+        return self._shares.read()
 
 
 class SummaryJob(StreamJob):
     """Keeps an exact summary of events that may arrive late or more than once.
 
-    One prepared row per event key is logged. The summary is then recomputed from the log for the
-    days that the batch touched, so no summary row may span two days.
+    The keys of the events are logged, and a batch counts only the events that the log lacks.
     """
 
     event_key: tuple[str, ...]
     event_day: str
-    summary_key: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._log = DailyTable(spark, f"{self.root}/events", self.event_day)
-        self._summary = Table(spark, f"{self.root}/summary")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, root, buckets)
+        self._log = self._table("events", self.event_day, "bucket")
+        self._counts = BatchTotals(spark, f"{self.root}/counts")
 
     @abstractmethod
-    def summarize(self, events: DataFrame) -> DataFrame:
-        """The summary of distinct events."""
+    def count(self, events: DataFrame) -> DataFrame:
+        """The partial counts of some distinct events."""
 
-    def process(self, batch: DataFrame) -> None:
-        days = self._log.insert_new(batch.dropDuplicates(list(self.event_key)), self.event_key)
-        self._summary.upsert(self.summarize(self._log.read_days(days)), self.summary_key)
-        self._summary.discard_own_history()
+    @abstractmethod
+    def summarize(self, counts: DataFrame) -> DataFrame:
+        """The summary that any number of partial counts add up to."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        key = list(self.event_key)
+        events = materialize(batch.dropDuplicates(key).select("*", self._bucket_of(key[0])))
+        logged = list(dict.fromkeys([*key, self.event_day, "bucket"]))
+        self._log.follow(events.select(logged).schema)
+        known = self._log.read_parts(self._log.parts_of(events))
+        new = materialize(events.join(known, key, "left_anti"))
+        self._counts.record(self.count(new), batch_id)
+        self._log.append(new.select(logged))
 
     def result(self) -> DataFrame:
-        return self._summary.read()
+        return self.summarize(self._counts.read())

@@ -11,10 +11,11 @@ from shelftally.models.facts import CONFLICT_ORDER
 from shelftally.models.staging import SNAPSHOT_KEY, stage
 from shelftally.models.star import RawStar
 from shelftally.operators.dedup import first_per_key
-from shelftally.operators.merge import union_all
+from shelftally.operators.joins import matching
+from shelftally.session import materialize
 from shelftally.sources.schemas import RAW_ROWS
-from shelftally.sources.tables import DailyTable, Table
-from shelftally.streaming.job import StreamJob, SummaryJob
+from shelftally.sources.tables import PartitionedTable
+from shelftally.streaming.job import DEFAULT_BUCKETS, StreamJob, SummaryJob
 
 _STORED_RECENCY = {name: f"last_{name}" for name in RECENCY}
 
@@ -24,19 +25,19 @@ class StagedHistory(StreamJob):
 
     schema = RAW_ROWS
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._history = DailyTable(spark, f"{self.root}/staged", "snapshot_date")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, root, buckets)
+        self._history = self._table("staged", "snapshot_date", "bucket")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return stage(rows).withColumn("snapshot_date", F.col("extracted_at").cast("date"))
 
-    def process(self, batch: DataFrame) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         snapshots = first_per_key(batch, SNAPSHOT_KEY, [*map(F.desc, CONFLICT_ORDER)])
-        self._history.insert_new(snapshots, SNAPSHOT_KEY)
+        self._history.insert_new(snapshots.select("*", self._bucket_of("product_id")), SNAPSHOT_KEY)
 
     def result(self) -> DataFrame:
-        return self._history.read().drop("snapshot_date")
+        return self._history.read().drop("snapshot_date", "bucket")
 
 
 class ProductDimension(StreamJob):
@@ -47,21 +48,33 @@ class ProductDimension(StreamJob):
 
     schema = RAW_ROWS
 
-    def __init__(self, spark: SparkSession, root: str, initial: DataFrame | None = None):
-        super().__init__(spark, root)
-        self._dimension = Table(spark, f"{self.root}/{PRODUCT.table}", initial)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        initial: DataFrame | None = None,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
+        super().__init__(spark, root, buckets)
+        if initial is not None:
+            members = first_per_key(initial, PRODUCT.identity, PRODUCT.attributes)
+            initial = members.select("*", self._bucket_of(PRODUCT.key))
+        path = f"{self.root}/{PRODUCT.table}"
+        self._dimension = PartitionedTable(spark, path, ["bucket"], initial)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return stage(rows, PRODUCT.input_columns).withColumnsRenamed(_STORED_RECENCY)
 
-    def process(self, batch: DataFrame) -> None:
-        candidates = [batch.withColumn("updated_at", audit_time())]
-        if self._dimension.exists():
-            candidates.append(self._dimension.read())
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         # On a full tie the earlier stamp wins, so a replayed batch changes nothing.
         order = [*map(F.desc, _STORED_RECENCY.values()), *PRODUCT.attributes, "updated_at"]
-        self._dimension.replace(first_per_key(union_all(candidates), PRODUCT.identity, order))
-        self._dimension.discard_own_history()
+        stamped = batch.select("*", audit_time().alias("updated_at"), self._bucket_of(PRODUCT.key))
+        arrived = materialize(first_per_key(stamped, PRODUCT.identity, order))
+        self._dimension.follow(arrived.schema)
+        members = arrived.select("bucket", PRODUCT.key)
+        stored = matching(self._dimension.read_parts(self._dimension.parts_of(members)), members)
+        newest = first_per_key(arrived.unionByName(stored), PRODUCT.identity, order)
+        self._dimension.replace_matching(newest, members)
 
     def result(self) -> DataFrame:
         return self._dimension.read().select(PRODUCT.key, *PRODUCT.attributes, "last_file_day")
@@ -73,17 +86,22 @@ class DailyCoverage(SummaryJob):
     schema = RAW_ROWS
     event_key = ("product_id", "full_date", "category_level_1")
     event_day = "full_date"
-    summary_key = ("full_date", "category_level_1")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         sightings = RawStar(rows).sightings("category_level_1", "file_day")
         any_date = F.col("extracted_at").cast("date")
         return sightings.withColumn("full_date", any_date).select(*self.event_key, "file_day")
 
-    def summarize(self, events: DataFrame) -> DataFrame:
+    def count(self, events: DataFrame) -> DataFrame:
         delay = F.datediff("file_day", "full_date")
-        return events.groupBy(*self.summary_key).agg(
+        return events.groupBy("full_date", "category_level_1").agg(
             F.count("*").alias("observed_products"),
             F.count_if(delay > 0).alias("late_products"),
             F.max(delay).alias("max_delay_days"),
         )
+
+    def summarize(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy("full_date", "category_level_1").agg(
+            *(F.sum(name).alias(name) for name in ("observed_products", "late_products")),
+            F.max("max_delay_days").alias("max_delay_days"),
+        )

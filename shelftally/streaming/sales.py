@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from shelftally.functions.measures import LOOKBACK_DAYS, counter_increment, total
 from shelftally.models.facts import INCREMENT
 from shelftally.models.star import RawStar
-from shelftally.operators.days import distinct_days
 from shelftally.operators.series import with_previous
 from shelftally.session import materialize
-from shelftally.sources.schemas import RAW_ROWS
-from shelftally.sources.tables import DailyTable
-from shelftally.streaming.job import StreamJob
+from shelftally.sources.schemas import DATE, INT, RAW_ROWS, extended
+from shelftally.streaming.job import DEFAULT_BUCKETS, BatchTotals, StreamJob
 
 _KEY = ("product_id", "full_date")
 _READING = ("quantity_sold", "price", "seller_id")
+_VALUES = (*_READING, "previous_date", INCREMENT)
 
 
 class FactIncrements(StreamJob):
@@ -26,63 +25,72 @@ class FactIncrements(StreamJob):
 
     schema = RAW_ROWS
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._facts = DailyTable(spark, f"{self.root}/facts", "full_date")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, root, buckets)
+        self._facts = self._table("facts", "full_date", "bucket")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return RawStar(rows).dated_sightings(*_READING).select(*_KEY, *_READING)
 
-    def process(self, batch: DataFrame) -> None:
-        self._upsert_facts(batch)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._apply(self._changes(batch))
 
     def result(self) -> DataFrame:
         return self._facts.read().select(*_KEY, "previous_date", "quantity_sold", INCREMENT)
 
-    def _upsert_facts(self, batch: DataFrame) -> list[date]:
-        """Store the batch's snapshots and revise the one after each. Returns the days changed."""
-        rows = _tagged(materialize(batch), arrived=True)
-        days = distinct_days(rows, "full_date")
-        if days and self._facts.exists():
-            reach = range(-LOOKBACK_DAYS, LOOKBACK_DAYS + 1)
-            nearby = sorted({day + timedelta(offset) for day in days for offset in reach})
-            products = rows.select("product_id").distinct()
-            neighbours = self._facts.read_days(nearby).join(products, "product_id", "left_semi")
-            rows = rows.unionByName(_tagged(neighbours, arrived=False))
-
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        """The facts that the batch adds or revises, with their ``new`` and any ``old`` values."""
+        bucket = self._bucket_of("product_id")
+        batch = materialize(batch.select("*", bucket))
+        self._facts.follow(extended(batch.schema, previous_date=DATE, **{INCREMENT: INT}))
+        reach = [timedelta(offset) for offset in range(-LOOKBACK_DAYS, LOOKBACK_DAYS + 1)]
+        nearby = {(day + step, own) for day, own in self._facts.parts_of(batch) for step in reach}
+        products = batch.select("product_id").distinct()
+        stored = self._facts.read_parts(sorted(nearby))
+        neighbours = materialize(stored.join(products, "product_id", "left_semi"))
+
+        rows = _tagged(batch, arrived=True).unionByName(_tagged(neighbours, arrived=False))
         recent = F.datediff("full_date", "previous.full_date") <= LOOKBACK_DAYS
         previous = F.when(recent, F.col("previous"))
-        changed = with_previous(rows, *_KEY).where(F.col("arrived") | previous["arrived"])
-        facts = changed.select(
-            *_KEY,
+        new = F.struct(
             *_READING,
             previous["full_date"].alias("previous_date"),
             counter_increment(F.col("quantity_sold"), previous["quantity_sold"]).alias(INCREMENT),
         )
-        return self._facts.upsert_days(facts, _KEY)
+        affected = with_previous(rows, *_KEY).where(F.col("arrived") | previous["arrived"])
+        old = neighbours.select(*_KEY, F.struct(*_VALUES).alias("old"))
+        compared = affected.select(*_KEY, bucket, new.alias("new")).join(old, list(_KEY), "left")
+        return materialize(compared.where(~F.col("new").eqNullSafe(F.col("old"))))
+
+    def _apply(self, changes: DataFrame) -> None:
+        revised = changes.where(F.col("old").isNotNull()).select(*_KEY, "bucket")
+        self._facts.replace_matching(changes.select(*_KEY, "bucket", "new.*"), revised)
 
 
 class SellerSales(FactIncrements):
     """Keeps each seller's daily totals. A late row can move sales to another day or seller."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._totals = DailyTable(spark, f"{self.root}/seller_sales", "full_date")
-
-    def process(self, batch: DataFrame) -> None:
-        days = self._upsert_facts(batch)
-        sellers = self._facts.read_days(days).groupBy("full_date", "seller_id")
-        self._totals.replace_days(
-            sellers.agg(
-                F.count("*").alias("products"),
-                total(INCREMENT).alias("units_sold"),
-                total(F.col(INCREMENT) * F.col("price")).alias("revenue"),
-            )
-        )
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, root, buckets)
+        self._totals = BatchTotals(spark, f"{self.root}/seller_sales")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        changes = self._changes(batch)
+        # A revised fact takes back what it had added.
+        sides = changes.selectExpr("full_date", "stack(2, 1L, new, -1L, old) AS (sign, fact)")
+        signed = sides.where(F.col("fact").isNotNull()).select("full_date", "sign", "fact.*")
+        units = F.col("sign") * F.col(INCREMENT)
+        terms = {"products": F.col("sign"), "units_sold": units, "revenue": units * F.col("price")}
+        self._totals.record(_per_seller(signed.withColumns(terms)), batch_id)
+        self._apply(changes)
 
     def result(self) -> DataFrame:
-        totals = self._totals.read()
-        return totals.select("full_date", "seller_id", "products", "units_sold", "revenue")
+        return _per_seller(self._totals.read()).where(F.col("products") > 0)
+
+
+def _per_seller(terms: DataFrame) -> DataFrame:
+    sums = (total(name).alias(name) for name in ("products", "units_sold", "revenue"))
+    return terms.groupBy("full_date", "seller_id").agg(*sums)
 
 
 def _tagged(readings: DataFrame, arrived: bool) -> DataFrame:

@@ -1,6 +1,8 @@
 """The streams end where the batch jobs do, whatever the order, repeats and stops."""
 
 import random
+from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -47,6 +49,10 @@ def deliver(tmp_path):
     return run
 
 
+def process(job, rows, batch_id):
+    job.process(job.prepare(frame(job.spark, rows, job.schema)), batch_id)
+
+
 def scrambled(odd, table):
     """A table's rows in random order, as three files that overlap."""
     rows = pq.read_table(f"{odd}/{table}.parquet").to_pylist()
@@ -74,10 +80,11 @@ def test_increments_end_equal_to_a_backfill(spark, odd, root, deliver):
     assert rows_of(result) == rows_of(RawStar.read(spark, odd).dated_facts(), *columns)
 
 
-def test_a_late_snapshot_moves_sales_to_another_seller_despite_a_crash(spark, root, deliver):
+@pytest.mark.parametrize("written", ["false", "old IS NOT NULL", "true"])
+def test_a_late_snapshot_moves_sales_between_sellers_despite_a_crash(spark, root, deliver, written):
     class Crashing(SellerSales):
-        def process(self, batch):
-            FactIncrements.process(self, batch)
+        def _apply(self, changes):
+            super()._apply(changes.where(written))
             raise OSError("power cut between two writes")
 
     before = deliver(SellerSales(spark, root), [sighting(1, 0, 10), sighting(1, 2, 17)])
@@ -123,6 +130,40 @@ def test_a_retry_admits_and_withdraws_later_pages(spark, root):
         ([response(3, 1, 1, [{"id": 7}])], [(7,), (8,)]),
         ([response(4, 1, 1, [])], []),
     ]
-    for responses, expected in batches:
-        job.process(job.prepare(frame(spark, responses, job.schema)))
+    for batch_id, (responses, expected) in enumerate(batches):
+        process(job, responses, batch_id)
         assert rows_of(job.result(), "id") == expected
+
+
+def rewritten_by(job, history, batch):
+    """Per table, the partitions that lost a file to ``batch``, and then the number of new files."""
+    process(job, history, 0)
+    before = set(Path(job.root).rglob("*.parquet"))
+    process(job, batch, 1)
+    after = set(Path(job.root).rglob("*.parquet"))
+    partitions = {file.parent.relative_to(job.root) for file in before - after}
+    return Counter(partition.parts[0] for partition in partitions), len(after - before)
+
+
+@pytest.mark.parametrize(
+    ("job", "row", "rewritten", "new_files"),
+    [
+        (ProductDimension, sighting(1, 3, name="renamed"), {"dim_product": 1}, 1),
+        (FactIncrements, sighting(999, 2), {}, 1),
+        (FactIncrements, sighting(1, 1, 1, filed=3), {"facts": 1}, 2),
+        (SellerSales, sighting(1, 1, 1, filed=3), {"facts": 1}, 3),
+        (SellerSales, sighting(1, 2, 2), {}, 0),
+        (DailyCoverage, sighting(999, 2), {}, 2),
+    ],
+)
+def test_one_row_leaves_other_buckets_alone(spark, root, job, row, rewritten, new_files):
+    history = [sighting(product, on, on) for product in range(60) for on in (0, 2)]
+    assert rewritten_by(job(spark, root), history, [row]) == (rewritten, new_files)
+
+
+def test_one_retry_leaves_other_listings_alone_and_all_fields_are_kept(spark, root):
+    job = ListingIngest(spark, root, crawl_of(spark, [], roots=range(1, 41)))
+    history = [response(n, n, 1, [{"id": n}]) for n in range(1, 41)]
+    retry = response(99, 7, 1, [{"id": 7, "video_url": "v"}])
+    assert rewritten_by(job, history, [retry]) == ({"kept_pages": 1, "snapshot": 1}, 4)
+    assert rows_of(job.result().dropna(subset="video_url"), "id") == [(7,)]
