@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelftally.functions.measures import LOOKBACK_DAYS
 from shelftally.models.star import RawStar
 from shelftally.session import materialize
+from shelftally.sources.raw import RawTable
 
 HORIZON_DAYS = 14
 
@@ -41,6 +42,16 @@ def return_odds(raw: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS)
     )
 
 
+def past_return_odds(raw: DataFrame) -> DataFrame:
+    """The odds as they stood one horizon before the newest file, with what then happened."""
+    return return_odds(raw, RawTable(raw).newest_day() - timedelta(HORIZON_DAYS))
+
+
+def current_return_odds(raw: DataFrame) -> DataFrame:
+    """The odds of the products that the newest file lacks, whose outcome is not known yet."""
+    return return_odds(raw, RawTable(raw).newest_day()).drop("returned")
+
+
 def _waits(raw: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     by_date = Window.partitionBy("product_id").orderBy("full_date")
     next_date = F.col("next_date")

@@ -17,18 +17,23 @@ _HALF_LIFE_DAYS = 21
 # The typical product's rate counts as this many days of a product's own history.
 _PRIOR_DAYS = 0.2
 
-# Elasticities outside this range are taken for noise.
-_ELASTICITY_RANGE = (-5.0, 0.0)
+# The precision of a prior around no price effect. It decides only where few prices have changed.
+_ELASTICITY_PRIOR = 1.0
 
 
-def clean_facts(star: Star, *columns: str) -> DataFrame:
-    """The facts whose units are one day's true sales.
+def is_clean() -> Column:
+    """Whether a fact's units are one day's true sales.
 
     The product was also seen the day before, with a counter that was there and did not fall.
     """
     consecutive = F.datediff("full_date", "previous_date") == 1
     trusted = F.col("previous_counter").between(1, F.col("quantity_sold"))
-    facts = star.dated_facts(*columns).where(consecutive & trusted)
+    return (consecutive & trusted).eqNullSafe(True)
+
+
+def clean_facts(star: Star, *columns: str) -> DataFrame:
+    """The facts that are clean."""
+    facts = star.dated_facts(*columns).where(is_clean())
     return facts.select("product_id", "full_date", "price", "units", *columns)
 
 
@@ -81,13 +86,11 @@ def forecast_units(star: Star, cutoff: date) -> DataFrame:
     products = materialize(_product_demand(past, season, cutoff))
     typical_rate, elasticity = products.agg(
         F.percentile_approx(F.col("sold") / F.col("exposure"), 0.5),
-        F.try_divide(F.sum("price_score"), F.sum("price_information")),
+        F.sum("price_score") / (F.sum("price_information") + _ELASTICITY_PRIOR),
     ).first()
-    lowest, highest = _ELASTICITY_RANGE
-    elasticity = min(max(elasticity or 0.0, lowest), highest)
 
     rate = (F.col("sold") + _PRIOR_DAYS * (typical_rate or 0.0)) / (F.col("exposure") + _PRIOR_DAYS)
-    price_effect = F.exp((F.ln("price") - F.col("usual_log_price")) * elasticity)
+    price_effect = F.exp((F.ln("price") - F.col("usual_log_price")) * (elasticity or 0.0))
     mean = rate * season * F.coalesce(price_effect, F.lit(1.0))
     return (
         clean.where(F.col("full_date") > cutoff)

@@ -29,8 +29,12 @@ def classify_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_product_return_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds of return for the products that were missing two weeks ago, and their outcome."""
-    raw = RawTable.open(spark, data_dir)
-    return absences.return_odds(raw.read(), raw.newest_day() - timedelta(absences.HORIZON_DAYS))
+    return absences.past_return_odds(RawTable.open(spark, data_dir).read())
+
+
+def current_return_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The odds that each product missing from the newest file returns within two weeks."""
+    return absences.current_return_odds(RawTable.open(spark, data_dir).read())
 
 
 def seller_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftally.learning.demand import clean_facts, weekday_factor
+from shelftally.functions.measures import total
+from shelftally.learning.demand import is_clean, weekday_factor
 from shelftally.models.star import Star
+from shelftally.operators.joins import lookup
 from shelftally.operators.series import sum_over_days
 from shelftally.session import materialize
 
@@ -17,9 +19,15 @@ FEATURES = ("log_products", "log_revenue", "mean_log_price", "mean_discount_rate
 # A feature that varies less than this is constant but for floating-point noise.
 _NOISE = 1e-9
 
-# A product's usual rate is learned from this many days before, and needs this many of them seen.
+# A product's usual rate is learned from this many days before.
 _HISTORY_DAYS = 28
-_MIN_HISTORY_DAYS = 7
+
+# The seller's rate weighs as much as this many of a product's own sales, and the market's rate as
+# much as this many of a seller's.
+_PRIOR_SALES = 0.5
+
+# In the market's level for a day, a seller weighs as its expected sales, up to this many.
+_MAX_SELLER_WEIGHT = 5
 
 # A seller's own weekday pattern counts as much as the market's once this many sales back it.
 _PATTERN_SALES = 5
@@ -56,60 +64,100 @@ def segments(star: Star, k: int = 5, seed: int = 1) -> DataFrame:
 
 
 def revenue_anomalies(star: Star, max_ratio: float = 0.5, max_score: float = -3.0) -> DataFrame:
-    """Each seller's revenue per day against what was to be expected, with real drops flagged.
-
-    Only clean facts count, on both sides: the expectation sums the usual rates of just the
-    products seen that day, at that day's prices and weekday. So neither a missed crawl nor a
-    counter glitch looks like a drop. ``drop_score`` is the quasi-Poisson deviance residual, in
-    standard deviations of the seller's own noise. A day ``is_drop`` if the score is at most
-    ``max_score`` and the revenue at most ``max_ratio`` of the expectation.
+    """One row per seller and date with facts: its revenue, what was to be expected, and real drops.
+
+    ``booked_revenue`` is all revenue. ``comparable_revenue`` is that of the clean facts, and
+    ``expected_revenue`` sums the usual rates of just those products, at that day's prices and
+    weekday. So neither a missed crawl nor a counter glitch looks like a drop. ``drop_score`` is the
+    quasi-Poisson deviance residual, in standard deviations of the seller's own noise.
+
+    A day ``is_drop`` if its revenue is at most ``max_ratio`` of the expectation and this is no
+    chance. Its ``status`` says why: the seller's own score is at most ``max_score``
+    (``seller_drop``), or all sellers together fell that far and that surely (``market_drop``),
+    which shows the drops of sellers too small to prove their own. Other days are ``usual``, or
+    ``not_comparable``, without a score, if no fact is clean.
     """
-    actual, expected = F.col("revenue"), F.col("expected_revenue")
+    actual, expected = F.col("comparable_revenue"), F.col("expected_revenue")
+    ratio, score = F.col("revenue_ratio"), F.col("drop_score")
     surprise = F.when(actual > 0, actual * F.ln(actual / expected)).otherwise(0)
     deviance = F.greatest(2 * (surprise - (actual - expected)), F.lit(0))
     # A seller has at most one row per calendar day by now, however many products it has.
     usual_deviance = F.median("deviance").over(Window.partitionBy("seller_id"))
     noise = F.greatest(usual_deviance / _MEDIAN_SQUARED_SCORE, F.lit(1))
-    is_drop = (F.col("drop_score") <= max_score) & (F.col("revenue_ratio") <= max_ratio)
-    return (
+    days = materialize(
         _with_own_weekdays(_expected_revenue(star))
         .withColumn("deviance", deviance * expected / F.col("variance"))
         .withColumn("revenue_ratio", actual / expected)
         .withColumn("drop_score", F.signum(actual - expected) * F.sqrt(F.col("deviance") / noise))
-        .withColumn("is_drop", is_drop)
-        .drop("variance", "deviance")
     )
 
+    weight = F.least(expected * expected / F.col("variance"), F.lit(_MAX_SELLER_WEIGHT))
+    market = (
+        days.where(score.isNotNull())
+        .groupBy("full_date")
+        .agg(
+            (F.sum(weight * ratio) / F.sum(weight)).alias("market_ratio"),
+            (F.sum(score) / F.sqrt(F.count("*"))).alias("market_score"),
+        )
+    )
+    market_fell = (F.col("market_ratio") <= max_ratio) & (F.col("market_score") <= max_score)
+    status = (
+        F.when(score.isNull(), "not_comparable")
+        .when((ratio <= max_ratio) & market_fell, "market_drop")
+        .when((ratio <= max_ratio) & (score <= max_score), "seller_drop")
+        .otherwise("usual")
+    )
+    verdicts = {"status": status, "is_drop": status.endswith("_drop")}
+    judged = lookup(days, market, "full_date").withColumns(verdicts)
+    return judged.select(*days.drop("variance", "deviance").columns, "market_ratio", *verdicts)
+
 
 def _expected_revenue(star: Star) -> DataFrame:
-    clean = materialize(clean_facts(star, "seller_id"))
+    """Seller-days with the mean and variance of their clean revenue under a gamma-Poisson model.
+
+    A product with little history is expected to sell like its seller's others, but less surely.
+    """
+    columns = ("seller_id", "product_id", "full_date", "price", "units", "revenue")
+    facts = materialize(star.dated_facts("seller_id").select(*columns, is_clean().alias("clean")))
+    clean, season = F.col("clean"), F.col("season")
+    facts = facts.withColumn("season", F.when(clean, weekday_factor(facts.where(clean))))
+
+    def shrunk(sold: Column, exposure: Column, prior_rate: Column) -> Column:
+        return (sold + _PRIOR_SALES) / (exposure + _PRIOR_SALES / prior_rate)
+
+    sold, exposure = total("units", where=clean), F.sum(season)
+    market_rate = facts.agg(shrunk(sold, exposure, F.lit(1))).first()[0] or 1.0
+    seller_rate = shrunk(sold, exposure, F.lit(market_rate)).alias("seller_rate")
+
     before = ("product_id", "full_date", -_HISTORY_DAYS, -1)
-    rate = F.try_divide(sum_over_days("units", *before), sum_over_days("season", *before))
-    known = sum_over_days(F.lit(1), *before) >= _MIN_HISTORY_DAYS
-    worth = F.col("expected_units") * F.col("price")
-    return (
-        clean.withColumn("season", weekday_factor(clean))
-        .withColumn("expected_units", F.when(known, rate * F.col("season")))
-        .where(F.col("expected_units").isNotNull())
-        .groupBy("seller_id", "full_date")
-        .agg(
-            F.count("*").alias("products"),
-            F.sum(F.col("units") * F.col("price")).alias("revenue"),
-            F.sum(worth).alias("expected_revenue"),
-            F.sum(worth * F.col("price")).alias("variance"),
-        )
-        .where(F.col("expected_revenue") > 0)
+    history = {
+        "sold": sum_over_days(F.when(clean, F.col("units")), *before),
+        "exposure": sum_over_days(season, *before),
+    }
+    rows = lookup(facts.withColumns(history), facts.groupBy("seller_id").agg(seller_rate), "seller_id")
+    units = season * shrunk(F.col("sold"), F.col("exposure"), F.col("seller_rate"))
+    spread = units + units * units / (F.col("sold") + _PRIOR_SALES)
+    return rows.groupBy("seller_id", "full_date").agg(
+        F.count("*").alias("products"),
+        F.count_if(clean).alias("comparable_products"),
+        total("revenue").alias("booked_revenue"),
+        total("revenue", where=clean).alias("comparable_revenue"),
+        F.sum(units * F.col("price")).alias("expected_revenue"),
+        F.sum(spread * F.col("price") * F.col("price")).alias("variance"),
     )
 
 
 def _with_own_weekdays(days: DataFrame) -> DataFrame:
-    """Scale each expectation by how the seller did on its other days of the same weekday."""
+    """Scale each expectation by how the seller did on its other days of the same weekday.
+
+    Days count as the number of sales that they are worth as evidence, so an unsure one counts little.
+    """
     same_weekday = Window.partitionBy("seller_id", F.weekday("full_date"))
-    prior = _PATTERN_SALES * F.col("variance") / F.col("expected_revenue")
 
     def on_other_days(name: str) -> Column:
-        return F.sum(name).over(same_weekday) - F.col(name) + prior
+        sales = F.col(name) * F.col("expected_revenue") / F.col("variance")
+        return F.sum(sales).over(same_weekday) - sales + _PATTERN_SALES
 
     scaled = {name: F.col(name) * F.col("habit") for name in ("expected_revenue", "variance")}
-    habit = on_other_days("revenue") / on_other_days("expected_revenue")
+    habit = on_other_days("comparable_revenue") / on_other_days("expected_revenue")
     return days.withColumn("habit", habit).withColumns(scaled).drop("habit")

@@ -24,7 +24,6 @@ from shelftally.models.staging import rejected_rows
 from shelftally.models.star import Star, StoredStar
 from shelftally.quality import profiles
 from shelftally.sources.inputs import Crawl
-from shelftally.sources.raw import RawTable
 from shelftally.sources.warehouse import Warehouse
 
 OF_THE_STAR: dict[str, Callable[[Star], DataFrame]] = {
@@ -78,7 +77,8 @@ OF_THE_RAW_FILES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "brand_identity_groups": hierarchies.brand_groups,
     "approx_heavy_brands": sketches.heavy_brands,
     "classify_product_category": lambda r: categories.classify(categories.labelled_products(r)),
-    "missing_product_return_odds": lambda r: absences.return_odds(r, RawTable(r).newest_day()),
+    "missing_product_return_odds": absences.past_return_odds,
+    "current_return_odds": absences.current_return_odds,
 }
 
 OF_THE_CRAWL: dict[str, Callable[[Star, Crawl], DataFrame]] = {
@@ -86,7 +86,7 @@ OF_THE_CRAWL: dict[str, Callable[[Star, Crawl], DataFrame]] = {
     "category_closure": lambda _, crawl: tree.closure(crawl.edges),
     "category_tree_changes": lambda _, crawl: tree.changes(crawl.edges),
     "category_subtree_sales": lambda star, crawl: hierarchies.subtree_sales(star, crawl.edges),
-    "listing_page_audit": lambda _, crawl: pages.audit_crawl(crawl),
+    "listing_page_audit": lambda _, crawl: pages.audit_crawl(crawl).select(pages.FINDINGS),
     "listing_field_drift": lambda _, crawl: drift.field_drift(crawl),
     "ingest_category_stats": lambda _, crawl: stats.by_category(crawl),
     "ingest_day_stats": lambda _, crawl: stats.by_day(crawl),

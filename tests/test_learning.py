@@ -123,3 +123,29 @@ def test_only_a_real_slump_is_flagged(spark):
                 rows.append(sighting(product, on, shown, seller_id=seller))
     result = sellers.revenue_anomalies(RawStar(raw_frame(spark, rows)))
     assert rows_of(result.where("is_drop"), "seller_id", "full_date") == [(slumping, day(30))]
+
+
+def test_every_seller_day_is_reported_and_a_slump_is_told_from_a_thin_crawl(spark, large_sample):
+    days = queries.seller_revenue_anomalies(spark, large_sample).toPandas()
+    facts = RawStar.read(spark, large_sample).dated_facts("seller_id")
+    booked = rows_of(facts.groupBy("seller_id", "full_date").sum("revenue"))
+    assert sorted(zip(days.seller_id, days.full_date, days.booked_revenue)) == booked
+    assert (days.drop_score.isna() == (days.comparable_products == 0)).all()
+    assert (days.drop_score.isna() == (days.status == "not_comparable")).all()
+
+    scored = days.dropna().groupby("full_date")
+    slump = (scored.comparable_revenue.sum() / scored.comparable_products.sum()).idxmin()
+    thin = scored.products.sum().idxmin()
+    flagged = scored.is_drop.mean()
+    assert flagged[slump] > 0.9
+    assert flagged[thin] <= flagged.drop(slump).max() < 0.02
+
+
+def test_demand_that_rises_with_the_price_is_forecast_so(spark):
+    prices = [100 * (1 + on // 7 % 2) for on in range(45)]
+    prices[-1] = 200
+    counters = accumulate(price // 10 for price in prices)
+    rows = [sighting(1, on, n, price=price) for on, (n, price) in enumerate(zip(counters, prices))]
+    forecast = demand.forecast_units(RawStar(raw_frame(spark, rows)), day(42))
+    (_, cheap), (_, dear) = rows_of(forecast, "full_date", "predicted_units")
+    assert dear > 1.5 * cheap
