@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shelftally.analytics.datasets import publish_datasets
 from shelftally.ingest.snapshot import land_crawl
 from shelftally.models.star import StoredStar
-from shelftally.plans import build, daily, derived, repairs
+from shelftally.plans import build, daily, derived, publishing, repairs
 from shelftally.quality.suite import MART_TESTS, STRICT_MART_TESTS, check_marts
 from shelftally.reports import REPORT_NAMES, report
 from shelftally.session import build_session
-from shelftally.sources.catalog import register_tables
 from shelftally.sources.inputs import Crawl, read_input
 from shelftally.sources.tables import MissingTable
 from shelftally.sources.warehouse import FACT, Warehouse
 from shelftally.streaming.crawl import CrawlHealth, ListingIngest
+from shelftally.streaming.job import DEFAULT_BUCKETS
 from shelftally.streaming.products import DailyCoverage, ProductDimension, StagedHistory
 from shelftally.streaming.sales import FactIncrements, SellerSales
 
@@ -46,6 +46,13 @@ _STREAMS = {
 
 _OPTIONS = {
     "--root": {"required": True, "help": "the warehouse's storage root"},
+    "--rename": {
+        "action": "append",
+        "default": [],
+        "type": lambda pair: pair.partition("=")[::2],
+        "metavar": "THEIRS=OURS",
+        "help": "what imported or dropped-in raw files call a column; may be repeated",
+    },
     "--day": {"type": date.fromisoformat, "help": "the run day as YYYY-MM-DD (default: today)"},
     "--input": {"required": True, "help": "a data folder with <table>.parquet inputs"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -55,6 +62,7 @@ _OPTIONS = {
     "--inbox": {"required": True, "help": "the folder in which Parquet files arrive"},
     "--interval": {"help": "keep running at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch"},
+    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "key buckets of a new stream"},
     "--crawl": {"help": "the data folder with the crawl tables, for what reads them"},
     "report": {"choices": REPORT_NAMES, "metavar": "REPORT", "help": "one of: %(choices)s"},
     "job": {"choices": list(_STREAMS), "metavar": "JOB", "help": "one of: %(choices)s"},
@@ -64,7 +72,8 @@ _OPTIONS = {
 
 def _import_raw(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Lay a raw_products table out in the raw folder, one snapshot per day."""
-    warehouse.raw.write(read_input(warehouse.spark, args.input, "raw_products"))
+    warehouse.raw.write(warehouse.spark.read.parquet(f"{args.input}/raw_products.parquet"))
+    publishing.refresh_catalog(warehouse)
 
 
 def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -76,6 +85,7 @@ def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Turn the day's crawl into a raw snapshot."""
     landed = land_crawl(warehouse, Crawl.read(warehouse.spark, args.input).on(args.day))
+    publishing.refresh_catalog(warehouse)
     print(f"{args.day}: {'landed' if landed else 'no records'}")
 
 
@@ -112,16 +122,26 @@ def _backfill(warehouse: Warehouse, _: argparse.Namespace) -> None:
 def _restate(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Correct the stored increments that late snapshots made wrong."""
     _emit(repairs.restate_increments(warehouse), args)
+    publishing.refresh_catalog(warehouse)
+
+
+def _deduplicate(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Keep one stored fact of each snapshot that occurs more than once."""
+    for day in repairs.drop_repeated_facts(warehouse):
+        print(f"{day}: rewritten")
+    publishing.refresh_catalog(warehouse)
 
 
 def _refresh(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Rebuild the dense daily fact, the sales cube, the coverage sketches and the quarantine."""
     derived.refresh_derived(warehouse)
+    publishing.refresh_catalog(warehouse)
 
 
 def _reset(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Drop the marts and keep the raw files."""
     warehouse.reset_marts()
+    publishing.refresh_catalog(warehouse)
 
 
 def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -131,8 +151,8 @@ def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 
 def _register(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """Create the namespaces and register the stored tables in the session's catalog."""
-    for name in register_tables(warehouse):
+    """Put the stored tables and the datasets in the catalog. Later jobs keep them current."""
+    for name in publishing.register(warehouse):
         print(name)
 
 
@@ -144,7 +164,7 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run SQL on the stored tables and the views ds_daily_sales and ds_product_detail."""
-    register_tables(warehouse)
+    publishing.register(warehouse)
     if warehouse.table(FACT).exists():
         publish_datasets(StoredStar(warehouse))
     _emit(warehouse.spark.sql(args.statement), args)
@@ -157,12 +177,14 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
         if not args.crawl:
             raise SystemExit("listing_ingest needs --crawl")
         needs.append(Crawl.read(spark, args.crawl))
-    job = _STREAMS[args.job](spark, f"{warehouse.root}/streams/{args.job}", *needs)
+    root = f"{warehouse.root}/streams/{args.job}"
+    job = _STREAMS[args.job](spark, root, *needs, buckets=args.buckets)
     job.start(job.arrivals(args.inbox, args.files_per_batch), args.interval).awaitTermination()
     _emit(job.result(), args)
 
 
 _SHOWN = ("--output", "--rows")
+_STREAM_TUNING = ("--interval", "--files-per-batch", "--buckets")
 
 _COMMANDS = {
     "import-raw": (_import_raw, "--input"),
@@ -174,13 +196,14 @@ _COMMANDS = {
     "load-pending": (_load_pending,),
     "backfill": (_backfill,),
     "restate": (_restate, *_SHOWN),
+    "deduplicate": (_deduplicate,),
     "refresh": (_refresh,),
     "reset": (_reset, "--yes"),
     "superseded": (_superseded,),
     "register": (_register,),
     "report": (_report, "report", "--crawl", *_SHOWN),
     "sql": (_sql, "statement", *_SHOWN),
-    "stream": (_stream, "job", "--inbox", "--interval", "--files-per-batch", "--crawl", *_SHOWN),
+    "stream": (_stream, "job", "--inbox", *_STREAM_TUNING, "--crawl", *_SHOWN),
 }
 
 
@@ -191,7 +214,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     for name, (action, *options) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for option in ("--root", *options):
+        for option in ("--root", "--rename", *options):
             command.add_argument(option, **_OPTIONS[option])
     return parser.parse_args(argv)
 
@@ -205,7 +228,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if "day" in args and args.day is None:
         args.day = spark.sql("SELECT current_date()").first()[0]
     try:
-        return args.action(Warehouse(spark, args.root), args) or 0
+        return args.action(Warehouse(spark, args.root, raw_names=dict(args.rename)), args) or 0
     except MissingTable as missing:
         raise SystemExit(f"{missing} Nothing has been loaded into it yet.") from missing
 

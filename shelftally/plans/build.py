@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.dates import audit_time
+from shelftally.functions.measures import LOOKBACK_DAYS
 from shelftally.models import facts
 from shelftally.models.dimensions import DIMENSIONS, LAST_FILE_DAY, Dimension, calendar
 from shelftally.models.staging import STAGED_COLUMNS, stage
-from shelftally.operators.merge import upsert_newer
-from shelftally.session import run_together
+from shelftally.operators.merge import sync_columns, upsert_newer
+from shelftally.plans.publishing import refresh_catalog
+from shelftally.session import materialize, run_together, scratch_scope
 from shelftally.sources.ledger import FINISHED
 from shelftally.sources.raw import RawSource
 from shelftally.sources.warehouse import CALENDAR, FACT, STAGING, Warehouse
@@ -63,30 +65,36 @@ def append_facts(
     staged: DataFrame,
     run_day: date,
     run_at: datetime | None = None,
-    replacing: Column | None = None,
+    whole_date: bool = False,
 ) -> None:
     """Add one file's facts, with increments against the stored history.
 
-    They take the place of the stored rows that meet ``replacing``: by default those that an
-    earlier run of the same file added. A table in an older layout is brought up to date first.
+    They take the place of those that an earlier run of the same file added or, with ``whole_date``,
+    of all facts dated ``run_day``. Only those dates and the lookback's are opened. A table in an
+    older layout is brought up to date first.
     """
-    if replacing is None:
-        replacing = F.col("file_day") == run_day
     table = warehouse.table(FACT)
     table.follow(facts.STORED_FACT)
-    history = table.read().where(~replacing.eqNullSafe(True))
-    batch = facts.incremental(staged, history, run_day)
-    table.replace_where(batch.withColumn("loaded_at", audit_time(run_at)), replacing)
+    outdated = F.col("snapshot_date" if whole_date else "file_day") == run_day
+    outdated_days = [run_day] if whole_date else table.days_of_load(run_day)
+
+    newest = staged.agg(F.max(F.col("extracted_at").cast("date"))).first()[0] or date.min
+    lookback = [day for day in table.days() if run_day - timedelta(LOOKBACK_DAYS) <= day < newest]
+    history = table.read_days(lookback).where(~outdated.eqNullSafe(True))
+    batch = facts.incremental(staged, history, run_day).withColumn("loaded_at", audit_time(run_at))
+    table.replace_where(batch, outdated, outdated_days)
 
 
 def load_facts(
     warehouse: Warehouse, staged: DataFrame, run_day: date, run_at: datetime | None = None
 ) -> None:
-    """Append to the fact table, or create it in first-build mode if there is none."""
-    if warehouse.table(FACT).exists():
+    """Append to the fact table, or make it in first-build mode if it has nothing but this file."""
+    table = warehouse.table(FACT)
+    if table.exists() and not table.was_built_from(run_day):
         append_facts(warehouse, staged, run_day, run_at)
     else:
-        replace_facts(warehouse, facts.first_build(staged), run_at)
+        rows = facts.first_build(staged).withColumn("loaded_at", audit_time(run_at))
+        table.replace_as_arranged(rows)
 
 
 def load_staged(
@@ -106,6 +114,7 @@ def load_staged(
         partial(ensure_calendar, warehouse, run_at),
         *(partial(merge_dimension, warehouse, each, staged, run_at) for each in DIMENSIONS),
     )
+    refresh_catalog(warehouse)
 
 
 def build_day(
@@ -132,23 +141,52 @@ def backfill(
     days: Sequence[date] | None = None,
     run_at: datetime | None = None,
 ) -> None:
-    """Rebuild the fact from the files of ``days``, or from all, and merge the dimensions."""
+    """Rebuild the fact from the files of ``days``, or from all, and merge the dimensions.
+
+    The files are staged once for all tables. Stored facts that no raw file could rebuild, such as
+    adopted ones, stay and serve as predecessors.
+    """
     raw = raw or warehouse.raw
     days = raw.days() if days is None else days
-    staged = stage(raw.read(days), [*STAGED_COLUMNS, "file_day"])
-    run_together(
-        warehouse.spark,
-        lambda: replace_facts(warehouse, facts.backfill(staged), run_at),
-        partial(ensure_calendar, warehouse, run_at),
-        *(partial(merge_dimension, warehouse, each, staged, run_at) for each in DIMENSIONS),
-    )
-    warehouse.ledger.record_rebuild(days)
+    table = warehouse.table(FACT)
+    without_file = table.loads().difference(raw.days()) if table.exists() else set()
+    kept_days = [day for day in without_file if day]
+
+    def write_facts(staged: DataFrame) -> None:
+        if not without_file:
+            replace_facts(warehouse, facts.backfill(staged), run_at)
+            return
+        is_kept = F.col("file_day").isNull() | F.col("file_day").isin(kept_days)
+        kept = sync_columns(table.read(), facts.STORED_FACT).where(is_kept)
+        rows = facts.backfill_onto(kept, staged)
+        table.replace(rows.withColumn("loaded_at", F.coalesce("loaded_at", audit_time(run_at))))
+
+    with scratch_scope():
+        staged = materialize(stage(raw.read(days), [*STAGED_COLUMNS, "file_day"]))
+        run_together(
+            warehouse.spark,
+            partial(write_facts, staged),
+            partial(ensure_calendar, warehouse, run_at),
+            *(partial(merge_dimension, warehouse, each, staged, run_at) for each in DIMENSIONS),
+        )
+    warehouse.ledger.record_rebuild([*kept_days, *days])
+    refresh_catalog(warehouse)
 
 
 def adopt(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
-    """Copy an earlier deployment's marts in as they are. The next build updates their layout."""
+    """Start from an earlier deployment's marts, brought to the current layout.
+
+    The fact's repeated loads are merged, and it gets snapshot keys and increments. The marts that
+    the deployment lacked start empty, so that every report and test can run at once.
+    """
     if present := [name for name in tables if warehouse.table(name).exists()]:
         raise ValueError(f"The warehouse already has {', '.join(present)}.")
-    source = Warehouse.temporary(warehouse.spark, tables)
-    for name in tables:
-        warehouse.table(name).replace(source.read(name))
+    heir = Warehouse(warehouse.spark, warehouse.root, tables)
+    nothing = stage(heir.raw.read([]), [*STAGED_COLUMNS, "file_day"])
+    writes = [partial(merge_dimension, heir, each, nothing) for each in DIMENSIONS]
+    if FACT in tables:
+        writes.append(partial(heir.table(FACT).replace, facts.backfill_onto(tables[FACT], nothing)))
+    if not heir.table(STAGING).exists():
+        writes.append(partial(heir.table(STAGING).replace, nothing.drop("file_day")))
+    run_together(heir.spark, partial(ensure_calendar, heir), *writes)
+    refresh_catalog(warehouse)

@@ -8,12 +8,11 @@ from datetime import date
 from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from shelftally.ingest.snapshot import land_crawl
 from shelftally.models.dimensions import PRODUCT
 from shelftally.plans import build
-from shelftally.quality.suite import check_marts
+from shelftally.plans.publishing import refresh_catalog
+from shelftally.quality.suite import check_changes
 from shelftally.sources.inputs import Crawl
 from shelftally.sources.ledger import FINISHED, Ledger
 from shelftally.sources.raw import RawSource
@@ -59,7 +58,8 @@ def run_day(
     """One day end to end: land the crawl, stage it, load the marts and test them.
 
     The day's facts replace any of that date. The tests run after the writes, so a failure marks
-    the run but undoes nothing. A crawl without records leaves the marts alone.
+    the run but undoes nothing. A crawl without records leaves the marts alone. Of the fact, only
+    the lookback and the dates changed since the last run are read.
     """
     progress = _Progress(warehouse.ledger, day, on_step)
     if progress.needs("land"):
@@ -70,10 +70,11 @@ def run_day(
         build.stage_day(warehouse, day)
         progress.finish("stage")
     if progress.needs("load"):
-        replace_date = partial(build.append_facts, replacing=F.col("snapshot_date") == day)
+        replace_date = partial(build.append_facts, whole_date=True)
         build.load_staged(warehouse, day, write_facts=replace_date)
         progress.finish("load")
-    status = RunStatus.PASSED if check_marts(warehouse, day).passed else RunStatus.FAILED_TESTS
+    status = RunStatus.PASSED if check_changes(warehouse, day).passed else RunStatus.FAILED_TESTS
+    refresh_catalog(warehouse)
     progress.finish(FINISHED, status=status)
     return status
 

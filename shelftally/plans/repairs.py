@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,17 @@ def restate_increments(warehouse: Warehouse) -> DataFrame:
     return corrections.drop("extracted_at", "place")
 
 
+def drop_repeated_facts(warehouse: Warehouse) -> list[date]:
+    """Keep one fact per snapshot: of its latest load, the one with the sales. Returns the days."""
+    table = warehouse.table(FACT)
+    table.follow(facts.STORED_FACT)
+    repeated = duplicate_keys(table.read(), [*SNAPSHOT_KEY, "snapshot_date"])
+    days = distinct_days(repeated, "snapshot_date")
+    order = [F.desc("loaded_at"), "copy_number", *map(F.desc, [facts.INCREMENT, "quantity_sold"])]
+    table.replace_days(first_per_key(table.read_days(days), SNAPSHOT_KEY, order))
+    return days
+
+
 def merge_loads(warehouse: Warehouse, loads: DataFrame) -> None:
     """Merge loads into the fact on the snapshot key, so that a rerun doubles nothing.
 

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from shelftally.functions.measures import total
 from shelftally.models.dimensions import BRAND, CATEGORY, DELIVERY, DIMENSIONS, PRODUCT, SELLER
 from shelftally.operators.merge import union_all
+from shelftally.sources.files import Folder
 from shelftally.sources.warehouse import CALENDAR, FACT, STAGING, Warehouse
 
+_VALUE = ("expectation", "number", "text")
+_BASIS_FILE = "_basis.json"
+
 
 @dataclass(frozen=True)
 class Expectation:
@@ -74,22 +79,94 @@ class SuiteResult:
 def evaluate(read: Callable[[str], DataFrame], expectations: Sequence[Expectation]) -> DataFrame:
     """One row per test with its number of ``failures``; ``read`` gives a table by name.
 
-    All tested columns and their parents are stacked and counted by value, so any number of tests
-    takes two shuffles, and hot values are combined before either.
+    Each table is scanned once. All tested columns and their parents are stacked and counted by
+    value, so any number of tests takes two shuffles, and hot values are combined before either.
+    """
+    return _report(_stack(read, expectations), expectations)
+
+
+def check_marts(
+    warehouse: Warehouse, run_day: date, expectations: Sequence[Expectation] = MART_TESTS
+) -> SuiteResult:
+    """Test the stored marts in full without changing them; store the report under ``run_day``."""
+    return _store(warehouse, run_day, evaluate(warehouse.read, expectations))
+
+
+def check_changes(
+    warehouse: Warehouse, run_day: date, expectations: Sequence[Expectation] = MART_TESTS
+) -> SuiteResult:
+    """As ``check_marts``, but read only the dates of the fact that changed since the last call.
+
+    The values that offended on other dates were stored, and are judged again in place of those
+    dates: an orphan may have a parent by now. A value that passed stays good, as dimensions never
+    lose a key and a snapshot key is made from its date. Only a hash collision between two dates
+    needs the full pass to show.
     """
-    read = cache(read)
-    stacked = []
+    fact, findings = warehouse.table(FACT), warehouse.table("test_findings")
+    basis, changed = {"tests": repr(list(expectations)), "fact": fact.position()}, None
+    if findings.exists() and (last := Folder(warehouse.spark, findings.location())).has(_BASIS_FILE):
+        last_basis = json.loads(last.read_text(_BASIS_FILE))
+        if last_basis["tests"] == basis["tests"]:
+            changed = fact.days_changed_since(*last_basis["fact"])
+
+    def read(name: str) -> DataFrame:
+        in_full = name != FACT or changed is None
+        return warehouse.read(name) if in_full else fact.read_days(changed)
+
+    values = _stack(read, expectations)
+    if changed is not None:
+        unchanged = F.col("day").isNotNull() & ~F.col("day").isin(changed)
+        earlier = findings.read().where(unchanged).withColumn("has_parent", F.lit(False))
+        values = values.unionByName(earlier)
+    findings.replace(_offenders(values, expectations))
+    Folder(warehouse.spark, findings.location()).write_text(_BASIS_FILE, json.dumps(basis))
+    return _store(warehouse, run_day, _report(findings.read(), expectations))
+
+
+def _stack(read: Callable[[str], DataFrame], expectations: Sequence[Expectation]) -> DataFrame:
+    """The tested values and their parents, with the ``rows`` each stands for and the fact's day."""
+    uses = defaultdict(list)
     for number, each in enumerate(expectations):
-        compared = each.unique or each.parent is not None
-        stacked.append(_values(read(each.table), each.column, number, compared, weight=1))
+        uses[each.table].append((number, each.column, False))
         if each.parent:
-            stacked.append(_values(read(each.parent), each.column, number, compared, weight=0))
+            uses[each.parent].append((number, each.column, True))
+
+    def values(name: str) -> DataFrame:
+        table, structs = read(name), []
+        for expectation, column, is_parent in uses[name]:
+            integral = isinstance(table.schema[column].dataType, IntegralType)
+            number, text = (f"`{column}`", "NULL") if integral else ("NULL", f"`{column}`")
+            structs.append(
+                f"struct({expectation} AS expectation, CAST({number} AS BIGINT) AS number,"
+                f" CAST({text} AS STRING) AS text, {int(not is_parent)}L AS rows,"
+                f" {is_parent} AS has_parent)"
+            )
+        day = "snapshot_date" if name == FACT else "CAST(NULL AS DATE)"
+        return table.selectExpr(f"inline(array({', '.join(structs)}))", f"{day} AS day")
+
+    # If no test compares a column's values, only its nulls are needed.
+    compared = _expects(expectations, "unique") | _expects(expectations, "relationships")
+    return union_all(map(values, uses)).where(compared | _is_null())
+
+
+def _offenders(values: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
+    """The stacked values that fail a test, counted by day."""
+    same_value = Window.partitionBy(*_VALUE)
+    days = _counted(values, "day").withColumns(
+        {
+            "all_rows": F.sum("rows").over(same_value),
+            "has_parent": F.max("has_parent").over(same_value),
+        }
+    )
+    repeats = _expects(expectations, "unique") & (F.col("all_rows") > 1)
+    is_orphan = _expects(expectations, "relationships") & ~F.col("has_parent")
+    return days.where((F.col("rows") > 0) & (_is_null() | repeats | is_orphan)).drop("all_rows")
+
 
-    is_null = F.col("number").isNull() & F.col("text").isNull()
+def _report(values: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
+    is_null = _is_null()
     failures = (
-        union_all(stacked)
-        .groupBy("expectation", "number", "text")
-        .agg(F.sum("weight").alias("rows"), (F.min("weight") == 0).alias("has_parent"))
+        _counted(values)
         .groupBy("expectation")
         .agg(
             total("rows", where=is_null).alias("not_null"),
@@ -112,26 +189,22 @@ def evaluate(read: Callable[[str], DataFrame], expectations: Sequence[Expectatio
     )
 
 
-def check_marts(
-    warehouse: Warehouse, run_day: date, expectations: Sequence[Expectation] = MART_TESTS
-) -> SuiteResult:
-    """Test the stored marts without changing them, and store the report under ``run_day``."""
+def _store(warehouse: Warehouse, run_day: date, outcome: DataFrame) -> SuiteResult:
     results = warehouse.table("test_results")
-    outcome = evaluate(warehouse.read, expectations)
     results.replace_days(outcome.withColumn("run_day", F.lit(run_day)))
     report = results.read_days([run_day]).drop("run_day")
     return SuiteResult(report, passed=report.where(~F.col("passed")).isEmpty())
 
 
-def _values(
-    table: DataFrame, column: str, expectation: int, compared: bool, weight: int
-) -> DataFrame:
-    """A column in the stacked layout. If no test compares its values, only its nulls are needed."""
-    integral = isinstance(table.schema[column].dataType, IntegralType)
-    number, text = (f"`{column}`", "NULL") if integral else ("NULL", f"`{column}`")
-    return (table if compared else table.where(F.col(column).isNull())).selectExpr(
-        f"{expectation} AS expectation",
-        f"CAST({number} AS BIGINT) AS number",
-        f"CAST({text} AS STRING) AS text",
-        f"{weight} AS weight",
-    )
+def _counted(values: DataFrame, *by: str) -> DataFrame:
+    sums = F.sum("rows").alias("rows"), F.max("has_parent").alias("has_parent")
+    return values.groupBy(*_VALUE, *by).agg(*sums)
+
+
+def _expects(expectations: Sequence[Expectation], test_name: str) -> Column:
+    numbers = [n for n, each in enumerate(expectations) if test_name in each.test_names]
+    return F.col("expectation").isin(numbers)
+
+
+def _is_null() -> Column:
+    return F.col("number").isNull() & F.col("text").isNull()

@@ -1,17 +1,30 @@
 """Reruns, stops, resets and repairs of a warehouse."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelftally.models import facts
 from shelftally.models.dimensions import PRODUCT
-from shelftally.plans import build, daily, repairs, summaries
+from shelftally.plans import build, daily, publishing, repairs, summaries
 from shelftally.plans.daily import RunStatus
+from shelftally.quality.suite import check_changes, check_marts
+from shelftally.reports import report
 from shelftally.sources.raw import RawTable
 from shelftally.sources.warehouse import FACT, MARTS, Warehouse
-from tests.support import crawl_of, day, raw_frame, response, rows_of, sighting, staged_frame
+from tests.support import (
+    crawl_of,
+    day,
+    frame,
+    midnight,
+    raw_frame,
+    response,
+    rows_of,
+    sighting,
+    staged_frame,
+)
 
 FILES = [
     sighting(1, 0, 10),
@@ -174,3 +187,89 @@ def test_merging_a_load_twice_doubles_nothing(spark, warehouse):
     for _ in range(2):
         repairs.merge_loads(warehouse, rerun)
         assert rows_of(warehouse.read(FACT), "product_id", "loaded_at") == [(1, 1), (2, 2)]
+
+
+def test_building_the_first_day_twice_changes_nothing(spark, warehouse):
+    first_file = [sighting(1, 0, 10, filed=1), sighting(1, 1, 17), sighting(1, 1, 17)]
+    warehouse.raw.write(raw_frame(spark, first_file))
+    for _ in range(2):
+        build.build_day(warehouse, day(1))
+        assert rows_of(warehouse.read(FACT), facts.INCREMENT) == [(0,), (0,), (7,)]
+    assert repairs.drop_repeated_facts(warehouse) == [day(1)]
+    assert rows_of(warehouse.read(FACT), facts.INCREMENT) == [(0,), (7,)]
+
+
+def test_a_flood_of_copies_is_written_by_several_tasks(spark, warehouse):
+    row = staged_frame(spark, [sighting(1, 0)]).select(*facts.INPUT_COLUMNS)
+    flood = row.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(1_000_000)))).drop("n")
+    build.load_facts(warehouse, flood, day(0))
+    sizes = [n for _, n in rows_of(warehouse.read(FACT).groupBy("_metadata.file_name").count())]
+    assert sum(sizes) == 1_000_000 and max(sizes) <= 500_000
+
+
+def test_daily_jobs_and_their_reruns_open_no_old_partition(spark, warehouse):
+    history = [sighting(1, on, on) for on in (0, 5, 40, 59)]
+    warehouse.raw.write(raw_frame(spark, history))
+    build.backfill(warehouse)
+    build.stage_day(warehouse, day(59))
+    check_changes(warehouse, day(59))
+    # The files are spoiled on purpose, so that opening one would fail the job.
+    for old in (day(0), day(5)):
+        [file] = Path(warehouse.root).glob(f"facts/*/*/snapshot_date={old}/*.parquet")
+        file.write_bytes(b"not parquet")
+
+    warehouse.raw.write(raw_frame(spark, [sighting(1, 60, 62), sighting(2, 20, filed=60)]))
+    crawl = crawl_of(spark, [response(1, 1, 1, [record(1, 70)], on=61)])
+    for _ in range(2):
+        build.build_day(warehouse, day(60))
+        assert daily.run_day(warehouse, day(61), crawl) is RunStatus.PASSED
+    loaded = warehouse.table(FACT).read_days([day(20), day(60), day(61)])
+    assert rows_of(loaded, "product_id", facts.INCREMENT) == [(1, 3), (1, 8), (2, 0)]
+
+
+def test_testing_only_the_changes_gives_the_totals_of_a_full_pass(spark, warehouse):
+    def failures():
+        of_changes = rows_of(check_changes(warehouse, day(0)).report)
+        assert of_changes == rows_of(check_marts(warehouse, day(1)).report)
+        return {row[1:3]: row[3] for row in of_changes if row[0] == FACT and row[3]}
+
+    raw = RawTable(raw_frame(spark, [sighting(1, 0), sighting(1, 0), sighting(7, 2)]))
+    build.build_day(warehouse, day(0), raw)
+    build.append_facts(warehouse, staged_frame(spark, [sighting(7, 1), sighting(8, 1)]), day(1))
+    repeat, orphans = ("snapshot_id", "unique"), ("product_id", "relationships")
+    assert failures() == {repeat: 1, orphans: 2}
+    build.build_day(warehouse, day(2), raw)
+    assert failures() == {repeat: 1, orphans: 1}
+    repairs.drop_repeated_facts(warehouse)
+    build.append_facts(warehouse, staged_frame(spark, []), day(1))
+    assert failures() == {}
+
+
+def test_adopted_facts_are_merged_reported_and_kept_by_a_backfill(spark, warehouse):
+    loads = [(-2, 3, -2), (-1, 5, -1), (-1, 6, 0), (-1, 6, 0)]
+    rows = [(1, 100, counter, midnight(on), midnight(loaded)) for on, counter, loaded in loads]
+    columns = "product_id long, price long, quantity_sold int"
+    stored = frame(spark, rows, f"{columns}, extracted_at timestamp_ntz, loaded_at timestamp_ntz")
+    build.adopt(warehouse, {FACT: stored})
+    adopted = [(day(-2), 0, 0), (day(-1), 3, 300)]
+    assert rows_of(report(warehouse, "daily_sales")) == adopted
+    assert rows_of(report(warehouse, "top_categories"), "category") == [("unknown",)]
+    tests = check_marts(warehouse, day(0)).report.where("column_name = 'snapshot_id'")
+    assert rows_of(tests, "passed") == [(True,), (True,)]
+
+    warehouse.raw.write(raw_frame(spark, FILES[:2]))
+    build.backfill(warehouse)
+    assert rows_of(report(warehouse, "daily_sales")) == [*adopted, (day(0), 4, 400)]
+
+
+def test_registered_tables_and_datasets_show_each_new_day(spark, warehouse):
+    pages = [[record(1, 5, name="old")], [record(1, 8, name="new")]]
+    crawl = crawl_of(spark, [response(n, 1, 1, page, on=n) for n, page in enumerate(pages)])
+    publishing.register(warehouse)
+    for offset in (0, 1):
+        daily.run_day(warehouse, day(offset), crawl)
+    other = spark.newSession()
+    assert rows_of(other.table("dimensions.dim_product"), "name") == [("new",)]
+    assert other.table("raw.products").count() == 2
+    for view in publishing.DATASET_VIEWS:
+        assert rows_of(other.table(view), "revenue_estimate") == [(0,), (30,)]

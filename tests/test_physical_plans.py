@@ -46,9 +46,30 @@ def test_a_backfill_shuffles_once_and_collapses_copies_before(raw):
     assert plan.index("Exchange") < plan.index("partial_collect_set")
 
 
-def test_a_first_build_stages_its_input_once(raw):
-    plan = executed_plan(facts.first_build(stage(raw.read(), facts.INPUT_COLUMNS)))
-    assert "ReusedExchange" in plan
+def test_a_first_build_stages_its_input_once(spark, raw):
+    # The sample has no flood of copies, and Spark would drop the empty branch from the final plan.
+    keep_empty_branches = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    staged = stage(raw.read(), facts.INPUT_COLUMNS)
+    with configured(spark, {"spark.sql.adaptive.optimizer.excludedRules": keep_empty_branches}):
+        plan = executed_plan(facts.first_build(staged))
+    assert "ReusedExchange" in plan and plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("query", [sales.sales_breakdown, rankings.top_brands])
+def test_a_report_with_brand_names_leaves_no_payload_to_parse_twice(raw, query):
+    assert "badges_new" not in executed_plan(query(RawStar(raw.read())))
+
+
+def test_no_exploded_row_carries_its_whole_series(raw):
+    plan = executed_plan(facts.as_loaded_daily(stage(raw.read(), facts.INPUT_COLUMNS)))
+    [carried] = re.findall(r"Generate posexplode\(.*\), (\[.*?\])", plan)
+    assert "_series" not in carried
+
+
+def test_a_lookup_asks_for_skew_splitting_on_any_session(spark):
+    other = spark.newSession()
+    lookup(other.range(1), other.range(1), "id")
+    assert other.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
 def test_a_report_reads_only_the_raw_columns_it_needs(raw):

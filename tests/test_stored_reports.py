@@ -1,41 +1,53 @@
-"""Reports give the same answers from stored marts as from the raw files."""
+"""A report on stored marts gives the same answer as the query of its name on the raw files."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import functions as F
 
-from shelftally.models.star import RawStar
-from shelftally.plans import build
-from shelftally.reports import OF_THE_CRAWL, OF_THE_RAW_FILES, OF_THE_STAR, REPORT_NAMES, report
+from shelftally.analytics import queries as analytics
+from shelftally.ingest import queries as ingest
+from shelftally.learning import queries as learning
+from shelftally.models.staging import rejected_rows
+from shelftally.plans import build, publishing
+from shelftally.quality import queries as quality
+from shelftally.reports import REPORT_NAMES, report
 from shelftally.sources.inputs import Crawl, read_input
 from shelftally.sources.warehouse import Warehouse
 from tests.support import assert_same_table
 
+QUERIES = {
+    **vars(analytics),
+    **vars(ingest),
+    **vars(learning),
+    **vars(quality),
+    "rejected_rows": lambda spark, folder: rejected_rows(read_input(spark, folder, "raw_products")),
+}
+
 
 @pytest.fixture(scope="module")
-def answers(request, spark, samples):
-    crawl = Crawl.read(spark, str(samples / "sf0.001"))
-    raw = read_input(spark, str(samples / "sf0.001"), "raw_products")
-    # The stored fact can't tell apart delivery terms that share a key, so none may here.
-    raw = raw.withColumn("order_route", F.concat("order_route", F.lit(".")))
+def data_dir(samples):
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def marts(spark, data_dir):
     warehouse = Warehouse.temporary(spark)
-    warehouse.raw.write(raw)
+    warehouse.raw.write(read_input(spark, data_dir, "raw_products"))
     build.backfill(warehouse)
+    return warehouse
+
+
+@pytest.fixture(scope="module")
+def answers(request, spark, data_dir, marts):
+    crawl = Crawl.read(spark, data_dir)
 
     def both_ways(name):
-        if name in OF_THE_CRAWL:
-            direct = OF_THE_CRAWL[name](RawStar(raw), crawl)
-        elif name in OF_THE_STAR:
-            direct = OF_THE_STAR[name](RawStar(raw))
-        else:
-            direct = OF_THE_RAW_FILES[name](raw)
-        stored = report(warehouse, name, crawl)
+        results = report(marts, name, crawl), QUERIES[name](spark, data_dir)
         # Segment numbers are arbitrary labels.
-        return [each.drop("segment").toArrow() for each in (stored, direct)]
+        return [each.drop("segment").toArrow() for each in results]
 
     selected = [item for item in request.session.items if item.module is request.module]
-    names = [item.callspec.params["name"] for item in selected]
+    names = [item.callspec.params["name"] for item in selected if "answers" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {name: pool.submit(both_ways, name) for name in names}
     pool.shutdown(cancel_futures=True)
@@ -44,3 +56,10 @@ def answers(request, spark, samples):
 @pytest.mark.parametrize("name", REPORT_NAMES)
 def test_report_from_the_warehouse(name, answers):
     assert_same_table(*answers[name].result())
+
+
+def test_the_catalog_s_views_are_the_datasets(spark, data_dir, marts):
+    publishing.register(marts)
+    datasets = analytics.daily_sales_dataset, analytics.product_detail_dataset
+    for view, dataset in zip(publishing.DATASET_VIEWS, datasets, strict=True):
+        assert_same_table(spark.table(view).toArrow(), dataset(spark, data_dir).toArrow())
