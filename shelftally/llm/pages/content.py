@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 from shelftally.llm.pages.markup import FURNITURE, HEADINGS, PROSE_TAGS, Page, tag_of
 from shelftally.llm.pages.wrappers import TEXT, Node, match
 
 _LANDMARKS = ("article", "main")
+_PLAIN_LABELS = PROSE_TAGS | {"tr", "td"}
+_ARTICLE_HEADER = re.compile("article|entry|post|story", re.IGNORECASE)
+
+# Factors on the data of a landmark, of what stands beside a title, of records and of template.
 _LANDMARK_WEIGHT = 4.0
-_TITLED_WEIGHT = 2.0
+_TITLED_WEIGHT = 4.0
 _RECORD_WEIGHT = 0.25
 _TEMPLATE_WEIGHT = 0.02
+
 _MENU_LINK_SHARE = 0.8
 
 
@@ -24,6 +30,8 @@ def main_text(page: Page, wrapper: Node) -> str:
     """
     match(page.tree, wrapper)
     _release_enclosures(page.tree)
+    if not _holds(page.tree, "h1"):
+        _release_title(page.tree, in_landmark=False)
     weights: dict[Node, float] = {}
     _weigh(page.tree, weights)
 
@@ -36,7 +44,7 @@ def main_text(page: Page, wrapper: Node) -> str:
     if any(_titles(article)) or tag_of(article.label) == "article":
         titles = []
     _mark_threads(article, weights)
-    slots = [slot for node in [*titles, article] for slot in _content_slots(node, is_plain=True)]
+    slots = [slot for node in [*titles, article] for slot in _content_slots(node)]
     return "\n".join([page.blocks[i] for i in sorted(i for slot in slots for i in slot.blocks)])
 
 
@@ -82,6 +90,18 @@ def _release_enclosures(root: Node) -> None:
             node.label = node.label.removesuffix(FURNITURE)
 
 
+def _release_title(node: Node, in_landmark: bool) -> None:
+    """Reduce a header to its title if that is the article's rather than the site's."""
+    for part in _parts(node):
+        if not _is_furniture(part):
+            _release_title(part, in_landmark or tag_of(part.label) in _LANDMARKS)
+        elif "header" in part.label.lower() and _holds(part, "h1"):
+            titles = [inner for inner in part.walk() if tag_of(inner.label) == "h1"]
+            varies = any(n.slot.constant is None for n in titles[0].walk() if n.slot)
+            if varies or in_landmark or _ARTICLE_HEADER.search(part.label):
+                part.label, part.children = "h1", titles[0].children
+
+
 def _is_record(node: Node) -> bool:
     """Whether the node is one of a list of boxes with several fields, like comments or teasers."""
     if not node.repeats or tag_of(node.label) not in ("div", "li", "article"):
@@ -110,13 +130,13 @@ def _weigh(node: Node, weights: dict[Node, float]) -> float:
     elif tag == TEXT:
         weight = _data_chars(node)
     else:
-        weight = sum([_weigh(part, weights) for part in parts])
+        is_title = [tag_of(part.label) == "h1" for part in parts]
+        beside = _TITLED_WEIGHT if any(is_title) else 1
+        weight = sum([_weigh(p, weights) * (1 if own else beside) for p, own in zip(parts, is_title)])
         if tag in _LANDMARKS and not node.repeats:
             weight *= _LANDMARK_WEIGHT
         elif _is_record(node):
             weight *= _RECORD_WEIGHT
-        if any(tag_of(part.label) == "h1" for part in parts):
-            weight *= _TITLED_WEIGHT
     weights[node] = weight
     return weight
 
@@ -135,20 +155,20 @@ def _inner_container(node: Node, weights: dict[Node, float], is_root: bool) -> N
         return heaviest
     own_prose = ("p",) if is_root else ("p", "h1")
     has_own_prose = any(tag_of(part.label) in own_prose and _has_data(part) for part in parts)
-    return None if heaviest.repeats or has_own_prose else heaviest
+    has_subheading = not is_root and any(part.label in HEADINGS - {"h1"} for part in parts)
+    return None if heaviest.repeats or has_own_prose or has_subheading else heaviest
 
 
-def _content_slots(node: Node, is_plain: bool) -> Iterator[Node]:
-    tag = tag_of(node.label)
+def _content_slots(node: Node) -> Iterator[Node]:
+    """The slots outside furniture, menus and boxes that hold nothing but template.
+
+    If all of the article looks like template, its host has merely served it often.
+    """
     for part in _parts(node):
         if part.slot:
             is_links = part.slot.link_chars > _MENU_LINK_SHARE * part.slot.chars
-            is_menu = is_links and node.label != "p" and tag not in HEADINGS
-            if not is_menu and (is_plain or not part.slot.is_template):
+            if not is_links or node.label == "p" or tag_of(node.label) in HEADINGS:
                 yield part
         elif not _is_furniture(part):
-            # If all of the article looks like template, the host has merely served it often.
-            yield from _content_slots(part, is_plain and (part.label in PROSE_TAGS or not _has_data(node)))
-        elif tag in _LANDMARKS and "header" in part.label.lower():
-            for title in (n for n in part.walk() if tag_of(n.label) == "h1"):
-                yield from _content_slots(title, is_plain)
+            if part.label in _PLAIN_LABELS or _has_data(part) or not _has_data(node):
+                yield from _content_slots(part)

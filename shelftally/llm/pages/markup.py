@@ -18,21 +18,20 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | frozenset(
     "p ul ol li dl dt dd blockquote pre figure figcaption caption th address summary".split()
 )
-FURNITURE_TAGS = frozenset(
-    "head nav header footer aside menu dialog form button select noscript template svg".split()
-)
+_FURNITURE_TAGS = frozenset("head nav header footer aside menu dialog form noscript template".split())
 _CONTAINER_TAGS = frozenset("main article section div center details table tr td".split())
-_ELEMENT_TAGS = PROSE_TAGS | FURNITURE_TAGS | _CONTAINER_TAGS
-_IN_PARAGRAPH_TAGS = frozenset("button select noscript template svg".split())
+_ELEMENT_TAGS = PROSE_TAGS | _FURNITURE_TAGS | _CONTAINER_TAGS
+# Controls and embedded media may stand within a block, but their text is no part of it.
+_SILENT_TAGS = frozenset("button select svg canvas video audio object".split())
+_ADVERT_WORDS = frozenset("ad ads adsense advert adverts advertisement advertising sponsored".split())
 _BREAK_TAGS = frozenset("br hr body html fieldset legend hgroup".split())
 
 # Words in classes, ids and roles that name the parts of a site around an article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
+    cookie cookies copyright dialog disqus foot footer gdpr header masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo related replies reply share sharing
+    side sidebar signup social sponsor subscribe toolbar topbar""".split()
 )
 
 # The open elements that a start tag ends, and the elements beyond which it does not look for them.
@@ -55,6 +54,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# No character has such a number, and Python refuses to convert the longest ones.
+_LONG_NUMBER = re.compile(r"&#[0-9]{100,}")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
@@ -87,18 +88,34 @@ def tag_of(label: str) -> str:
 
 @lru_cache(maxsize=4096)
 def _label(tag: str, attributes: str) -> str:
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    role = values.get("role", "")
+    names, role, is_hidden = _describe(attributes)
     if role in ("main", "article"):
         tag = role
     # An article's later classes, such as "tag-social", are about its subject rather than its role.
     telling = names[:1] if tag in ("main", "article") else names
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join([*telling, role]))}
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_named = tag not in HEADINGS and not words.isdisjoint(_FURNITURE_WORDS)
+    is_named = tag not in HEADINGS and not _words([*telling, role]).isdisjoint(_FURNITURE_WORDS)
     name = "." + re.sub(r"[^A-Za-z_-]", "", names[0]) if names else ""
-    return tag + name + FURNITURE * (tag in FURNITURE_TAGS or is_hidden or is_named)
+    return tag + name + FURNITURE * (tag in _FURNITURE_TAGS or is_hidden or is_named)
+
+
+@lru_cache(maxsize=4096)
+def _is_silent(tag: str, attributes: str) -> bool:
+    if tag not in ("a", "span", "ins", "small"):
+        return tag in _SILENT_TAGS and not attributes.endswith("/")
+    names, _, is_hidden = _describe(attributes)
+    return is_hidden or not _words(names).isdisjoint(_ADVERT_WORDS)
+
+
+def _describe(attributes: str) -> tuple[list[str], str, bool]:
+    """An element's classes and id, its role, and whether it is hidden."""
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    return names, values.get("role", ""), is_hidden
+
+
+def _words(names: list[str]) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
 
 
 class _Builder:
@@ -108,16 +125,17 @@ class _Builder:
         self._block_link_chars: list[int] = []
         self._pending: list[str] = []
         self._link_chars, self._in_link, self._too_deep = 0, False, 0
+        self._silenced_by: list[str] = []
 
     def add_text(self, text: str) -> None:
-        self._pending.append(unescape(text))
+        if self._silenced_by:
+            return
+        self._pending.append(unescape(_LONG_NUMBER.sub("&#0", text)) if "&" in text else text)
         if self._in_link:
             self._link_chars += len(self._pending[-1].strip())
 
     def add_tag(self, tag: str, closes: bool, attributes: str) -> None:
-        if tag == "a":
-            self._in_link = not closes and "href" in attributes.lower()
-        elif tag in _BREAK_TAGS:
+        if tag in _BREAK_TAGS:
             self._end_block()
             if tag == "body":
                 self._close({"head"})
@@ -129,6 +147,12 @@ class _Builder:
                 self._too_deep -= 1
             else:
                 self._close({tag})
+        elif closes and tag in self._silenced_by:
+            self._silenced_by.pop()
+        elif not closes and (tag in self._silenced_by or _is_silent(tag, attributes)):
+            self._silenced_by.append(tag)
+        elif tag == "a":
+            self._in_link = not closes and "href" in attributes.lower()
 
     def finish(self) -> Page:
         self._end_block()
@@ -145,13 +169,13 @@ class _Builder:
 
     def _open(self, tag: str, attributes: str) -> None:
         innermost = self._tags[-1]
-        if tag not in _IN_PARAGRAPH_TAGS and (innermost in ("p", "head") or innermost in HEADINGS):
+        if tag not in ("noscript", "template") and innermost in ("p", "head", *HEADINGS):
             self._close({innermost})
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if len(self._tags) >= _MAX_DEPTH:
             self._too_deep += tag in _CONTAINER_TAGS
-        elif not (tag == "svg" and attributes.endswith("/")):
+        else:
             self._tags.append(tag)
             self._nodes.append(Node(_label(tag, attributes)))
 
@@ -174,6 +198,7 @@ class _Builder:
                 self._nodes[-1].children.append(node)
 
     def _end_block(self) -> None:
+        self._silenced_by.clear()
         if not self._pending:
             return
         block = "".join(self._pending).strip()

@@ -76,6 +76,12 @@ def test_a_host_s_wrapper_finds_its_articles(layout):
     assert tuple(main_text(parse(page), wrapper) for page in pages) == articles
 
 
+def test_headings_and_table_heads_that_every_article_has_stay():
+    page = "<div><section><h2>Facts</h2><table><tr><th>Size<td>{}</table></section></div>"
+    pages = [page.format(number) for number in range(9)]
+    assert main_text(parse(pages[3]), wrapper_of(*pages)) == "Facts\nSize\n3"
+
+
 @pytest.mark.parametrize("layout", ["semantic", "named"])
 def test_a_lone_page_is_judged_by_its_markup(layout):
     for page, article in (site_page(layout, number) for number in range(12)):
@@ -89,6 +95,10 @@ def test_a_lone_page_is_judged_by_its_markup(layout):
         ("<p>un<b>bro</b>ken <a href='x>y'>link</a><br>next<p><i>open", "unbroken link\nnext\nopen"),
         ("<script>a='</p><p>no'</script><!-- <p>no --><STYLE>p{}</STYLE><p>1 < 2", "1 < 2"),
         ("<article><p>a<h2>b</h2><ul><li>c<li>d</ul><p>a</article>junk", "a\nb\nc\nd\na"),
+        ("<p>a <span class=ad>buy <span>it</span> now</span><button>go</button> b", "a b"),
+        ("<div class=post-header><h1>a</h1><p>by me</div><div><p>the body</div>", "a\nthe body"),
+        ("<header><h1>site</h1></header><div><p>the body</div>", "the body"),
+        pytest.param(f"<p>a&#{'9' * 5000};", "a\N{REPLACEMENT CHARACTER}", id="huge reference"),
         ("plain text", "plain text"),
         ("<p>cut <a href=", "cut"),
         ("<nav>menu</nav><footer>legal</footer>", ""),
