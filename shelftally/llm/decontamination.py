@@ -164,11 +164,12 @@ def _blocks(rows: DataFrame) -> DataFrame:
 
 
 def _weight(bag: Column) -> Column:
-    return F.aggregate(bag, F.lit(0).cast("long"), lambda sum_, x: sum_ + x.bitwiseAND(_WEIGHT_MASK))
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(bag, nothing, lambda total, x: total + x.bitwiseAND(_WEIGHT_MASK))
 
 
 class _Shingles:
-    """The hashed and weighted shingles of some texts. Those of text ``t`` start at ``bounds[t]``."""
+    """The hashed, weighted shingles of some texts. Those of text ``t`` start at ``bounds[t]``."""
 
     def __init__(self, texts: pa.Array, width: int):
         self._words, self._width = Words.between_punctuation(texts), width

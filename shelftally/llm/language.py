@@ -227,4 +227,5 @@ def _count_features(batches: Batches) -> Batches:
             totals[lang.as_py()] += counts.astype(float)
     for lang, counts in totals.items():
         seen = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": counts[seen]})
+        langs = pa.repeat(lang, len(seen))
+        yield pa.record_batch({"lang": langs, "feature": seen, "n": counts[seen]})

@@ -103,7 +103,8 @@ def _add_bucket(previous: np.ndarray, lengths: np.ndarray, up_to: np.ndarray):
             options = previous[starts] + lengths[end] * (up_to[end] - up_to[starts])
             best = int(options.argmin())
             cost[end], choice[end] = options[best], low + best
-            pending += [(first_end, end - 1, low, low + best), (end + 1, last_end, low + best, high)]
+            pending.append((first_end, end - 1, low, low + best))
+            pending.append((end + 1, last_end, low + best, high))
     return cost, choice
 
 

@@ -83,7 +83,7 @@ def _data_chars(node: Node) -> float:
 
 
 def _release_enclosures(root: Node) -> None:
-    """Unmark a form or a box named like "with-sidebar" that holds the title and most of the data."""
+    """Unmark a form, or a box named like "with-sidebar", that holds the title and most data."""
     for node in reversed(list(root.walk())):
         may_enclose = _is_furniture(node) and tag_of(node.label) in ("form", "div", "section")
         if may_enclose and _holds(node, "h1", "main") and _data_chars(node) > _data_chars(root):
@@ -132,7 +132,8 @@ def _weigh(node: Node, weights: dict[Node, float]) -> float:
     else:
         is_title = [tag_of(part.label) == "h1" for part in parts]
         beside = _TITLED_WEIGHT if any(is_title) else 1
-        weight = sum([_weigh(p, weights) * (1 if own else beside) for p, own in zip(parts, is_title)])
+        factors = [1 if own else beside for own in is_title]
+        weight = sum([_weigh(part, weights) * factor for part, factor in zip(parts, factors)])
         if tag in _LANDMARKS and not node.repeats:
             weight *= _LANDMARK_WEIGHT
         elif _is_record(node):

@@ -29,9 +29,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """Per row of ``pages``: ``page_id``, ``url``, the article's ``text`` and its ``n_chars``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line feeds. ``wrappers`` may be those of an earlier crawl; by default they are inferred
-    from ``pages``. A page whose host has no other page, or no wrapper, is judged on its own markup.
-    Null or empty HTML gives an empty text, and repeated rows give the same text.
+    joined by line feeds. ``wrappers`` may be those of an earlier crawl; by default they are
+    inferred from ``pages``. A page whose host has no other page, or no wrapper, is judged on its
+    own markup. Null or empty HTML gives an empty text, and repeated rows give the same text.
     """
     if wrappers is None:
         wrappers = materialize(infer_wrappers(pages))
@@ -77,7 +77,7 @@ def _merge_by(expressions: DataFrame, lane: Column) -> DataFrame:
 
 
 def _merge_lanes(batches: Batches) -> Batches:
-    """Merge the sorted expressions of each host and lane, one at a time. The lane is the new shape."""
+    """Merge each host and lane's sorted expressions one at a time. The lane is the new shape."""
     rows = (row for batch in text_slices(batches, "wrapper") for row in batch.to_pylist())
     for (host, lane), of_lane in groupby(rows, itemgetter("host", "lane")):
         shapes = (

@@ -16,6 +16,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from operator import attrgetter
 from typing import NamedTuple
 
 TEXT = "#text"
@@ -103,14 +104,16 @@ class Node:
 
     def to_json(self) -> str:
         """The expression with its slots' statistics."""
-        return json.dumps(self, default=lambda n: [n.label, n.children, n.optional, n.repeats, n.slot])
+        fields = attrgetter("label", "children", "optional", "repeats", "slot")
+        return json.dumps(self, default=fields)
 
     @classmethod
     def from_json(cls, text: str) -> Node:
         """The inverse of ``to_json``."""
 
         def build(label, children, optional, repeats, slot) -> Node:
-            return cls(label, [build(*c) for c in children], optional, repeats, slot and Slot(*slot))
+            nodes = [build(*child) for child in children]
+            return cls(label, nodes, optional, repeats, slot and Slot(*slot))
 
         return build(*json.loads(text))
 
@@ -149,7 +152,7 @@ def merge(ours: Node, theirs: Node) -> Node:
 
 
 def match(page: Node, wrapper: Node) -> None:
-    """Give the nodes of ``page`` what the wrapper knows of them. Those it lacks stay as they are."""
+    """Give the nodes of ``page`` what the wrapper knows of them. Others stay as they are."""
     page.repeats |= wrapper.repeats
     if page.label == TEXT:
         page.slot = wrapper.slot
@@ -169,7 +172,7 @@ def match(page: Node, wrapper: Node) -> None:
 
 
 def prune(wrapper: Node, max_slots: int) -> Node:
-    """Forget the rarest slots beyond ``max_slots``. Pages that have them are judged on their own."""
+    """Forget the rarest slots beyond ``max_slots``. In a page, they are judged on their own."""
     slots = [node for node in wrapper.walk() if node.slot]
     if len(slots) > max_slots:
         kept = set(sorted(slots, key=lambda node: -node.slot.occurrences)[:max_slots])

@@ -29,7 +29,7 @@ END_OF_DOCUMENT_ID = 2
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word, symbol and repeat counts, and whether its group's thresholds keep it."""
+    """Each document's word, symbol and repeat counts, and whether the thresholds keep it."""
     return quality_report(read_input(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
@@ -111,7 +111,8 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         TokenizerFile.read(STORE_TOKENIZER),
         END_OF_DOCUMENT_ID,
     )
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return store.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

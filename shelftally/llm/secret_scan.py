@@ -121,11 +121,12 @@ def peak_entropy(run: Column, window: int) -> Column:
         enters, leaves, counts = step["enters"], step["leaves"], before["counts"]
         lost = F.when(leaves >= 0, gain[counts[leaves] - 1]).otherwise(0.0)
         mass = before["mass"] + F.when(enters != leaves, gain[counts[enters]] - lost).otherwise(0.0)
-        return state(
-            F.transform(counts, lambda n, c: n + (c == enters).cast("int") - (c == leaves).cast("int")),
-            mass,
-            F.least(before["least"], F.when(step["is_full"], mass)),
-        )
+        least = F.least(before["least"], F.when(step["is_full"], mass))
+
+        def recount(n: Column, code: Column) -> Column:
+            return n + (code == enters).cast("int") - (code == leaves).cast("int")
+
+        return state(F.transform(counts, recount), mass, least)
 
     def least_mass(codes: Column) -> Column:
         steps = F.transform(

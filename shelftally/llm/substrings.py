@@ -66,7 +66,8 @@ def repeated_intervals(docs: DataFrame, window: int = 35) -> DataFrame:
     # The sort makes a repeated task cut the same slices, and puts copies into the same slice.
     texts = docs.select(document_key(), whole_text().alias("text"))
     texts = texts.sortWithinPartitions("key.text_hash", "key.doc_id")
-    packets = map_batches(texts, partial(_hash_windows, window=window, n_buckets=n_buckets), _PACKET)
+    hash_windows = partial(_hash_windows, window=window, n_buckets=n_buckets)
+    packets = map_batches(texts, hash_windows, _PACKET)
     repeats = packets.groupBy("bucket").applyInArrow(_count_bucket, _PACKET)
     intervals = repeats.groupBy("slice").applyInArrow(
         lambda answers: _merge_windows(answers, window), f"key {KEY_TYPE}, intervals {_INTERVALS}"

@@ -45,7 +45,10 @@ def count_tokens(
 
     count = text_function(partial(_count_whole, tokenizer=tokenizer), "bigint")
     seamless = texts.where(~is_huge).select(
-        "doc_id", "n_bytes", count("text").alias("n_tokens"), F.lit(1).cast("long").alias("n_chunks")
+        "doc_id",
+        "n_bytes",
+        count("text").alias("n_tokens"),
+        F.lit(1).cast("long").alias("n_chunks"),
     )
 
     huge = materialize(texts.where(is_huge).withColumn("digest", F.sha2("text", 256)))
@@ -61,7 +64,9 @@ def count_tokens(
     return seamless.union(huge.join(union_all(attempts), "digest").select(seamless.columns))
 
 
-def _encode(texts: DataFrame, tokenizer: TokenizerFile, chunk_chars: int, overlap: int) -> DataFrame:
+def _encode(
+    texts: DataFrame, tokenizer: TokenizerFile, chunk_chars: int, overlap: int
+) -> DataFrame:
     cut = partial(_cut_chunks, chunk_chars=chunk_chars, overlap=overlap)
     # This shuffle spreads the chunks of one text over the tasks, and combines those of its copies.
     chunks = map_batches(texts.select("digest", "text"), cut, _CHUNKS).distinct()

@@ -31,6 +31,7 @@ _SHARD = (
     "offset long, length long, alphabet binary, planes array<binary>,"
     " doc_ids array<long>, doc_starts array<long>"
 )
+_FILE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,7 @@ class TokenStore:
         ordered = texts.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
         build = partial(_build_shards, tokenizer=tokenizer, end_id=end_id, limit=shard_tokens)
         shards = map_batches(ordered, build, _SHARD).withColumn("part", F.spark_partition_id())
-        options = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
-        shards.write.options(**options).parquet(path)
+        shards.write.options(**_FILE_OPTIONS).parquet(path)
         return cls(docs.sparkSession, path)
 
     def documents(self) -> DataFrame:
@@ -98,8 +98,8 @@ class TokenStore:
         return self._map(partial(_occurrences, token=token), schema)
 
     def tokens_between(self, start: int, stop: int) -> DataFrame:
-        """The ``token`` at each ``position`` of a range. Only the shards that hold it are read."""
-        parts = [part for part, held in self._parts.items() if held.start < stop and start < held.stop]
+        """The ``token`` at each ``position`` of a range. Only the parts that hold it are read."""
+        parts = [p for p, held in self._parts.items() if held.start < stop and start < held.stop]
         shards = self._shards.where(F.col("part").isin(parts))
         read = partial(_tokens_between, start=start, stop=stop)
         return self._map(read, "position long, token long", shards)

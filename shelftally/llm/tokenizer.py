@@ -50,7 +50,7 @@ _NEUTRAL_STEPS = (
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """A tokenizer's definition. It travels with the tasks, so executors need no copy of the file."""
+    """A tokenizer's definition. It travels with the tasks, so executors need not have the file."""
 
     suffix: str
     content: bytes = field(repr=False)

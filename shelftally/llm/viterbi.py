@@ -34,7 +34,8 @@ def best_labels(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nd
         previous = current
 
     leaders = behind.argmax(axis=0).astype(np.int16)
-    came_from = np.where(behind >= -penalty, np.arange(len(scores), dtype=np.int16)[:, None], leaders)
+    same_label = np.arange(len(scores), dtype=np.int16)[:, None]
+    came_from = np.where(behind >= -penalty, same_label, leaders)
     columns = np.arange(len(items))
     for (later, later_stop), (start, _) in pairwise(reversed(steps)):
         continuing = slice(start, start + later_stop - later)

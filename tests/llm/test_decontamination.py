@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -66,7 +67,8 @@ def test_the_screen_loses_no_window_that_brute_force_accepts(spark):
             at = rng.randrange(len(words))
             words[at : at + rng.randrange(2)] = ["other"] * rng.randrange(2)
         texts.append(f"{prose(-number - 1, 20)} {' '.join(words)} {prose(number + 100, 20)}")
-    exact = {(d, i): best_similarity(t, x) for d, t in enumerate(texts) for i, x in enumerate(items)}
+    pairs = product(enumerate(texts), enumerate(items))
+    exact = {(d, i): best_similarity(text, item) for (d, text), (i, item) in pairs}
     expected = {pair: value for pair, value in exact.items() if value >= 0.8}
 
     def found(matching):
@@ -105,7 +107,8 @@ def test_the_sample_loses_exactly_its_leaks(spark, sample_dir, sample_texts):
     def flat(text):
         return " ".join(re.findall(r"\w+", text.casefold()))
 
-    items = [flat(row.text) for row in spark.read.parquet(f"{sample_dir}/benchmark.parquet").collect()]
+    benchmark = spark.read.parquet(f"{sample_dir}/benchmark.parquet")
+    items = [flat(row.text) for row in benchmark.collect()]
     flattened = {doc_id: flat(text) for doc_id, text in sample_texts.items()}
     leaks = {doc_id for doc_id, text in flattened.items() if any(item in text for item in items)}
     report = by_id(queries.benchmark_contamination(spark, sample_dir))

@@ -16,7 +16,10 @@ def padding(histogram, limits):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=11), st.integers(1, 5))
+@given(
+    histogram=st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=11),
+    n_buckets=st.integers(1, 5),
+)
 def test_no_choice_of_boundaries_pads_less(histogram, n_buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(n_buckets - 1, len(shorter)))

@@ -22,7 +22,8 @@ LEGAL = "Everything on this site is provided as it is and without any warranty.
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1></header><nav><ul>{menu}</ul></nav><main><article>"
     "<header><h1>{title}</h1></header>{body}<div class='share-box'>{aside}</div></article>"
-    "<section id=comments>{comments}</section></main><aside>{aside}</aside><footer>{legal}</footer>",
+    "<section id=comments>{comments}</section></main><aside>{aside}</aside>"
+    "<footer>{legal}</footer>",
     "named": "<div id=top><ul class=menu>{menu}</ul></div><div class=cookieNotice>{legal}</div>"
     "<div class='page with-sidebar'><div class=post><h1>{title}</h1><div class=text>{body}</div>"
     "<div class=comments>{comments}</div></div><div class=sidebar><p>{aside}</div></div>",
@@ -92,7 +93,8 @@ def test_a_lone_page_is_judged_by_its_markup(layout):
     ("page", "text"),
     [
         ("<p>a &amp;lt; b&#x21; &eacute;\n\t c&nbsp;d</p>", "a &lt; b! é c d"),
-        ("<p>un<b>bro</b>ken <a href='x>y'>link</a><br>next<p><i>open", "unbroken link\nnext\nopen"),
+        ("<p>un<b>bro</b>ken <a href='x>y'>link</a>", "unbroken link"),
+        ("<p>first<br>next<p><i>open", "first\nnext\nopen"),
         ("<script>a='</p><p>no'</script><!-- <p>no --><STYLE>p{}</STYLE><p>1 < 2", "1 < 2"),
         ("<article><p>a<h2>b</h2><ul><li>c<li>d</ul><p>a</article>junk", "a\nb\nc\nd\na"),
         ("<p>a <span class=ad>buy <span>it</span> now</span><button>go</button> b", "a b"),

@@ -35,7 +35,7 @@ def plain_spans(text):
 
 def test_known_forms_equal_a_plain_search(spark):
     rng = random.Random(0)
-    pieces = ["Token", "API_KEY", "ſecret", "=", " : ", '"', "AKIA", "QW3RTY78", "0a1b2c3d", *" 😀é\n"]
+    pieces = ["Token", "API_KEY", "ſecret", " : ", "AKIA", "QW3RTY78", "0a1b2c3d", *'=" 😀é\n']
     texts = ["".join(rng.choices(pieces, k=60)) for _ in range(300)] + AWKWARD_TEXTS
     texts += ["token=token: abcdefgh", "a" * 23, "a" * 24, "é passwd=hunter22\n" * 5000]
     found = by_id(scan_secrets(documents(spark, texts)))

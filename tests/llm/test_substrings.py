@@ -35,7 +35,8 @@ def test_random_texts_equal_brute_force_across_slices(spark, width):
 
 
 def test_intervals_are_maximal_and_the_spacing_stays(spark):
-    texts = ["keep\tthis a b c d e f\nand\n\nthis x y z", "a b c", "d e f x y z", "A b c", "q q q q"]
+    texts = ["keep\tthis a b c d e f\nand\n\nthis x y z", "a b c", "d e f x y z"]
+    texts += ["A b c", "q q q q"]
     found = by_id(remove_repeated_passages(documents(spark, texts), 3))
     assert found[0]["intervals"] == [{"start": 2, "end": 8}, {"start": 10, "end": 13}]
     assert [found[i]["text"] for i in range(5)] == ["keep\tthis and\n\nthis ", "", "", "A b c", ""]

@@ -24,8 +24,10 @@ from tests.support import configured, rows_of
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
-FRAGMENTS = [*" \n\t\r,.'s1Éİß字😀\u0301\u00a0\u2003\u3000\x85\x1c\u180e", " the", "re", "<|endoftext|>"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=30).map("".join)
+FRAGMENTS = [*" \n\t\r,.'s1Éİß字😀\u0301\u00a0\u2003\u3000\x85\x1c\u180e"]
+FRAGMENTS += [" the", "re", "<|endoftext|>"]
+ANY_FRAGMENT = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+TEXTS = st.lists(ANY_FRAGMENT, max_size=30).map("".join)
 
 
 @cache
@@ -80,7 +82,8 @@ def test_the_sample_s_counts(spark, sample_dir, sample_texts):
     counts = by_id(queries.token_counts(spark, sample_dir))
     for doc_id, text in sample_texts.items():
         n_tokens = len(library(BYTES)(text))
-        assert (counts[doc_id]["n_tokens"], counts[doc_id]["over_limit"]) == (n_tokens, n_tokens > 1024)
+        assert counts[doc_id]["n_tokens"] == n_tokens
+        assert counts[doc_id]["over_limit"] == (n_tokens > 1024)
     assert any(row["n_chunks"] > 1 for row in counts.values())
 
 
