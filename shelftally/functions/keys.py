@@ -47,7 +47,7 @@ def delivery_key() -> Column:
 
 
 def delivery_terms_key() -> Column:
-    """A hash of the delivery terms one by one, which tells apart those that share a delivery key."""
+    """A hash of the delivery terms one by one. It tells apart those that share a delivery key."""
     return F.xxhash64(*DELIVERY_TERMS)
 
 

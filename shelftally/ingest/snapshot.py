@@ -18,7 +18,7 @@ from shelftally.sources.warehouse import Warehouse
 
 
 def listed_records(parsed: DataFrame) -> DataFrame:
-    """The records of parsed responses, each with its page, ``response_id`` and ``page_position``."""
+    """The records of parsed responses, with their page, ``response_id`` and ``page_position``."""
     place = (*pages.PAGE, "response_id")
     items = parsed.select(*place, F.posexplode("items").alias("offset", "item"))
     return items.select(*place, (F.col("offset") + 1).alias("page_position"), "item.*")

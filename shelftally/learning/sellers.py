@@ -134,7 +134,8 @@ def _expected_revenue(star: Star) -> DataFrame:
         "sold": sum_over_days(F.when(clean, F.col("units")), *before),
         "exposure": sum_over_days(season, *before),
     }
-    rows = lookup(facts.withColumns(history), facts.groupBy("seller_id").agg(seller_rate), "seller_id")
+    sellers = facts.groupBy("seller_id").agg(seller_rate)
+    rows = lookup(facts.withColumns(history), sellers, "seller_id")
     units = season * shrunk(F.col("sold"), F.col("exposure"), F.col("seller_rate"))
     spread = units + units * units / (F.col("sold") + _PRIOR_SALES)
     return rows.groupBy("seller_id", "full_date").agg(
@@ -150,7 +151,7 @@ def _expected_revenue(star: Star) -> DataFrame:
 def _with_own_weekdays(days: DataFrame) -> DataFrame:
     """Scale each expectation by how the seller did on its other days of the same weekday.
 
-    Days count as the number of sales that they are worth as evidence, so an unsure one counts little.
+    A day counts as the sales that it is worth as evidence, so an unsure one counts little.
     """
     same_weekday = Window.partitionBy("seller_id", F.weekday("full_date"))
 

@@ -47,7 +47,7 @@ _MODEL = schema_of(
 FACT_COLUMNS = tuple(_MODEL.names)
 
 # A stored fact also has a key for its exact delivery terms, a number that is above 0 for the copies
-# that a first build keeps, and the file that brought it, so that a rerun can replace just that load.
+# that a first build keeps, and the file that brought it, so that a rerun can replace that load.
 _BUILT = extended(
     _MODEL, delivery_terms_id=LONG, copy_number=LONG, file_day=DATE, snapshot_date=DATE
 )
@@ -82,7 +82,8 @@ def with_stored_predecessor(facts: DataFrame) -> DataFrame:
     A copy follows its equal, so copies stay out of their product's window however many there are.
     """
     copy_number = F.coalesce("copy_number", F.lit(0))
-    by_time = Window.partitionBy("product_id", copy_number).orderBy("extracted_at", F.desc(INCREMENT))
+    order = ("extracted_at", F.desc(INCREMENT))
+    by_time = Window.partitionBy("product_id", copy_number).orderBy(*order)
     reading = F.struct("extracted_at", "quantity_sold")
     previous = F.when(copy_number > 0, reading).otherwise(F.lag(reading).over(by_time))
     return _flatten_previous(facts.withColumn("previous", previous), facts.columns)
@@ -143,7 +144,8 @@ def first_build(staged: DataFrame) -> DataFrame:
     rise = counter_increment(F.col("quantity_sold"), F.lag("quantity_sold").over(dated_first))
     # Because both branches read the count, they share one scan and one shuffle.
     copies, day = F.col("copies"), F.col("extracted_at").cast("date")
-    dated = counted.where(copies > 0).withColumns({"rise": rise, "day": day}).hint("rebalance", "day")
+    measured = counted.where(copies > 0).withColumns({"rise": rise, "day": day})
+    dated = measured.hint("rebalance", "day")
     first_block = F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(COPIES_PER_BLOCK)) - 1))
     further = repeat_rows(counted, copies - COPIES_PER_BLOCK)
     rows = union_all(

@@ -33,6 +33,8 @@ from shelftally.sources.inputs import read_input
 from shelftally.sources.raw import RawTable
 from shelftally.sources.warehouse import FACT, Warehouse
 
+Attributes = Mapping[Dimension, Sequence[str]]
+
 
 class Star(ABC):
     """Facts and current dimension members.
@@ -79,13 +81,11 @@ class Star(ABC):
         """Add a dimension's current ``attributes`` to ``rows``, neither adding nor dropping any."""
         return lookup(rows, self.members(dimension, *attributes), list(dimension.identity))
 
-    def prepared(self, columns: Sequence[str], attributes: Mapping[Dimension, Sequence[str]]) -> Star:
+    def prepared(self, columns: Sequence[str], attributes: Attributes) -> Star:
         """This star, ready to give both facts with ``columns`` and members with ``attributes``."""
         return self
 
-    def described_facts(
-        self, columns: Sequence[str], attributes: Mapping[Dimension, Sequence[str]]
-    ) -> DataFrame:
+    def described_facts(self, columns: Sequence[str], attributes: Attributes) -> DataFrame:
         """The facts with ``columns``, and with the current ``attributes`` of each dimension."""
         star = self.prepared(columns, attributes)
         rows = star.facts(*columns, *(name for each in attributes for name in each.identity))
@@ -126,8 +126,8 @@ class RawStar(Star):
         staged = self._staged([*dimension.identity, *attributes, *RECENCY])
         return dimension.latest(staged, attributes).select(*dimension.identity, *attributes)
 
-    def prepared(self, columns: Sequence[str], attributes: Mapping[Dimension, Sequence[str]]) -> Star:
-        described = [name for each, names in attributes.items() for name in (*each.identity, *names)]
+    def prepared(self, columns: Sequence[str], attributes: Attributes) -> Star:
+        described = [c for each, names in attributes.items() for c in (*each.identity, *names)]
         wanted = [*SNAPSHOT_KEY, *RECENCY, *CONFLICT_ORDER, *columns, *described]
         return _StagedStar(materialize(self._staged(wanted)))
 

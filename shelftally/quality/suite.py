@@ -104,7 +104,8 @@ def check_changes(
     """
     fact, findings = warehouse.table(FACT), warehouse.table("test_findings")
     basis, changed = {"tests": repr(list(expectations)), "fact": fact.position()}, None
-    if findings.exists() and (last := Folder(warehouse.spark, findings.location())).has(_BASIS_FILE):
+    last = Folder(warehouse.spark, findings.location() or findings.path)
+    if last.has(_BASIS_FILE):
         last_basis = json.loads(last.read_text(_BASIS_FILE))
         if last_basis["tests"] == basis["tests"]:
             changed = fact.days_changed_since(*last_basis["fact"])

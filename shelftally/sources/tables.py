@@ -124,7 +124,7 @@ class Table:
 
 
 class PartitionedTable(Table):
-    """A table partitioned by columns that are never null. Writes touch only the parts they change."""
+    """A table partitioned by non-null columns. Writes touch only the parts that they change."""
 
     def __init__(
         self, spark: SparkSession, path: str, by: Sequence[str], inherited: DataFrame | None = None
@@ -165,7 +165,7 @@ class PartitionedTable(Table):
         return self.location()
 
     def replace_as_arranged(self, rows: DataFrame) -> None:
-        """As ``replace``, for rows that are already dealt out to tasks as they should be written."""
+        """As ``replace``, for rows that are already dealt out to the tasks that write them."""
         self._write_version(rows.write.partitionBy(self._by), rows.schema)
 
     def append(self, rows: DataFrame) -> None:
@@ -199,7 +199,7 @@ class PartitionedTable(Table):
         return rows, self.parts_of(rows)
 
     def _rewrite(self, stale: Sequence[Part], kept: DataFrame, rows: DataFrame) -> None:
-        """Reduce the ``stale`` parts to ``kept``, and add ``rows`` to whichever parts they are of."""
+        """Reduce the ``stale`` parts to ``kept``, and add ``rows`` to their own parts."""
         if not stale:
             self.append(rows)
             return
@@ -254,7 +254,7 @@ class DailyTable(PartitionedTable):
     def replace_where(
         self, rows: DataFrame, outdated: Column, within: Sequence[date] | None = None
     ) -> None:
-        """Put ``rows`` in place of the stored rows, of all days or ``within``, that meet ``outdated``.
+        """Put ``rows`` in place of the ``outdated`` rows of all days, or of those ``within``.
 
         Only days with outdated rows are rewritten, so a first load is a plain append.
         """
@@ -282,7 +282,12 @@ class LoadedTable(DailyTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, day: str, load: str, inherited: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        day: str,
+        load: str,
+        inherited: DataFrame | None = None,
     ):
         super().__init__(spark, path, day, inherited)
         self._load = load
@@ -344,7 +349,7 @@ class LoadedTable(DailyTable):
         journal.write_text(_entry_name(number, list(days_by_load)), json.dumps(days_by_load))
 
     def _entries(self) -> list[str]:
-        """The journal's entries. A table from before there were journals is scanned once for one."""
+        """The journal's entries. A table that has no journal yet is scanned once to start it."""
         version, schema = self._newest()
         if schema is None:
             return []

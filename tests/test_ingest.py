@@ -108,7 +108,8 @@ def test_a_day_without_records_is_audited_but_not_landed(spark, warehouse):
 
 def test_later_crawls_tell_a_shifted_product_from_a_withdrawn_one(spark):
     listed = [[1, 2, 3, 9], [3, 9], [1, 9]]
-    first_pages = [response(n, 1, 1, [{"id": i} for i in ids], on=n) for n, ids in enumerate(listed)]
+    records = [[{"id": product} for product in products] for products in listed]
+    first_pages = [response(n, 1, 1, page, on=n) for n, page in enumerate(records)]
     ends = [response(10 + n, 1, 2, [], on=n) for n in range(3)]
     assert rows_of(stats.missed_products(crawl_of(spark, first_pages + ends))) == [
         (day(1), 1, 1, "not_in_listing", "returned"),

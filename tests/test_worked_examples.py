@@ -192,10 +192,17 @@ EXAMPLES = {
             ("unknown", 0, 1, 1, 0, 0, 0),
         ],
     ),
-    analytics.revenue_bridge: Example("*", [("unknown", 40, 20, 10, 17, -10, 77)], tables=TWO_WEEKS),
+    analytics.revenue_bridge: Example(
+        "*", [("unknown", 40, 20, 10, 17, -10, 77)], tables=TWO_WEEKS
+    ),
     analytics.coverage_rate: Example(
         "*",
-        [(D0, 3, 5, 0.6), (D1, 3, 5, 0.6), *((day(n), 0, 5, 0.0) for n in (2, 3, 4)), (D5, 1, 5, 0.2)],
+        [
+            (D0, 3, 5, 0.6),
+            (D1, 3, 5, 0.6),
+            *((day(n), 0, 5, 0.0) for n in (2, 3, 4)),
+            (D5, 1, 5, 0.2),
+        ],
         f"full_date <= '{D5}'",
     ),
     analytics.coverage_revenue_alerts: Example(
@@ -329,7 +336,8 @@ EXAMPLES = {
         "revenue_estimate > 0 OR full_date IS NULL",
     ),
     analytics.product_detail_dataset: Example(
-        "quantity_sold product_name brand_id seller_name primary_category_path price revenue_estimate",
+        "quantity_sold product_name brand_id seller_name primary_category_path price"
+        " revenue_estimate",
         [
             (10, "lamp 2", 10, "Ann", "1/2", 100, 0),
             (14, "lamp 2", 10, "Ann", "1/2", 100, 400),
