@@ -16,7 +16,7 @@ from shelftally.operators.days import distinct_days
 from shelftally.operators.merge import sync_columns, union_all
 from shelftally.sources.files import Folder
 from shelftally.sources.inputs import read_input
-from shelftally.sources.schemas import DOUBLE, RAW_FILE, RAW_ROWS, TEXT, extended, schema_of
+from shelftally.sources.schemas import DOUBLE, RAW_FILE, RAW_ROWS, TEXT, extended
 
 # The two layouts of a raw folder: ``day=20260605/<parts>`` and ``<any name>_20260605.parquet``.
 _DAY_FOLDER = re.compile(r"day=(\d{8})")
