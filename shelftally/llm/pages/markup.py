@@ -18,12 +18,16 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | frozenset(
     "p ul ol li dl dt dd blockquote pre figure figcaption caption th address summary".split()
 )
-_FURNITURE_TAGS = frozenset("head nav header footer aside menu dialog form noscript template".split())
+_FURNITURE_TAGS = frozenset(
+    "head nav header footer aside menu dialog form noscript template".split()
+)
 _CONTAINER_TAGS = frozenset("main article section div center details table tr td".split())
 _ELEMENT_TAGS = PROSE_TAGS | _FURNITURE_TAGS | _CONTAINER_TAGS
 # Controls and embedded media may stand within a block, but their text is no part of it.
 _SILENT_TAGS = frozenset("button select svg canvas video audio object".split())
-_ADVERT_WORDS = frozenset("ad ads adsense advert adverts advertisement advertising sponsored".split())
+_ADVERT_WORDS = frozenset(
+    "ad ads adsense advert adverts advertisement advertising sponsored".split()
+)
 _BREAK_TAGS = frozenset("br hr body html fieldset legend hgroup".split())
 
 # Words in classes, ids and roles that name the parts of a site around an article.
