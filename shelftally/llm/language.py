@@ -23,7 +23,6 @@ from shelftally.llm.documents import whole_text
 from shelftally.llm.tasks import Batches, map_batches, text_function, text_slices
 from shelftally.llm.viterbi import best_labels
 from shelftally.llm.words import Words
-from shelftally.session import materialize
 
 UNDETERMINED = "und"
 
@@ -85,16 +84,18 @@ class LanguageModel:
         labelled = docs.where(F.col("lang").isNotNull())
         texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
         partial_counts = map_batches(texts, _count_features, "lang string, feature long, n double")
-        features = materialize(partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
-        found = features.select("lang").distinct().take(max_languages + 1)
-        if len(found) > max_languages:
+        features = partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n"))
+        entry = F.struct(F.col("feature").cast("int"), F.col("n").cast("float"))
+        per_language = features.groupBy("lang").agg(F.collect_list(entry).alias("features"))
+        table = per_language.orderBy("lang").limit(max_languages + 1).toArrow()
+        if len(table) > max_languages:
             raise ValueError(f"The lang column has more than {max_languages} values.")
-        languages = sorted(lang for (lang,) in found)
 
-        table = features.toArrow()
-        rows = pc.index_in(table["lang"], pa.array(languages, table["lang"].type))
+        languages = table["lang"].to_pylist()
         counts = np.zeros((len(languages), _N_SLOTS + _N_SCRIPTS), np.float32)
-        counts[rows.to_numpy(), table["feature"].to_numpy()] = table["n"].to_numpy()
+        for row, entries in zip(counts, table["features"]):
+            seen, n = map(np.asarray, entries.values.flatten())
+            row[seen] = n
         grams, letters = np.split(counts, [_N_SLOTS], axis=1)
         shares = grams / grams.sum(axis=1, keepdims=True)
         log_probabilities = np.log((1 - _SMOOTHING) * shares + _SMOOTHING / _N_SLOTS)
