@@ -1,20 +1,17 @@
 """Removing the passages that occur more than once in a corpus.
 
 1. Tasks compute the Rabin-Karp hash of every window of words, a slice of documents at a time.
-2. Spark deals the hashes into buckets, and each bucket counts its hashes.
+2. Spark deals the hashes into buckets and counts them there (``hash_counting``).
 3. The positions of repeated windows return to their slice and merge into maximal intervals.
 
-A slice sends each bucket one packet: hashes, and the gaps between their positions, about ten bytes
-a window. It counts its own repeats first and sends each hash once, so a passage that a third of all
-documents hold costs its bucket one entry per slice. Windows are equal if their 64-bit hashes and
-their buckets, which come from a second hash, are equal. Buckets are of bounded size, so about one
-window in 10**12 is mistaken for another, whatever the size of the corpus.
+Windows are taken as equal if their 64-bit hashes and their first buckets, which come from a second
+hash, are equal. That mistakes about one window in 10**12 in a corpus of gigabytes, and one in 10**9
+at 100 TB.
 """
 
 from __future__ import annotations
 
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.llm import arrays
+from shelftally.llm import arrays, hash_counting
 from shelftally.llm.documents import KEY_TYPE, document_key, whole_text
 from shelftally.llm.tasks import Batches, map_batches, text_function, text_slices
 from shelftally.llm.words import Words, string_array
@@ -32,12 +29,10 @@ from shelftally.session import materialize
 # A word takes two bytes or more, so a bucket holds at most 8 million windows, usually a third.
 _TEXT_BYTES_PER_BUCKET = 16 << 20
 _BUCKETS_PER_PARTITION = 4
+# The larger a slice is, the fuller are its packets.
+_SLICE_BYTES = 5 << 20
 
 _INTERVALS = "array<struct<start: bigint, end: bigint>>"
-_PACKET = (
-    "bucket long, slice long, hashes binary, positions binary,"
-    f" directory array<struct<key: {KEY_TYPE}, first_word: bigint>>"
-)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -56,79 +51,44 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     return rows.select("doc_id", "cut.*", "intervals")
 
 
-def repeated_intervals(docs: DataFrame, window: int = 35) -> DataFrame:
-    """Per document ``key`` that has any, the maximal ``intervals`` of words, ends exclusive."""
+def repeated_intervals(docs: DataFrame, window: int = 35, max_fan_out: int = 4096) -> DataFrame:
+    """Per document ``key`` that has any, the maximal ``intervals`` of words, ends exclusive.
+
+    A corpus that needs more than ``max_fan_out`` buckets reaches them in several shuffles.
+    """
     if window < 1:
         raise ValueError("A window has at least one word.")
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(n_bytes // _TEXT_BYTES_PER_BUCKET + 1, _BUCKETS_PER_PARTITION * partitions)
+    routing = hash_counting.Routing.to(n_buckets, max_fan_out)
     # The sort makes a repeated task cut the same slices, and puts copies into the same slice.
     texts = docs.select(document_key(), whole_text().alias("text"))
     texts = texts.sortWithinPartitions("key.text_hash", "key.doc_id")
-    hash_windows = partial(_hash_windows, window=window, n_buckets=n_buckets)
-    packets = map_batches(texts, hash_windows, _PACKET)
-    repeats = packets.groupBy("bucket").applyInArrow(_count_bucket, _PACKET)
-    intervals = repeats.groupBy("slice").applyInArrow(
-        lambda answers: _merge_windows(answers, window), f"key {KEY_TYPE}, intervals {_INTERVALS}"
+    hash_windows = partial(_hash_windows, window=window, fan_out=routing.fan_out)
+    answers = hash_counting.answer(map_batches(texts, hash_windows, hash_counting.PACKET), routing)
+    intervals = answers.groupBy("sender").applyInArrow(
+        lambda of_slice: _merge_windows(of_slice, window), f"key {KEY_TYPE}, intervals {_INTERVALS}"
     )
     return intervals.distinct()
 
 
-def _hash_windows(batches: Batches, window: int, n_buckets: int) -> Batches:
-    """Per slice: a packet for each bucket, and one with its directory and its own repeats."""
-    for slice_id, batch in enumerate(text_slices(batches), TaskContext.get().partitionId() << 32):
+def _hash_windows(batches: Batches, window: int, fan_out: int) -> Batches:
+    slices = text_slices(batches, max_bytes=_SLICE_BYTES)
+    for slice_id, batch in enumerate(slices, TaskContext.get().partitionId() << 24):
         words = Words.between_spaces(batch["text"])
         digests = map(xxhash.xxh3_128_digest, np.asarray(words.vocabulary.cast(pa.large_binary())))
         halves = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2).T
         starts = words.window_starts(window)
         hashes, routes = (arrays.rolling_hashes(h[words.codes], window)[starts] for h in halves)
-
-        repeats = arrays.repeated(hashes)
-        is_sent = np.ones(len(starts), bool)
-        is_sent[repeats] = False
-        is_sent[repeats[np.unique(hashes[repeats], return_index=True)[1]]] = True
-        entries = arrays.struct_array(key=batch["key"], first_word=words.bounds[:-1])
-        directory = arrays.list_array([0, len(entries)], entries)
-        yield _packets([-1 - slice_id], [slice_id], [None], [_pack(starts[repeats])], directory)
-
-        buckets = ((routes >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
-        sent = np.flatnonzero(is_sent)
-        sent = sent[np.argsort(buckets[sent], kind="stable")]
-        groups = [sent[low:high] for low, high in pairwise(arrays.run_bounds(buckets[sent]))]
-        yield _packets(
-            [int(buckets[group[0]]) for group in groups],
-            [slice_id] * len(groups),
-            [hashes[group].tobytes() for group in groups],
-            [_pack(starts[group]) for group in groups],
-            pa.nulls(len(groups), directory.type),
-        )
-
-
-def _count_bucket(packets: pa.Table) -> pa.Table:
-    """Answer each packet with the positions of its hashes that the bucket holds more than once."""
-    if packets["bucket"][0].as_py() < 0:
-        return packets
-    hashes = [np.frombuffer(packed, np.uint64) for packed in packets["hashes"].to_pylist()]
-    bounds = arrays.bounds_of([len(part) for part in hashes])
-    repeats = arrays.repeated(np.concatenate(hashes))
-    cuts = np.searchsorted(repeats, bounds)
-    answered = np.flatnonzero(np.diff(cuts))
-    asked = packets["positions"].to_pylist()
-    positions = [
-        _pack(_unpack(asked[i])[repeats[cuts[i] : cuts[i + 1]] - bounds[i]]) for i in answered
-    ]
-    bucket, slices, directory = (
-        packets[name].combine_chunks().take(answered) for name in ("bucket", "slice", "directory")
-    )
-    return pa.table(_packets(bucket, slices, [None] * len(answered), positions, directory))
+        directory = pa.table({"key": batch["key"], "first_word": words.bounds[:-1]})
+        yield hash_counting.deal(slice_id, hashes, starts, routes, range(fan_out), directory)
 
 
 def _merge_windows(answers: pa.Table, window: int) -> pa.Table:
     """Merge a slice's repeated windows that overlap or touch within a document."""
-    directory = answers["directory"].drop_null()[0].values
-    first_words = np.asarray(directory.field("first_word"))
-    starts = np.sort(np.concatenate([_unpack(part) for part in answers["positions"].to_pylist()]))
+    starts, directory = hash_counting.gather(answers)
+    first_words = directory["first_word"].to_numpy()
     owners = np.searchsorted(first_words, starts, "right") - 1
     stretches = np.cumsum(np.diff(starts, prepend=0) > window)
     runs = arrays.run_bounds(owners, stretches)
@@ -136,7 +96,7 @@ def _merge_windows(answers: pa.Table, window: int) -> pa.Table:
     intervals = arrays.struct_array(start=starts[runs[:-1]], end=starts[runs[1:] - 1] + window)
     owners = owners[runs[:-1]]
     bounds = arrays.run_bounds(owners)
-    keys = directory.field("key").take(owners[bounds[:-1]])
+    keys = directory["key"].take(owners[bounds[:-1]])
     return pa.table({"key": keys, "intervals": arrays.list_array(bounds, intervals)})
 
 
@@ -155,26 +115,3 @@ def _cut(texts: pa.Array, intervals: pa.ListArray) -> pa.StructArray:
         n_words=np.diff(words.bounds),
         n_removed=arrays.row_sums(end - start, bounds),
     )
-
-
-def _packets(buckets, slices, hashes, positions, directory) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "bucket": pa.array(buckets, pa.int64()),
-            "slice": pa.array(slices, pa.int64()),
-            "hashes": pa.array(hashes, pa.binary()),
-            "positions": pa.array(positions, pa.binary()),
-            "directory": directory,
-        }
-    )
-
-
-def _pack(positions: np.ndarray) -> bytes:
-    """Ascending positions as their gaps, after a byte that gives the width of a gap."""
-    gaps = np.diff(positions, prepend=0)
-    width = np.min_scalar_type(gaps.max(initial=0)).itemsize
-    return bytes([width]) + gaps.astype(f"<u{width}").tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(packed[1:], f"<u{packed[0]}"), dtype=np.int64)

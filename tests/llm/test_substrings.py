@@ -7,9 +7,9 @@ from hashlib import sha256
 import pytest
 
 from shelftally.llm import queries
-from shelftally.llm.substrings import remove_repeated_passages
+from shelftally.llm.substrings import remove_repeated_passages, repeated_intervals
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, words_of
-from tests.support import configured, rows_of
+from tests.support import rows_of
 
 
 def plain_kept(texts, width):
@@ -26,14 +26,22 @@ def test_random_texts_equal_brute_force_across_slices(spark, width):
     rng = random.Random(width)
     texts = [" ".join(rng.choices("abcdé", k=rng.randrange(120))) for _ in range(150)]
     texts += [*AWKWARD_TEXTS, prose(1, 100_000), prose(1, 50)]
-    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
-        found = by_id(remove_repeated_passages(documents(spark, texts), width))
+    found = by_id(remove_repeated_passages(documents(spark, texts).repartition(20), width))
     for doc_id, kept in enumerate(plain_kept(texts, width)):
         row, n_words = found[doc_id], len(words_of(texts[doc_id]))
         assert words_of(row["text"]) == kept
         assert (row["n_words"], row["n_removed"]) == (n_words, n_words - len(kept))
 
 
+@pytest.mark.parametrize("max_fan_out", [4, 8])
+def test_relaying_hashes_through_more_shuffles_changes_nothing(spark, max_fan_out):
+    rng = random.Random(0)
+    docs = documents(spark, [" ".join(rng.choices("abcde", k=n)) for n in range(150)])
+    direct = rows_of(repeated_intervals(docs, 7), "key.doc_id", "intervals")
+    relayed = repeated_intervals(docs.repartition(20), 7, max_fan_out)
+    assert direct and rows_of(relayed, "key.doc_id", "intervals") == direct
+
+
 def test_intervals_are_maximal_and_the_spacing_stays(spark):
     texts = ["keep\tthis a b c d e f\nand\n\nthis x y z", "a b c", "d e f x y z"]
     texts += ["A b c", "q q q q"]
