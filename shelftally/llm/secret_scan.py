@@ -44,7 +44,7 @@ class EntropyRules:
     classes: Sequence[tuple[str, float]] = (
         ("[0-9_/+-]+", 3.3),
         ("[0-9a-fA-F]+", 2.9),
-        ("[A-Za-z_/-]+", 4.1),
+        ("[A-Za-z_/-]+", 3.9),
         ("[A-Z0-9=]+|[a-z0-9]+", 3.6),
         (".+", 3.8),
     )
@@ -55,7 +55,7 @@ class EntropyRules:
         # A single word, words in camel case, and paths or names made of words and numbers.
         r"^([A-Z]?[a-z]+|[A-Z]+)$",
         r"^[a-z]*+(?:[A-Z][a-z]{2,}+)++$",
-        r"^[/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|v?[0-9]++)(?:[/_+-]++|$))++$",
+        r"^[/_-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9])[0-9]*+(?:[/_+-]++|$))++$",
     )
 
 

@@ -1,15 +1,16 @@
 """The corpus pipeline from end to end. The credential is made up for the test."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from shelftally.session import materialize
 from tests.llm.corpus import DOCUMENTS, by_id, prose
 from tests.support import frame, rows_of
 
-SCHEMA = f"{DOCUMENTS}, n_chars long"
-
 
 def write_folder(spark, folder, rows, items):
-    frame(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    docs = frame(spark, rows, DOCUMENTS).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     benchmark = frame(spark, list(enumerate(items)), "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

@@ -61,7 +61,8 @@ def test_random_runs_are_found_and_harmless_ones_left(spark):
         "Donaudampfschifffahrtsgesellschaft",
         "quickBrownFoxJumpsOverLazyDog",
         "/usr/local/share/quick-brown_fox/2024/jumps",
-        "41111111111111114242424242424242"[:22],
+        "com/questions/98765/how-to-parse-json-in-python3",
+        "4111111111111111424242",
         "A1" * 30,
     ]
     docs = documents(spark, [f"é {run} ." for run in secrets + harmless])
