@@ -37,8 +37,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder, and set ``n_chars`` to the text's length. All rows stay."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace secrets by a placeholder, and move ``n_chars`` with the length. All rows stay."""
+    n_chars, length = F.col("n_chars"), F.coalesce(F.length("text"), F.lit(0))
+    redacted = redact_secrets(docs.withColumn("n_chars", n_chars - length))
+    return redacted.withColumn("n_chars", n_chars + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
