@@ -19,7 +19,7 @@ BITS = 64
 
 # The seed of Spark's xxhash64, so that a shingle has the same hash here and in SQL.
 _SEED = 42
-_BITS_OF_BYTE = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(float)
+_BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 
 def text_fingerprint(text: Column, shingle_words: int) -> Column:

@@ -19,8 +19,12 @@ from shelftally.llm.arrays import bounded_runs
 from shelftally.session import shared_folder
 from shelftally.sources.files import Folder
 
-# A kernel sees this much text at once, or one longer text. Its arrays take about 20 times as much.
-SLICE_BYTES = 4 << 20
+# A kernel sees this much text at once, or one longer text. Its arrays take about 30 times as much.
+SLICE_BYTES = 2 << 20
+
+# A batch is held by both the JVM and its worker, outside the heap. Spark's own limit is 64 MiB.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 19
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -31,7 +35,7 @@ _supply_lock = threading.Lock()
 
 def text_function(kernel: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that calls ``kernel(texts, *other_columns)`` on slices of the rows."""
-    _supply_library(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def sliced(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(columns), names=[str(i) for i in range(len(columns))])
@@ -42,7 +46,7 @@ def text_function(kernel: Callable[..., pa.Array], result_type: str) -> Callable
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``rows.mapInArrow`` for a function of this library."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -50,10 +54,28 @@ def text_slices(
     batches: Batches, column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The rows in order, in batches of at most ``max_bytes`` of text or of one longer text."""
-    for batch in batches:
+    for batch in _joined(batches, max_bytes):
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for run in bounded_runs(sizes, max_bytes):
             yield batch[run]
+        pa.default_memory_pool().release_unused()
+
+
+def _joined(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if waiting and sum(each.nbytes for each in [*waiting, batch]) > max_bytes:
+            yield pa.concat_batches(waiting)
+            waiting = []
+        waiting.append(batch)
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _supply_library(spark)
 
 
 def _supply_library(spark: SparkSession) -> None:

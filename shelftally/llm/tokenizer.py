@@ -11,12 +11,13 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cache, cached_property, lru_cache
-from itertools import chain, pairwise, repeat
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -30,7 +31,8 @@ Encoded = tuple[np.ndarray, np.ndarray]
 # For each boundary that no token can cross, by its offset in the text, the tokens before it.
 Boundaries = dict[int, int]
 
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 500_000
+_CACHE_SLOTS = 1 << 21
 _WORDS_PER_CALL = 256
 
 # The steps of a tokenizer's definition, with the settings that matter, under which a word has the
@@ -147,44 +149,50 @@ def _load(file: TokenizerFile) -> JsonEncoder | PieceEncoder:
 
 
 class _WordCache:
-    """Encodes texts word by word, and asks the library only about words it has not kept."""
+    """Encodes texts word by word, and asks the library only about words it has not kept.
+
+    The first words met are kept in Arrow arrays, which take a third of the memory of a dict. A
+    word's hash points to the one entry that may be it.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._entries: dict[bytes, int] = {}
-        self._ids, self._bounds = _flatten([])
+        self._entry_of_slot = np.zeros(_CACHE_SLOTS, np.int32)
+        self._words = pa.array([""], pa.large_string())
+        self._ids = pa.array([[]], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Encoded:
         data, text_bounds = utf8_bytes(texts)
         cuts = _word_cuts(data, text_bounds)
         words = string_array(data, cuts).dictionary_encode()
-        entries, ids, bounds = self._look_up(words.dictionary)
-        codes = np.asarray(words.indices).astype(np.intp)
-        sizes = (bounds[entries + 1] - bounds[entries])[codes]
-        text_ids = ids[arrays.ranges(bounds[entries][codes], sizes)]
-        return text_ids, arrays.bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
-
-    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's row in a table of ids: the kept words, followed by the new ones."""
-        keys = np.asarray(words.cast(pa.large_binary()))
-        entries = np.fromiter(map(self._entries.get, keys, repeat(-1)), np.int64, len(keys))
-        new = np.flatnonzero(entries < 0)
+        of_words = self._look_up(words.dictionary).take(words.indices)
+        bounds = np.asarray(of_words.offsets, np.int64)[np.searchsorted(cuts, text_bounds)]
+        return np.asarray(of_words.values), bounds
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        hashes = map(xxhash.xxh32_intdigest, np.asarray(words.cast(pa.large_binary())))
+        slots = np.fromiter(hashes, np.int64, len(words)) % _CACHE_SLOTS
+        entries = self._entry_of_slot[slots]
+        is_known = np.asarray(pc.equal(self._words.take(entries), words))
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
         is_plain = np.asarray(pc.match_substring_regex(words.take(new), r"^ \pL+$"))
-        parts = [(self._ids, self._bounds)]
-        for group, encode in ((new[is_plain], _encode_joined), (new[~is_plain], _encode_each)):
+        plain, others = new[is_plain], new[~is_plain]
+
+        parts = [self._ids.take(entries[known])]
+        for group, encode in ((plain, _encode_joined), (others, _encode_each)):
             strings = np.asarray(words.take(group)).tolist()
             for start in range(0, len(strings), _WORDS_PER_CALL):
-                parts.append(encode(self._tokenizer, strings[start : start + _WORDS_PER_CALL]))
-        new = np.concatenate([new[is_plain], new[~is_plain]])
-        entries[new] = len(self._entries) + np.arange(len(new))
-        ids = np.concatenate([ids for ids, _ in parts])
-        bounds = arrays.bounds_of(np.concatenate([np.diff(bounds) for _, bounds in parts]))
-
-        kept = new[: _CACHED_WORDS - len(self._entries)]
-        self._entries.update(zip(keys[kept], entries[kept].tolist()))
-        self._bounds = bounds[: len(self._entries) + 1]
-        self._ids = ids[: self._bounds[-1]]
-        return entries, ids, bounds
+                ids, bounds = encode(self._tokenizer, strings[start : start + _WORDS_PER_CALL])
+                parts.append(arrays.list_array(bounds, ids))
+        order = np.argsort(np.concatenate([known, plain, others]), kind="stable")
+        ids = pa.concat_arrays(parts).take(order)
+
+        kept = new[entries[new] == 0][: _CACHED_WORDS - len(self._words)]
+        if len(kept):
+            self._entry_of_slot[slots[kept]] = len(self._words) + np.arange(len(kept))
+            self._words = pa.concat_arrays([self._words, words.take(kept)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
+        return ids
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
