@@ -21,7 +21,11 @@ def listed_records(parsed: DataFrame) -> DataFrame:
     """The records of parsed responses, with their page, ``response_id`` and ``page_position``."""
     place = (*pages.PAGE, "response_id")
     items = parsed.select(*place, F.posexplode("items").alias("offset", "item"))
-    return items.select(*place, (F.col("offset") + 1).alias("page_position"), "item.*")
+    records = items.select(*place, (F.col("offset") + 1).alias("page_position"), "item.*")
+    texts = [field.name for field in records.schema if field.dataType == TEXT]
+    restored = F.transform(F.array(*texts).cast("array<string>"), unescape_wide_characters)
+    by_name = {name: F.get("_texts", position) for position, name in enumerate(texts)}
+    return records.withColumn("_texts", restored).withColumns(by_name).drop("_texts")
 
 
 def first_records(records: DataFrame) -> DataFrame:
@@ -29,11 +33,7 @@ def first_records(records: DataFrame) -> DataFrame:
 
     ``records`` are the ``listed_records`` of kept pages. Those without an id count as one product.
     """
-    first = first_per_key(records, ["crawl_day", "id"], ["category_id", "page", "page_position"])
-    texts = [field.name for field in records.schema if field.dataType == TEXT]
-    restored = F.transform(F.array(*texts).cast("array<string>"), unescape_wide_characters)
-    by_name = {name: F.get("_texts", position) for position, name in enumerate(texts)}
-    return first.withColumn("_texts", restored).withColumns(by_name).drop("_texts")
+    return first_per_key(records, ["crawl_day", "id"], ["category_id", "page", "page_position"])
 
 
 def as_raw_rows(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelftally.functions import keys
 from shelftally.models import facts
 from shelftally.models.dimensions import DIMENSIONS
+from shelftally.operators.days import distinct_days
 from shelftally.operators.dedup import first_per_key
 from shelftally.operators.merge import union_all
 from shelftally.plans import build
@@ -80,9 +81,10 @@ def daily_loads(warehouse: Warehouse) -> DataFrame:
     loads = first_per_key(staged, ["run_day"], [F.desc("entry")]).select(
         F.col("run_day").alias("file_day"), "staged_rows", "new_products"
     )
-    units = F.col(facts.INCREMENT)
+    table, units = warehouse.table(FACT), F.col(facts.INCREMENT)
+    dates = {day for load in distinct_days(staged, "run_day") for day in table.days_of_load(load)}
     added = (
-        warehouse.read(FACT)
+        table.read_days(sorted(dates))
         .groupBy("file_day")
         .agg(
             F.count("*").alias("fact_rows"),

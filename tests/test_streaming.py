@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shelftally.functions import json_text
 from shelftally.ingest.snapshot import as_raw_rows, land_crawl
 from shelftally.models.dimensions import PRODUCT
 from shelftally.models.staging import stage
@@ -135,6 +136,14 @@ def test_a_retry_admits_and_withdraws_later_pages(spark, root):
         assert rows_of(job.result(), "id") == expected
 
 
+def test_a_record_logged_by_an_earlier_process_comes_out_unchanged(spark, root, monkeypatch):
+    job = ListingIngest(spark, root, crawl_of(spark, []))
+    process(job, [response(1, 1, 2, [{"id": 8, "name": "a\\b"}])], 0)
+    monkeypatch.setattr(json_text, "_MARK", "another")
+    process(job, [response(2, 1, 1, [{"id": 7}])], 1)
+    assert rows_of(job.result(), "id", "name") == [(7, None), (8, "a\\b")]
+
+
 def rewritten_by(job, history, batch):
     """Per table, the partitions that lost a file to ``batch``, and then the number of new files."""
     process(job, history, 0)
