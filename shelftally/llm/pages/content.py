@@ -154,10 +154,19 @@ def _inner_container(node: Node, weights: dict[Node, float], is_root: bool) -> N
         return None
     if _holds(heaviest, "h1"):
         return heaviest
-    own_prose = ("p",) if is_root else ("p", "h1")
-    has_own_prose = any(tag_of(part.label) in own_prose and _has_data(part) for part in parts)
-    has_subheading = not is_root and any(part.label in HEADINGS - {"h1"} for part in parts)
-    return None if heaviest.repeats or has_own_prose or has_subheading else heaviest
+    is_spread = heaviest.repeats or any(_continues(part, heaviest, is_root) for part in parts)
+    return None if is_spread else heaviest
+
+
+def _continues(part: Node, heaviest: Node, is_root: bool) -> bool:
+    """Whether a part beside the heaviest one shows that the article is not confined to that."""
+    tag = tag_of(part.label)
+    if part is heaviest or _is_furniture(part) or (is_root and tag != "p"):
+        return False
+    if tag == "p" or tag in HEADINGS:
+        return tag not in ("p", "h1") or _has_data(part)
+    are_paragraphs = str(part) == str(heaviest) == f"div({TEXT})"
+    return are_paragraphs and _has_data(part) and not part.children[0].slot.link_chars
 
 
 def _content_slots(node: Node) -> Iterator[Node]:

@@ -23,7 +23,7 @@ TEXT = "#text"
 GROUP = "#group"
 
 # Without a class, these may be different parts of a layout, so a few of them are not yet a list.
-_LAYOUT_LABELS = frozenset({"div", "table", "tr", "td"})
+_LAYOUT_LABELS = frozenset({"article", "div", "table", "tr", "td"})
 _LAYOUT_PARTS = 8
 _MAX_ALIGNMENT_CELLS = 10_000
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.llm.arrays import bounded_runs
-from shelftally.session import shared_folder
+from shelftally.session import shared_folder, split_hot_keys
 from shelftally.sources.files import Folder
 
 # A kernel sees this much text at once, or one longer text. Its arrays take about 30 times as much.
@@ -75,6 +75,7 @@ def _joined(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
 def _prepare(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    split_hot_keys(spark)
     _supply_library(spark)
 
 

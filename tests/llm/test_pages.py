@@ -101,6 +101,8 @@ def test_a_lone_page_is_judged_by_its_markup(layout):
         ("<div class=post-header><h1>a</h1><p>by me</div><div><p>the body</div>", "a\nthe body"),
         ("<header><h1>site</h1></header><div><p>the body</div>", "the body"),
         pytest.param(f"<p>a&#{'9' * 5000};", "a\N{REPLACEMENT CHARACTER}", id="huge reference"),
+        ("<div class=x><div>first</div><div>and second</div></div>", "first\nand second"),
+        ("<article><h1>a</h1><p>body</article><article><p>a reader</article>", "a\nbody"),
         ("plain text", "plain text"),
         ("<p>cut <a href=", "cut"),
         ("<nav>menu</nav><footer>legal</footer>", ""),
