@@ -60,6 +60,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # No character has such a number, and Python refuses to convert the longest ones.
 _LONG_NUMBER = re.compile(r"&#[0-9]{100,}")
+# What makes "post-4711" one page's name, unlike "col-8", and what a label may not contain.
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]{3,}|[0-9]{5,}|[^\w-]")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
@@ -98,7 +100,7 @@ def _label(tag: str, attributes: str) -> str:
     # An article's later classes, such as "tag-social", are about its subject rather than its role.
     telling = names[:1] if tag in ("main", "article") else names
     is_named = tag not in HEADINGS and not _words([*telling, role]).isdisjoint(_FURNITURE_WORDS)
-    name = "." + re.sub(r"[^A-Za-z_-]", "", names[0]) if names else ""
+    name = "." + _SERIAL_NUMBER.sub("", names[0]) if names else ""
     return tag + name + FURNITURE * (tag in _FURNITURE_TAGS or is_hidden or is_named)
 
 

@@ -16,6 +16,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -122,7 +123,8 @@ def fold_repeats(siblings: list[Node]) -> list[Node]:
     """Make a group of each stretch of one page's siblings within which some kind of node recurs."""
     if len({node.label for node in siblings}) == len(siblings):
         return siblings
-    kinds = [str(node) if node.label in _LAYOUT_LABELS else node.label for node in siblings]
+    siblings = [node for _, run in groupby(siblings, _kind) for node in _fold_records(list(run))]
+    kinds = list(map(_kind, siblings))
     counts, last = Counter(kinds), {kind: index for index, kind in enumerate(kinds)}
     folded, start, end = [], 0, 0
     for index, (node, kind) in enumerate(zip(siblings, kinds)):
@@ -181,6 +183,19 @@ def prune(wrapper: Node, max_slots: int) -> Node:
     return wrapper
 
 
+def _kind(node: Node) -> str | Node:
+    """What siblings have in common if they are turns of one repetition."""
+    if node.label == GROUP:
+        return node
+    return str(node) if node.label in _LAYOUT_LABELS else node.label
+
+
+def _fold_records(run: list[Node]) -> list[Node]:
+    """Neighbours with the same several fields are a list, however few they are."""
+    is_list = len(run) > 1 and run[0].label in _LAYOUT_LABELS and len(run[0].children) > 1
+    return [_group(run)] if is_list else run
+
+
 def _group(nodes: list[Node]) -> Node:
     members: dict[str, Node] = {}
     for node in nodes:
@@ -218,6 +233,8 @@ def _absorb_surplus(entries: list[tuple[Node, bool]]) -> list[tuple[Node, bool]]
 def _repeats(neighbour: Node, node: Node) -> bool:
     if any(all(n.slot.is_template for n in side.walk() if n.slot) for side in (neighbour, node)):
         return False
+    if neighbour.label != GROUP:
+        return str(neighbour).rstrip("?") == str(node).rstrip("?")
     known = {member.label: _structure(member) for member in neighbour.members()}
     return all(_structure(member) <= known.get(member.label, set()) for member in node.members())
 

@@ -34,6 +34,8 @@ LAYOUTS = {
     "<div class=r><h3>Readers say</h3>{comments}</div></div><div class=t>{legal}</div>",
     "no names": "<div><ul>{menu}</ul></div><div><h1>{title}</h1></div><div>{body}</div>"
     "<div><p>{legal}</p></div>",
+    "numbered names": "<div class=col-2><p>{legal}</div><div class=col-8><h1>{title}</h1>{body}"
+    "</div><div class=col-3><p>{aside}</div>",
     "flat": "<ul>{menu}</ul><h1>{title}</h1>{body}<div>{legal}</div>",
     "table in a form": "<form><table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}"
     "<tr><td colspan=2>{legal}</table></form>",
@@ -77,6 +79,12 @@ def test_a_host_s_wrapper_finds_its_articles(layout):
     assert tuple(main_text(parse(page), wrapper) for page in pages) == articles
 
 
+def test_an_occasional_notice_is_optional_rather_than_a_repeat_of_the_article():
+    article = "<div><p>{0} one<p>{0} two</div>"
+    wrapper = wrapper_of(article.format("a"), "<div><p>notice</div>" + article.format("b"))
+    assert str(wrapper) == "html(div(p(#text))? div((p(#text))+))"
+
+
 def test_headings_and_table_heads_that_every_article_has_stay():
     page = "<div><section><h2>Facts</h2><table><tr><th>Size<td>{}</table></section></div>"
     pages = [page.format(number) for number in range(9)]
