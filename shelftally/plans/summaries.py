@@ -42,12 +42,16 @@ def build_day_with_changes(
 ) -> DataFrame:
     """Build the day and count, per table, the keys before, inserted, matched and after.
 
-    This reads every stored key twice, which ``build.build_day`` spares itself.
+    Only the fact's dates that the load touches are compared before and after. The keys of the
+    others are counted once for the totals, which ``build.build_day`` spares itself.
     """
     build.stage_day(warehouse, run_day, raw)
+    fact, staged = warehouse.table(FACT), warehouse.read(STAGING)
+    dated = staged.select(F.col("extracted_at").cast("date").alias("day"))
+    touched = sorted({*distinct_days(dated, "day"), *fact.days_of_load(run_day)})
     stored, batch = F.col("stored"), F.col("batch")
     planned = materialize(
-        union_all([_stored_keys(warehouse, _MERGED_KEYS), _batch_keys(warehouse.read(STAGING))])
+        union_all([_stored_keys(warehouse, _MERGED_KEYS, touched), _batch_keys(staged)])
         .groupBy("table_name", "key")
         .agg((F.count(stored) > 0).alias("stored"), (F.count(batch) > 0).alias("batch"))
         .groupBy("table_name")
@@ -58,8 +62,12 @@ def build_day_with_changes(
         )
     )
     build.finish_day(warehouse, run_day)
-    after = _stored_keys(warehouse, _MERGED_KEYS).groupBy("table_name")
-    return planned.join(after.agg(F.count_distinct("key").alias("keys_after")), "table_name")
+    after = _stored_keys(warehouse, _MERGED_KEYS, touched).groupBy("table_name")
+    counts = planned.join(after.agg(F.count_distinct("key").alias("keys_after")), "table_name")
+    untouched = fact.read_days(sorted(set(fact.days()).difference(touched)))
+    unchanged = untouched.agg(F.count_distinct("snapshot_id")).scalar()
+    more = F.when(F.col("table_name") == FACT, unchanged).otherwise(0)
+    return counts.withColumns({name: F.col(name) + more for name in ("keys_before", "keys_after")})
 
 
 def merge_actions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
@@ -95,11 +103,18 @@ def daily_loads(warehouse: Warehouse) -> DataFrame:
     return loads.join(added, "file_day", "left").fillna(0)
 
 
-def _stored_keys(warehouse: Warehouse, table_keys: dict[str, str]) -> DataFrame:
+def _stored_keys(
+    warehouse: Warehouse, table_keys: dict[str, str], fact_days: list[date] | None = None
+) -> DataFrame:
     """The stored keys, and one row without a key per table so that empty tables are reported."""
+
+    def read(name: str) -> DataFrame:
+        in_full = name != FACT or fact_days is None
+        return warehouse.read(name) if in_full else warehouse.table(FACT).read_days(fact_days)
+
     names = F.explode(F.lit(list(table_keys))).alias("table_name")
     stored = (
-        warehouse.read(name).select(
+        read(name).select(
             F.lit(name).alias("table_name"),
             F.col(key).cast("long").alias("key"),
             F.lit(True).alias("stored"),
