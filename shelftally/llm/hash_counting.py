@@ -77,7 +77,11 @@ def answer(packets: DataFrame, routing: Routing) -> DataFrame:
     lanes = routing.fan_out ** (routing.steps - 1)
     shared_lane = F.pmod(F.xxhash64("sender"), F.lit(lanes))
     lane = F.when(F.col("bucket") == _OWN, F.col("sender")).otherwise(shared_lane)
-    groups = packets.withColumn("lane", lane).groupBy("bucket", "lane")
+    # Buckets are few and equally large, so dealing them in turn is more even than hashing them.
+    partitions = int(packets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.col("bucket") + F.hash(lane), F.lit(partitions)).cast("int")
+    dealt = packets.withColumns({"task": task, "lane": lane}).repartitionById(partitions, "task")
+    groups = dealt.groupBy("task", "bucket", "lane")
     if routing.steps == 1:
         return groups.applyInArrow(_count, PACKET)
     relayed = groups.applyInArrow(lambda group: _relay(group, routing, lanes), PACKET)
