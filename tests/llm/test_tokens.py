@@ -14,10 +14,10 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shelftally.llm import queries
+from shelftally.llm import queries, tokenizer
 from shelftally.llm.token_counts import count_tokens
 from shelftally.llm.token_store import Shard, TokenStore
-from shelftally.llm.tokenizer import TokenizerFile
+from shelftally.llm.tokenizer import JsonEncoder, TokenizerFile
 from shelftally.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose
 from tests.support import configured, rows_of
@@ -35,8 +35,8 @@ def library(name):
     content = TokenizerFile.read(name).content
     if name == PIECES:
         return lambda text, p=SentencePieceProcessor(model_proto=content): p.encode(text or "")
-    tokenizer = Tokenizer.from_buffer(content)
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+    loaded = Tokenizer.from_buffer(content)
+    return lambda text: loaded.encode(text or "", add_special_tokens=False).ids
 
 
 def encoded(file, texts):
@@ -57,6 +57,14 @@ def test_encoding_word_by_word_gives_the_library_s_ids(name):
     check()
 
 
+def test_a_full_and_colliding_word_cache_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizer, "_CACHED_WORDS", 100)
+    monkeypatch.setattr(tokenizer, "_CACHE_SLOTS", 64)
+    encoder = JsonEncoder(TokenizerFile.read(BYTES).content)
+    for text in map(prose, [1, 2, 3, 1, 2, 3]):
+        assert encoder.encode(pa.array([text]))[0].tolist() == library(BYTES)(text)
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     definition = json.loads(TokenizerFile.read(BYTES).content)
     definition["pre_tokenizer"]["add_prefix_space"] = True
