@@ -5,7 +5,7 @@ import pytest
 from shelftally.cli import TESTS_FAILED, main
 from shelftally.sources.inputs import Crawl
 from shelftally.sources.warehouse import FACT
-from tests.support import rows_of
+from tests.support import day, raw_frame, rows_of, sighting
 
 DAILY_SALES = """
     SELECT d.full_date, sum(f.estimated_sold_increment) AS units, sum(v.revenue_estimate) AS revenue
@@ -38,6 +38,16 @@ def test_carrying_on_from_an_earlier_deployment(spark, run, data_dir, warehouse)
     assert not fact.where("estimated_sold_increment > 0").isEmpty()
 
 
+def test_importing_under_other_names_and_deduplicating(spark, run, warehouse, tmp_path):
+    rows = raw_frame(spark, [sighting(1, 0, is_verified=1)] * 2)
+    renamed = rows.withColumnRenamed("is_verified", "trusted")
+    renamed.write.parquet(f"{tmp_path}/raw_products.parquet")
+    run("import-raw", "--input", tmp_path, "--rename", "trusted=is_verified")
+    run("build", "--day", day(0))
+    run("deduplicate")
+    assert rows_of(warehouse.read(FACT), "is_verified") == [(True,)]
+
+
 def test_a_report_before_any_build_says_what_is_missing(run):
     with pytest.raises(SystemExit, match="no table at"):
         run("report", "daily_sales")
