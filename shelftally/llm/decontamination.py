@@ -1,9 +1,9 @@
 """Finding the benchmark items that have leaked into documents.
 
-A window is a run of a document's shingles that is exactly as long as some item. Windows and items
-get SimHash fingerprints; a multi-index over blocks of their bits (Norouzi et al., "Fast Search in
-Hamming Space with Multi-Index Hashing", 2012) finds every pair within a radius; and the exact
-weighted Jaccard similarity of their shingles decides.
+A window is a run of a document's shingles that is as long as some item, or all of a document that
+is shorter. Windows and items get SimHash fingerprints; a multi-index over blocks of their bits
+(Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012) finds every pair
+within a radius; and the exact weighted Jaccard similarity of their shingles decides.
 
 Most windows share nothing with the benchmark. A bitmap of bounded size tells which shingles may
 belong to an item, which limits a window's similarity from above, and only the windows that can
@@ -66,7 +66,7 @@ def benchmark_matches(
 
     These describe the most similar window, the first one if several tie, in code points.
     ``benchmark`` has ``item_id`` and ``text``. An item that is null or shorter than one shingle
-    matches nothing, and neither does a document that is shorter than the item.
+    matches nothing. A document that is shorter than an item is compared with it as a whole.
     """
     profile = text_function(
         partial(_item_profiles, width=matching.shingle_words),
@@ -190,12 +190,16 @@ class _Shingles:
     def text_of(self, shingles: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, shingles, "right") - 1
 
+    def clipped(self, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        """How many of ``sizes`` shingles from ``starts`` lie within the same text."""
+        return np.minimum(sizes, self.bounds[self.text_of(starts) + 1] - starts)
+
     def char_spans(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first, last = self._first[starts], self._first[starts + sizes - 1] + self._width - 1
         return self._words.char_spans(self._kept[first], self._kept[last])
 
     def profiles(self, starts: np.ndarray, sizes: np.ndarray) -> dict:
-        """The size, fingerprint and bag of each window.
+        """The fingerprint and bag of each window.
 
         The second, third... occurrence of a shingle is an element of its own in the bag, so the
         intersection of two bags as sets is their intersection as multisets.
@@ -208,7 +212,6 @@ class _Shingles:
         numbered = arrays.scramble(hashes + arrays.ranges(np.zeros_like(equals), equals))
         elements = numbered.view(np.int64) & ~_WEIGHT_MASK | self.weights[members]
         return {
-            "size": sizes,
             "fingerprint": simhash.window_fingerprints(self.hashes, self.weights, starts, sizes),
             "bag": arrays.list_array(bounds, elements),
         }
@@ -232,6 +235,7 @@ def _item_profiles(texts: pa.Array, width: int) -> pa.StructArray:
     sized = _sized_marks(shingles.hashes, np.repeat(sizes, sizes))
     marks = np.column_stack([shingles.hashes, sized]).ravel().view(np.int64)
     return arrays.struct_array(
+        size=sizes,
         **shingles.profiles(shingles.bounds[:-1], sizes),
         marks=arrays.list_array(2 * shingles.bounds, marks),
     )
@@ -258,19 +262,20 @@ class _Screen:
         return cls(sorted(sizes), bitmap)
 
     def windows(self, shingles: _Shingles, min_share: float) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and sizes of the windows with ``min_share`` of their weight in the bitmap."""
+        """Start and item size of each window with ``min_share`` of its weight in the bitmap."""
         known = np.flatnonzero(self._holds(shingles.hashes))
         all_weight = arrays.bounds_of(shingles.weights)
         found = [np.zeros((2, 0), np.int64)]
         for size in self.sizes:
             hits = known[self._holds(_sized_marks(shingles.hashes[known], size))]
             owners = shingles.text_of(hits)
+            first, stop = shingles.bounds[owners], shingles.bounds[owners + 1]
             # Each window is listed once, by the first hit that it holds.
             after_previous = np.concatenate([[0], hits + 1])[:-1]
-            low = np.maximum.reduce([hits - size + 1, after_previous, shingles.bounds[owners]])
-            high = np.minimum(hits, shingles.bounds[owners + 1] - size)
+            low = np.maximum.reduce([hits - size + 1, after_previous, first])
+            high = np.minimum(hits, np.maximum(stop - size, first))
             starts = arrays.ranges(low, np.maximum(high - low + 1, 0))
-            edges = np.stack([starts, starts + size])
+            edges = np.stack([starts, starts + shingles.clipped(starts, size)])
             hit_weight = arrays.bounds_of(shingles.weights[hits])[np.searchsorted(hits, edges)]
             share = np.diff(hit_weight, axis=0)[0] / np.diff(all_weight[edges], axis=0)[0]
             starts = starts[share >= min_share]
@@ -288,8 +293,8 @@ def _scan(batches: Batches, screen: Broadcast, matching: Matching) -> Batches:
         all_starts, all_sizes = screen.value.windows(shingles, matching.min_similarity)
         for run in arrays.bounded_runs(all_sizes, _SHINGLES_AT_ONCE):
             starts, sizes = all_starts[run], all_sizes[run]
-            start, end = shingles.char_spans(starts, sizes)
+            lengths = shingles.clipped(starts, sizes)
+            start, end = shingles.char_spans(starts, lengths)
             keys = batch["key"].take(shingles.text_of(starts))
-            yield pa.record_batch(
-                {"key": keys, "start": start, "end": end, **shingles.profiles(starts, sizes)}
-            )
+            places = {"key": keys, "start": start, "end": end, "size": sizes}
+            yield pa.record_batch(places | shingles.profiles(starts, lengths))

@@ -33,7 +33,7 @@ def best_similarity(text, item):
 
     ours, theirs = shingles_of(text), Counter(shingles_of(item))
     size = theirs.total()
-    windows = [Counter(ours[i : i + size]) for i in range(len(ours) - size + 1)]
+    windows = [Counter(ours[i : i + size]) for i in range(max(len(ours) - size, 0) + 1)]
     return max((weight(w & theirs) / weight(w | theirs) for w in windows), default=0)
 
 
@@ -57,6 +57,17 @@ def test_leaks_are_found_in_any_case_and_punctuation(spark):
     assert [leaks[i][found[i][2] : found[i][3]] for i in (1, 4, 5)] == [item, item, chinese]
 
 
+def test_a_document_that_is_most_of_an_item_is_a_leak(spark):
+    item = prose("item", 60)
+    words = item.split()
+    parts = words[:-1], words[2:-2], words[:30], words[30:], words[:5]
+    texts = [" ".join(part) for part in parts]
+    found = benchmark_matches(documents(spark, texts).coalesce(1), benchmark_of(spark, [item]))
+    assert rows_of(found, "key.doc_id", "start", "end", "similarity") == [
+        (i, 0, len(texts[i]), pytest.approx(best_similarity(texts[i], item))) for i in (0, 1)
+    ]
+
+
 def test_the_screen_loses_no_window_that_brute_force_accepts(spark):
     rng = random.Random(0)
     items = [prose(i, rng.randint(25, 70)) for i in range(8)] + ["tick tock " * 15]
