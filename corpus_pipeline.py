@@ -3,10 +3,15 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it kept. All but the last return the columns they were given, extra ones
 included. An empty input gives an empty output.
+
+    python corpus_pipeline.py --input /data/corpus --output /data/training
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +22,12 @@ from shelftally.llm.quality import keep_good_documents
 from shelftally.llm.queries import COUNTING_TOKENIZER
 from shelftally.llm.secret_scan import redact_secrets
 from shelftally.llm.tokenizer import TokenizerFile
-from shelftally.session import materialize
+from shelftally.session import build_session, scratch_folder, scratch_scope
+from shelftally.sources.files import Folder
 from shelftally.sources.inputs import read_input
+from shelftally.sources.tables import Table
+
+_INPUT_FILE = "_input.txt"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +67,48 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs = read_input(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """The batches of the folder's documents, built in a scratch folder."""
+    *_, batches = build(spark, sf_dir, scratch_folder(spark)).values()
+    return batches.read()
+
+
+def build(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, Table]:
+    """Apply the stages to the folder's documents, and return each stage's table by its name.
+
+    Each result is written as Parquet under ``output_dir`` and reread by the next stage. The token
+    positions in ``packing`` refer to the texts in ``secret_scans``. A stopped run resumes at its
+    first unfinished stage, so changed documents need a new output folder. One that was built from
+    another data folder is refused.
+    """
+    output = Folder(spark, output_dir)
+    _claim(output, Folder(spark, sf_dir).path)
+    tables, docs, is_stale = {}, read_input(spark, sf_dir, "documents"), False
+    for name, stage in STAGES:
+        table = tables[name] = Table(spark, f"{output.path}/{name}")
+        is_stale = is_stale or not table.exists()
+        if is_stale:
+            with scratch_scope():
+                table.replace(stage(spark, docs, sf_dir))
+        docs = table.read()
+    return tables
+
+
+def _claim(output: Folder, source: str) -> None:
+    if not output.has(_INPUT_FILE):
+        output.write_text(_INPUT_FILE, source)
+    elif (earlier := output.read_text(_INPUT_FILE)) != source:
+        raise ValueError(f"{output.path} was built from {earlier}. Choose a new output folder.")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build or resume a corpus, and print each stage's rows and folder."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables")
+    options = parser.parse_args(arguments)
+    for name, table in build(build_session(), options.input, options.output).items():
+        print(name, table.read().count(), table.location(), sep="\t")
+
+
+if __name__ == "__main__":
+    main()

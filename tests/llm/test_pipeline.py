@@ -1,5 +1,6 @@
 """The corpus pipeline from end to end. The credential is made up for the test."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -46,3 +47,31 @@ def test_each_stage_s_decisions_take_effect(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_a_stopped_build_resumes_and_keeps_the_texts_that_it_packed(
+    spark, tmp_path, monkeypatch, capsys
+):
+    def stop(*_):
+        raise InterruptedError
+
+    rows = [(1, f"{prose(1)} password: hunter22", "en", "web"), (2, None)]
+    folder, output = write_folder(spark, tmp_path / "in", rows, []), str(tmp_path / "out")
+    working = corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in working]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build(spark, folder, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + working[2:])
+    tables = corpus_pipeline.build(spark, folder, output)
+    assert rows_of(tables["secret_scans"].read(), "text") == [(f"{prose(1)} password: [SECRET]",)]
+    assert rows_of(tables["packing"].read(), "doc_id") == [(1,)]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping)
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main(["--input", folder, "--output", output])
+    printed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert printed == [[name, "1", table.location()] for name, table in tables.items()]
+    with pytest.raises(ValueError, match="new output folder"):
+        corpus_pipeline.build(spark, str(tmp_path / "other"), output)
