@@ -11,35 +11,44 @@ from shelftally.operators.joins import lookup
 from shelftally.operators.merge import union_all
 from shelftally.session import materialize
 
-_HOPS_PER_PASS = 4
+_HOPS_PER_PASS = 8
 
 
 def shortest_paths(seeds: DataFrame, edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Breadth-first search: each reachable ``node`` with its ``distance`` from the seeds.
 
     ``edges`` lead from ``node`` to ``next_node``, and the ``scope`` columns of both inputs keep
-    separate graphs apart. Any further column of ``seeds`` labels a search of its own. Several
-    hops are taken in a pass, as storing costs more than a hop, and a pass stores only the nodes
-    that no earlier one reached.
+    separate graphs apart. Any further column of ``seeds`` labels a search of its own. A null is no
+    node. Several hops are taken in a pass, as storing costs more than a hop. A pass leaves each
+    node once, and stores only the nodes that no earlier one reached.
     """
     place = [*(name for name in seeds.columns if name != "node"), "node"]
-    edges = materialize(edges.select(*scope, "node", "next_node").distinct())
-    # Spark would infer this filter only for hops that continue, and then compute each hop twice.
-    edges = edges.where(F.col("next_node").isNotNull())
-    frontier, depth = seeds, 0
-    passes, found = [], [seeds.withColumn("distance", F.lit(depth))]
+    steps = materialize(_with_loops(seeds, edges, scope))
+    passes, reached = [], seeds.withColumns({"distance": F.lit(0), "is_new": F.lit(True)})
     while True:
         for _ in range(_HOPS_PER_PASS):
-            depth += 1
-            hop = frontier.join(edges, [*scope, "node"]).withColumn("node", F.col("next_node"))
-            frontier = hop.select(place).distinct()
-            found.append(frontier.withColumn("distance", F.lit(depth)))
-        nearest = union_all(found).groupBy(place).agg(F.min("distance").alias("distance"))
-        new = nearest.join(union_all(passes), place, "left_anti") if passes else nearest
+            reached = _hop(reached.join(steps, [*scope, "node"]), place)
+        new = reached.join(union_all(passes), place, "left_anti") if passes else reached
         passes.append(materialize(new))
-        frontier, found = passes[-1].where(F.col("distance") == depth), []
-        if frontier.isEmpty():
-            return union_all(passes)
+        reached = passes[-1].where("is_new")
+        if reached.isEmpty():
+            return union_all(passes).drop("is_new")
+
+
+def _with_loops(seeds: DataFrame, edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The distinct edges, and one from each node to itself by which it stays reached in a hop."""
+    arrivals = edges.select(*scope, F.explode(F.array("node", "next_node")), "next_node")
+    starts = seeds.select(*scope, "node", F.col("node").alias("next_node"))
+    return starts.union(arrivals).dropna().distinct()
+
+
+def _hop(steps: DataFrame, place: list[str]) -> DataFrame:
+    """Move on from the nodes that the last hop found. A node is new unless it also stayed."""
+    moves = F.col("next_node") != F.col("node")
+    distance = F.min(F.col("distance") + moves.cast("int")).alias("distance")
+    taken = steps.where(F.col("is_new") | ~moves)
+    arrived = taken.groupBy(*place[:-1], F.col("next_node").alias("node"))
+    return arrived.agg(distance, F.every(moves).alias("is_new"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
