@@ -26,10 +26,15 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark keeps 100 generated classes, fewer than a daily build or a stream batch uses again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A small batch may go to hundreds of partitions, whose files one task would write in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 _TIME_ZONE_SETTING = "spark.sql.session.timeZone"
 _SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
 
@@ -44,10 +49,17 @@ def build_session(
     on_cluster = spark.sparkContext.getConf().contains(_TIME_ZONE_SETTING)
     if _TIME_ZONE_SETTING not in chosen and not on_cluster:
         spark.conf.set(_TIME_ZONE_SETTING, MARKET_TIME_ZONE)
+    if _is_local(spark) and spark.conf.get(_LISTING_SETTING, None) is None:
+        # A task per listed folder costs more than its listing, and one machine gains nothing by it.
+        spark.conf.set(_LISTING_SETTING, spark.sparkContext.defaultParallelism)
     split_hot_keys(spark)
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def split_hot_keys(spark: SparkSession) -> None:
     """Have Spark split a join's hot keys even at the price of a shuffle, unless told otherwise."""
     if spark.conf.get(_SKEW_SETTING, None) is None:
@@ -59,11 +71,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave it unset; it then uses the system's temporary folder.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return f"file:{tempfile.gettempdir()}"
 
