@@ -29,6 +29,8 @@ _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX_RUN = "[0-9a-f]{24,}"
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 _FIRST_CODE, _LAST_CODE = ord("+"), ord("z")
+_MAX_WINDOW = 255
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ def redact_secrets(
     text = F.col("text").cast("string")
 
     def redacted(spans: Column) -> Column:
-        return F.when(F.size(spans) > 0, _replace(text, spans, placeholder)).otherwise(text)
+        return F.when(F.size(spans) > 0, _replace(whole_text(), spans, placeholder)).otherwise(text)
 
     return docs.withColumn("text", _let(secret_spans(whole_text(), rules), redacted))
 
@@ -109,8 +111,11 @@ def peak_entropy(run: Column, window: int) -> Column:
     """The most bits per character in any ``window`` consecutive characters of a key-like run.
 
     A window's entropy is ``log2(window) - mass / window``, where ``mass`` sums ``n * log2(n)`` over
-    its characters' counts. A step changes two counts, and the mass by two tabulated amounts.
+    its characters' counts. A step changes two counts, and the mass by two tabulated amounts. The
+    counts are the characters of a string, which Spark updates far faster than an array.
     """
+    if not 0 < window <= _MAX_WINDOW:
+        raise ValueError(f"A window has between 1 and {_MAX_WINDOW} characters.")
     masses = [n * math.log2(max(n, 1)) for n in range(window + 2)]
     gain = F.lit([after - before for before, after in zip(masses, masses[1:])])
 
@@ -119,14 +124,14 @@ def peak_entropy(run: Column, window: int) -> Column:
 
     def slide(before: Column, step: Column) -> Column:
         enters, leaves, counts = step["enters"], step["leaves"], before["counts"]
-        lost = F.when(leaves >= 0, gain[counts[leaves] - 1]).otherwise(0.0)
-        mass = before["mass"] + F.when(enters != leaves, gain[counts[enters]] - lost).otherwise(0.0)
-        least = F.least(before["least"], F.when(step["is_full"], mass))
+        lost = F.when(leaves >= 0, gain[_count(counts, leaves) - 1]).otherwise(0.0)
 
-        def recount(n: Column, code: Column) -> Column:
-            return n + (code == enters).cast("int") - (code == leaves).cast("int")
+        def enter(others: Column) -> Column:
+            mass = before["mass"] + (gain[_count(others, enters)] - lost)
+            least = F.least(before["least"], F.when(step["is_full"], mass))
+            return state(_recount(others, enters, 1), mass, least)
 
-        return state(F.transform(counts, recount), mass, least)
+        return _let(F.when(leaves >= 0, _recount(counts, leaves, -1)).otherwise(counts), enter)
 
     def least_mass(codes: Column) -> Column:
         steps = F.transform(
@@ -137,7 +142,7 @@ def peak_entropy(run: Column, window: int) -> Column:
                 (i >= window - 1).alias("is_full"),
             ),
         )
-        no_counts = F.array_repeat(F.lit(0), _LAST_CODE - _FIRST_CODE + 1)
+        no_counts = F.repeat(F.char(F.lit(0)), _LAST_CODE - _FIRST_CODE + 1)
         empty = state(no_counts, F.lit(0.0), F.lit(None).cast("double"))
         return F.aggregate(steps, empty, slide, lambda last: last["least"])
 
@@ -145,6 +150,14 @@ def peak_entropy(run: Column, window: int) -> Column:
     return math.log2(window) - _let(codes, least_mass) / window
 
 
+def _count(counts: Column, code: Column) -> Column:
+    return F.ascii(F.substring(counts, code + 1, 1))
+
+
+def _recount(counts: Column, code: Column, change: int) -> Column:
+    return F.overlay(counts, F.char(_count(counts, code) + change), code + 1, 1)
+
+
 def _is_random(run: Column, rules: EntropyRules) -> Column:
     allowed = F.lit(False)
     for pattern in rules.allow_list:
@@ -194,19 +207,24 @@ def _without_known_runs(spans: Column) -> Column:
 
 
 def _replace(text: Column, spans: Column, placeholder: str) -> Column:
-    def rebuild(characters: Column, reach: Column) -> Column:
+    """Pieces are cut from the text as UTF-32, where finding one takes no scan from the start."""
+
+    def rebuild(wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            # The decoder drops one leading mark, which must not be the piece's own.
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
 
         def up_to(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(reach, i - 1), F.lit(0))
             opens = (i == 0) | (span["start"] > done)
             return F.when(opens, F.concat(between(done, span["start"]), F.lit(placeholder)))
 
-        rest = text.substr(F.element_at(reach, -1) + 1, F.size(characters))
+        rest = text.substr(F.element_at(reach, -1) + 1, F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    return _let(F.split(text, ""), lambda c: _let(_reach(spans), lambda reach: rebuild(c, reach)))
+    encoded = F.encode(text, "UTF-32")
+    return _let(encoded, lambda wide: _let(_reach(spans), lambda reach: rebuild(wide, reach)))
 
 
 def _reach(spans: Column) -> Column:

@@ -88,3 +88,10 @@ def test_the_sample_is_scanned_without_python_or_a_shuffle(spark, sample_dir, sa
         assert row["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row["spans"].split(","))
         assert all(row[f"n_{k}"] == sum(s["kind"] == k for s in spans) for k, *_ in PATTERNS)
+
+
+def test_a_long_list_of_secrets_is_redacted_around_any_characters(spark):
+    names = [f"\ufeff😀 é{number}\x00\n" for number in range(20_000)]
+    text = "".join(f"{number:032x}{name}" for number, name in enumerate(names))
+    redacted = by_id(redact_secrets(documents(spark, [text])))[0]["text"]
+    assert redacted.split("[SECRET]") == ["", *names]
