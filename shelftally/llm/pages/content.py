@@ -117,10 +117,10 @@ def _mark_threads(article: Node, weights: dict[Node, float]) -> None:
         return [block for inner in node.walk() for block in inner.blocks or ()]
 
     parts = _parts(article)
+    body_end = max(blocks(max(parts, key=weights.get))) if parts else 0
     for part in parts:
         if not _is_furniture(part) and any(map(_is_record, part.walk())):
-            body = max(parts, key=weights.get)
-            part.label += FURNITURE * (min(blocks(part)) > max(blocks(body)))
+            part.label += FURNITURE * (min(blocks(part)) > body_end)
 
 
 def _weigh(node: Node, weights: dict[Node, float]) -> float:

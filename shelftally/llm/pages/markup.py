@@ -131,10 +131,10 @@ class _Builder:
         self._block_link_chars: list[int] = []
         self._pending: list[str] = []
         self._link_chars, self._in_link, self._too_deep = 0, False, 0
-        self._silenced_by: list[str] = []
+        self._silent_tag, self._silent_depth = "", 0
 
     def add_text(self, text: str) -> None:
-        if self._silenced_by:
+        if self._silent_depth:
             return
         self._pending.append(unescape(_LONG_NUMBER.sub("&#0", text)) if "&" in text else text)
         if self._in_link:
@@ -153,10 +153,11 @@ class _Builder:
                 self._too_deep -= 1
             else:
                 self._close({tag})
-        elif closes and tag in self._silenced_by:
-            self._silenced_by.pop()
-        elif not closes and (tag in self._silenced_by or _is_silent(tag, attributes)):
-            self._silenced_by.append(tag)
+        elif self._silent_depth:
+            if tag == self._silent_tag:
+                self._silent_depth += -1 if closes else 1
+        elif not closes and _is_silent(tag, attributes):
+            self._silent_tag, self._silent_depth = tag, 1
         elif tag == "a":
             self._in_link = not closes and "href" in attributes.lower()
 
@@ -204,7 +205,7 @@ class _Builder:
                 self._nodes[-1].children.append(node)
 
     def _end_block(self) -> None:
-        self._silenced_by.clear()
+        self._silent_depth = 0
         if not self._pending:
             return
         block = "".join(self._pending).strip()

@@ -11,7 +11,7 @@ from shelftally.llm import queries
 from shelftally.llm.pages.content import main_text
 from shelftally.llm.pages.extraction import extract_main_text, infer_wrappers
 from shelftally.llm.pages.markup import parse
-from shelftally.llm.pages.wrappers import merge
+from shelftally.llm.pages.wrappers import Node, merge
 from tests.llm.corpus import by_id, prose
 from tests.support import frame, rows_of
 
@@ -152,3 +152,16 @@ def test_the_sample_s_articles(spark, sample_dir):
         article = page.html.partition("<article>")[2].partition("</article>")[0]
         blocks = [" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article)]
         assert found[page.page_id]["text"] == "\n".join(filter(None, blocks))
+
+
+@pytest.mark.parametrize(
+    "control",
+    [
+        "<button><svg>icon</button>",
+        "<span class=ad><span>Buy</span> now</span>",
+        "<button><i>Press" * 20_000 + "</button>" * 20_000,
+    ],
+    ids=["unclosed icon", "nested", "deeply nested"],
+)
+def test_the_text_after_a_control_stays(control):
+    assert main_text(parse(f"<p>Before {control} after</p>"), Node("html")) == "Before after"
