@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,19 +78,22 @@ def build(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, Table]
 
     Each result is written as Parquet under ``output_dir`` and reread by the next stage. The token
     positions in ``packing`` refer to the texts in ``secret_scans``. A stopped run resumes at its
-    first unfinished stage, so changed documents need a new output folder. One that was built from
-    another data folder is refused.
+    first unfinished stage. Changed inputs are not noticed: drop a stage's table to repeat it and
+    all after it. An output folder that was built from another data folder is refused.
     """
     output = Folder(spark, output_dir)
     _claim(output, Folder(spark, sf_dir).path)
-    tables, docs, is_stale = {}, read_input(spark, sf_dir, "documents"), False
+    tables = {name: Table(spark, f"{output.path}/{name}") for name, _ in STAGES}
+    for earlier, later in pairwise(tables.values()):
+        if later.exists() and not earlier.exists():
+            later.drop()
+
+    docs = read_input(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        table = tables[name] = Table(spark, f"{output.path}/{name}")
-        is_stale = is_stale or not table.exists()
-        if is_stale:
+        if not tables[name].exists():
             with scratch_scope():
-                table.replace(stage(spark, docs, sf_dir))
-        docs = table.read()
+                tables[name].replace(stage(spark, docs, sf_dir))
+        docs = tables[name].read()
     return tables
 
 

@@ -75,3 +75,8 @@ def test_a_stopped_build_resumes_and_keeps_the_texts_that_it_packed(
     assert printed == [[name, "1", table.location()] for name, table in tables.items()]
     with pytest.raises(ValueError, match="new output folder"):
         corpus_pipeline.build(spark, str(tmp_path / "other"), output)
+
+    tables["benchmark_decontamination"].drop()
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build(spark, folder, output)
+    assert [table.exists() for table in tables.values()] == [True, True, False, False, False]
