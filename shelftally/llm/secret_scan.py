@@ -61,9 +61,11 @@ class EntropyRules:
     )
 
 
-def scan_secrets(docs: DataFrame, rules: EntropyRules = EntropyRules()) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, rules: EntropyRules = EntropyRules(), with_names: bool = False
+) -> DataFrame:
     """Per row: ``doc_id`` and the ``spans`` of ``secret_spans``. A null or empty text has none."""
-    return docs.select("doc_id", secret_spans(whole_text(), rules).alias("spans"))
+    return docs.select("doc_id", secret_spans(whole_text(), rules, with_names).alias("spans"))
 
 
 def redact_secrets(
@@ -81,18 +83,24 @@ def redact_secrets(
     return docs.withColumn("text", _let(secret_spans(whole_text(), rules), redacted))
 
 
-def secret_spans(text: Column, rules: EntropyRules = EntropyRules()) -> Column:
+def secret_spans(
+    text: Column, rules: EntropyRules = EntropyRules(), with_names: bool = False
+) -> Column:
     """The secrets of a text as ``(kind, start, end)``, in code points with the end exclusive.
 
     They are ordered by start and then as in ``KINDS``; those of one kind do not overlap. ``assign``
     is a value of six or more characters given to a name such as ``password``, ``access`` an access
     key id, and ``hex`` a run of 24 or more lower-case hex digits. ``entropy`` is any other random
-    run, whole, so that no part of a key survives redaction.
+    run, whole, so that no part of a key survives redaction. With ``with_names``, an ``assign`` span
+    is the whole assignment, from the name to the end of the value.
     """
 
+    def is_long(value: Column) -> Column:
+        return F.length(value) >= _MIN_ASSIGNED_LENGTH
+
     def find(text: Column) -> Column:
         known = F.concat(
-            _spans(text, "assign", _ASSIGNMENT, 2, lambda v: F.length(v) >= _MIN_ASSIGNED_LENGTH),
+            _spans(text, "assign", _ASSIGNMENT, 2, is_long, whole_match=with_names),
             _spans(text, "access", _ACCESS_KEY),
             _spans(text, "hex", _HEX_RUN),
         )
@@ -172,22 +180,24 @@ def _spans(
     pattern: str,
     group: int = 0,
     accepts: Callable[[Column], Column] = lambda _: F.lit(True),
+    whole_match: bool = False,
 ) -> Column:
     """Where the accepted values of ``group``, which must end ``pattern``, stand in ``text``.
 
-    Spark tells what matched but not where, so ends are summed from the matches and the gaps.
+    With ``whole_match``, a span starts where its match does. Spark tells what matched but not
+    where, so ends are summed from the matches and the gaps.
     """
 
-    def span(value: Column, end: Column) -> Column:
-        start = (end - F.length(value)).alias("start")
+    def span(match: Column, end: Column) -> Column:
+        value = F.regexp_extract(match, pattern, group) if group else match
+        start = (end - F.length(match if whole_match else value)).alias("start")
         found = F.struct(start, F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
         return F.when(accepts(value), found)
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        spans = F.array_compact(F.zip_with(values, _running(strides, operator.add), span))
+        spans = F.array_compact(F.zip_with(matches, _running(strides, operator.add), span))
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)

@@ -23,9 +23,9 @@ PATTERNS = [
 RANDOM_KEY = "q7Zp2Lx9Vb4Nk8Rt1Yw6Hs3Jd5Fg0Mc"
 
 
-def plain_spans(text):
+def plain_spans(text, with_names=False):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if with_names else group), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -83,13 +83,22 @@ def test_the_sample_is_scanned_without_python_or_a_shuffle(spark, sample_dir, sa
     findings = queries.secret_findings(spark, sample_dir)
     assert not re.search("Python|Arrow|Exchange", executed_plan(findings))
     for doc_id, row in by_id(findings).items():
-        spans = plain_spans(sample_texts[doc_id])
+        spans = plain_spans(sample_texts[doc_id], with_names=True)
         listed = ["{kind}:{start}:{end}".format(**span) for span in spans]
         assert row["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row["spans"].split(","))
         assert all(row[f"n_{k}"] == sum(s["kind"] == k for s in spans) for k, *_ in PATTERNS)
 
 
+def test_findings_span_the_whole_assignment_but_judge_its_value(spark, tmp_path):
+    texts = ["😀 Password = 'hunter22'", f"token={'ab' * 12}", "password = short", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.secret_findings(spark, str(tmp_path)))
+    for doc_id, listed in enumerate(["assign:2:22", "assign:0:30,hex:6:30", "", ""]):
+        assert found[doc_id]["spans"] == listed
+        assert found[doc_id]["base_sha256"] == sha256(listed.encode()).hexdigest()
+
+
 def test_a_long_list_of_secrets_is_redacted_around_any_characters(spark):
     names = [f"\ufeff😀 é{number}\x00\n" for number in range(20_000)]
     text = "".join(f"{number:032x}{name}" for number, name in enumerate(names))
