@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelftally.operators.joins import MAX_BROADCAST_KEYS, matching
+from shelftally.session import materialize
+
 COPIES_PER_BLOCK = 100_000
 
 
@@ -20,6 +23,31 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def first_per_new_key(
+    df: DataFrame,
+    known: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    max_broadcast: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """As ``first_per_key``, for the keys that ``known`` lacks. ``df`` is read several times.
+
+    The keys alone are counted first. A row whose key is new and occurs once then stays in its task,
+    unless the other keys are too many to broadcast.
+    """
+    arrived = df.select(*keys, F.lit(True).alias("_arrived"))
+    both = arrived.unionByName(known.select(*keys, F.lit(False).alias("_arrived")))
+    is_contested = (F.bool_or("_arrived") & (F.count("*") > 1)).alias("_contested")
+    counted = both.groupBy(*keys).agg(is_contested, F.every("_arrived").alias("_new"))
+    contested = materialize(counted.where("_contested"))
+    if contested.count() > max_broadcast:
+        taken = contested.where(~F.col("_new")).select(*keys)
+        return matching(first_per_key(df, keys, order), taken, "left_anti")
+    single = matching(df, F.broadcast(contested.select(*keys)), "left_anti")
+    repeated = matching(df, F.broadcast(contested.where("_new").select(*keys)))
+    return single.unionByName(first_per_key(repeated, keys, order))
+
+
 def repeat_rows(df: DataFrame, times: Column, block: int = COPIES_PER_BLOCK) -> DataFrame:
     """Each row ``times`` times, with a ``copy_number`` from 0.
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shelftally.session import split_hot_keys
 
+# So many narrow keys fit in the memory of any executor.
+MAX_BROADCAST_KEYS = 400_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has one row per key.

@@ -66,6 +66,19 @@ def split_hot_keys(spark: SparkSession) -> None:
         spark.conf.set(_SKEW_SETTING, "true")
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use ``settings`` for whatever the session has not set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -100,14 +113,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch table and read it back.
 
     The result outlives lost executors and has no lineage. Spark also knows its size, so it is
     broadcast in joins only if it really is small.
     """
     path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelftally.operators.dedup import first_per_new_key
 from shelftally.operators.joins import matching
 from shelftally.operators.merge import schema_changes, sync_columns, upsert
 from shelftally.session import materialize
 from shelftally.sources.files import Folder, OwnFolder
+from shelftally.sources.wide import WIDE_COMPRESSION, write_wide
 
 log = logging.getLogger(__name__)
 
@@ -126,6 +128,8 @@ class Table:
 class PartitionedTable(Table):
     """A table partitioned by non-null columns. Writes touch only the parts that they change."""
 
+    _scratch_compression: str | None = None
+
     def __init__(
         self, spark: SparkSession, path: str, by: Sequence[str], inherited: DataFrame | None = None
     ):
@@ -185,16 +189,23 @@ class PartitionedTable(Table):
         stale = self.parts_of(outdated)
         self._rewrite(stale, matching(self.read_parts(stale), outdated, "left_anti"), rows)
 
-    def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> list[Part]:
-        """Append the rows whose keys their part lacks. Returns the parts of all ``rows``."""
+    def insert_new(
+        self, rows: DataFrame, keys: Sequence[str], first_by: Sequence[Column | str] = ()
+    ) -> list[Part]:
+        """Append the rows whose keys their part lacks. Returns the parts of all ``rows``.
+
+        With ``first_by``, only each key's first row in that order is appended.
+        """
         rows, parts = self._settle(rows)
-        if parts:
+        if parts and first_by:
+            self.append(first_per_new_key(rows, self.read_parts(parts), keys, first_by))
+        elif parts:
             self.append(rows.join(self.read_parts(parts), list(keys), "left_anti"))
         return parts
 
     def _settle(self, rows: DataFrame) -> tuple[DataFrame, list[Part]]:
         """Compute ``rows`` once, before the files that they may derive from change."""
-        rows = materialize(rows)
+        rows = materialize(rows, self._scratch_compression)
         self.follow(rows.schema)
         return rows, self.parts_of(rows)
 
@@ -274,6 +285,15 @@ class DailyTable(PartitionedTable):
         return [day for (day,) in parts]
 
 
+class WideDailyTable(DailyTable):
+    """A daily table of rows too wide to shuffle. A task adds a file to each day that it meets."""
+
+    _scratch_compression = WIDE_COMPRESSION
+
+    def _write_in_place(self, rows: DataFrame, mode: str) -> None:
+        write_wide(rows, self.follow(rows.schema), self._by, mode, partitionOverwriteMode="dynamic")
+
+
 class LoadedTable(DailyTable):
     """A daily table whose rows come in loads, named by the date in column ``load``.
 

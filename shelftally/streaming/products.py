@@ -14,29 +14,32 @@ from shelftally.operators.dedup import first_per_key
 from shelftally.operators.joins import matching
 from shelftally.session import materialize
 from shelftally.sources.schemas import RAW_ROWS
-from shelftally.sources.tables import PartitionedTable
+from shelftally.sources.tables import PartitionedTable, WideDailyTable
 from shelftally.streaming.job import DEFAULT_BUCKETS, StreamJob, SummaryJob
 
 _STORED_RECENCY = {name: f"last_{name}" for name in RECENCY}
 
 
 class StagedHistory(StreamJob):
-    """Appends each cleaned product snapshot to a history exactly once."""
+    """Appends each cleaned product snapshot to a history exactly once.
+
+    The rows are wide, so they are written where they are read, by date and without buckets.
+    """
 
     schema = RAW_ROWS
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, root, buckets)
-        self._history = self._table("staged", "snapshot_date", "bucket")
+        self._history = WideDailyTable(spark, f"{self.root}/staged", "snapshot_date")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return stage(rows).withColumn("snapshot_date", F.col("extracted_at").cast("date"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        snapshots = first_per_key(batch, SNAPSHOT_KEY, [*map(F.desc, CONFLICT_ORDER)])
-        self._history.insert_new(snapshots.select("*", self._bucket_of("product_id")), SNAPSHOT_KEY)
+        self._history.insert_new(batch, SNAPSHOT_KEY, first_by=[*map(F.desc, CONFLICT_ORDER)])
 
     def result(self) -> DataFrame:
+        # A history that was stored in buckets has them until its next batch.
         return self._history.read().drop("snapshot_date", "bucket")
 
 

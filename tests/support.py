@@ -115,6 +115,24 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plans_run_by(spark, action):
+    """Call ``action`` and return the final physical plan of each query that it ran, in order."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().reverseIterator()
+
+    spark.range(1).collect()
+    last, plans = executions().next().executionId(), []
+    action()
+    newest_first = executions()
+    while (execution := newest_first.next()).executionId() > last:
+        tree = execution.physicalPlanDescription().split("\n\n")[0]
+        plans.append(tree.split("== Initial Plan ==")[0])
+    return plans[::-1]
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for the length of a block."""

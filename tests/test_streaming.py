@@ -15,11 +15,24 @@ from shelftally.models.dimensions import PRODUCT
 from shelftally.models.staging import stage
 from shelftally.models.star import RawStar
 from shelftally.sources.inputs import Crawl, read_input
+from shelftally.sources.tables import PartitionedTable
 from shelftally.streaming.crawl import CrawlHealth, ListingIngest
 from shelftally.streaming.products import DailyCoverage, ProductDimension, StagedHistory
 from shelftally.streaming.sales import FactIncrements, SellerSales
 from tests.odd_tables import write_odd_tables
-from tests.support import arrow_table, crawl_of, day, frame, midnight, response, rows_of, sighting
+from tests.support import (
+    arrow_table,
+    configured,
+    crawl_of,
+    day,
+    frame,
+    midnight,
+    plans_run_by,
+    raw_frame,
+    response,
+    rows_of,
+    sighting,
+)
 
 
 @pytest.fixture(scope="module")
@@ -176,3 +189,27 @@ def test_one_retry_leaves_other_listings_alone_and_all_fields_are_kept(spark, ro
     retry = response(99, 7, 1, [{"id": 7, "video_url": "v"}])
     assert rewritten_by(job, history, [retry]) == ({"kept_pages": 1, "snapshot": 1}, 4)
     assert rows_of(job.result().dropna(subset="video_url"), "id") == [(7,)]
+
+
+def plans_of_batch(job, history, batch):
+    """The plans that ``batch`` runs after ``history``, with every table taken to be large."""
+    process(job, history, 0)
+    with configured(job.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return plans_run_by(job.spark, lambda: process(job, batch, 1))
+
+
+def test_staged_history_shuffles_only_keys_and_repeated_rows(spark, root):
+    job = StagedHistory(spark, root)
+    batch = [sighting(1, 0, 9), sighting(2, 0, 3), sighting(2, 0, 5), sighting(3, 1, 7)]
+    *earlier, append = plans_of_batch(job, [sighting(1, 0, 4)], batch)
+    assert not any("Window" in plan for plan in earlier)
+    assert "SortMergeJoin" not in append and append.count(" Exchange") == 1
+    assert rows_of(job.result(), "product_id", "quantity_sold") == [(1, 4), (2, 5), (3, 7)]
+
+
+def test_a_staged_history_in_buckets_is_carried_on(spark, root):
+    job = StagedHistory(spark, root)
+    stored = job.prepare(raw_frame(spark, [sighting(1, 0)])).withColumn("bucket", F.lit(3))
+    PartitionedTable(spark, f"{root}/staged", ["snapshot_date", "bucket"]).append(stored)
+    process(job, [sighting(1, 0), sighting(2, 0)], 1)
+    assert rows_of(job.result(), "product_id") == [(1,), (2,)]
