@@ -20,18 +20,23 @@ def with_previous(
     time: str,
     eligible: Callable[[Column, Column], Column] | None = None,
     earliest: Callable[[Column], Column] | None = None,
+    with_least: bool = False,
 ) -> DataFrame:
     """One row per ``key`` and ``time``, with the row before it as the struct ``previous``.
 
     Also adds the row's ``position`` from 0 and its ``series_length``. Of differing rows at one
     time the greatest stays, comparing columns from left to right. With ``eligible(row, earlier)``,
     ``previous`` is the latest earlier row that passes. ``earliest(row)`` is a time before which
-    none does, and keeps that search short however long the series is.
+    none does, and keeps that search short however long the series is. ``with_least`` adds the
+    struct ``least``, the smallest of the rows at the row's own time.
     """
     values = [name for name in df.columns if name not in (key, time)]
     seen, series = F.col("_seen"), F.col("_series")
     last_of_its_time = F.filter(seen, lambda x, i: ~x[time].eqNullSafe(F.get(seen, i + 1)[time]))
 
+    def opens_its_time(row: Column, position: Column) -> Column:
+        return (position == 0) | ~row[time].eqNullSafe(F.get(seen, position - 1)[time])
+
     def latest_eligible(row: Column, position: Column) -> Column:
         skipped = F.lit(0)
         if earliest is not None:
@@ -46,14 +51,19 @@ def with_previous(
     else:
         previous = F.transform(series, latest_eligible)
     # Rows are paired within the array, so that no exploded row carries its whole series.
-    pairs = F.arrays_zip(series, previous.alias("previous")).alias("_pairs")
+    beside, picked = {"previous": previous}, [last_of_its_time.alias("_series")]
+    if with_least:
+        beside["least"] = F.slice("_firsts", 1, F.size(series))
+        picked.append(F.filter(seen, opens_its_time).alias("_firsts"))
+    pairs = F.arrays_zip(series, *(rows.alias(name) for name, rows in beside.items()))
+    paired = (f"_pair.{name}" for name in beside)
     return (
         df.groupBy(key)
         .agg(F.sort_array(F.collect_set(F.struct(time, *values))).alias("_seen"))
-        .select(key, last_of_its_time.alias("_series"))
-        .select(key, F.size(series).alias("series_length"), pairs)
+        .select(key, *picked)
+        .select(key, F.size(series).alias("series_length"), pairs.alias("_pairs"))
         .select(key, "series_length", F.posexplode_outer("_pairs").alias("position", "_pair"))
-        .select(key, "_pair._series.*", "_pair.previous", "position", "series_length")
+        .select(key, "_pair._series.*", *paired, "position", "series_length")
     )
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shelftally.functions.measures import LOOKBACK_DAYS, counter_increment, total
 from shelftally.models.facts import INCREMENT
 from shelftally.models.star import RawStar
+from shelftally.operators.joins import MAX_BROADCAST_KEYS
+from shelftally.operators.merge import union_all
 from shelftally.operators.series import with_previous
 from shelftally.session import materialize
 from shelftally.sources.schemas import DATE, INT, RAW_ROWS, extended
@@ -45,11 +47,12 @@ class FactIncrements(StreamJob):
         self._facts.follow(extended(batch.schema, previous_date=DATE, **{INCREMENT: INT}))
         reach = [timedelta(offset) for offset in range(-LOOKBACK_DAYS, LOOKBACK_DAYS + 1)]
         nearby = {(day + step, own) for day, own in self._facts.parts_of(batch) for step in reach}
-        products = batch.select("product_id").distinct()
         stored = self._facts.read_parts(sorted(nearby))
-        neighbours = materialize(stored.join(products, "product_id", "left_semi"))
+        # Without a broadcast, picking the batch's products would take a shuffle of its own.
+        if batch.count() <= MAX_BROADCAST_KEYS:
+            stored = stored.join(F.broadcast(batch.select("product_id")), "product_id", "left_semi")
 
-        rows = _tagged(batch, arrived=True).unionByName(_tagged(neighbours, arrived=False))
+        rows = union_all([_tagged(batch, _READING, True), _tagged(stored, _VALUES, False)])
         recent = F.datediff("full_date", "previous.full_date") <= LOOKBACK_DAYS
         previous = F.when(recent, F.col("previous"))
         new = F.struct(
@@ -57,13 +60,15 @@ class FactIncrements(StreamJob):
             previous["full_date"].alias("previous_date"),
             counter_increment(F.col("quantity_sold"), previous["quantity_sold"]).alias(INCREMENT),
         )
-        affected = with_previous(rows, *_KEY).where(F.col("arrived") | previous["arrived"])
-        old = neighbours.select(*_KEY, F.struct(*_VALUES).alias("old"))
-        compared = affected.select(*_KEY, bucket, new.alias("new")).join(old, list(_KEY), "left")
+        old = F.when(~F.col("least.arrived"), F.struct(*(f"least.{name}" for name in _VALUES)))
+        series = with_previous(rows, *_KEY, with_least=True)
+        affected = series.where(F.col("arrived") | previous["arrived"])
+        compared = affected.select(*_KEY, bucket, new.alias("new"), old.alias("old"))
         return materialize(compared.where(~F.col("new").eqNullSafe(F.col("old"))))
 
     def _apply(self, changes: DataFrame) -> None:
-        revised = changes.where(F.col("old").isNotNull()).select(*_KEY, "bucket")
+        # Stored apart, the revised keys have a known size. If few, they are sent to the facts.
+        revised = materialize(changes.where(F.col("old").isNotNull()).select(*_KEY, "bucket"))
         self._facts.replace_matching(changes.select(*_KEY, "bucket", "new.*"), revised)
 
 
@@ -93,6 +98,6 @@ def _per_seller(terms: DataFrame) -> DataFrame:
     return terms.groupBy("full_date", "seller_id").agg(*sums)
 
 
-def _tagged(readings: DataFrame, arrived: bool) -> DataFrame:
+def _tagged(readings: DataFrame, values: tuple[str, ...], arrived: bool) -> DataFrame:
     """The tag leads the values, so a stored snapshot that arrives again counts as arrived."""
-    return readings.select(*_KEY, F.lit(arrived).alias("arrived"), *_READING)
+    return readings.select(*_KEY, F.lit(arrived).alias("arrived"), *values)

@@ -213,3 +213,19 @@ def test_a_staged_history_in_buckets_is_carried_on(spark, root):
     PartitionedTable(spark, f"{root}/staged", ["snapshot_date", "bucket"]).append(stored)
     process(job, [sighting(1, 0), sighting(2, 0)], 1)
     assert rows_of(job.result(), "product_id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 10])
+def test_revisions_are_found_in_one_shuffle(spark, root, monkeypatch, max_broadcast):
+    monkeypatch.setattr("shelftally.streaming.sales.MAX_BROADCAST_KEYS", max_broadcast)
+    job = FactIncrements(spark, root, buckets=1)
+    history = [sighting(1, 0, 10), sighting(1, 2, 17), sighting(2, 2, 4)]
+    plans = plans_of_batch(job, history, [sighting(1, 1, 15, filed=9), history[0]])
+    (compared,) = [plan for plan in plans if "ObjectHashAggregate" in plan]
+    assert "SortMergeJoin" not in compared and compared.count(" Exchange") == 1
+    assert rows_of(job.result()) == [
+        (1, day(0), None, 10, 0),
+        (1, day(1), day(0), 15, 5),
+        (1, day(2), day(1), 17, 2),
+        (2, day(2), None, 4, 0),
+    ]
