@@ -229,3 +229,15 @@ def test_revisions_are_found_in_one_shuffle(spark, root, monkeypatch, max_broadc
         (1, day(2), day(1), 17, 2),
         (2, day(2), None, 4, 0),
     ]
+
+
+def test_seller_totals_are_revised_without_joining_the_old_facts(spark, root):
+    job = SellerSales(spark, root)
+    history = [sighting(1, 0, 10), sighting(1, 2, 17, price=50)]
+    plans = plans_of_batch(job, history, [sighting(1, 1, 15, filed=9, seller_id=2), history[1]])
+    assert not any("LeftOuter" in plan or "SortMergeJoin LeftSemi" in plan for plan in plans)
+    assert rows_of(job.result()) == [
+        (day(0), 1, 1, 0, 0),
+        (day(1), 2, 1, 5, 500),
+        (day(2), 1, 1, 2, 100),
+    ]
