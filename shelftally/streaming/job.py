@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelftally.operators.dedup import first_per_key
+from shelftally.operators.merge import union_all
 from shelftally.session import materialize, scratch_scope
 from shelftally.sources.files import Folder
 from shelftally.sources.tables import PartitionedTable
@@ -128,11 +130,14 @@ class SummaryJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         key = list(self.event_key)
-        events = materialize(batch.dropDuplicates(key).select("*", self._bucket_of(key[0])))
+        events = materialize(batch.select("*", self._bucket_of(key[0])))
         logged = list(dict.fromkeys([*key, self.event_day, "bucket"]))
         self._log.follow(events.select(logged).schema)
         known = self._log.read_parts(self._log.parts_of(events))
-        new = materialize(events.join(known, key, "left_anti"))
+        # A logged key outranks its arrivals, so one shuffle drops both old and repeated events.
+        both = union_all([events, known.withColumn("_logged", F.lit(True))])
+        firsts = first_per_key(both, key, [F.desc("_logged")])
+        new = materialize(firsts.where(F.col("_logged").isNull()).drop("_logged"))
         self._counts.record(self.count(new), batch_id)
         self._log.append(new.select(logged))
 

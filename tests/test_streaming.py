@@ -241,3 +241,10 @@ def test_seller_totals_are_revised_without_joining_the_old_facts(spark, root):
         (day(1), 2, 1, 5, 500),
         (day(2), 1, 1, 2, 100),
     ]
+
+
+def test_coverage_drops_known_and_repeated_events_without_a_join(spark, root):
+    job, known, late = DailyCoverage(spark, root), sighting(1, 0), sighting(2, 0, filed=4)
+    plans = plans_of_batch(job, [known], [known, late, late])
+    assert plans and not any("Join" in plan for plan in plans)
+    assert rows_of(job.result()) == [(day(0), "unknown", 2, 1, 4)]
