@@ -17,6 +17,7 @@ from shelftally.operators.merge import sync_columns, union_all
 from shelftally.sources.files import Folder
 from shelftally.sources.inputs import read_input
 from shelftally.sources.schemas import DOUBLE, RAW_FILE, RAW_ROWS, TEXT, extended
+from shelftally.sources.wide import write_wide
 
 # The two layouts of a raw folder: ``day=20260605/<parts>`` and ``<any name>_20260605.parquet``.
 _DAY_FOLDER = re.compile(r"day=(\d{8})")
@@ -100,15 +101,14 @@ class RawFolder:
     def write(self, rows: DataFrame) -> None:
         """Replace the snapshot of every ``file_day`` in ``rows``, and no other.
 
-        Raw rows are wide and come a day at a time, so they are written without a shuffle.
+        Raw rows are wide and come a day at a time, so they are written without a shuffle or sort.
         """
-        (
+        dated = (
             sync_columns(rows.withColumnsRenamed(self._names), RAW_ROWS)
             .withColumn("day", F.date_format("file_day", _DAY_FORMAT))
             .drop("file_day")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy="day")
         )
+        write_wide(dated, self.path, ["day"], "overwrite", partitionOverwriteMode="dynamic")
 
     def _list(self, kind: re.Pattern) -> dict[str, date]:
         matches = filter(None, map(kind.fullmatch, self._folder.names()))

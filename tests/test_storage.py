@@ -16,7 +16,7 @@ from shelftally.sources.ledger import FINISHED
 from shelftally.sources.raw import RawFolder
 from shelftally.sources.tables import DailyTable, MissingTable, Table
 from shelftally.sources.warehouse import Warehouse
-from tests.support import day, frame, raw_frame, rows_of, sighting
+from tests.support import day, frame, plans_run_by, raw_frame, rows_of, sighting
 
 
 @pytest.fixture
@@ -93,6 +93,13 @@ def test_writing_a_raw_day_again_replaces_only_that_day(spark, warehouse):
     assert all("20260303" in path for path in warehouse.raw.read([day(1)]).inputFiles())
 
 
+def test_raw_rows_of_mixed_days_are_written_without_a_sort_or_shuffle(spark, warehouse):
+    rows = raw_frame(spark, [sighting(product, product % 2) for product in range(4)]).coalesce(1)
+    (plan,) = plans_run_by(spark, lambda: warehouse.raw.write(rows))
+    assert "WriteFiles" in plan and "Sort" not in plan and "Exchange" not in plan
+    assert rows_of(warehouse.raw.read(), "id", "file_day") == [(n, day(n % 2)) for n in range(4)]
+
+
 def test_single_files_with_drifting_types_are_read_together(spark, tmp_path):
     files = {
         "products_20260302": {"id": 1, "brand_id": 5, "price": 100.0, "is_verified": True},
