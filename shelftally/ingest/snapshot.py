@@ -11,11 +11,14 @@ from shelftally.functions.json_text import unescape_wide_characters
 from shelftally.ingest import pages, tree
 from shelftally.operators.days import distinct_days
 from shelftally.operators.dedup import first_per_key
-from shelftally.session import materialize, run_together
+from shelftally.session import default_settings, materialize, run_together
 from shelftally.sources.inputs import Crawl
 from shelftally.sources.schemas import LISTING_RECORD, TEXT
 from shelftally.sources.warehouse import Warehouse
 
+# A day is a small part of the responses, and slow to parse. Small splits give every core a share.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4m"}
+
 
 def listed_records(parsed: DataFrame) -> DataFrame:
     """The records of parsed responses, with their page, ``response_id`` and ``page_position``."""
@@ -55,11 +58,12 @@ def land_crawl(warehouse: Warehouse, crawl: Crawl) -> list[date]:
 
     Each body is parsed once, while the category tree is walked. The audit reads only the outcomes.
     """
-    parsed, leaves = run_together(
-        warehouse.spark,
-        lambda: materialize(pages.parse_responses(crawl.responses, LISTING_RECORD)),
-        lambda: tree.leaves(crawl),
-    )
+    with default_settings(crawl.responses.sparkSession, _SMALL_SPLITS):
+        parsed, leaves = run_together(
+            warehouse.spark,
+            lambda: materialize(pages.parse_responses(crawl.responses, LISTING_RECORD)),
+            lambda: tree.leaves(crawl),
+        )
     audited = _store(warehouse, pages.audit(parsed.drop("items"), leaves), crawl.days)
     days = distinct_days(audited.where("kept"), "crawl_day")
     if days:

@@ -48,6 +48,15 @@ class Dimension:
         newest = first_per_key(staged, self.identity, [*map(F.desc, RECENCY), *attributes])
         return newest.select(*self.identity, *attributes, F.col("file_day").alias(LAST_FILE_DAY))
 
+    def versions(self, staged: DataFrame) -> DataFrame:
+        """Staged rows cut down, without a sort, to those that could be their member's newest.
+
+        Of rows that are alike and were filed equally late, the last is in the newest file.
+        """
+        delay = F.datediff("file_day", F.col("extracted_at").cast("date"))
+        alike = staged.groupBy(*self.identity, *self.attributes, delay)
+        return alike.agg(*(F.max(name).alias(name) for name in RECENCY)).select(*self.input_columns)
+
     def build(self, staged: DataFrame) -> DataFrame:
         """The dimension's rows for staged rows of one or more files."""
         return self.finish(self.latest(staged, self.attributes))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelftally.functions.dates import audit_time
 from shelftally.functions.measures import LOOKBACK_DAYS
 from shelftally.models import facts
-from shelftally.models.dimensions import DIMENSIONS, LAST_FILE_DAY, Dimension, calendar
+from shelftally.models.dimensions import DIMENSIONS, LAST_FILE_DAY, PRODUCT, Dimension, calendar
 from shelftally.models.staging import STAGED_COLUMNS, stage
 from shelftally.operators.merge import sync_columns, upsert_newer
 from shelftally.plans.publishing import refresh_catalog
@@ -143,8 +143,9 @@ def backfill(
 ) -> None:
     """Rebuild the fact from the files of ``days``, or from all, and merge the dimensions.
 
-    The files are staged once for all tables. Stored facts that no raw file could rebuild, such as
-    adopted ones, stay and serve as predecessors.
+    The files are staged once for all tables, except that the products' long texts go straight to
+    the one dimension that reads them. Stored facts that no raw file could rebuild, such as adopted
+    ones, stay and serve as predecessors.
     """
     raw = raw or warehouse.raw
     days = raw.days() if days is None else days
@@ -161,13 +162,17 @@ def backfill(
         rows = facts.backfill_onto(kept, staged)
         table.replace(rows.withColumn("loaded_at", F.coalesce("loaded_at", audit_time(run_at))))
 
+    files, narrow = raw.read(days), [each for each in DIMENSIONS if each is not PRODUCT]
+    shared = [*facts.INPUT_COLUMNS, *(name for each in narrow for name in each.input_columns)]
     with scratch_scope():
-        staged = materialize(stage(raw.read(days), [*STAGED_COLUMNS, "file_day"]))
+        staged = materialize(stage(files, shared))
+        inputs = {each: each.versions(staged) for each in narrow}
+        inputs[PRODUCT] = stage(files, PRODUCT.input_columns)
         run_together(
             warehouse.spark,
             partial(write_facts, staged),
             partial(ensure_calendar, warehouse, run_at),
-            *(partial(merge_dimension, warehouse, each, staged, run_at) for each in DIMENSIONS),
+            *(partial(merge_dimension, warehouse, each, inputs[each], run_at) for each in inputs),
         )
     warehouse.ledger.record_rebuild([*kept_days, *days])
     refresh_catalog(warehouse)

@@ -15,7 +15,9 @@ from pyspark.sql.types import IntegralType
 
 from shelftally.functions.measures import total
 from shelftally.models.dimensions import BRAND, CATEGORY, DELIVERY, DIMENSIONS, PRODUCT, SELLER
+from shelftally.operators.joins import matching
 from shelftally.operators.merge import union_all
+from shelftally.session import materialize, scratch_scope
 from shelftally.sources.files import Folder
 from shelftally.sources.warehouse import CALENDAR, FACT, STAGING, Warehouse
 
@@ -119,7 +121,8 @@ def check_changes(
         unchanged = F.col("day").isNotNull() & ~F.col("day").isin(changed)
         earlier = findings.read().where(unchanged).withColumn("has_parent", F.lit(False))
         values = values.unionByName(earlier)
-    findings.replace(_offenders(values, expectations))
+    with scratch_scope():
+        findings.replace(_offenders(values, expectations))
     Folder(warehouse.spark, findings.location()).write_text(_BASIS_FILE, json.dumps(basis))
     return _store(warehouse, run_day, _report(findings.read(), expectations))
 
@@ -151,17 +154,24 @@ def _stack(read: Callable[[str], DataFrame], expectations: Sequence[Expectation]
 
 
 def _offenders(values: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
-    """The stacked values that fail a test, counted by day."""
-    same_value = Window.partitionBy(*_VALUE)
-    days = _counted(values, "day").withColumns(
-        {
-            "all_rows": F.sum("rows").over(same_value),
-            "has_parent": F.max("has_parent").over(same_value),
-        }
+    """The stacked values that fail a test, counted by day.
+
+    Values are judged on their totals. Only an offender of several days is counted again by day.
+    """
+    day = F.when(F.col("rows") > 0, F.col("day"))
+    totals = values.groupBy(*_VALUE).agg(
+        F.min(day).alias("day"), *_sums(), F.min(day).eqNullSafe(F.max(day)).alias("one_day")
     )
-    repeats = _expects(expectations, "unique") & (F.col("all_rows") > 1)
+    repeats = _expects(expectations, "unique") & (F.col("rows") > 1)
     is_orphan = _expects(expectations, "relationships") & ~F.col("has_parent")
-    return days.where((F.col("rows") > 0) & (_is_null() | repeats | is_orphan)).drop("all_rows")
+    offenders = materialize(totals.where((F.col("rows") > 0) & (_is_null() | repeats | is_orphan)))
+    of_one_day = offenders.where("one_day").drop("one_day")
+    spread = offenders.where(~F.col("one_day")).select(*_VALUE)
+    if spread.isEmpty():
+        return of_one_day
+    has_parent = F.max("has_parent").over(Window.partitionBy(*_VALUE))
+    days = matching(_counted(values, "day"), spread).withColumn("has_parent", has_parent)
+    return of_one_day.unionByName(days.where(F.col("rows") > 0))
 
 
 def _report(values: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
@@ -198,8 +208,11 @@ def _store(warehouse: Warehouse, run_day: date, outcome: DataFrame) -> SuiteResu
 
 
 def _counted(values: DataFrame, *by: str) -> DataFrame:
-    sums = F.sum("rows").alias("rows"), F.max("has_parent").alias("has_parent")
-    return values.groupBy(*_VALUE, *by).agg(*sums)
+    return values.groupBy(*_VALUE, *by).agg(*_sums())
+
+
+def _sums() -> tuple[Column, Column]:
+    return F.sum("rows").alias("rows"), F.max("has_parent").alias("has_parent")
 
 
 def _expects(expectations: Sequence[Expectation], test_name: str) -> Column:

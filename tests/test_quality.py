@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from shelftally.plans import build
 from shelftally.quality import checks
-from shelftally.quality.suite import MART_TESTS, STRICT_MART_TESTS, check_marts, evaluate
+from shelftally.quality.suite import (
+    MART_TESTS,
+    STRICT_MART_TESTS,
+    check_changes,
+    check_marts,
+    evaluate,
+)
 from shelftally.sources.raw import RawTable
 from shelftally.sources.warehouse import FACT, Warehouse
-from tests.support import day, frame, raw_frame, rows_of, sighting
+from tests.support import day, frame, plans_run_by, raw_frame, rows_of, sighting
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +55,16 @@ def test_a_fault_fails_every_test_of_its_kind_and_no_other(marts, kind):
     outcomes = rows_of(report, "test_name", "passed")
     assert len(outcomes) == 29
     assert all(passed == (name != kind) for name, passed in outcomes)
+
+
+def test_only_offenders_of_several_days_are_counted_by_day(spark, warehouse):
+    raw = RawTable(raw_frame(spark, [sighting(1, 0), sighting(1, 1), sighting(2, 1)]))
+    build.backfill(warehouse, raw)
+    build.stage_day(warehouse, day(1), raw)
+    plans = plans_run_by(spark, lambda: check_changes(warehouse, day(1)))
+    assert plans and not any("Window" in plan for plan in plans)
+
+    warehouse.store("dim_product", warehouse.read("dim_product").limit(0))
+    assert not check_changes(warehouse, day(1), STRICT_MART_TESTS).passed
+    orphans = rows_of(warehouse.read("test_findings"), "number", "day", "rows")
+    assert orphans == [(1, day(0), 1), (1, day(1), 1), (2, day(1), 1)]

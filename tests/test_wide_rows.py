@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelftally.models.dimensions import SELLER
 from shelftally.operators.dedup import first_per_new_key
 from shelftally.sources.wide import write_wide
-from tests.support import frame, plans_run_by, rows_of
+from tests.support import day, frame, plans_run_by, rows_of, sighting, staged_frame
 
 
 def test_a_write_plans_no_sort_and_keeps_rows_beyond_its_open_files(spark, tmp_path):
@@ -23,3 +24,11 @@ def test_each_new_key_keeps_its_first_row_however_many_are_contested(spark, max_
     rows, known = frame(spark, pairs, "k int, v int"), frame(spark, [(1,), (4,), (9,)], "k int")
     firsts = first_per_new_key(rows, known, ["k"], ["v"], max_broadcast)
     assert rows_of(firsts) == [(None, 7), (2, 1), (3, 5)]
+
+
+def test_versions_drop_older_rows_without_mixing_up_late_ones(spark):
+    on_time = [sighting(1, on, seller_name="a") for on in range(6)]
+    late = [sighting(2, 1, filed=9, seller_name="a"), sighting(3, 2, filed=9, seller_name="b")]
+    versions = SELLER.versions(staged_frame(spark, on_time + late))
+    assert versions.count() == 3
+    assert rows_of(SELLER.build(versions)) == [(1, "b", False, day(9))]
