@@ -210,16 +210,23 @@ class PartitionedTable(Table):
         return rows, self.parts_of(rows)
 
     def _rewrite(self, stale: Sequence[Part], kept: DataFrame, rows: DataFrame) -> None:
-        """Reduce the ``stale`` parts to ``kept``, and add ``rows`` to their own parts."""
+        """Reduce the ``stale`` parts to ``kept``, and add ``rows`` to their own parts.
+
+        The kept rows may be most of the table. They go to their new files without a scratch copy,
+        in the first write, while all that they derive from is unchanged.
+        """
         if not stale:
             self.append(rows)
             return
-        rows, parts = self._settle(rows.unionByName(kept))
-        self.replace_parts(rows.where(self._is_in(stale)))
+        rows, parts = self._settle(rows)
+        emptied = set(stale).difference(parts)
+        if emptied:
+            emptied.difference_update(self.parts_of(kept.where(self._is_in(sorted(emptied)))))
+        self.replace_parts(rows.where(self._is_in(stale)).unionByName(kept))
         if set(parts).difference(stale):
             self.append(rows.where(~self._is_in(stale)))
-        for emptied in set(stale).difference(parts):
-            self._empty(emptied, rows.drop(*self._by).limit(0))
+        for part in emptied:
+            self._empty(part, rows.drop(*self._by).limit(0))
 
     def _empty(self, part: Part, nothing: DataFrame) -> None:
         nothing.write.parquet(f"{self.location()}/{self._name(part)}", mode="overwrite")

@@ -69,6 +69,8 @@ class FactIncrements(StreamJob):
     def _apply(self, changes: DataFrame) -> None:
         # Stored apart, the revised keys have a known size. If few, they are sent to the facts.
         revised = materialize(changes.where(F.col("old").isNotNull()).select(*_KEY, "bucket"))
+        if revised.count() <= MAX_BROADCAST_KEYS:
+            revised = F.broadcast(revised)
         self._facts.replace_matching(changes.select(*_KEY, "bucket", "new.*"), revised)
 
 

@@ -14,6 +14,7 @@ from shelftally.ingest.snapshot import as_raw_rows, land_crawl
 from shelftally.models.dimensions import PRODUCT
 from shelftally.models.staging import stage
 from shelftally.models.star import RawStar
+from shelftally.session import materialize
 from shelftally.sources.inputs import Crawl, read_input
 from shelftally.sources.tables import PartitionedTable
 from shelftally.streaming.crawl import CrawlHealth, ListingIngest
@@ -248,3 +249,30 @@ def test_coverage_drops_known_and_repeated_events_without_a_join(spark, root):
     plans = plans_of_batch(job, [known], [known, late, late])
     assert plans and not any("Join" in plan for plan in plans)
     assert rows_of(job.result()) == [(day(0), "unknown", 2, 1, 4)]
+
+
+def test_a_late_row_neither_copies_nor_sorts_the_facts_beside_it(spark, root, monkeypatch):
+    job, copied = SellerSales(spark, root, buckets=1), []
+
+    def counted(rows, compression):
+        copied.append(rows.count())
+        return materialize(rows, compression)
+
+    monkeypatch.setattr("shelftally.sources.tables.materialize", counted)
+    history = [sighting(product, on, 5 * on) for product in range(60) for on in (0, 2)]
+    plans = plans_of_batch(job, history, [sighting(1, 1, 4, filed=9, seller_id=2)])
+    assert copied == [2]
+    assert not any("SortMergeJoin" in plan for plan in plans)
+    assert rows_of(job.result()) == [
+        (day(0), 1, 60, 0, 0),
+        (day(1), 2, 1, 4, 400),
+        (day(2), 1, 60, 596, 59_600),
+    ]
+
+
+def test_a_rewrite_keeps_empties_and_adds_parts_from_the_tables_own_rows(spark, root):
+    table = PartitionedTable(spark, root, ["part"])
+    table.append(frame(spark, [(1, 1), (2, 1), (3, 2), (4, 3), (5, 3), (6, 5)], "k int, part int"))
+    moved = table.read().where("k % 2 = 1")
+    table.replace_matching(moved.withColumn("part", F.expr("if(k = 1, 3, 4)")), moved)
+    assert rows_of(table.read()) == [(1, 3), (2, 1), (3, 4), (4, 3), (5, 4), (6, 5)]
