@@ -11,8 +11,6 @@ from shelftally.models.facts import CONFLICT_ORDER
 from shelftally.models.staging import SNAPSHOT_KEY, stage
 from shelftally.models.star import RawStar
 from shelftally.operators.dedup import first_per_key
-from shelftally.operators.joins import matching
-from shelftally.session import materialize
 from shelftally.sources.schemas import RAW_ROWS
 from shelftally.sources.tables import PartitionedTable, WideDailyTable
 from shelftally.streaming.job import DEFAULT_BUCKETS, StreamJob, SummaryJob
@@ -72,12 +70,11 @@ class ProductDimension(StreamJob):
         # On a full tie the earlier stamp wins, so a replayed batch changes nothing.
         order = [*map(F.desc, _STORED_RECENCY.values()), *PRODUCT.attributes, "updated_at"]
         stamped = batch.select("*", audit_time().alias("updated_at"), self._bucket_of(PRODUCT.key))
-        arrived = materialize(first_per_key(stamped, PRODUCT.identity, order))
-        self._dimension.follow(arrived.schema)
-        members = arrived.select("bucket", PRODUCT.key)
-        stored = matching(self._dimension.read_parts(self._dimension.parts_of(members)), members)
-        newest = first_per_key(arrived.unionByName(stored), PRODUCT.identity, order)
-        self._dimension.replace_matching(newest, members)
+        self._dimension.follow(stamped.schema)
+        if buckets := self._dimension.parts_of(stamped):
+            # Stored members compete with the arrivals in one shuffle, so nothing is joined.
+            both = stamped.unionByName(self._dimension.read_parts(buckets))
+            self._dimension.replace_parts(first_per_key(both, PRODUCT.identity, order))
 
     def result(self) -> DataFrame:
         return self._dimension.read().select(PRODUCT.key, *PRODUCT.attributes, "last_file_day")

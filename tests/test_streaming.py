@@ -276,3 +276,25 @@ def test_a_rewrite_keeps_empties_and_adds_parts_from_the_tables_own_rows(spark,
     moved = table.read().where("k % 2 = 1")
     table.replace_matching(moved.withColumn("part", F.expr("if(k = 1, 3, 4)")), moved)
     assert rows_of(table.read()) == [(1, 3), (2, 1), (3, 4), (4, 3), (5, 4), (6, 5)]
+
+
+def test_products_are_merged_in_one_write_without_a_join(spark, root):
+    job = ProductDimension(spark, root, buckets=1)
+    history = [sighting(product, 2, name="stored") for product in (1, 2, 3)]
+    batch = [sighting(1, 3, name="newer"), sighting(2, 1, name="older"), sighting(4, 0, name="new")]
+    plans = plans_of_batch(job, history, batch)
+    assert not any("Join" in plan for plan in plans)
+    (merge,) = [plan for plan in plans if "WriteFiles" in plan]
+    assert merge.count(" Exchange") == 2
+    names = rows_of(job.result(), "product_id", "name")
+    assert names == [(1, "newer"), (2, "stored"), (3, "stored"), (4, "new")]
+
+
+def test_a_replayed_or_empty_batch_leaves_products_and_their_stamps_alone(spark, root):
+    job, batch = ProductDimension(spark, root), [sighting(1, 0), sighting(2, 1)]
+    stored = PartitionedTable(spark, f"{root}/{PRODUCT.table}", ["bucket"])
+    process(job, batch, 0)
+    before = rows_of(stored.read())
+    process(job, batch, 0)
+    process(job, [], 1)
+    assert len(before) == 2 and rows_of(stored.read()) == before
